@@ -1,0 +1,160 @@
+"""Following links between rows, however long the chains.
+
+Each loop covers about twice the distance with every step, so a chain of a million rows takes some
+twenty steps. Every step is written to the shared folder, which keeps plans short and lets the
+loop outlive lost executors.
+"""
+
+from __future__ import annotations
+
+from functools import partial
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidemark.operators.skew import lookup_join
+from tidemark.scratch import materialize, materialize_counting
+from tidemark.sources.batches import Batches
+
+# How many unfinished ancestors a row tracks at once. It affects the number of steps, never the result.
+_FRONTIER_WIDTH = 32
+
+# Distances double without end on a cycle. No real path comes near this bound, which stops the overflow.
+_ENDLESS = 1 << 60
+
+_EDGES_PER_SWEEP = 2_000_000
+
+
+def follow_chains(pointers: DataFrame) -> DataFrame:
+    """Follow `next` from `node` to `node` until a row whose `next` is null.
+
+    Returns the rows that have a `next`, with their `outcome`: 'resolved', 'dangling' at a node
+    that does not exist, or 'loop'. Resolved rows have the `last` node and the number of `hops`.
+    """
+    starts = pointers.where("next IS NOT NULL").selectExpr("node", "next AS last", "1L AS hops")
+    targets = pointers.selectExpr("node AS last", "next IS NULL AS is_end")
+    outcome = "CASE WHEN is_end THEN 'resolved' WHEN is_end IS NULL THEN 'dangling' END AS outcome"
+    first_hop = lookup_join(starts, targets, ["last"], "node").selectExpr("node", "last", "hops", outcome)
+    is_open = F.isnull("outcome")
+    state, unfinished = materialize_counting(first_hop, is_open)
+
+    # A step that finishes no chain shows that none of that length or longer can end.
+    before = None
+    while unfinished and unfinished != before:
+        ahead = state.selectExpr("node AS last", "struct(last, hops, outcome) AS ahead")
+        jumped = lookup_join(state.where(is_open), ahead, ["last"], "node", "inner").selectExpr(
+            "node", "ahead.last", "hops + ahead.hops AS hops", "ahead.outcome"
+        )
+        before = unfinished
+        state, unfinished = materialize_counting(jumped.union(state.where(~is_open)).hint("rebalance"), is_open)
+
+    return state.selectExpr(
+        "node",
+        "coalesce(outcome, 'loop') AS outcome",
+        "IF(outcome = 'resolved', last, NULL) AS last",
+        "IF(outcome = 'resolved', hops, NULL) AS hops",
+    )
+
+
+def dependency_depths(edges: DataFrame) -> DataFrame:
+    """The length of the longest chain of dependencies below each `node` that `needs` another.
+
+    Returns `node` and `depth`, which is null on a cycle or above one. A node may be needed by any
+    number of others but should itself need only a few.
+
+    Each row keeps its greatest known depth and a frontier of unfinished ancestors with their
+    distances. A step replaces every ancestor by that ancestor's own frontier. Where this would
+    grow too wide, only the ancestors that do not branch are replaced.
+    """
+    is_open = F.expr("size(frontier) > 0")
+    first = F.expr("collect_set(struct(needs AS ancestor, 1L AS distance)) AS frontier")
+    state, unfinished = materialize_counting(edges.groupBy("node").agg(F.expr("1L AS depth"), first), is_open)
+
+    onward = (
+        "transform(coalesce(ahead.frontier, array()), "
+        f"far -> struct(far.ancestor, least(far.distance + distance, {_ENDLESS}) AS distance))"
+    )
+    cautious = f"IF(size(ahead.frontier) > 1, array(struct(ancestor, distance)), {onward})"
+    totals = [
+        F.expr(f"max(greatest(depth, least(distance + coalesce(ahead.depth, 0), {_ENDLESS}))) AS depth"),
+        F.expr(f"sort_array(flatten(collect_list({onward})), false) AS wide"),
+        F.expr(f"sort_array(flatten(collect_list({cautious})), false) AS narrow"),
+    ]
+    farthest = "filter({0}, (far, i) -> NOT far.ancestor <=> get({0}, i - 1).ancestor) AS {0}"
+
+    # Without a cycle below it, some node has only finished ancestors left, so every step finishes one.
+    before = None
+    while unfinished and unfinished != before:
+        ahead = state.selectExpr("node AS ancestor", "struct(depth, frontier) AS ahead")
+        stepped = (
+            lookup_join(state.selectExpr("node", "depth", "inline(frontier)"), ahead, ["ancestor"], "node")
+            .groupBy("node")
+            .agg(*totals)
+            .selectExpr("node", "depth", farthest.format("wide"), farthest.format("narrow"))
+            .selectExpr("node", "depth", f"IF(size(wide) <= {_FRONTIER_WIDTH}, wide, narrow) AS frontier")
+        )
+        before = unfinished
+        state, unfinished = materialize_counting(stepped.union(state.where(~is_open)), is_open)
+
+    return state.select("node", F.when(~is_open, F.col("depth")).alias("depth"))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """A `component` label for each string `node` on an edge between `a` and a different `b`.
+
+    Every step merges each node into the best-ranked node that some task sees connected to it, and
+    goes on with the much smaller graph of merged nodes. Ranks are fresh hashes, so that no
+    numbering of a long chain can slow it down.
+
+    See Boegeholz et al., "In-database connected component analysis", ICDE 2020.
+    """
+    merges = []
+    everything = F.lit(True)
+    for step in count():
+        pairs = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+        edges, remaining = materialize_counting(pairs, everything)
+        if not remaining:
+            break
+        ranked = edges.selectExpr("a", "b", f"xxhash64(a, {step}) AS rank_a", f"xxhash64(b, {step}) AS rank_b")
+        offers = ranked.mapInArrow(partial(_offer_leaders, _EDGES_PER_SWEEP), "node STRING, leader STRING, rank BIGINT")
+        merges.append(materialize(offers.groupBy("node").agg(F.min_by("leader", F.struct("rank", "leader")).alias("leader"))))
+        for end, other in (("a", "b"), ("b", "a")):
+            leaders = merges[-1].withColumnRenamed("node", end)
+            edges = lookup_join(edges, leaders, [end], other, "inner").selectExpr(f"leader AS {end}", other)
+
+    labels = merges.pop() if merges else edges.selectExpr("a AS node", "b AS leader")
+    for merge in reversed(merges):
+        later = labels.selectExpr("node AS leader", "leader AS final")
+        labels = lookup_join(merge, later, ["leader"], "node").selectExpr("node", "coalesce(final, leader) AS leader")
+    return labels.withColumnRenamed("leader", "component")
+
+
+def _offer_leaders(edges_per_sweep: int, batches: Batches) -> Batches:
+    """For a bounded number of edges at a time, pair each node with the best-ranked node connected to it."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size >= edges_per_sweep:
+            yield _local_leaders(pa.concat_batches(held))
+            held, size = [], 0
+    if size:
+        yield _local_leaders(pa.concat_batches(held))
+
+
+def _local_leaders(edges: pa.RecordBatch) -> pa.RecordBatch:
+    ends = pa.concat_arrays([edges["a"], edges["b"]]).dictionary_encode()
+    ranks = np.empty(len(ends.dictionary), np.int64)
+    ranks[ends.indices] = np.concatenate([edges["rank_a"], edges["rank_b"]])
+    by_rank = np.argsort(ranks)
+    a, b = np.argsort(by_rank)[ends.indices].reshape(2, -1)
+    leader = np.arange(len(ranks))
+    while (leader[a] != leader[b]).any():
+        np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
+        while (leader[leader] != leader).any():
+            leader = leader[leader]
+    nodes = ends.dictionary.take(by_rank)
+    return pa.record_batch({"node": nodes, "leader": nodes.take(leader), "rank": ranks[by_rank][leader]})
