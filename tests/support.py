@@ -5,10 +5,17 @@ from __future__ import annotations
 import os
 from collections import Counter
 from collections.abc import Iterable
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tidemark.functions.stamps import to_epoch_ms
+from tidemark.session import small_frame
+from tidemark.specs import FeedSpec
 
 _DUCKDB_TYPES = {
     "VARCHAR": "string",
@@ -56,3 +63,36 @@ def assert_matches_sql(df: DataFrame, sql: str, folder: str) -> None:
 
 def _counted(table: Iterable[tuple]) -> Counter:
     return Counter(tuple(tuple(value) if isinstance(value, list) else value for value in row) for row in table)
+
+
+def at(step: int) -> datetime:
+    """A time `step` milliseconds into 2025, so that tests can speak of stamps as small numbers."""
+    return datetime(2025, 1, 1) + timedelta(milliseconds=step)
+
+
+def table_of(spark: SparkSession, schema: StructType, records: Iterable[dict]) -> DataFrame:
+    """Rows given by the columns that matter. The others are null."""
+    return small_frame(spark, [[record.get(name) for name in schema.names] for record in records], schema)
+
+
+def change(id_: str | None, step: int | None, **fields: object) -> dict:
+    """A change to a record of document D1, stamped `at(step)`."""
+    stamp = None if step is None else to_epoch_ms(at(step))
+    return {"id": id_, "content_document_id": "D1", "system_modstamp": stamp, **fields}
+
+
+def feed_of(spark: SparkSession, feed: FeedSpec, *changes: dict) -> DataFrame:
+    """Changes as delivered, in the order given."""
+    deliveries = [{"arrival_no": number, "received_at": at(0), **record} for number, record in enumerate(changes, 1)]
+    return table_of(spark, feed.schema, deliveries)
+
+
+def fail_once(monkeypatch: pytest.MonkeyPatch, owner: object, method: str) -> None:
+    """Make the next call of a method raise, as if the process had been stopped there."""
+    original = getattr(owner, method)
+
+    def stop(*_: object) -> None:
+        monkeypatch.setattr(owner, method, original)
+        raise InterruptedError("stopped by the test")
+
+    monkeypatch.setattr(owner, method, stop)

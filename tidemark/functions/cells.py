@@ -12,7 +12,7 @@ from __future__ import annotations
 
 def empty_to_null(cell: str) -> str:
     """Any text, unchanged."""
-    return f"CASE WHEN {cell} != '' THEN {cell} END"
+    return f"IF({cell} != '', {cell}, NULL)"
 
 
 def coerce_boolean(cell: str) -> str:
@@ -26,7 +26,7 @@ def coerce_boolean(cell: str) -> str:
 
 def coerce_int(cell: str) -> str:
     """Digits that fit 32 bits, with optional sign and padding."""
-    return rf"CASE WHEN {cell} RLIKE r'\A\s*[+-]?\d+\s*\z' THEN try_cast({cell} AS INT) END"
+    return rf"IF({cell} RLIKE r'\A\s*[+-]?\d+\s*\z', try_cast({cell} AS INT), NULL)"
 
 
 def coerce_double(cell: str) -> str:
@@ -34,13 +34,13 @@ def coerce_double(cell: str) -> str:
     form = r"\A\s*[+-]?(\d[\d,]*(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
     number = f"try_cast(replace({cell}, ',', '') AS DOUBLE)"
     finite = f"abs({number}) < double('inf')"
-    return f"CASE WHEN {cell} != '' AND {cell} RLIKE r'{form}' AND {finite} THEN {number} END"
+    return f"IF({cell} RLIKE r'{form}', IF({finite}, {number}, NULL), NULL)"
 
 
 def coerce_datetime(cell: str) -> str:
     """A real date as exactly yyyy-MM-dd HH:mm:ss, or as yyyy-MM-dd for midnight."""
     form = r"\A(?!0000)\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?\z"
-    return f"CASE WHEN {cell} != '' AND {cell} RLIKE r'{form}' THEN try_cast({cell} AS TIMESTAMP_NTZ) END"
+    return f"IF({cell} RLIKE r'{form}', try_cast({cell} AS TIMESTAMP_NTZ), NULL)"
 
 
 RULES = {
@@ -53,8 +53,9 @@ RULES = {
 
 
 def is_bad(cell: str, data_type: str) -> str:
-    """True where a cell holds text that its type does not accept. Empty cells are never bad."""
-    return f"({cell} != '' AND {RULES[data_type](cell)} IS NULL)"
+    """True where a cell holds text that the type named by `data_type` does not accept. Empty cells never do."""
+    failures = " ".join(f"WHEN '{name}' THEN {rule(cell)} IS NULL" for name, rule in RULES.items())
+    return f"IF({cell} != '', CASE {data_type} {failures} END, false)"
 
 
 def utf16_length(cell: str) -> str:
@@ -63,6 +64,6 @@ def utf16_length(cell: str) -> str:
     return f"(length({cell}) + IF(octet_length({cell}) = length({cell}), 0, {beyond}))"
 
 
-def is_too_long(cell: str, limit: int) -> str:
+def is_too_long(cell: str, limit: str) -> str:
     """True where a cell exceeds `limit` UTF-16 units. The byte count settles most cells for free."""
-    return f"(octet_length({cell}) > {limit} AND {utf16_length(cell)} > {limit})"
+    return f"IF(octet_length({cell}) > {limit}, {utf16_length(cell)} > {limit}, false)"

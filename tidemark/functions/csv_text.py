@@ -1,57 +1,52 @@
-"""CSV records as arrays of cells, for files whose columns are not known in advance."""
+"""CSV records as arrays of cells, for files whose columns are not known in advance.
+
+Each function takes SQL expressions and returns one.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from tidemark.functions.text import quote_name, quote_text
+from tidemark.functions.text import text_array
 
 # Possessive quantifiers keep matching linear and off the stack, however long a cell is.
 _QUOTED_CELL = r'"(?:[^"]++|"")*+"'
 _CELL_AND_COMMA = rf"({_QUOTED_CELL}|[^,]*+),"
 _CLEAN_CELL = rf'(?:{_QUOTED_CELL}|[^,"]*+)'
 _CLEAN_RECORD = rf"\A{_CLEAN_CELL}(?:,{_CLEAN_CELL})*+\z"
-_FIRST_RECORD = r'\A\uFEFF?(?:\r?\n)*+((?:"[^"]*+"|[^"\r\n]++|\r(?!\n))*+)'
+_FIRST_RECORD = r'\A\x{FEFF}?+(?:\r?\n)*+((?:"[^"]*+"|[^"\r\n]++|\r(?!\n))*+)'
 
 
-def split_cells(record: Column) -> Column:
+def split_cells(record: str) -> str:
     """The cells of one record, unquoted and otherwise untouched."""
-
-    def unquote(cell: Column) -> Column:
-        inner = F.substr(cell, F.lit(2), F.length(cell) - 2)
-        return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
-
-    cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL_AND_COMMA))
-    return F.when(record.contains('"'), F.transform(cells, unquote)).otherwise(F.split(record, ","))
+    unquoted = """IF(startswith(_cell, '"'), replace(substr(_cell, 2, length(_cell) - 2), '""', '"'), _cell)"""
+    cells = f"regexp_extract_all(concat({record}, ','), r'{_CELL_AND_COMMA}')"
+    return f"""IF(contains({record}, '"'), transform({cells}, _cell -> {unquoted}), split({record}, ','))"""
 
 
-def header_of(file_text: Column) -> Column:
-    """The cells of a whole file's first record, none for an empty file."""
-    record = F.regexp_extract(file_text, _FIRST_RECORD, 1)
-    return F.when(record != "", split_cells(record)).otherwise(F.array())
+def first_record(file_text: str) -> str:
+    """The first record of a whole file, '' for an empty file."""
+    return f"regexp_extract({file_text}, r'{_FIRST_RECORD}')"
 
 
-def header_slots(header: str, names: Sequence[str]) -> Column:
-    """Where each of `names` first stands in the `header` column, from 0 and ignoring case, or -1."""
-    wanted = ", ".join(quote_text(name.lower()) for name in names)
-    slots = f"transform(array({wanted}), name -> int(array_position(lowered, name)) - 1)"
-    return F.expr(f"transform(array(transform({quote_name(header)}, name -> lower(name))), lowered -> {slots})[0]")
+def header_slots(header: str, names: Sequence[str]) -> str:
+    """Where each of `names` first stands in `header`, from 0 and ignoring case, or -1."""
+    slots = f"transform({text_array(map(str.lower, names))}, _name -> int(array_position(_lowered, _name)) - 1)"
+    return f"transform(array(transform({header}, _name -> lower(_name))), _lowered -> {slots})[0]"
 
 
-def is_well_formed(record: Column) -> Column:
+def is_well_formed(record: str) -> str:
     """Whether a record is valid UTF-8 whose quotes all enclose whole cells."""
-    return F.is_valid_utf8(record) & (~record.contains('"') | record.rlike(_CLEAN_RECORD))
+    return f"""(is_valid_utf8({record}) AND (NOT contains({record}, '"') OR {record} RLIKE r'{_CLEAN_RECORD}'))"""
 
 
-def fit_cells(cells: Column, width: Column) -> Column:
+def fit_cells(cells: str, width: str) -> str:
     """Exactly `width` cells: surplus ones are dropped and missing ones are ''."""
-    return F.slice(F.concat(cells, F.array_repeat(F.lit(""), width - F.size(cells))), 1, width)
+    fitted = f"slice(concat({cells}, array_repeat('', {width} - size({cells}))), 1, {width})"
+    return f"IF(size({cells}) = {width}, {cells}, {fitted})"
 
 
-def quoted_line(cells: Column) -> Column:
+def quoted_line(cells: str) -> str:
     """One record with every field quoted and a closing line feed. Null cells are written empty."""
-    escaped = F.transform(cells, lambda cell: F.replace(cell, F.lit('"'), F.lit('""')))
-    return F.concat(F.lit('"'), F.array_join(escaped, '","', ""), F.lit('"\n'))
+    escaped = f"""transform({cells}, _cell -> replace(_cell, '"', '""'))"""
+    return f"""concat('"', array_join({escaped}, '","', ''), '"', chr(10))"""

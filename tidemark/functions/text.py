@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,11 @@ def quote_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def text_array(texts: Iterable[str]) -> str:
+    """SQL for a constant array of strings."""
+    return f"CAST(array({', '.join(map(quote_text, texts))}) AS ARRAY<STRING>)"
+
+
 def non_empty(*names: str) -> Column:
     """Whether every named column holds text. Never null, so it can be negated."""
     tests = [f"{name} IS NOT NULL AND {name} != ''" for name in map(quote_name, names)]

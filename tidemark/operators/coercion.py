@@ -1,4 +1,9 @@
-"""Converting tables of text into typed tables, with an account of every cell that does not convert."""
+"""Converting rows of text into typed rows, with an account of every cell that does not convert.
+
+Exports are wide and mostly empty, so a text row travels as one `cells` column: a map from a
+declared column's index to its non-empty text. Checks then cost time only for filled cells, and
+plans stay narrow until `coerce_table` spreads the values out.
+"""
 
 from __future__ import annotations
 
@@ -7,89 +12,78 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions import cells
-from tidemark.functions.text import quote_name, quote_text
-from tidemark.specs import ColumnSpec, TableSpec
+from tidemark.functions.cells import RULES, is_bad
+from tidemark.functions.text import quote_name, quote_text, text_array
+from tidemark.specs import TableSpec
 
-ERRORS_TYPE = "ARRAY<STRUCT<column_name: STRING, problem: STRING, cell_value: STRING, message: STRING>>"
 BAD_CELL = "bad_cell"
 
-
-def error_when(condition: str, column: str, problem: str, message: str) -> str:
-    """SQL for one entry of an error list, null unless `condition` holds. `message` is SQL as well."""
-    entry = f"struct({quote_text(column)}, '{problem}', CAST({quote_name(column)} AS STRING), {message})"
-    return f"IF({condition}, {entry}, NULL)"
+# The message for a cell that does not convert: its text, its type and its column.
+_BAD_CELL_MESSAGE = "Failed to convert '%s' to %s for column '%s'."
 
 
-def error_list(entries: Iterable[str]) -> Column:
-    """The `error_when` entries that apply to a row, in the order given."""
-    return F.expr(f"array_compact(CAST(array({', '.join(entries)}) AS {ERRORS_TYPE}))")
+def pack_cells(texts: Iterable[str]) -> str:
+    """SQL for a `cells` map, given SQL for the text of each declared column."""
+    texts = list(texts)
+    indexes, values = ", ".join(map(str, range(len(texts)))), ", ".join(texts)
+    pairs = f"arrays_zip(CAST(array({indexes}) AS ARRAY<INT>), CAST(array({values}) AS ARRAY<STRING>))"
+    return f"map_from_entries(filter({pairs}, _cell -> _cell.`1` != ''))"
 
 
 def conform_schema(df: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
-    """The `keep` columns, then the declared columns as text.
+    """Align a table of text with a declaration: the `keep` columns, the key as given, and `cells`.
 
-    Names match ignoring case. Missing columns are null and extra ones are dropped.
+    Names match ignoring case. Missing columns count as empty and extra ones are dropped.
     """
     found = {name.lower(): quote_name(name) for name in reversed(df.columns)}
-    declared = [f"CAST({found.get(name.lower(), 'NULL')} AS STRING) AS {quote_name(name)}" for name in spec.names]
-    return df.selectExpr(*map(quote_name, keep), *declared)
+    texts = {name: f"string({found.get(name.lower(), 'NULL')})" for name in spec.names}
+    key = f"{texts[spec.key]} AS {quote_name(spec.key)}"
+    return df.selectExpr(*map(quote_name, keep), key, f"{pack_cells(texts.values())} AS cells")
 
 
-def cell_errors(spec: TableSpec) -> Column:
-    """The errors of all cells of a text row that do not convert, in column order."""
-    entries = []
-    for column in spec.columns:
-        if not column.is_text:
-            cell = quote_name(column.name)
-            opening = quote_text("Failed to convert '")
-            closing = quote_text(f"' to {column.data_type} for column '{column.name}'.")
-            message = f"concat({opening}, {cell}, {closing})"
-            entries.append(error_when(cells.is_bad(cell, column.data_type), column.name, BAD_CELL, message))
-    return error_list(entries)
-
+def error_when(condition: str, column_name: str, problem: str, cell: str, message: str) -> str:
+    """SQL for one entry of a row's error list, null unless `condition` holds. All but `problem` are SQL."""
+    entry = f"{column_name} AS column_name, '{problem}' AS problem, {cell} AS cell_value, {message} AS message"
+    return f"IF({condition}, struct({entry}), NULL)"
 
-def has_bad_cell(spec: TableSpec) -> Column:
-    """Whether `cell_errors` would find anything, without building the messages. Never null."""
-    return any_true(cells.is_bad(quote_name(c.name), c.data_type) for c in spec.columns if not c.is_text)
 
+def cell_errors(spec: TableSpec) -> Column:
+    """The errors of all `cells` that do not convert, in column order."""
+    name, data_type = _declared(spec, "_cell.key")
+    message = f"format_string({quote_text(_BAD_CELL_MESSAGE)}, _cell.value, {data_type}, {name})"
+    error = error_when(is_bad("_cell.value", data_type), name, BAD_CELL, "_cell.value", message)
+    return F.expr(f"array_compact(transform(map_entries(cells), _cell -> {error}))")
 
-def any_true(conditions: Iterable[str]) -> Column:
-    """Whether one of many SQL conditions holds, as a flat expression and not a deep chain of ORs."""
-    branches = " ".join(f"WHEN {condition} THEN 1" for condition in conditions)
-    return F.expr(f"CASE {branches} END IS NOT NULL" if branches else "false")
 
+def named_cells(spec: TableSpec) -> Column:
+    """`cells` keyed by column name, the form in which a row is kept for people to read."""
+    return F.expr(f"transform_keys(cells, (_index, _text) -> {text_array(spec.names)}[_index])")
 
-def coerce_table(raw: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
-    """The declared columns converted to their types, then the `keep` columns. Bad cells become null."""
-    typed = [f"{cells.RULES[c.data_type](quote_name(c.name))} AS {quote_name(c.name)}" for c in spec.columns]
-    return raw.selectExpr(*typed, *map(quote_name, keep))
 
+def coerce_table(rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
+    """The declared columns in their types, then the `keep` columns. Bad cells become null."""
+    typed = [
+        f"{RULES[column.data_type](f'cells[{index}]')} AS {quote_name(column.name)}"
+        for index, column in enumerate(spec.columns)
+    ]
+    return rows.selectExpr(*typed, *map(quote_name, keep))
 
-def quarantine_split(raw: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-    """The rows that convert, typed, and the others as text with their `errors`.
 
-    One bad cell rejects its whole row.
-    """
-    rejected = has_bad_cell(spec)
-    accepted = coerce_table(raw.where(~rejected), spec, keep)
-    return accepted, raw.where(rejected).withColumn("errors", cell_errors(spec))
+def quarantine_split(rows: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
+    """The rows that convert, and the others with their `errors`. One bad cell rejects its whole row."""
+    errors = cell_errors(spec)
+    return rows.where(F.size(errors) == 0), rows.where(F.size(errors) > 0).withColumn("errors", errors)
 
 
-def unpivot_cells(raw: DataFrame, columns: Sequence[ColumnSpec], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per non-null cell: the `keep` columns, `column_name`, `data_type` and `cell_value`."""
+def unpivot_cells(rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per filled cell: the `keep` columns, `column_name`, `data_type` and `cell_value`."""
     kept = list(map(quote_name, keep))
-    values = ", ".join(quote_name(column.name) for column in columns)
-    names = ", ".join(quote_text(column.name) for column in columns)
-    types = ", ".join(quote_text(column.data_type) for column in columns)
-    return (
-        raw.selectExpr(*kept, f"CAST(array({values}) AS ARRAY<STRING>) AS _cells")
-        .selectExpr(*kept, "posexplode(_cells) AS (_index, cell_value)")
-        .where("cell_value IS NOT NULL")
-        .selectExpr(
-            *kept,
-            f"string(array({names})[_index]) AS column_name",
-            f"string(array({types})[_index]) AS data_type",
-            "cell_value",
-        )
-    )
+    name, data_type = _declared(spec, "_index")
+    exploded = rows.selectExpr(*kept, "explode_outer(cells) AS (_index, cell_value)").where("_index IS NOT NULL")
+    return exploded.selectExpr(*kept, f"{name} AS column_name", f"{data_type} AS data_type", "cell_value")
+
+
+def _declared(spec: TableSpec, index: str) -> tuple[str, str]:
+    """SQL for the name and the type of the column at `index`."""
+    types = (column.data_type for column in spec.columns)
+    return f"{text_array(spec.names)}[{index}]", f"{text_array(types)}[{index}]"

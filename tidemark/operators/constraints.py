@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import cells
-from tidemark.functions.text import non_empty, quote_name, quote_text
-from tidemark.operators.coercion import any_true, error_list, error_when
+from tidemark.functions.text import non_empty, quote_name, quote_text, text_array
+from tidemark.operators.coercion import error_when, pack_cells
 from tidemark.operators.skew import lookup_join
 from tidemark.specs import TableSpec
 
@@ -18,34 +18,41 @@ REPEATED_KEY = "repeated_key"
 EXISTING_KEY = "existing_key"
 TOO_LONG = "too_long"
 
+_TOO_LONG_MESSAGE = "Column '%s' takes at most %d UTF-16 units."
 
-def length_errors(limits: Mapping[str, int]) -> Column:
-    """The errors of all strings of a row that exceed their limits."""
-    return error_list(
-        error_when(
-            cells.is_too_long(quote_name(name), limit),
-            name,
-            TOO_LONG,
-            quote_text(f"Column '{name}' takes at most {limit} characters."),
-        )
-        for name, limit in limits.items()
-    )
+
+def length_errors(limits: Mapping[str, int | None], packed: str | None = None) -> Column:
+    """The errors of all strings of a row that exceed their limits.
+
+    The strings are the columns that `limits` names, or the `packed` cells in the order of its entries.
+    """
+    name = f"{text_array(limits)}[_cell.key]"
+    limit = f"array({', '.join('NULL' if limit is None else str(limit) for limit in limits.values())})[_cell.key]"
+    message = f"format_string({quote_text(_TOO_LONG_MESSAGE)}, {name}, {limit})"
+    error = error_when(cells.is_too_long("_cell.value", limit), name, TOO_LONG, "_cell.value", message)
+    entries = f"map_entries({packed or pack_cells(map(quote_name, limits))})"
+    return F.expr(f"array_compact(transform({entries}, _cell -> {error}))")
+
+
+def cell_length_errors(spec: TableSpec) -> Column:
+    """The `length_errors` of a text row's `cells`."""
+    return length_errors(dict.fromkeys(spec.names) | spec.limits, "cells")
 
 
 def exceeds_limits(limits: Mapping[str, int]) -> Column:
-    """Whether `length_errors` would find anything. Never null."""
-    return any_true(cells.is_too_long(quote_name(name), limit) for name, limit in limits.items())
+    """Whether one of a few named columns exceeds its limit. Never null."""
+    return F.expr(" OR ".join(cells.is_too_long(quote_name(name), str(limit)) for name, limit in limits.items()) or "false")
 
 
 def key_errors(key: str) -> Column:
     """The key errors of a row that carries the flags `key_repeated` and `key_exists`."""
-    return error_list(
-        [
-            error_when(f"coalesce({quote_name(key)}, '') = ''", key, NULL_KEY, "'The key is empty.'"),
-            error_when("key_repeated", key, REPEATED_KEY, "'Another row of the input has this key.'"),
-            error_when("key_exists", key, EXISTING_KEY, "'The table already has this key.'"),
-        ]
-    )
+    name, cell = quote_text(key), quote_name(key)
+    errors = [
+        error_when(f"coalesce({cell}, '') = ''", name, NULL_KEY, cell, "'The key is empty.'"),
+        error_when("key_repeated", name, REPEATED_KEY, cell, "'Another row of the input has this key.'"),
+        error_when("key_exists", name, EXISTING_KEY, cell, "'The table already has this key.'"),
+    ]
+    return F.expr(f"array_compact(array({', '.join(errors)}))")
 
 
 def key_usage(rows: DataFrame, key: str, position: Sequence[str], existing: DataFrame) -> DataFrame:
@@ -66,15 +73,15 @@ def flag_keys(rows: DataFrame, key: str, position: Sequence[str], existing: Data
     return lookup_join(rows, clashes, [key], spread_by=F.struct(*position))
 
 
-def check_constraints(raw: DataFrame, spec: TableSpec, position: Sequence[str], existing: DataFrame) -> DataFrame:
+def check_constraints(rows: DataFrame, spec: TableSpec, position: Sequence[str], existing: DataFrame) -> DataFrame:
     """One row per violation: `position`, `column_name`, `violation`, the key and `length_units`.
 
     Lengths are checked where the rows lie. Only keys and positions are shuffled.
     """
     identity = [*position, spec.key]
-    keys = flag_keys(raw.select(*identity), spec.key, position, existing)
+    keys = flag_keys(rows.select(*identity), spec.key, position, existing)
     errors = keys.select(*identity, F.inline(key_errors(spec.key))).unionByName(
-        raw.select(*identity, F.inline(length_errors(spec.limits)))
+        rows.select(*identity, F.inline(cell_length_errors(spec)))
     )
     return errors.selectExpr(
         *map(quote_name, position),

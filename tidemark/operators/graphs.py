@@ -7,7 +7,7 @@ loop outlive lost executors.
 
 from __future__ import annotations
 
-from functools import partial
+from collections import defaultdict
 from itertools import count
 
 import numpy as np
@@ -25,7 +25,9 @@ _FRONTIER_WIDTH = 32
 # Distances double without end on a cycle. No real path comes near this bound, which stops the overflow.
 _ENDLESS = 1 << 60
 
+# Bounds on what one task holds in memory.
 _EDGES_PER_SWEEP = 2_000_000
+_ROWS_SETTLED_DIRECTLY = 50_000
 
 
 def follow_chains(pointers: DataFrame) -> DataFrame:
@@ -66,40 +68,68 @@ def dependency_depths(edges: DataFrame) -> DataFrame:
     number of others but should itself need only a few.
 
     Each row keeps its greatest known depth and a frontier of unfinished ancestors with their
-    distances. A step replaces every ancestor by that ancestor's own frontier. Where this would
-    grow too wide, only the ancestors that do not branch are replaced.
+    distances, which every step pushes further down. Tightly interlocked chains defeat the
+    doubling; if they outlast it and are few enough, one task settles them directly.
     """
     is_open = F.expr("size(frontier) > 0")
     first = F.expr("collect_set(struct(needs AS ancestor, 1L AS distance)) AS frontier")
     state, unfinished = materialize_counting(edges.groupBy("node").agg(F.expr("1L AS depth"), first), is_open)
+    doublings = unfinished.bit_length() + 1
 
+    # Without a cycle below it, some node has only finished ancestors left, so every step finishes one.
+    before = None
+    while unfinished and unfinished != before:
+        stepped = _push_frontiers(state)
+        if doublings <= 0 and unfinished <= _ROWS_SETTLED_DIRECTLY:
+            stepped = stepped.repartition(1).mapInArrow(_settle, stepped.schema)
+        before, doublings = unfinished, doublings - 1
+        state, unfinished = materialize_counting(stepped.union(state.where(~is_open)), is_open)
+
+    return state.select("node", F.when(~is_open, F.col("depth")).alias("depth"))
+
+
+def _push_frontiers(state: DataFrame) -> DataFrame:
+    """The unfinished rows, with every ancestor replaced by that ancestor's own frontier.
+
+    Where this would grow too wide, only the ancestors that do not branch are replaced.
+    """
     onward = (
         "transform(coalesce(ahead.frontier, array()), "
         f"far -> struct(far.ancestor, least(far.distance + distance, {_ENDLESS}) AS distance))"
     )
     cautious = f"IF(size(ahead.frontier) > 1, array(struct(ancestor, distance)), {onward})"
-    totals = [
-        F.expr(f"max(greatest(depth, least(distance + coalesce(ahead.depth, 0), {_ENDLESS}))) AS depth"),
-        F.expr(f"sort_array(flatten(collect_list({onward})), false) AS wide"),
-        F.expr(f"sort_array(flatten(collect_list({cautious})), false) AS narrow"),
-    ]
     farthest = "filter({0}, (far, i) -> NOT far.ancestor <=> get({0}, i - 1).ancestor) AS {0}"
-
-    # Without a cycle below it, some node has only finished ancestors left, so every step finishes one.
-    before = None
-    while unfinished and unfinished != before:
-        ahead = state.selectExpr("node AS ancestor", "struct(depth, frontier) AS ahead")
-        stepped = (
-            lookup_join(state.selectExpr("node", "depth", "inline(frontier)"), ahead, ["ancestor"], "node")
-            .groupBy("node")
-            .agg(*totals)
-            .selectExpr("node", "depth", farthest.format("wide"), farthest.format("narrow"))
-            .selectExpr("node", "depth", f"IF(size(wide) <= {_FRONTIER_WIDTH}, wide, narrow) AS frontier")
+    ahead = state.selectExpr("node AS ancestor", "struct(depth, frontier) AS ahead")
+    return (
+        lookup_join(state.selectExpr("node", "depth", "inline(frontier)"), ahead, ["ancestor"], "node")
+        .groupBy("node")
+        .agg(
+            F.expr(f"max(greatest(depth, least(distance + coalesce(ahead.depth, 0), {_ENDLESS}))) AS depth"),
+            F.expr(f"sort_array(flatten(collect_list({onward})), false) AS wide"),
+            F.expr(f"sort_array(flatten(collect_list({cautious})), false) AS narrow"),
         )
-        before = unfinished
-        state, unfinished = materialize_counting(stepped.union(state.where(~is_open)), is_open)
+        .selectExpr("node", "depth", farthest.format("wide"), farthest.format("narrow"))
+        .selectExpr("node", "depth", f"IF(size(wide) <= {_FRONTIER_WIDTH}, wide, narrow) AS frontier")
+    )
 
-    return state.select("node", F.when(~is_open, F.col("depth")).alias("depth"))
+
+def _settle(batches: Batches) -> Batches:
+    """Finish, in dependency order, every row whose frontier leads only to finished rows of this task."""
+    table = pa.Table.from_batches(batches)
+    rows = table.to_pylist()
+    waiting = defaultdict(list)
+    for row in rows:
+        for entry in row["frontier"]:
+            waiting[entry["ancestor"]].append((row, entry))
+    finished = [row for row in rows if not row["frontier"]]
+    while finished:
+        done = finished.pop()
+        for row, entry in waiting[done["node"]]:
+            row["depth"] = max(row["depth"], done["depth"] + entry["distance"])
+            row["frontier"].remove(entry)
+            if not row["frontier"]:
+                finished.append(row)
+    yield pa.RecordBatch.from_pylist(rows, table.schema)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -119,7 +149,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if not remaining:
             break
         ranked = edges.selectExpr("a", "b", f"xxhash64(a, {step}) AS rank_a", f"xxhash64(b, {step}) AS rank_b")
-        offers = ranked.mapInArrow(partial(_offer_leaders, _EDGES_PER_SWEEP), "node STRING, leader STRING, rank BIGINT")
+        offers = ranked.mapInArrow(_offer_leaders, "node STRING, leader STRING, rank BIGINT")
         merges.append(materialize(offers.groupBy("node").agg(F.min_by("leader", F.struct("rank", "leader")).alias("leader"))))
         for end, other in (("a", "b"), ("b", "a")):
             leaders = merges[-1].withColumnRenamed("node", end)
@@ -132,13 +162,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.withColumnRenamed("leader", "component")
 
 
-def _offer_leaders(edges_per_sweep: int, batches: Batches) -> Batches:
+def _offer_leaders(batches: Batches) -> Batches:
     """For a bounded number of edges at a time, pair each node with the best-ranked node connected to it."""
     held, size = [], 0
     for batch in batches:
         held.append(batch)
         size += batch.num_rows
-        if size >= edges_per_sweep:
+        if size >= _EDGES_PER_SWEEP:
             yield _local_leaders(pa.concat_batches(held))
             held, size = [], 0
     if size:

@@ -2,7 +2,7 @@
 
 A row with a cell that does not convert is *rejected*. A row that converts but has an empty key,
 a taken key or an over-long string is *refused*. Both go to a quarantine, whole and with their
-reasons. Key checks shuffle keys and positions only, never the wide rows.
+reasons. Verdicts on keys are joined back by position, so a much-repeated key skews nothing.
 """
 
 from __future__ import annotations
@@ -17,12 +17,12 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.text import non_empty, quote_name
-from tidemark.operators.coercion import cell_errors, coerce_table, error_list, error_when, has_bad_cell
-from tidemark.operators.constraints import exceeds_limits, flag_keys, key_errors, key_usage, length_errors
+from tidemark.functions.text import non_empty
+from tidemark.operators.coercion import cell_errors, coerce_table, error_when, named_cells
+from tidemark.operators.constraints import cell_length_errors, flag_keys, key_errors, key_usage
 from tidemark.operators.ordering import assign_batches, require_positive
 from tidemark.operators.skew import lookup_join
-from tidemark.scratch import materialize
+from tidemark.scratch import materialize, scratch_scope
 from tidemark.sources.csv_reader import scan_csv
 from tidemark.sources.tables import AppendTable, Journal
 from tidemark.specs import TableSpec
@@ -48,56 +48,48 @@ class LoadTarget(Protocol):
 
 @dataclass(frozen=True)
 class TextRows:
-    """Rows that hold every column of `spec` as text. The `position` columns identify and order them."""
+    """Rows of text as `conform_schema` gives them. The `position` columns identify and order them."""
 
     rows: DataFrame
     spec: TableSpec
     position: Sequence[str]
 
-    def rejected(self) -> Column:
-        bad_cell = has_bad_cell(self.spec)
-        return bad_cell | F.isnotnull("malformed_record") if self._from_csv else bad_cell
+    @cached_property
+    def checked(self) -> DataFrame:
+        """The rows with their own `errors` and whether these get them `rejected`. The input is read only here."""
+        unreadable = cell_errors(self.spec)
+        if "malformed_record" in self.rows.columns:
+            reason = "'The record has a stray quote or is not UTF-8.'"
+            malformed = error_when("malformed_record IS NOT NULL", "NULL", "malformed", "malformed_record", reason)
+            unreadable = F.concat(F.expr(f"array_compact(array({malformed}))"), unreadable)
+        found = self.rows.withColumns({"_unreadable": unreadable, "_too_long": cell_length_errors(self.spec)})
+        verdict = ["size(_unreadable) > 0 AS rejected", "concat(_unreadable, _too_long) AS errors"]
+        return materialize(found.drop("malformed_record").selectExpr("* EXCEPT (_unreadable, _too_long)", *verdict))
 
     def first_uses(self, existing: DataFrame) -> DataFrame:
         """Each key's first row that converts and fits, with `key_exists` if the target has the key."""
-        sound = self.rows.where(~self.rejected() & ~exceeds_limits(self.spec.limits))
+        sound = self.checked.where("size(errors) = 0")
         return materialize(key_usage(sound, self.spec.key, self.position, existing).drop("key_repeated"))
 
     def typed(self, chosen: DataFrame) -> DataFrame:
         """The rows at the `chosen` positions, converted, followed by the other columns of `chosen`."""
         labels = chosen.drop(self.spec.key)
-        return coerce_table(self.rows.join(labels, list(self.position)), self.spec, keep=labels.columns)
+        return coerce_table(self.checked.join(labels, list(self.position)), self.spec, keep=labels.columns)
 
     def left_out(self, first_uses: DataFrame) -> DataFrame:
         """Quarantine entries for all rows but the first uses of new keys."""
-        marked = self.rows.join(first_uses.drop(self.spec.key), list(self.position), "left")
-        repeated = F.expr("key_exists IS NULL AND size(_cell_errors) + size(_length_errors) = 0")
-        return self.explain(marked.where("key_exists IS NOT FALSE"), repeated & non_empty(self.spec.key))
-
-    def explain(self, rows: DataFrame, key_repeated: Column) -> DataFrame:
-        """Quarantine entries for rows flagged with `key_exists`: position, key, `outcome`, `errors`, `record`."""
-        unreadable = cell_errors(self.spec)
-        if self._from_csv:
-            reason = "'The record has a stray quote or is not UTF-8.'"
-            malformed = error_when("malformed_record IS NOT NULL", "malformed_record", "malformed_record", reason)
-            unreadable = F.concat(error_list([malformed]), unreadable)
-        checked = rows.withColumns({"_cell_errors": unreadable, "_length_errors": length_errors(self.spec.limits)})
-        return checked.withColumn("key_repeated", key_repeated).select(
-            *self.position,
-            self.spec.key,
-            F.expr(f"IF(size(_cell_errors) > 0, '{REJECTED}', '{REFUSED}') AS outcome"),
-            F.concat("_cell_errors", key_errors(self.spec.key), "_length_errors").alias("errors"),
-            self.record(),
-        )
-
-    def record(self) -> Column:
-        """The row's cells as one JSON text, so that a quarantine's schema does not depend on the table's."""
-        cells = ", ".join(quote_name(name) for name in self.rows.columns if name not in self.position)
-        return F.expr(f"to_json(struct({cells})) AS record")
+        marked = self.checked.join(first_uses.drop(self.spec.key), list(self.position), "left")
+        repeated = F.expr("key_exists IS NULL AND size(errors) = 0") & non_empty(self.spec.key)
+        return self.entries(marked.where("key_exists IS NOT FALSE").withColumn("key_repeated", repeated))
 
-    @property
-    def _from_csv(self) -> bool:
-        return "malformed_record" in self.rows.columns
+    def entries(self, flagged: DataFrame) -> DataFrame:
+        """Checked rows with `key_repeated` and `key_exists` as quarantine entries: `outcome` and all `errors`."""
+        entry = {
+            "cells": named_cells(self.spec),
+            "errors": F.concat("errors", key_errors(self.spec.key)),
+            "outcome": F.expr(f"IF(rejected, '{REJECTED}', '{REFUSED}')"),
+        }
+        return flagged.withColumns(entry).drop("rejected", "key_repeated", "key_exists")
 
 
 class LoadResult(NamedTuple):
@@ -134,9 +126,10 @@ def load_csv(paths: str | Sequence[str], target: LoadTarget, quarantine: Journal
 
     A file without records gets an `error` in the log and does not stop the others.
     """
-    scan = scan_csv(log.spark, paths)
-    result = load_rows(TextRows(scan.rows(target.spec.names), target.spec, FILE_POSITION), target, quarantine)
-    return log.append(file_log(result, scan.files))
+    with scratch_scope(log.spark):
+        scan = scan_csv(log.spark, paths)
+        result = load_rows(TextRows(scan.conformed(target.spec), target.spec, FILE_POSITION), target, quarantine)
+        return log.append(file_log(result, scan.files))
 
 
 def file_log(result: LoadResult, files: DataFrame) -> DataFrame:
@@ -151,16 +144,14 @@ def load_files_strictly(text: TextRows, target: LoadTarget, quarantine: Journal)
     empty, taken, or shared with a converted row of any file. Rejected rows block nothing.
     """
     key, position = text.spec.key, list(text.position)
-    checks = materialize(text.rows.select(*position, key, text.rejected().alias("rejected")))
-    flags = flag_keys(checks.where("NOT rejected"), key, position, target.keys())
-    clashes = flags.where("key_repeated OR key_exists").select(*position, "key_repeated", "key_exists")
-    faulty = text.rejected() | exceeds_limits(text.spec.limits) | ~non_empty(key) | F.isnotnull("key_exists")
-    marked = text.rows.join(clashes, position, "left").where(faulty)
-    quarantined = quarantine.append(text.explain(marked, F.col("key_repeated")))
+    converted = text.checked.where("NOT rejected")
+    flagged = flag_keys(converted, key, position, target.keys())
+    violating = flagged.where(F.expr("size(errors) > 0 OR key_repeated OR key_exists") | ~non_empty(key))
+    quarantined = quarantine.append(text.entries(violating.unionByName(text.checked.where("rejected"), True)))
 
     violations = quarantined.where(F.col("outcome") == REFUSED).groupBy("file_name").count()
     summary = materialize(
-        checks.groupBy("file_name")
+        text.checked.groupBy("file_name")
         .agg(F.count("*").alias("rows_read"), F.count_if("rejected").alias("rows_rejected"))
         .join(violations, "file_name", "left")
         .selectExpr(
@@ -171,8 +162,8 @@ def load_files_strictly(text: TextRows, target: LoadTarget, quarantine: Journal)
         )
     )
     clean_files = summary.where(F.col("outcome") == LOADED).select("file_name")
-    rows = lookup_join(text.rows, clean_files, ["file_name"], F.struct(*position), "left_semi")
-    target.append(coerce_table(rows.where(~text.rejected()), text.spec, keep=position))
+    rows = lookup_join(converted, clean_files, ["file_name"], F.struct(*position), "left_semi")
+    target.append(coerce_table(rows, text.spec, keep=position))
     return summary
 
 

@@ -62,8 +62,11 @@ class FileSync(Sync):
         self.downloader = downloader
         self.on = on
 
+    def narrow(self, changes: DataFrame) -> DataFrame:
+        return project_fields(changes, _LEDGER_FIELDS)
+
     def prepare(self, changes: DataFrame, since: datetime | None) -> DataFrame:
-        checked = validate_required(project_fields(changes, _LEDGER_FIELDS), FILES.required, [FILES.stamp])
+        checked = validate_required(self.narrow(changes), FILES.required, [FILES.stamp])
         complete = checked.where("skip_reason IS NULL").withColumn("object_key", version_key())
         transfers = self._copy_files(complete, self._earlier_copies(since))
         attempted = lookup_join(complete, transfers, _TRANSFER, F.struct(FILES.arrival, F.spark_partition_id()))

@@ -14,20 +14,28 @@ from tidemark.plans.sync import SyncOptions
 from tidemark.sources.downloads import Downloader
 from tidemark.sources.object_store import ObjectStore
 from tidemark.sources.state import STATE_TABLE, SyncState
-from tidemark.sources.tables import AppendTable, Journal, SnapshotTable
+from tidemark.sources.tables import AppendTable, BucketedTable, Journal, SnapshotTable
 from tidemark.specs import TableSpec
 
 
 class Replica:
     """Tables, cursors, ledgers and quarantines, each in a subfolder of `root` that bears its name.
 
-    `initial` gives a table's starting rows by name. Without it, tables start empty.
+    `initial` gives a table's starting rows by name; without it, tables start empty. With
+    `buckets`, the link table is a `BucketedTable`.
     """
 
-    def __init__(self, spark: SparkSession, root: str, initial: Callable[[str], DataFrame | None] | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        initial: Callable[[str], DataFrame | None] | None = None,
+        buckets: int | None = None,
+    ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self._initial = initial or (lambda name: None)
+        self._buckets = buckets
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -43,7 +51,10 @@ class Replica:
 
     @cached_property
     def links(self) -> SnapshotTable:
-        return self.snapshot_table(LINK_TABLE)
+        if self._buckets is None:
+            return self.snapshot_table(LINK_TABLE)
+        name = LINK_TABLE.name
+        return BucketedTable(self.spark, self.path(name), LINK_TABLE, self._buckets, self._initial(name))
 
     @cached_property
     def versions(self) -> SnapshotTable:

@@ -73,6 +73,10 @@ class Sync(ABC):
         self.ledger = ledger
         self.options = options
 
+    def narrow(self, changes: DataFrame) -> DataFrame:
+        """The columns that the sync reads. A stream cannot prune them once an increment has begun."""
+        return changes
+
     @abstractmethod
     def prepare(self, changes: DataFrame, since: datetime | None) -> DataFrame:
         """The outcome of each change so far. All are stamped after `since`, if that is given."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.coercion import quarantine_split
+from tidemark.operators.coercion import named_cells, quarantine_split
 from tidemark.operators.constraints import check_constraints
 from tidemark.plans.csv_load import load_files_strictly, load_rows, load_summary
 from tidemark.queries.dataset import CONTACT_TABLE, Dataset
@@ -32,8 +32,7 @@ def load_contacts_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     export = data.contact_export()
     _, rejected = quarantine_split(export.rows, export.spec)
-    entries = rejected.select(*export.position, "id", "errors", export.record())
-    quarantined = data.replica.journal("contact_rejects").append(entries)
+    quarantined = data.replica.journal("contact_rejects").append(rejected.withColumn("cells", named_cells(export.spec)))
     cells = quarantined.select("row_no", "id", F.inline("errors"))
     return cells.select("row_no", "column_name", "id", "cell_value", "message")
 

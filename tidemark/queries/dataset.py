@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
-
-from tidemark.crm import LINK_TABLE, LINKS, VERSION_TABLE, VERSIONS
 from tidemark.operators.coercion import conform_schema
 from tidemark.operators.cursor import Cursor, cursor_lookup
 from tidemark.plans.csv_load import TextRows
@@ -16,6 +12,7 @@ from tidemark.plans.replica import Replica
 from tidemark.plans.sync import SyncOptions
 from tidemark.scratch import scratch_folder
 from tidemark.sources.downloads import ArchiveDownloader
+from tidemark.sources.folder import TableFolder
 from tidemark.sources.object_store import ObjectStore
 from tidemark.sources.state import STATE_TABLE
 from tidemark.specs import FeedSpec, TableSpec, table_specs
@@ -27,35 +24,9 @@ CONTACT_TABLE = "contact_replica"
 RUN_TIME = datetime(2025, 11, 1)
 TRIAL = SyncOptions(on_error="skip", run_time=RUN_TIME)
 
-_SCHEMAS = {
-    "link_feed": LINKS.schema,
-    "version_feed": VERSIONS.schema,
-    LINK_TABLE.name: LINK_TABLE.schema,
-    VERSION_TABLE.name: VERSION_TABLE.schema,
-    STATE_TABLE.name: STATE_TABLE.schema,
-    "link_json": "line_no BIGINT, line_text STRING",
-    "file_payloads": "version_data_url STRING, http_status INT, body BINARY",
-    "stored_objects": "object_key STRING, body BINARY, stored_at TIMESTAMP_NTZ",
-    "csv_files": "file_name STRING, target_table STRING, file_text STRING",
-    "column_specs": (
-        "table_name STRING, column_name STRING, ordinal INT, data_type STRING, max_length INT, is_key BOOLEAN"
-    ),
-}
-
-
-@dataclass
-class Dataset:
-    """The tables under `folder`, each named `<table>.parquet`, and scratch space to try jobs on them."""
-
-    spark: SparkSession
-    folder: str
-
-    def table(self, name: str) -> DataFrame:
-        reader = self.spark.read.schema(_SCHEMAS[name]) if name in _SCHEMAS else self.spark.read
-        return reader.parquet(f"{self.folder}/{name}.parquet")
 
-    def feed(self, feed: FeedSpec) -> DataFrame:
-        return self.table(f"{feed.name}_feed")
+class Dataset(TableFolder):
+    """A folder of tables, and scratch space to try jobs on them."""
 
     def cursor(self, feed: FeedSpec) -> Cursor:
         return cursor_lookup(self.table(STATE_TABLE.name), feed.state_name)

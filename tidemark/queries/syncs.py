@@ -16,9 +16,9 @@ from tidemark.operators.ordering import preview_first_n
 from tidemark.plans.file_sync import backfill_files
 from tidemark.plans.record_sync import recover_late_changes
 from tidemark.plans.replica import Replica
-from tidemark.plans.scheduled import run_syncs
+from tidemark.plans.scheduled import Deployment, Settings
 from tidemark.plans.sync import LEDGER_BATCH_SIZE, SyncOptions, SyncResult
-from tidemark.queries.dataset import TRIAL, Dataset
+from tidemark.queries.dataset import STORE_URL, TRIAL, Dataset
 from tidemark.scratch import scratch_folder
 from tidemark.session import small_frame
 
@@ -131,10 +131,11 @@ def backfill_missing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_sync_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the file sync and the link sync as one scheduled job, and return their shared state table."""
-    data = Dataset(spark, data_dir)
-    syncs = [data.replica.file_sync(data.store, data.downloader, TRIAL), data.replica.link_sync(TRIAL)]
-    run_syncs(syncs, data.feed, data.replica.state)
-    return data.replica.state.read()
+    root = scratch_folder(spark, "replica")
+    settings = Settings(root, data_dir, store_root=f"{root}/store", store_url=STORE_URL, adopt=data_dir, sync=TRIAL)
+    deployment = Deployment(spark, settings)
+    deployment.run()
+    return deployment.replica.state.read()
 
 
 def _with_skip_reason(ledger: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import cells
-from tidemark.functions.csv_text import header_of, header_slots
-from tidemark.functions.text import non_empty, quote_name, quote_text
-from tidemark.operators.coercion import quarantine_split, unpivot_cells
+from tidemark.functions.csv_text import first_record, header_slots, split_cells
+from tidemark.functions.text import non_empty, quote_name, text_array
+from tidemark.operators.coercion import coerce_table, quarantine_split, unpivot_cells
 from tidemark.operators.skew import lookup_join
 from tidemark.session import small_frame
 from tidemark.specs import ColumnSpec, TableSpec
@@ -27,8 +27,8 @@ def converted_cells(raw: DataFrame, spec: TableSpec, position: Sequence[str]) ->
     cell = [*map(quote_name, position), "column_name", "cell_value"]
     is_valid = " OR ".join(f"{name} IS NOT NULL" for name in _VALUE_COLUMNS.values())
     return (
-        unpivot_cells(raw, [column for column in spec.columns if not column.is_text], position)
-        .where("cell_value != ''")
+        unpivot_cells(raw, spec, position)
+        .where("data_type != 'String'")
         .selectExpr(*cell, *values)
         .selectExpr(*cell, f"{is_valid} AS is_valid", *_VALUE_COLUMNS.values())
     )
@@ -39,16 +39,14 @@ def column_profile(raw: DataFrame, spec: TableSpec) -> DataFrame:
 
     Equal cells are counted first, so each distinct text is converted and measured only once.
     """
-    bad = " ".join(f"WHEN '{data_type}' THEN {cells.is_bad('cell_value', data_type)}" for data_type in _VALUE_COLUMNS)
     totals = (
-        unpivot_cells(raw, spec.columns)
-        .where("cell_value != ''")
+        unpivot_cells(raw, spec)
         .groupBy("column_name", "data_type", "cell_value")
         .count()
         .groupBy("column_name")
         .agg(
             F.expr("sum(count) AS filled"),
-            F.expr(f"sum(IF(CASE data_type {bad} END, count, 0)) AS bad_cells"),
+            F.expr(f"sum(IF({cells.is_bad('cell_value', 'data_type')}, count, 0)) AS bad_cells"),
             F.expr("count(*) AS distinct_values"),
             F.expr(f"max({cells.utf16_length('cell_value')}) AS longest_units"),
         )
@@ -72,8 +70,9 @@ def column_profile(raw: DataFrame, spec: TableSpec) -> DataFrame:
 def column_lengths(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """For each declared string column that `rows` has: its longest value, and how many exceed its limit."""
     columns = [column for column in spec.columns if column.is_text and column.name in rows.columns]
+    names = [column.name for column in columns]
     units = F.expr(f"{cells.utf16_length('cell_value')} AS units")
-    lengths = unpivot_cells(rows, columns).groupBy("column_name", units).count()
+    lengths = rows.unpivot([], names, "column_name", "cell_value").dropna().groupBy("column_name", units).count()
     return (
         _declared(rows, columns)
         .join(lengths, "column_name", "left")
@@ -91,20 +90,16 @@ def cell_differences(raw: DataFrame, stored: DataFrame, spec: TableSpec, positio
     compared = [name for name in spec.names if name != spec.key]
     packed = f"struct({', '.join(map(quote_name, compared))})"
     identity = [*map(quote_name, position), quote_name(spec.key)]
-    accepted, _ = quarantine_split(raw.where(non_empty(spec.key)), spec, position)
-    pairs = lookup_join(
-        accepted.selectExpr(*identity, f"{packed} AS new"),
-        stored.selectExpr(quote_name(spec.key), f"{packed} AS old"),
-        [spec.key],
-        F.struct(*position),
-        "inner",
-    )
+    accepted, _ = quarantine_split(raw.where(non_empty(spec.key)), spec)
+    olds = stored.selectExpr(quote_name(spec.key), f"{packed} AS _old")
+    matched = lookup_join(accepted, olds, [spec.key], F.struct(*position), "inner")
+    pairs = coerce_table(matched, spec, keep=[*position, "_old"])
     kinds = ", ".join(
-        f"CASE WHEN old.{name} <=> new.{name} THEN NULL WHEN old.{name} IS NULL THEN 'filled' "
-        f"WHEN new.{name} IS NULL THEN 'cleared' ELSE 'changed' END"
+        f"CASE WHEN _old.{name} <=> {name} THEN NULL WHEN _old.{name} IS NULL THEN 'filled' "
+        f"WHEN {name} IS NULL THEN 'cleared' ELSE 'changed' END"
         for name in map(quote_name, compared)
     )
-    column_name = f"array({', '.join(map(quote_text, compared))})[pos] AS column_name"
+    column_name = f"{text_array(compared)}[pos] AS column_name"
     return (
         pairs.selectExpr(*identity, f"array({kinds}) AS kinds")
         .selectExpr(*identity, "posexplode_outer(kinds)")
@@ -116,8 +111,9 @@ def cell_differences(raw: DataFrame, stored: DataFrame, spec: TableSpec, positio
 def header_matches(files: DataFrame, spec: TableSpec) -> DataFrame:
     """For each `file_text`, which declared columns its header has and which of its names would be dropped."""
     return (
-        files.select("file_name", header_of(F.col("file_text")).alias("header"))
-        .withColumn("slots", header_slots("header", spec.names))
+        files.selectExpr("file_name", f"{first_record('file_text')} AS record")
+        .selectExpr("file_name", f"IF(record = '', array(), {split_cells('record')}) AS header")
+        .selectExpr("*", f"{header_slots('header', spec.names)} AS slots")
         .selectExpr(
             "file_name",
             "size(array_remove(slots, -1)) AS matched_columns",

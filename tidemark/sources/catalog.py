@@ -12,6 +12,7 @@ from tidemark.sources.paths import qualified
 from tidemark.specs import SPARK_TYPES, ColumnSpec, TableSpec
 
 # Parquet enforces neither keys nor lengths, so they are recorded as table properties for loads to check.
+# These name columns by ordinal, because Spark masks any property that mentions a word like 'url'.
 _KEY_PROPERTY = "tidemark.key"
 _LIMIT_PROPERTY = "tidemark.max_length.{}"
 
@@ -19,7 +20,9 @@ _LIMIT_PROPERTY = "tidemark.max_length.{}"
 def ensure_table(spark: SparkSession, name: str, spec: TableSpec) -> None:
     """Create a table unless it exists. An existing one keeps its rows and its definition."""
     columns = ", ".join(map(_column_definition, spec.columns))
-    properties = {_KEY_PROPERTY: spec.key} | {_LIMIT_PROPERTY.format(c): n for c, n in spec.limits.items()}
+    ordinals = {column: ordinal for ordinal, column in enumerate(spec.names, 1)}
+    properties = {_LIMIT_PROPERTY.format(ordinals[column]): limit for column, limit in spec.limits.items()}
+    properties[_KEY_PROPERTY] = ordinals[spec.key]
     spark.sql(f"CREATE TABLE IF NOT EXISTS {_identifier(name)} ({columns}) USING parquet {_clause(properties)}")
 
 
@@ -28,7 +31,7 @@ def add_column_if_missing(spark: SparkSession, name: str, column: ColumnSpec) ->
     if not spark.catalog.tableExists(name) or column.name.lower() in map(str.lower, spark.table(name).columns):
         return False
     if column.max_length is not None:
-        limit = {_LIMIT_PROPERTY.format(column.name): column.max_length}
+        limit = {_LIMIT_PROPERTY.format(len(spark.table(name).columns) + 1): column.max_length}
         spark.sql(f"ALTER TABLE {_identifier(name)} SET {_clause(limit)}")
     spark.sql(f"ALTER TABLE {_identifier(name)} ADD COLUMNS ({_column_definition(column)})")
     return True
@@ -45,9 +48,9 @@ def describe_table(spark: SparkSession, name: str) -> TableSpec:
     properties = dict(spark.sql(f"SHOW TBLPROPERTIES {_identifier(name)}").collect())
     type_names = {spark_type: type_name for type_name, spark_type in SPARK_TYPES.items()}
     columns = []
-    for column in spark.table(name).schema:
-        limit = properties.get(_LIMIT_PROPERTY.format(column.name))
-        is_key = column.name == properties.get(_KEY_PROPERTY)
+    for ordinal, column in enumerate(spark.table(name).schema, 1):
+        limit = properties.get(_LIMIT_PROPERTY.format(ordinal))
+        is_key = str(ordinal) == properties.get(_KEY_PROPERTY)
         columns.append(ColumnSpec(column.name, type_names[column.dataType], int(limit) if limit else None, is_key))
     return TableSpec(name.rpartition(".")[2], tuple(columns))
 

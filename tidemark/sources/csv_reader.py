@@ -25,8 +25,10 @@ from tidemark.scratch import materialize
 from tidemark.session import parallelism
 from tidemark.sources.batches import add_columns, extend_rows
 from tidemark.sources.paths import Files, list_files
+from tidemark.specs import TableSpec
 
-BLOCK_BYTES = 2 << 20
+_SMALLEST_BLOCK = 256 << 10
+_LARGEST_BLOCK = 4 << 20
 _TASK_BYTES = 128 << 20
 _MAX_RECORD_BYTES = 512 << 20
 _QUOTE, _CR, _LF = b'"\r\n'
@@ -49,13 +51,14 @@ class CsvScan:
     byte-order mark and empty lines are not data, and nothing is trimmed.
     """
 
-    def __init__(self, files: DataFrame, block_bytes: int = BLOCK_BYTES) -> None:
-        if block_bytes < 8:
+    def __init__(self, files: DataFrame, block_bytes: int | None = None) -> None:
+        if block_bytes is not None and block_bytes < 8:
             raise ValueError("A block must hold at least 8 bytes.")
         self.files = files
         self._origin = [quote_name(name) for name in files.columns if name not in ("path", "size")]
         total, largest = (value or 0 for value in files.selectExpr("sum(size)", "max(size)").first())
         tasks = max(parallelism(files.sparkSession), total // _TASK_BYTES)
+        block_bytes = block_bytes or min(max(total // (4 * tasks), _SMALLEST_BLOCK), _LARGEST_BLOCK)
         blocks = (
             files.where("size > 0")
             .selectExpr("*", f"explode(sequence(0, size - 1, {block_bytes})) AS _start")
@@ -66,7 +69,7 @@ class CsvScan:
         else:
             spans = blocks.selectExpr("*", "0L AS _records_before", "bigint(NULL) AS _header_stop")
         read = add_columns(spans.repartition(tasks, "path", "_start"), _CONTENT, _read_spans)
-        self._spans = read.withColumn("header", split_cells(F.col("header").cast("string")))
+        self._spans = read.withColumn("header", F.expr(split_cells("string(header)")))
 
     def records(self) -> DataFrame:
         """`path`, `header`, `record_no` from 1, `cells`, and the text of a `malformed_record`."""
@@ -81,23 +84,35 @@ class CsvScan:
         return self.records().selectExpr(*self._origin, "record_no", pairs).selectExpr(*self._origin, "record_no", *cell)
 
     def rows(self, names: Sequence[str]) -> DataFrame:
-        """`record_no`, `malformed_record` and the named columns as text.
+        """`record_no` and the named columns as text.
 
         Header names match ignoring case, the first if repeated. Columns that a file lacks are null.
         """
-        spans = self._spans.withColumn("_slots", header_slots("header", names))
+        spans = self._spans.selectExpr("*", f"{header_slots('header', names)} AS _slots")
         columns = [f"get(cells, _slots[{index}]) AS {quote_name(name)}" for index, name in enumerate(names)]
-        return _explode_records(spans).selectExpr(*self._origin, "record_no", "malformed_record", *columns)
+        return _explode_records(spans).selectExpr(*self._origin, "record_no", *columns)
+
+    def conformed(self, spec: TableSpec) -> DataFrame:
+        """`record_no`, `malformed_record`, and the key and `cells` as `conform_schema` would give them."""
+        slots = f"transform({header_slots('header', spec.names)}, (slot, index) -> struct(slot, index))"
+        spans = self._spans.selectExpr("*", f"filter({slots}, _column -> _column.slot >= 0) AS _columns")
+        pairs = "transform(_columns, _column -> struct(_column.index, get(cells, _column.slot) AS text))"
+        packed = _computed_once(f"map_from_entries(filter({pairs}, _cell -> _cell.text != '')) AS cells")
+        key = f"cells[{spec.names.index(spec.key)}] AS {quote_name(spec.key)}"
+        return _explode_records(spans).selectExpr(*self._origin, "record_no", "malformed_record", packed).selectExpr("*", key)
+
+
+def _computed_once(*columns: str) -> str:
+    """Costly columns as a generator's output. Spark would copy plain ones into every filter that uses them."""
+    return f"inline(array(struct({', '.join(columns)})))"
 
 
 def _explode_records(spans: DataFrame) -> DataFrame:
-    text = F.col("_record").cast("string")
-    parsed = {
-        "record_no": F.expr("greatest(_records_before, 1) + _index"),
-        "cells": split_cells(text),
-        "malformed_record": F.when(~is_well_formed(text), F.make_valid_utf8(text)),
-    }
-    return spans.selectExpr("* EXCEPT (_records)", "posexplode(_records) AS (_index, _record)").withColumns(parsed)
+    text = "string(_record)"
+    malformed = f"IF({is_well_formed(text)}, NULL, make_valid_utf8({text}))"
+    parsed = _computed_once(f"{split_cells(text)} AS cells", f"{malformed} AS malformed_record")
+    records = spans.selectExpr("* EXCEPT (_records)", "posexplode(_records) AS (_index, _record)")
+    return records.selectExpr("*", "greatest(_records_before, 1) + _index AS record_no", parsed)
 
 
 def _align_to_records(blocks: DataFrame) -> DataFrame:

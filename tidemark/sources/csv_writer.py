@@ -36,14 +36,13 @@ def sink_csv_chunks(records: DataFrame, max_records: int) -> DataFrame:
     `path`, `record_count` and `size`.
     """
     require_positive("record limit", max_records)
-    line = quoted_line(fit_cells(F.col("cells"), F.size("header")))
-    opens_chunk = F.expr(f"(record_no - 1) % {max_records} = 0")
-    lines = records.select(
+    opening = f"IF((record_no - 1) % {max_records} = 0, {quoted_line('header')}, '')"
+    lines = records.selectExpr(
         "file_name",
         "path",
-        F.expr(f"(record_no - 1) DIV {max_records} + 1 AS chunk_no"),
+        f"(record_no - 1) DIV {max_records} + 1 AS chunk_no",
         "record_no",
-        F.concat(F.when(opens_chunk, quoted_line(F.col("header"))).otherwise(""), line).alias("line"),
+        f"concat({opening}, {quoted_line(fit_cells('cells', 'size(header)'))}) AS line",
     )
     ordered = (
         lines.repartition("path", "chunk_no")

@@ -6,6 +6,7 @@ there. Nothing is overwritten or removed. A table has one writer at a time.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -15,9 +16,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from tidemark.functions.text import quote_name, quote_text
 from tidemark.operators.merge import INSERTED, UNCHANGED, UPDATED, merge_newer_wins
-from tidemark.session import small_frame
-from tidemark.sources.paths import child_names, exists
+from tidemark.operators.ordering import require_positive
+from tidemark.session import session_settings, small_frame
+from tidemark.sources.paths import child_names, exists, qualified
 from tidemark.specs import TableSpec
 
 _FOLDER_NAME = re.compile(r"(?P<number>\d{8})(?:-(?P<label>[\w.-]+))?")
@@ -158,3 +161,45 @@ class SnapshotTable:
 
     def _write(self, rows: DataFrame) -> DataFrame:
         return self.journal.append(rows)
+
+
+class BucketedTable(SnapshotTable):
+    """Snapshots that are bucketed by key, so that a merge shuffles the changes but not the table.
+
+    Each snapshot's label records its bucket count, which may therefore change between runs.
+    """
+
+    _LABEL = "buckets"
+
+    def __init__(
+        self, spark: SparkSession, path: str, spec: TableSpec, buckets: int, initial: DataFrame | None = None
+    ) -> None:
+        require_positive("number of buckets", buckets)
+        super().__init__(spark, qualified(spark, path), spec, initial)
+        self.buckets = buckets
+
+    def merge_newer(self, rows: DataFrame, version_col: str) -> WriteResult:
+        # With one task per bucket, the changes meet the table where it lies and each task writes one file.
+        with session_settings(self.spark, {"spark.sql.shuffle.partitions": str(self.buckets)}):
+            return super().merge_newer(rows, version_col)
+
+    def _open(self, snapshot: Commit, schema: StructType) -> DataFrame:
+        if snapshot.label is None:
+            return super()._open(snapshot, schema)
+        # Spark learns of bucketing only through the catalog, which may have been reset since the write.
+        name = self._catalog_name(snapshot.folder)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet "
+            f"CLUSTERED BY ({quote_name(self.spec.key)}) INTO {snapshot.label.removeprefix(self._LABEL)} BUCKETS "
+            f"LOCATION {quote_text(snapshot.folder)}"
+        )
+        return self.spark.table(name).to(schema)
+
+    def _write(self, rows: DataFrame) -> DataFrame:
+        key, folder = self.spec.key, self.journal.next_folder(f"{self._LABEL}{self.buckets}")
+        name = self._catalog_name(folder)
+        rows.write.bucketBy(self.buckets, key).sortBy(key).saveAsTable(name, "parquet", path=folder, **_MARK_SUCCESS)
+        return self.spark.table(name)
+
+    def _catalog_name(self, folder: str) -> str:
+        return quote_name(f"{self.spec.name}_{hashlib.sha256(folder.encode()).hexdigest()[:16]}")

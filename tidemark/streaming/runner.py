@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tidemark.session import session_settings
 from tidemark.specs import FeedSpec
 
-HOURLY = "1 hour"
+ALL_FILES = 2**31 - 1
 
 # No row is ever too late for these streams, so their state only grows and belongs on disk.
 _STATE_ON_DISK = {
@@ -22,16 +22,14 @@ _STATE_ON_DISK = {
 }
 
 
-def read_feed_stream(spark: SparkSession, feed: FeedSpec, folder: str, max_files: int | None = None) -> DataFrame:
+def read_feed_stream(spark: SparkSession, feed: FeedSpec, folder: str, max_files: int = ALL_FILES) -> DataFrame:
     """Follow the Parquet files that land under `folder`, oldest first and `max_files` at a time."""
-    return spark.readStream.schema(feed.schema).load(
-        folder, "parquet", recursiveFileLookup=True, **({"maxFilesPerTrigger": max_files} if max_files else {})
-    )
+    return spark.readStream.load(folder, "parquet", feed.schema, recursiveFileLookup=True, maxFilesPerTrigger=max_files)
 
 
 @dataclass(frozen=True)
 class StreamRunner:
-    """Runs a stream from its checkpoint: `every` so often, or with None until its input is drained."""
+    """Runs a stream from its checkpoint: at an interval such as '1 hour', or with None until its input is drained."""
 
     checkpoint: str
     every: str | None = None

@@ -11,7 +11,10 @@ from tidemark.scratch import materialize, scratch_scope
 from tidemark.sources.csv_reader import CsvScan
 from tidemark.sources.paths import list_files
 from tidemark.sources.tables import AppendTable, Journal
-from tidemark.streaming.runner import StreamRunner
+from tidemark.streaming.runner import ALL_FILES, StreamRunner
+
+_BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_UNSEEN_BY_FILE_SOURCE = "size = 0 OR (file_name RLIKE '^[.]|^_[^=]*$')"
 
 
 def stream_sync(changes: DataFrame, sync: Sync, runner: StreamRunner) -> StreamingQuery:
@@ -19,7 +22,7 @@ def stream_sync(changes: DataFrame, sync: Sync, runner: StreamRunner) -> Streami
 
     Older changes never displace newer ones, so neither late rows nor replays do harm.
     """
-    return runner.for_each_increment(changes, sync.apply)
+    return runner.for_each_increment(sync.narrow(changes), sync.apply)
 
 
 def stream_load_csv(
@@ -28,29 +31,31 @@ def stream_load_csv(
     quarantine: Journal,
     log: Journal,
     runner: StreamRunner,
-    max_files: int | None = None,
+    max_files: int = ALL_FILES,
 ) -> StreamingQuery:
     """Load every CSV file that appears in `folder` exactly once, and log one summary row for it.
 
-    Files must appear whole, as they do when moved into place. Quarantine, table and log are
-    written in that order under the increment's label, so a replay completes only what is missing.
+    Files must appear whole, as they do when moved into place. An increment's file list,
+    quarantine, table rows and log are written in that order under its label, so a replay
+    completes only what is missing.
     """
     spark = log.spark
+    file_lists = Journal(spark, f"{runner.checkpoint}/file_lists")
 
     def load(arrivals: DataFrame, label: str) -> None:
-        with scratch_scope(spark):
-            files = materialize(arrivals)
-            loaded, quarantined = target.journal.find(label), quarantine.find(label)
-            if loaded is None:
-                text = TextRows(CsvScan(files).rows(target.spec.names), target.spec, FILE_POSITION)
+        overlooked = list_files(spark, folder).where(_UNSEEN_BY_FILE_SOURCE)
+        unlogged = overlooked.join(log.entries("file_name STRING"), "file_name", "left_anti")
+        files = file_lists.append(unlogged.unionByName(arrivals).hint("rebalance"), label)
+        loaded, quarantined = target.journal.find(label), quarantine.find(label)
+        if loaded is None:
+            with scratch_scope(spark):
+                text = TextRows(CsvScan(files).conformed(target.spec), target.spec, FILE_POSITION)
                 first_uses = text.first_uses(target.keys())
                 quarantined = quarantine.append(text.left_out(first_uses), label)
                 loaded = target.append(text.typed(new_keys(first_uses)), label)
-            # Spark's file source yields no row for a file of zero bytes.
-            empty = list_files(spark, folder).where("size = 0").join(log.entries("file_name STRING"), "file_name", "left_anti")
-            log.append(file_log(LoadResult(loaded, quarantined), files.unionByName(empty)), label)
+        log.append(file_log(LoadResult(loaded, quarantined), files), label)
 
-    reader = spark.readStream.format("binaryFile").options(**({"maxFilesPerTrigger": max_files} if max_files else {}))
-    listing = reader.schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY").load(folder)
+    # Only names and sizes are selected, so this source never reads the files themselves.
+    listing = spark.readStream.load(folder, "binaryFile", _BINARY_FILE, maxFilesPerTrigger=max_files)
     arrivals = listing.selectExpr("substring_index(path, '/', -1) AS file_name", "path", "length AS size")
     return runner.for_each_increment(arrivals, load)
