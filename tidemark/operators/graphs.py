@@ -7,7 +7,7 @@ loop outlive lost executors.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import count
 
 import numpy as np
@@ -79,15 +79,20 @@ def dependency_depths(edges: DataFrame) -> DataFrame:
     # Without a cycle below it, some node has only finished ancestors left, so every step finishes one.
     before = None
     while unfinished and unfinished != before:
-        stepped = _push_frontiers(state)
         if doublings <= 0 and unfinished <= _ROWS_SETTLED_DIRECTLY:
-            stepped = stepped.repartition(1).mapInArrow(_settle, stepped.schema)
+            return materialize(_settle_directly(state)).union(state.where(~is_open).drop("frontier"))
         before, doublings = unfinished, doublings - 1
-        state, unfinished = materialize_counting(stepped.union(state.where(~is_open)), is_open)
+        state, unfinished = materialize_counting(_push_frontiers(state).union(state.where(~is_open)), is_open)
 
     return state.select("node", F.when(~is_open, F.col("depth")).alias("depth"))
 
 
+def _with_ancestors(state: DataFrame) -> DataFrame:
+    """One row per frontier entry, with what is known of that ancestor as `ahead`."""
+    ahead = state.selectExpr("node AS ancestor", "struct(depth, frontier) AS ahead")
+    return lookup_join(state.selectExpr("node", "depth", "inline(frontier)"), ahead, ["ancestor"], "node")
+
+
 def _push_frontiers(state: DataFrame) -> DataFrame:
     """The unfinished rows, with every ancestor replaced by that ancestor's own frontier.
 
@@ -99,9 +104,8 @@ def _push_frontiers(state: DataFrame) -> DataFrame:
     )
     cautious = f"IF(size(ahead.frontier) > 1, array(struct(ancestor, distance)), {onward})"
     farthest = "filter({0}, (far, i) -> NOT far.ancestor <=> get({0}, i - 1).ancestor) AS {0}"
-    ahead = state.selectExpr("node AS ancestor", "struct(depth, frontier) AS ahead")
     return (
-        lookup_join(state.selectExpr("node", "depth", "inline(frontier)"), ahead, ["ancestor"], "node")
+        _with_ancestors(state)
         .groupBy("node")
         .agg(
             F.expr(f"max(greatest(depth, least(distance + coalesce(ahead.depth, 0), {_ENDLESS}))) AS depth"),
@@ -113,23 +117,35 @@ def _push_frontiers(state: DataFrame) -> DataFrame:
     )
 
 
+def _settle_directly(state: DataFrame) -> DataFrame:
+    """The final `depth` of the unfinished rows, found by one task in dependency order."""
+    waits = _with_ancestors(state).selectExpr(
+        "node",
+        "greatest(depth, distance + coalesce(ahead.depth, 0)) AS depth",
+        "IF(size(ahead.frontier) > 0, ancestor, NULL) AS waits_for",
+        "distance",
+    )
+    return waits.repartition(1).mapInArrow(_settle, state.drop("frontier").schema)
+
+
 def _settle(batches: Batches) -> Batches:
-    """Finish, in dependency order, every row whose frontier leads only to finished rows of this task."""
-    table = pa.Table.from_batches(batches)
-    rows = table.to_pylist()
-    waiting = defaultdict(list)
-    for row in rows:
-        for entry in row["frontier"]:
-            waiting[entry["ancestor"]].append((row, entry))
-    finished = [row for row in rows if not row["frontier"]]
+    waits = pa.Table.from_batches(batches)
+    depths, pending, waiting = defaultdict(int), Counter(), defaultdict(list)
+    for node, depth, waits_for, distance in zip(*waits.to_pydict().values()):
+        depths[node] = max(depths[node], depth)
+        if waits_for is not None:
+            pending[node] += 1
+            waiting[waits_for].append((node, distance))
+    finished = [node for node in depths if not pending[node]]
     while finished:
         done = finished.pop()
-        for row, entry in waiting[done["node"]]:
-            row["depth"] = max(row["depth"], done["depth"] + entry["distance"])
-            row["frontier"].remove(entry)
-            if not row["frontier"]:
-                finished.append(row)
-    yield pa.RecordBatch.from_pylist(rows, table.schema)
+        for node, distance in waiting[done]:
+            depths[node] = max(depths[node], depths[done] + distance)
+            pending[node] -= 1
+            if not pending[node]:
+                finished.append(node)
+    final = [None if pending[node] else depth for node, depth in depths.items()]
+    yield pa.record_batch([list(depths), final], schema=waits.select(["node", "depth"]).schema)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
