@@ -60,15 +60,26 @@ class _Maker:
             "link_replica": [{**self.link(id_), "system_modstamp": self.time()} for id_ in self.ids("LNK", 45)],
             "link_json": [{"line_no": 900 - 3 * n, "line_text": self.json_line()} for n in range(200)],
             "version_feed": self.feed(self.version(self.id("VER", 50), keys) for _ in range(400)),
-            "version_replica": [{**self.version(id_, keys), "system_modstamp": self.time()} for id_ in self.ids("VER", 40)],
+            "version_replica": [
+                {**self.version(id_, keys), "system_modstamp": self.time()} for id_ in self.ids("VER", 40)
+            ],
             "file_payloads": [
-                {"version_data_url": url, "http_status": self.pick(200, 200, 200, 304, 400, 429, 599), "body": self.body()}
+                {
+                    "version_data_url": url,
+                    "http_status": self.pick(200, 200, 200, 304, 400, 429, 599),
+                    "body": self.body(),
+                }
                 for url in urls
             ],
-            "stored_objects": [{"object_key": key, "body": self.body(), "stored_at": self.pick(*TIMES[:2])} for key in keys],
+            "stored_objects": [
+                {"object_key": key, "body": self.body(), "stored_at": self.pick(*TIMES[:2])} for key in keys
+            ],
             "contact_replica": map(self.contact, self.ids("CON", 40)),
             "contact_export": [
-                *({**self.cells(self.contact_types), "row_no": 7 * n, "file_name": f"{n // 4}.csv"} for n in range(120)),
+                *(
+                    {**self.cells(self.contact_types), "row_no": 7 * n, "file_name": f"{n // 4}.csv"}
+                    for n in range(120)
+                ),
                 {"row_no": -1, "file_name": "clean.csv", "id": "CONclean"},
             ],
             "csv_files": self.csv_files(),
@@ -123,7 +134,9 @@ class _Maker:
             "content_document_id": self.id("DOC", 20),
             "title": self.pick("a", "a", "é" * 130, " a/b:\te\u0301 ", self.pick(*TEXTS)),
             "file_extension": self.pick("gz", "gz", None, "", "tar gz", "/../../escape"),
-            "version_data_url": self.pick(None, "", self.url(0), *(self.url(self.random.randrange(30)) for _ in range(6))),
+            "version_data_url": self.pick(
+                None, "", self.url(0), *(self.url(self.random.randrange(30)) for _ in range(6))
+            ),
             "version_number": self.pick("1", "01", "2", "4", "0", "1234567890", "2\n", None),
             "is_latest": self.pick(True, True, False, None),
             "is_deleted": self.pick(False, False, True, None),
@@ -137,9 +150,18 @@ class _Maker:
     def json_line(self) -> str:
         link = {name.title().replace("_", ""): value for name, value in self.link(self.id("LNK", 60)).items()}
         stamp = self.stamp()
-        texts = [f"{stamp}.9", "", True, "2025-03-09T02:30:00.9999", "2025-02-30T00:00:00Z", "0001-01-01T00:10:00+01:00"]
+        texts = [
+            f"{stamp}.9",
+            "",
+            True,
+            "2025-03-09T02:30:00.9999",
+            "2025-02-30T00:00:00Z",
+            "0001-01-01T00:10:00+01:00",
+        ]
         link["SystemModstamp"] = self.pick(stamp, stamp, str(stamp), self.pick(*texts, "2025-04-01T23:59:59-00:30"))
-        line = json.dumps({**link, **self.pick({}, {}, {}, {}, {"ShareType": 5}, {"IsDeleted": "true"}, {"Other": [1]})})
+        line = json.dumps(
+            {**link, **self.pick({}, {}, {}, {}, {"ShareType": 5}, {"IsDeleted": "true"}, {"Other": [1]})}
+        )
         return self.pick(line, line, line, self.pick("", "null", f"[{line}]", line[:-1], line + "x", f"{line},{line}"))
 
     def contact(self, id_: str) -> dict:
@@ -159,7 +181,9 @@ class _Maker:
         return {**row, "id": self.pick(self.id("CON", 60), self.id("CON", 300))}
 
     def csv_files(self) -> list[dict]:
-        names = ["a.csv", "a.CSV", "_b.v2.csv", ".c", "d e é%20#[1].csv.gz", "no extension", *(f"{n}.csv" for n in range(9))]
+        names = [
+            "a.csv", "a.CSV", "_b.v2.csv", ".c", "d e é%20#[1].csv.gz", "no extension", *(f"{n}.csv" for n in range(9))
+        ]
         texts = {name: self.csv_text() for name in names} | {"empty": "", "blank": "\ufeff\r\n\n", "header": "id,x"}
         other = {"file_name": "other.csv", "target_table": None, "file_text": 'only\n""\n \n\n"a\r\nb"\r\nlast\r'}
         return [other, *({"file_name": n, "target_table": "contact_replica", "file_text": t} for n, t in texts.items())]

@@ -10,6 +10,9 @@ from tests.awkward_tables import write_awkward_tables
 from tidemark.operators import skew
 from tidemark.session import build_session, session_settings
 
+# Tiny jobs gain nothing from the optimizing compiler or from a growing heap.
+SMALL_JOBS_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
+
 settings.register_profile(
     "spark", max_examples=5, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
 )
@@ -24,8 +27,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "tidemark-tests",
         {
             "spark.master": "local[4]",
-            # Tiny jobs gain nothing from the optimizing compiler or a growing heap.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": SMALL_JOBS_JVM,
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(home / "warehouse"),

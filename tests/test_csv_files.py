@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import rows
+from tidemark.operators.ordering import number_rows
 from tidemark.plans.csv_split import chunk_manifest, export_csv, split_csv
 from tidemark.session import small_frame
 from tidemark.sources.csv_reader import CsvScan, scan_csv
@@ -78,7 +79,13 @@ def test_a_folder_written_by_spark_is_read_without_its_markers(spark, tmp_path):
 
 
 def test_chunks_hold_the_records_in_order_each_with_the_header(spark, tmp_path):
-    header, records = ["id", "note, free"], [["1", " padded "], ["2", "two\nlines"], ["2", 'a "quote"'], ["4", ""], ["5", "é"]]
+    header, records = ["id", "note, free"], [
+        ["1", " padded "],
+        ["2", "two\nlines"],
+        ["2", 'a "quote"'],
+        ["4", ""],
+        ["5", "é"],
+    ]
     (tmp_path / "my file.v2.csv").write_bytes(csv_text([header, *records]).encode())
     (tmp_path / "empty.csv").write_text("")
     (tmp_path / "header.csv").write_text("id\n")
@@ -91,7 +98,11 @@ def test_chunks_hold_the_records_in_order_each_with_the_header(spark, tmp_path):
     ]
     assert list(map(parsed, chunks)) == [[header, *records[start : start + 2]] for start in (0, 2, 4)]
     assert chunks[2].read_text(encoding="utf-8") == '"id","note, free"\n"5","é"\n'
-    assert rows(manifest, "chunk_no", "record_count", "last_record") == [(1, 2, records[1]), (2, 2, records[3]), (3, 1, records[4])]
+    assert rows(manifest, "chunk_no", "record_count", "last_record") == [
+        (1, 2, records[1]),
+        (2, 2, records[3]),
+        (3, 1, records[4]),
+    ]
 
 
 def test_a_second_split_replaces_chunks_of_the_same_name(spark, tmp_path):
@@ -127,7 +138,7 @@ def test_a_split_needs_its_input_and_a_positive_limit(spark, tmp_path):
 
 def test_a_table_is_exported_in_order(spark, tmp_path):
     table = small_frame(spark, [(3, "c"), (1, None), (2, "b")], "n INT, text STRING")
-    export_csv(table, ["n"], str(tmp_path / "out.csv"), max_records=2)
+    export_csv(number_rows(table, ["n"], "record_no").rows, str(tmp_path / "out.csv"), max_records=2)
     assert list(map(parsed, sorted(tmp_path.glob("out_chunks/*")))) == [
         [["n", "text"], ["1", ""], ["2", "b"]],
         [["n", "text"], ["3", "c"]],

@@ -24,7 +24,9 @@ PEOPLE = TableSpec(
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return AppendTable(spark, str(tmp_path / "people"), PEOPLE, small_frame(spark, [("old", None, None, 1)], PEOPLE.schema))
+    return AppendTable(
+        spark, str(tmp_path / "people"), PEOPLE, small_frame(spark, [("old", None, None, 1)], PEOPLE.schema)
+    )
 
 
 @pytest.fixture
@@ -79,7 +81,11 @@ def test_files_with_different_headers_load_together(spark, tmp_path, table, quar
     log = load_csv(str(drop), table, quarantine, Journal(spark, str(tmp_path / "log")))
 
     assert rows(table.read()) == [("a", None, None, 7), ("b", None, "B\n", None), ("old", None, None, 1)]
-    assert rows(log) == [("1.csv", 2, 0, 1, 1, None), ("2.csv", 3, 1, 1, 1, None), ("3.csv", 0, 0, 0, 0, "The file has no records.")]
+    assert rows(log) == [
+        ("1.csv", 2, 0, 1, 1, None),
+        ("2.csv", 3, 1, 1, 1, None),
+        ("3.csv", 0, 0, 0, 0, "The file has no records."),
+    ]
     assert rows(quarantine.entries(), "file_name", "record_no", "errors.problem") == [
         ("1.csv", 2, ["null_key"]),
         ("2.csv", 1, ["repeated_key"]),
@@ -90,9 +96,17 @@ def test_files_with_different_headers_load_together(spark, tmp_path, table, quar
 def test_a_strict_load_leaves_nothing_of_a_refused_file(spark, table, quarantine):
     export = export_of(spark, ("good", "a"), ("good", "a", "bad"), ("one", "b"), ("one", "twin"), ("two", "twin"))
     summary = load_files_strictly(export, table, quarantine)
-    assert rows(summary) == [("good", 2, 1, 0, 1, "loaded"), ("one", 2, 0, 1, 0, "refused"), ("two", 1, 0, 1, 0, "refused")]
+    assert rows(summary) == [
+        ("good", 2, 1, 0, 1, "loaded"),
+        ("one", 2, 0, 1, 0, "refused"),
+        ("two", 1, 0, 1, 0, "refused"),
+    ]
     assert rows(table.keys()) == [("a",), ("old",)]
-    assert rows(quarantine.entries(), "row_no", "errors.problem") == [(2, ["bad_cell"]), (4, ["repeated_key"]), (5, ["repeated_key"])]
+    assert rows(quarantine.entries(), "row_no", "errors.problem") == [
+        (2, ["bad_cell"]),
+        (4, ["repeated_key"]),
+        (5, ["repeated_key"]),
+    ]
 
 
 def test_a_batched_load_resumes_from_storage_wherever_it_stopped(spark, tmp_path, monkeypatch, table, quarantine):

@@ -81,7 +81,9 @@ def test_the_forecast_keeps_up_with_plain_weekday_means(spark, scale):
 def test_the_forecast_learns_neither_from_floods_nor_from_held_out_days(spark):
     mondays = [datetime(2025, 1, 6) + timedelta(weeks=week) for week in range(9)]
     volumes = [20, 20, 20, 900, 20, 20, 20, 20, 500]
-    feed = feed_of(spark, LINKS, *(change("a", 1, received_at=day) for day, n in zip(mondays, volumes) for _ in range(n)))
+    feed = feed_of(
+        spark, LINKS, *(change("a", 1, received_at=day) for day, n in zip(mondays, volumes) for _ in range(n))
+    )
     sunday, monday = rows(daily_volume_forecast(feed, LINKS, horizon_days=2))
     assert sunday == (date(2025, 3, 2), 0, 0)
     assert monday == (date(2025, 3, 3), 500, pytest.approx(20, abs=4))
@@ -95,9 +97,11 @@ def test_a_short_or_empty_feed_still_has_a_forecast(spark):
 def test_download_scores_rank_later_failures_above_successes(spark):
     scored = rows(audits.predict_download_failures(spark, data_dir("sf0.1")))
     labels = duckdb_over(data_dir("sf0.1")).execute(
-        """SELECT id, coalesce(http_status, 404) >= 400 FROM version_replica LEFT JOIN file_payloads USING (version_data_url)
+        """SELECT id, coalesce(http_status, 404) >= 400
+        FROM version_replica LEFT JOIN file_payloads USING (version_data_url)
         WHERE version_data_url <> ''
-            AND system_modstamp > (SELECT last_system_modstamp FROM sync_state WHERE state_name = 'ContentVersionSync')"""
+            AND system_modstamp > (
+                SELECT last_system_modstamp FROM sync_state WHERE state_name = 'ContentVersionSync')"""
     )
     assert [row[:2] for row in scored] == sorted(labels.fetchall())
     successes = sorted(score for _, failed, score in scored if not failed)
@@ -108,7 +112,9 @@ def test_download_scores_rank_later_failures_above_successes(spark):
 def test_download_scores_cover_odd_rows_and_ignore_their_own_outcomes(spark):
     schema = "id INT, content_location STRING, is_deleted BOOLEAN, content_size INT, failed BOOLEAN"
     past = small_frame(spark, [(0, "E", False, 10, True), (0, "S", False, 10, False)] * 50, schema)
-    pending = small_frame(spark, [(1, "S", None, -5, True), (2, None, True, None, True), (3, "E", False, 2**31 - 1, False)], schema)
+    pending = small_frame(
+        spark, [(1, "S", None, -5, True), (2, None, True, None, True), (3, "E", False, 2**31 - 1, False)], schema
+    )
     scores = rows(download_risk(past, pending), "id", "failure_score")
     assert 0 < scores[0][1] < scores[1][1] < scores[2][1] < 1
     flipped = pending.withColumn("failed", ~F.col("failed"))

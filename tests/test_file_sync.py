@@ -22,7 +22,9 @@ def replica(spark, tmp_path):
         {"id": id_, "content_document_id": document, "description": "kept", "version_data_url": id_}
         for id_, document in [("V1", "D1"), ("V2", "D1"), ("V3", "D2")]
     ]
-    return Replica(spark, str(tmp_path / "replica"), {VERSION_TABLE.name: table_of(spark, VERSION_TABLE.schema, versions)}.get)
+    return Replica(
+        spark, str(tmp_path / "replica"), {VERSION_TABLE.name: table_of(spark, VERSION_TABLE.schema, versions)}.get
+    )
 
 
 @pytest.fixture
@@ -115,7 +117,11 @@ def test_a_held_cursor_recovers_the_files_of_an_outage(spark, replica, store, st
 def test_urls_can_be_written_per_version(spark, replica, store):
     sync = FileSync(replica.versions, store, serving(spark, a=b"a"), replica.journal("ledger"), on="id")
     sync.apply(feed_of(spark, FILES, version("V1", 1, "a"), version("V2", 2, "a")))
-    assert rows(replica.versions.read(), "id", "object_url") == [("V1", "at/V1_t.bin"), ("V2", "at/V2_t.bin"), ("V3", None)]
+    assert rows(replica.versions.read(), "id", "object_url") == [
+        ("V1", "at/V1_t.bin"),
+        ("V2", "at/V2_t.bin"),
+        ("V3", None),
+    ]
 
 
 def test_backfill_copies_only_versions_without_an_object(spark, replica, store, stored):

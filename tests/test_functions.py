@@ -31,7 +31,15 @@ def evaluate(spark, expression, values, value_type="STRING") -> dict:
         ),
         (
             "Double",
-            {"1e3": 1000.0, " 2.5\n": 2.5, ".5": 0.5, "5.": 5.0, "1,234.5": 1234.5, "-1,,2,.E+1": -120.0, "1e-999": 0.0},
+            {
+                "1e3": 1000.0,
+                " 2.5\n": 2.5,
+                ".5": 0.5,
+                "5.": 5.0,
+                "1,234.5": 1234.5,
+                "-1,,2,.E+1": -120.0,
+                "1e-999": 0.0,
+            },
             ["1d", "0x1p3", "$5", "NaN", "Infinity", "1e999", ",1", "1.2,3", ".", "1e"],
         ),
         (
@@ -47,7 +55,9 @@ def evaluate(spark, expression, values, value_type="STRING") -> dict:
 def test_cell_rules(spark, data_type, accepted, rejected):
     expected = accepted | dict.fromkeys([*rejected, "", None])
     assert evaluate(spark, cells.RULES[data_type]("x"), expected) == expected
-    assert evaluate(spark, cells.is_bad("x", f"'{data_type}'"), expected) == {text: text in rejected for text in expected}
+    assert evaluate(spark, cells.is_bad("x", f"'{data_type}'"), expected) == {
+        text: text in rejected for text in expected
+    }
 
 
 def test_lengths_count_utf16_units(spark):
@@ -94,7 +104,12 @@ def test_iso_text_becomes_a_utc_instant(spark):
 def test_a_row_belongs_to_the_first_poll_at_or_after_it(spark):
     poll = datetime(2024, 3, 10, 2, 25)
     tick = timedelta(microseconds=1)
-    expected = {poll - tick: poll, poll: poll, poll + tick: poll.replace(hour=3), datetime.min: datetime(1, 1, 1, 0, 25)}
+    expected = {
+        poll - tick: poll,
+        poll: poll,
+        poll + tick: poll.replace(hour=3),
+        datetime.min: datetime(1, 1, 1, 0, 25),
+    }
     assert evaluate(spark, stamps.next_poll(F.col("x"), 25), expected, "TIMESTAMP_NTZ") == expected
 
 
@@ -128,4 +143,6 @@ def test_the_store_limits_keys_by_bytes(spark):
 
 def test_chunk_names_grow_beyond_three_digits(spark):
     expected = {1: "a.v2_chunks/a.v2_chunk_001.csv", 1000: "a.v2_chunks/a.v2_chunk_1000.csv"}
-    assert evaluate(spark, names.chunk_file_name(names.file_stem(F.lit("a.v2.CSV")), "x"), expected, "BIGINT") == expected
+    assert evaluate(
+        spark, names.chunk_file_name(names.file_stem(F.lit("a.v2.CSV")), "x"), expected, "BIGINT"
+    ) == expected

@@ -8,7 +8,8 @@ from collections import defaultdict
 import pytest
 
 from tests.support import data_dir, duckdb_over, rows
-from tidemark.operators import graphs
+from tidemark.operators import chains
+from tidemark.operators.components import connected_components
 from tidemark.queries.audits import document_sharing_groups
 from tidemark.session import small_frame
 
@@ -42,15 +43,15 @@ def depths_of(edges) -> list[tuple]:
 @pytest.fixture
 def steps(monkeypatch) -> list:
     """Grows by one entry for each step that a loop writes."""
-    written, original = [], graphs.materialize_counting
-    monkeypatch.setattr(graphs, "materialize_counting", lambda *arguments: written.append(1) or original(*arguments))
+    written, original = [], chains.materialize_counting
+    monkeypatch.setattr(chains, "materialize_counting", lambda *arguments: written.append(1) or original(*arguments))
     return written
 
 
 def test_chains_end_dangle_or_loop(spark, steps):
     pointers = [(0, None), *((n, n - 1) for n in range(1, 301))]
     pointers += [(400, 999), (401, 400), (500, 500), (501, 500), (600, 601), (601, 602), (602, 600), (603, 602)]
-    assert rows(graphs.follow_chains(small_frame(spark, pointers, "node INT, next INT"))) == [
+    assert rows(chains.follow_chains(small_frame(spark, pointers, "node INT, next INT"))) == [
         *((n, "resolved", 0, n) for n in range(1, 301)),
         *((n, "dangling", None, None) for n in (400, 401)),
         *((n, "loop", None, None) for n in (500, 501, 600, 601, 602, 603)),
@@ -59,16 +60,21 @@ def test_chains_end_dangle_or_loop(spark, steps):
 
 
 def test_depths_of_a_long_ladder_take_few_steps(spark, steps):
-    edges = [(n, max(n - back, 0)) for n in range(1, 500) for back in (1, 2)] + [(900, 901), (901, 900), (902, 901), (902, 5)]
-    assert rows(graphs.dependency_depths(small_frame(spark, edges, "node INT, needs INT"))) == depths_of(edges)
+    edges = [(n, max(n - back, 0)) for n in range(1, 500) for back in (1, 2)] + [
+        (900, 901),
+        (901, 900),
+        (902, 901),
+        (902, 5),
+    ]
+    assert rows(chains.dependency_depths(small_frame(spark, edges, "node INT, needs INT"))) == depths_of(edges)
     assert len(steps) <= 14
 
 
 def test_depths_stay_exact_when_frontiers_overflow(spark, monkeypatch):
-    monkeypatch.setattr(graphs, "_FRONTIER_WIDTH", 2)
+    monkeypatch.setattr(chains, "_FRONTIER_WIDTH", 2)
     chance = random.Random(5)
     edges = [(n, chance.randrange(n)) for n in range(1, 60) for _ in range(2)] + [(50, 50)]
-    assert rows(graphs.dependency_depths(small_frame(spark, edges, "node INT, needs INT"))) == depths_of(edges)
+    assert rows(chains.dependency_depths(small_frame(spark, edges, "node INT, needs INT"))) == depths_of(edges)
 
 
 def test_components_do_not_depend_on_what_one_task_sees(spark, as_if_large):
@@ -76,13 +82,13 @@ def test_components_do_not_depend_on_what_one_task_sees(spark, as_if_large):
     edges = [(f"p{n:04d}", f"p{n + 1:04d}") for n in range(300)] + [("hub", f"s{n}") for n in range(200)]
     edges += [(f"r{n}", f"r{n + chance.randrange(1, 50)}") for n in chance.choices(range(150), k=90)]
     found = defaultdict(set)
-    for node, component in graphs.connected_components(small_frame(spark, edges, "a STRING, b STRING")).collect():
+    for node, component in connected_components(small_frame(spark, edges, "a STRING, b STRING")).collect():
         found[component].add(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, components_of(edges)))
 
 
 def test_no_edges_give_no_components(spark):
-    assert rows(graphs.connected_components(small_frame(spark, [("x", "x")], "a STRING, b STRING"))) == []
+    assert rows(connected_components(small_frame(spark, [("x", "x")], "a STRING, b STRING"))) == []
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])

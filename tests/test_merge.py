@@ -67,7 +67,10 @@ def test_update_from_join_reaches_every_row_of_a_group_and_inserts_nothing(spark
 
 def test_latest_row_is_taken_whole_with_null_versions_last(spark):
     changes = [("x", 1, "full"), ("x", 2, None), ("x", None, "z"), ("y", None, "b"), ("y", None, "a")]
-    assert rows(latest_per_key(small_frame(spark, changes, SCHEMA), ["key"], "version")) == [("x", 2, None), ("y", None, "a")]
+    assert rows(latest_per_key(small_frame(spark, changes, SCHEMA), ["key"], "version")) == [
+        ("x", 2, None),
+        ("y", None, "a"),
+    ]
 
 
 @given(st.lists(st.tuples(st.sampled_from("abc"), st.integers(0, 3)), min_size=4, max_size=12), st.integers(0, 12))
@@ -78,7 +81,9 @@ def test_cutting_or_replaying_a_feed_does_not_change_the_table(spark, changes, c
         table = []
         for increment in increments:
             newest = latest_per_key(small_frame(spark, increment, SCHEMA), ["key"], "version", ["value"])
-            table = rows(merge.merge_newer_wins(small_frame(spark, table, SCHEMA), newest, "key", "version").drop("action"))
+            table = rows(
+                merge.merge_newer_wins(small_frame(spark, table, SCHEMA), newest, "key", "version").drop("action")
+            )
         return table
 
     assert after(deliveries[:cut], deliveries[cut:], deliveries[:cut]) == after(deliveries)

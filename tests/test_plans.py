@@ -28,7 +28,9 @@ def test_cursor_and_field_list_reach_the_scan(data):
 
 
 def test_a_merge_reduces_changes_first_and_shuffles_each_side_once(data):
-    plan = plan_of(merge_newer_wins(data.table("link_replica"), newest_changes(data.feed(LINKS), LINKS), "id", LINKS.stamp))
+    plan = plan_of(
+        merge_newer_wins(data.table("link_replica"), newest_changes(data.feed(LINKS), LINKS), "id", LINKS.stamp)
+    )
     assert plan.count("Exchange") == 2
     assert "partial_min_by" in plan
 
@@ -39,7 +41,9 @@ def test_a_filter_on_cells_does_not_parse_records_again(spark, data, tmp_path):
     assert plan_of(conformed.where("cells[1] = '0' OR cells[2] = 'x'")).count("regexp_extract_all") == 2
 
 
-@pytest.mark.parametrize("query", [audits.duplicate_stored_objects, audits.audit_version_urls, audits.audit_object_store])
+@pytest.mark.parametrize(
+    "query", [audits.duplicate_stored_objects, audits.audit_version_urls, audits.audit_object_store]
+)
 def test_store_audits_shuffle_no_bodies(spark, as_if_large, data, query):
     explained = spark._jvm.PythonSQLUtils.explainString(query(spark, data.folder)._jdf.queryExecution(), "formatted")
     shuffled = re.findall(r"Exchange\nInput \[\d+\]: (.*)", explained)

@@ -5,7 +5,18 @@ from __future__ import annotations
 import pytest
 
 from tests.support import assert_matches_sql, data_dir
-from tidemark.queries import audits, audits_sql, contacts, contacts_sql, feeds, feeds_sql, syncs, syncs_sql, tables, tables_sql
+from tidemark.queries import (
+    audits,
+    audits_sql,
+    contacts,
+    contacts_sql,
+    feeds,
+    feeds_sql,
+    syncs,
+    syncs_sql,
+    tables,
+    tables_sql,
+)
 
 MODULES = {syncs: syncs_sql, tables: tables_sql, feeds: feeds_sql, contacts: contacts_sql, audits: audits_sql}
 CASES = [

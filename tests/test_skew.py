@@ -55,19 +55,27 @@ def test_running_totals_carry_across_the_slices_of_a_hot_key(facts):
     number = F.col("id")
     result = with_running(sliced, ["key"], ["id"], below=Running("sum", number), above=Running("min", number, "after"))
     assert largest_share(sliced, SLICE) < 0.45
-    assert rows(result, "id", "below", "above") == [(n, n * (n - 1) // 2, n + 1 if n < 3999 else None) for n in range(4000)]
+    assert rows(result, "id", "below", "above") == [
+        (n, n * (n - 1) // 2, n + 1 if n < 3999 else None) for n in range(4000)
+    ]
 
 
 def test_state_periods_equal_a_walk_through_each_key(spark, as_if_large):
     chance = random.Random(7)
     states = [("hot", stamp, chance.choice([None, "", "a"])) for stamp in range(300)]
-    states += [("steady", stamp, "a") for stamp in range(300)] + [("cold", 1, None), ("cold", 5, None), ("cold", 9, "b")]
+    states += [("steady", stamp, "a") for stamp in range(300)] + [
+        ("cold", 1, None),
+        ("cold", 5, None),
+        ("cold", 9, "b"),
+    ]
     expected = []
     for key, changes in groupby(states, key=lambda state: state[0]):
         openings = [next(run) for _, run in groupby(changes, key=lambda state: state[2])]
         ends = [stamp for _, stamp, _ in openings[1:]] + [None]
         expected += [(key, n, value, stamp, end) for n, ((_, stamp, value), end) in enumerate(zip(openings, ends), 1)]
-    periods = state_periods(small_frame(spark, states, "key STRING, stamp BIGINT, value STRING"), "key", "stamp", ["value"])
+    periods = state_periods(
+        small_frame(spark, states, "key STRING, stamp BIGINT, value STRING"), "key", "stamp", ["value"]
+    )
     assert rows(periods) == sorted(expected)
 
 

@@ -123,5 +123,8 @@ def test_each_dropped_file_loads_exactly_once(replica, runner, tmp_path, monkeyp
     drain()
 
     assert rows(table.read()) == [("a", 1), ("b", None)]
-    assert rows(quarantine.entries(), "file_name", "id", "outcome") == [("1.csv", "b", "rejected"), ("3 é.csv", "a", "refused")]
+    assert rows(quarantine.entries(), "file_name", "id", "outcome") == [
+        ("1.csv", "b", "rejected"),
+        ("3 é.csv", "a", "refused"),
+    ]
     assert rows(log.entries().drop("error")) == [("1.csv", 2, 1, 0, 1), ("2.csv", 0, 0, 0, 0), ("3 é.csv", 2, 0, 1, 1)]

@@ -77,14 +77,18 @@ def test_creating_tables_again_keeps_rows_and_declarations(spark, tmp_path, data
 
 def test_a_column_is_added_once_and_only_to_an_existing_table(spark, database):
     name, column = f"{database}.notes", ColumnSpec("secret_url", max_length=9)
-    assert [add_column_if_missing(spark, table, column) for table in (name, name, f"{database}.absent")] == [True, False, False]
+    assert [
+        add_column_if_missing(spark, table, column) for table in (name, name, f"{database}.absent")
+    ] == [True, False, False]
     assert describe_table(spark, name).columns == (*NOTES.columns, column)
 
 
 def test_the_url_migration_fills_gaps_and_can_run_again(spark, tmp_path, database):
     name = f"{database}.notes"
     CatalogTable(spark, name).append(small_frame(spark, [("a", at(1)), ("b", at(2)), ("c", None)], NOTES.schema))
-    for objects in ([("a_old", at(1)), ("a_z", at(2)), ("a_y", at(2)), ("c", at(1))], [("a_later", at(9)), ("b_x", at(9))]):
+    for objects in (
+        [("a_old", at(1)), ("a_z", at(2)), ("a_y", at(2)), ("c", at(1))], [("a_later", at(9)), ("b_x", at(9))]
+    ):
         inventory = small_frame(spark, objects, "object_key STRING, stored_at TIMESTAMP_NTZ")
         migrate_object_urls(spark, name, inventory, "at/", Journal(spark, str(tmp_path / "rewrites")))
     assert rows(spark.table(name)) == [("a", at(1), "at/a_y"), ("b", at(2), "at/b_x"), ("c", None, None)]

@@ -7,21 +7,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from tidemark.functions.text import text_array
+from tidemark.functions.sql import text_array
 
 # Possessive quantifiers keep matching linear and off the stack, however long a cell is.
+_BARE_CELL = r'[^,"]*+'
 _QUOTED_CELL = r'"(?:[^"]++|"")*+"'
-_CELL_AND_COMMA = rf"({_QUOTED_CELL}|[^,]*+),"
-_CLEAN_CELL = rf'(?:{_QUOTED_CELL}|[^,"]*+)'
-_CLEAN_RECORD = rf"\A{_CLEAN_CELL}(?:,{_CLEAN_CELL})*+\z"
+_RECORD_OF = r"\A(?:{0})(?:,(?:{0}))*+\z"
+_PLAIN_RECORD = _RECORD_OF.format(f'"{_BARE_CELL}"|{_BARE_CELL}')
+_WELL_FORMED_RECORD = _RECORD_OF.format(f"{_QUOTED_CELL}|{_BARE_CELL}")
 _FIRST_RECORD = r'\A\x{FEFF}?+(?:\r?\n)*+((?:"[^"]*+"|[^"\r\n]++|\r(?!\n))*+)'
 
 
 def split_cells(record: str) -> str:
     """The cells of one record, unquoted and otherwise untouched."""
     unquoted = """IF(startswith(_cell, '"'), replace(substr(_cell, 2, length(_cell) - 2), '""', '"'), _cell)"""
-    cells = f"regexp_extract_all(concat({record}, ','), r'{_CELL_AND_COMMA}')"
-    return f"""IF(contains({record}, '"'), transform({cells}, _cell -> {unquoted}), split({record}, ','))"""
+    return f"transform(regexp_extract_all(concat({record}, ','), r'({_QUOTED_CELL}|[^,]*+),'), _cell -> {unquoted})"
+
+
+def parse_record(record: str) -> str:
+    """A struct of the record's `cells` and, if it has a stray quote or is not UTF-8, the `malformed_record`."""
+    # Most records have no comma or quote inside a cell, and can simply be cut at their commas.
+    is_plain = f"""is_valid_utf8({record}) AND (NOT contains({record}, '"') OR {record} RLIKE r'{_PLAIN_RECORD}')"""
+    plain = f"""struct(split(replace({record}, '"', ''), ',') AS cells, string(NULL) AS malformed_record)"""
+    is_sound = f"is_valid_utf8({record}) AND {record} RLIKE r'{_WELL_FORMED_RECORD}'"
+    malformed = f"IF({is_sound}, NULL, make_valid_utf8({record}))"
+    return f"IF({is_plain}, {plain}, struct({split_cells(record)} AS cells, {malformed} AS malformed_record))"
 
 
 def first_record(file_text: str) -> str:
@@ -35,11 +45,6 @@ def header_slots(header: str, names: Sequence[str]) -> str:
     return f"transform(array(transform({header}, _name -> lower(_name))), _lowered -> {slots})[0]"
 
 
-def is_well_formed(record: str) -> str:
-    """Whether a record is valid UTF-8 whose quotes all enclose whole cells."""
-    return f"""(is_valid_utf8({record}) AND (NOT contains({record}, '"') OR {record} RLIKE r'{_CLEAN_RECORD}'))"""
-
-
 def fit_cells(cells: str, width: str) -> str:
     """Exactly `width` cells: surplus ones are dropped and missing ones are ''."""
     fitted = f"slice(concat({cells}, array_repeat('', {width} - size({cells}))), 1, {width})"

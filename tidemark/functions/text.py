@@ -2,25 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def quote_name(name: str) -> str:
-    """A column name as a Spark SQL identifier."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def quote_text(text: str) -> str:
-    """A Python string as a Spark SQL literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def text_array(texts: Iterable[str]) -> str:
-    """SQL for a constant array of strings."""
-    return f"CAST(array({', '.join(map(quote_text, texts))}) AS ARRAY<STRING>)"
+from tidemark.functions.sql import quote_name
 
 
 def non_empty(*names: str) -> Column:

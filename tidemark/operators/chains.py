@@ -8,9 +8,7 @@ loop outlive lost executors.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from itertools import count
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +23,7 @@ _FRONTIER_WIDTH = 32
 # Distances double without end on a cycle. No real path comes near this bound, which stops the overflow.
 _ENDLESS = 1 << 60
 
-# Bounds on what one task holds in memory.
-_EDGES_PER_SWEEP = 2_000_000
+# The most rows that one task is given to finish on its own.
 _ROWS_SETTLED_DIRECTLY = 50_000
 
 
@@ -146,61 +143,3 @@ def _settle(batches: Batches) -> Batches:
                 finished.append(node)
     final = [None if pending[node] else depth for node, depth in depths.items()]
     yield pa.record_batch([list(depths), final], schema=waits.select(["node", "depth"]).schema)
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """A `component` label for each string `node` on an edge between `a` and a different `b`.
-
-    Every step merges each node into the best-ranked node that some task sees connected to it, and
-    goes on with the much smaller graph of merged nodes. Ranks are fresh hashes, so that no
-    numbering of a long chain can slow it down.
-
-    See Boegeholz et al., "In-database connected component analysis", ICDE 2020.
-    """
-    merges = []
-    everything = F.lit(True)
-    for step in count():
-        pairs = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        edges, remaining = materialize_counting(pairs, everything)
-        if not remaining:
-            break
-        ranked = edges.selectExpr("a", "b", f"xxhash64(a, {step}) AS rank_a", f"xxhash64(b, {step}) AS rank_b")
-        offers = ranked.mapInArrow(_offer_leaders, "node STRING, leader STRING, rank BIGINT")
-        merges.append(materialize(offers.groupBy("node").agg(F.min_by("leader", F.struct("rank", "leader")).alias("leader"))))
-        for end, other in (("a", "b"), ("b", "a")):
-            leaders = merges[-1].withColumnRenamed("node", end)
-            edges = lookup_join(edges, leaders, [end], other, "inner").selectExpr(f"leader AS {end}", other)
-
-    labels = merges.pop() if merges else edges.selectExpr("a AS node", "b AS leader")
-    for merge in reversed(merges):
-        later = labels.selectExpr("node AS leader", "leader AS final")
-        labels = lookup_join(merge, later, ["leader"], "node").selectExpr("node", "coalesce(final, leader) AS leader")
-    return labels.withColumnRenamed("leader", "component")
-
-
-def _offer_leaders(batches: Batches) -> Batches:
-    """For a bounded number of edges at a time, pair each node with the best-ranked node connected to it."""
-    held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        size += batch.num_rows
-        if size >= _EDGES_PER_SWEEP:
-            yield _local_leaders(pa.concat_batches(held))
-            held, size = [], 0
-    if size:
-        yield _local_leaders(pa.concat_batches(held))
-
-
-def _local_leaders(edges: pa.RecordBatch) -> pa.RecordBatch:
-    ends = pa.concat_arrays([edges["a"], edges["b"]]).dictionary_encode()
-    ranks = np.empty(len(ends.dictionary), np.int64)
-    ranks[ends.indices] = np.concatenate([edges["rank_a"], edges["rank_b"]])
-    by_rank = np.argsort(ranks)
-    a, b = np.argsort(by_rank)[ends.indices].reshape(2, -1)
-    leader = np.arange(len(ranks))
-    while (leader[a] != leader[b]).any():
-        np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
-        while (leader[leader] != leader).any():
-            leader = leader[leader]
-    nodes = ends.dictionary.take(by_rank)
-    return pa.record_batch({"node": nodes, "leader": nodes.take(leader), "rank": ranks[by_rank][leader]})

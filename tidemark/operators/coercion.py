@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.cells import RULES, is_bad
-from tidemark.functions.text import quote_name, quote_text, text_array
+from tidemark.functions.sql import quote_name, quote_text, text_array
 from tidemark.specs import TableSpec
 
 BAD_CELL = "bad_cell"

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import cells
-from tidemark.functions.text import non_empty, quote_name, quote_text, text_array
+from tidemark.functions.sql import quote_name, quote_text, text_array
+from tidemark.functions.text import non_empty
 from tidemark.operators.coercion import error_when, pack_cells
 from tidemark.operators.skew import lookup_join
 from tidemark.specs import TableSpec
@@ -41,7 +42,8 @@ def cell_length_errors(spec: TableSpec) -> Column:
 
 def exceeds_limits(limits: Mapping[str, int]) -> Column:
     """Whether one of a few named columns exceeds its limit. Never null."""
-    return F.expr(" OR ".join(cells.is_too_long(quote_name(name), str(limit)) for name, limit in limits.items()) or "false")
+    tests = [cells.is_too_long(quote_name(name), str(limit)) for name, limit in limits.items()]
+    return F.expr(" OR ".join(tests) or "false")
 
 
 def key_errors(key: str) -> Column:

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
+from tidemark.functions.sql import quote_name
 from tidemark.functions.stamps import as_utc, time_literal, to_epoch_ms
-from tidemark.functions.text import quote_name
 from tidemark.operators.ordering import number_rows
 from tidemark.specs import FeedSpec
 

@@ -13,8 +13,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.sql import quote_name
 from tidemark.functions.stamps import time_literal, utc_now
-from tidemark.functions.text import quote_name
 from tidemark.operators.skew import lookup_join
 
 INSERTED = "inserted"

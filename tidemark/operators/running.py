@@ -13,7 +13,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.text import quote_name
+from tidemark.functions.sql import quote_name
 from tidemark.operators.skew import hot_keys, is_hot, key_hash
 from tidemark.session import parallelism
 

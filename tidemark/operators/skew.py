@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.text import quote_name
+from tidemark.functions.sql import quote_name
 from tidemark.session import parallelism
 
 # A key with fewer rows is harmless, whatever its share.

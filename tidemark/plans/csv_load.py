@@ -14,11 +14,11 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import non_empty
-from tidemark.operators.coercion import cell_errors, coerce_table, error_when, named_cells
+from tidemark.operators.coercion import cell_errors, coerce_table, error_when, named_cells, quarantine_split
 from tidemark.operators.constraints import cell_length_errors, flag_keys, key_errors, key_usage
 from tidemark.operators.ordering import assign_batches, require_positive
 from tidemark.operators.skew import lookup_join
@@ -108,6 +108,17 @@ def load_summary(result: LoadResult, by: Sequence[str] = (), groups: DataFrame |
     return outcomes.groupBy(*by).agg(F.count("outcome").alias("rows_read"), *counts)
 
 
+def quarantine_rejects(text: TextRows, quarantine: Journal) -> DataFrame:
+    """Without loading anything, quarantine the rows that do not convert and log how many of all rows they are."""
+    read, set_aside = Observation(), Observation()
+    rows = F.count("*").alias("rows")
+    _, rejected = quarantine_split(text.rows.observe(read, rows), text.spec)
+    entries = quarantine.append(rejected.withColumn("cells", named_cells(text.spec)).observe(set_aside, rows))
+    total, bad = read.get["rows"], set_aside.get["rows"]
+    logger.info("%s: %d rows read, %d accepted, %d rejected.", text.spec.name, total, total - bad, bad)
+    return entries
+
+
 def new_keys(first_uses: DataFrame) -> DataFrame:
     return first_uses.where("NOT key_exists").drop("key_exists")
 

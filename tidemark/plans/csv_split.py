@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.text import quote_name
-from tidemark.operators.ordering import number_rows, require_positive
+from tidemark.functions.sql import quote_name, quote_text, text_array
+from tidemark.operators.ordering import require_positive
 from tidemark.sources.csv_reader import CsvScan
 from tidemark.sources.csv_writer import sink_csv_chunks
 from tidemark.sources.paths import list_files, qualified
@@ -30,17 +30,19 @@ def split_csv(spark: SparkSession, paths: str | Sequence[str], max_records: int
     return sink_csv_chunks(CsvScan(files).records().withColumn("cells", cells), max_records)
 
 
-def export_csv(df: DataFrame, order_by: Sequence[str], path: str, max_records: int = CHUNK_RECORDS) -> DataFrame:
-    """Write a table in order as the chunks that a file at `path` would be split into, and list them."""
-    require_positive("record limit", max_records)
-    location = qualified(df.sparkSession, path)
-    cells = ", ".join(f"string({quote_name(name)})" for name in df.columns)
-    records = number_rows(df, order_by, "_record_no").rows.select(
-        F.lit(location.rpartition("/")[2]).alias("file_name"),
-        F.lit(location).alias("path"),
-        F.lit(df.columns).alias("header"),
-        F.col("_record_no").alias("record_no"),
-        F.expr(f"array({cells}) AS cells"),
+def export_csv(numbered: DataFrame, path: str, max_records: int = CHUNK_RECORDS) -> DataFrame:
+    """Write a table as the chunks that a file at `path` would be split into, and list them.
+
+    `record_no` gives the rows' order, from 1 and without gaps. All other columns are written.
+    """
+    location = qualified(numbered.sparkSession, path)
+    names = [name for name in numbered.columns if name != "record_no"]
+    records = numbered.selectExpr(
+        f"{quote_text(location.rpartition('/')[2])} AS file_name",
+        f"{quote_text(location)} AS path",
+        f"{text_array(names)} AS header",
+        "record_no",
+        f"array({', '.join(f'string({quote_name(name)})' for name in names)}) AS cells",
     )
     return sink_csv_chunks(records, max_records)
 
@@ -67,6 +69,7 @@ def chunk_manifest(manifest: DataFrame) -> DataFrame:
 def _require_separate_folders(files: DataFrame) -> None:
     """Names that differ only in their extension would overwrite each other's chunks."""
     stem = F.regexp_replace("path", r"\.[^./]*\z", "")
-    clash = files.groupBy(stem).agg(F.min("path").alias("one"), F.max("path").alias("other")).where("one != other").first()
+    claims = files.groupBy(stem).agg(F.min("path").alias("one"), F.max("path").alias("other"))
+    clash = claims.where("one != other").first()
     if clash:
         raise ValueError(f"{clash.one} and {clash.other} would share one chunk folder.")

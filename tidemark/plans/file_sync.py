@@ -17,16 +17,14 @@ from tidemark.operators.merge import update_from_join, upsert_columns
 from tidemark.operators.skew import lookup_join
 from tidemark.operators.validation import validate_required
 from tidemark.plans.sync import Sync, SyncOptions
-from tidemark.scratch import materialize, materialize_counting
+from tidemark.plans.transfers import TRANSFER, URL, copy_files, copy_newest_files
+from tidemark.scratch import materialize
 from tidemark.sources.downloads import Downloader
 from tidemark.sources.object_store import ObjectStore
 from tidemark.sources.tables import Journal, SnapshotTable, WriteResult
 
-URL = "version_data_url"
 DOCUMENT = "content_document_id"
 
-_TRANSFER = ["object_key", URL]
-_COPY = [*_TRANSFER, FILES.stamp, FILES.arrival]
 _LEDGER_FIELDS = [FILES.arrival, FILES.key, DOCUMENT, "title", "file_extension", FILES.stamp, URL]
 _LEDGER_COPIES = (
     f"{FILES.arrival} BIGINT, {FILES.key} STRING, {DOCUMENT} STRING, {FILES.stamp} BIGINT, "
@@ -68,8 +66,8 @@ class FileSync(Sync):
     def prepare(self, changes: DataFrame, since: datetime | None) -> DataFrame:
         checked = validate_required(self.narrow(changes), FILES.required, [FILES.stamp])
         complete = checked.where("skip_reason IS NULL").withColumn("object_key", version_key())
-        transfers = self._copy_files(complete, self._earlier_copies(since))
-        attempted = lookup_join(complete, transfers, _TRANSFER, F.struct(FILES.arrival, F.spark_partition_id()))
+        transfers = copy_newest_files(complete, self._earlier_copies(since), self.downloader, self.store)
+        attempted = lookup_join(complete, transfers, TRANSFER, F.struct(FILES.arrival, F.spark_partition_id()))
         rows = attempted.unionByName(checked.where("skip_reason IS NOT NULL"), allowMissingColumns=True)
         errors = {MISSING_DATA: "skip_reason", DOWNLOAD_FAILED: "download_error", STORE_FAILED: "store_error"}
         outcomes = record_status(rows, {status: F.col(name) for status, name in errors.items()})
@@ -77,7 +75,7 @@ class FileSync(Sync):
         return materialize(outcomes.drop(*errors.values()).withColumn("object_url", url))
 
     def write(self, sound: DataFrame, since: datetime | None) -> WriteResult:
-        earlier = self._earlier_copies(since).drop(*_TRANSFER)
+        earlier = self._earlier_copies(since).drop(*TRANSFER)
         copies = sound.selectExpr(*earlier.columns, "true AS is_new").union(earlier.selectExpr("*", "false"))
         touched = F.max("is_new").alias("touched")
         newest = latest_per_key(copies, [self.on], FILES.stamp, [FILES.key, FILES.arrival], also=[touched])
@@ -88,50 +86,17 @@ class FileSync(Sync):
         copies = self.ledger.entries(_LEDGER_COPIES).where("object_url IS NOT NULL")
         return copies if since is None else filter_after_cursor(copies, FILES.stamp, since)
 
-    def _copy_files(self, changes: DataFrame, earlier: DataFrame) -> DataFrame:
-        """Download each distinct pair of key and address once, and store each key's newest download.
-
-        Only a key's newest transfer writes, so tasks never compete for an object. Where that one
-        fails to download, the newest that did not is fetched again and written in its place.
-        """
-        transfers = latest_per_key(changes.select(*_COPY), _TRANSFER, FILES.stamp, [FILES.arrival])
-        passed_over = F.expr("download_error IS NULL AND NOT writes")
-        first_pass = copy_files(_mark_writers(transfers, earlier), self.downloader, self.store)
-        results, spare = materialize_counting(first_pass, passed_over)
-        if spare:
-            downloaded = results.where("download_error IS NULL")
-            chosen = _mark_writers(downloaded.selectExpr(*_COPY, "writes AS wrote"), earlier)
-            second_pass = copy_files(chosen.where("writes AND NOT wrote").drop("wrote"), self.downloader, self.store)
-            writes = downloaded.where("writes").unionByName(materialize(second_pass))
-            faults = writes.selectExpr("object_key", "coalesce(download_error, store_error) AS fault").dropna()
-            results = lookup_join(results, faults, ["object_key"], URL)
-            results = results.withColumn("store_error", F.coalesce("store_error", "fault"))
-        return results.select(*_TRANSFER, "http_status", "size_bytes", "download_error", "store_error")
-
-
-def _mark_writers(transfers: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Add `writes`, true for the transfer that is newest for its key, earlier runs included."""
-    newest = latest_per_key(transfers.select(*_COPY).union(earlier.select(*_COPY)), ["object_key"], FILES.stamp, [FILES.arrival])
-    return transfers.join(newest.selectExpr(*_TRANSFER, "true AS writes"), _TRANSFER, "left").fillna({"writes": False})
-
-
-def copy_files(transfers: DataFrame, downloader: Downloader, store: ObjectStore) -> DataFrame:
-    """Download each row's file and, where `writes` is true, store it under `object_key` in the same task.
-
-    Adds `http_status`, `size_bytes`, `download_error` and `store_error`. Materialize the result once.
-    """
-    fetched = downloader.fetch_binary(transfers, URL)
-    sized = fetched.selectExpr("* EXCEPT (body)", "bigint(length(body)) AS size_bytes", "IF(writes, body, NULL) AS body")
-    return store.sink_objects(sized)
-
 
-def backfill_files(target: SnapshotTable, inventory: DataFrame, store: ObjectStore, downloader: Downloader) -> DataFrame:
+def backfill_files(
+    target: SnapshotTable, inventory: DataFrame, store: ObjectStore, downloader: Downloader
+) -> DataFrame:
     """Copy the files of versions that own no `object_key` in `inventory`, and give each its own URL.
 
     Returns those versions with `outcome`, `object_url` and the `size_bytes` of each copy.
     """
+    versions = target.read().select("id", URL, "object_url", version_key().alias("object_key"))
     owners = inventory.select(object_owner("object_key").alias("id")).distinct()
-    lacking = target.read().select("id", URL, "object_url", version_key().alias("object_key")).join(owners, "id", "left_anti")
+    lacking = versions.join(owners, "id", "left_anti")
     attempts = copy_files(lacking.where(non_empty(URL)).withColumn("writes", F.lit(True)), downloader, store)
     outcome = (
         F.when(~non_empty(URL), "missing_data")
@@ -140,15 +105,11 @@ def backfill_files(target: SnapshotTable, inventory: DataFrame, store: ObjectSto
         .otherwise("copied")
     )
     copied = F.col("outcome") == "copied"
+    url = F.when(copied, object_url(store.base_url, "object_key")).otherwise(F.col("object_url"))
     results = materialize(
         attempts.unionByName(lacking.where(~non_empty(URL)), allowMissingColumns=True)
         .withColumn("outcome", outcome)
-        .select(
-            "id",
-            "outcome",
-            F.when(copied, object_url(store.base_url, "object_key")).otherwise(F.col("object_url")).alias("object_url"),
-            F.when(copied, F.col("size_bytes")).alias("size_bytes"),
-        )
+        .select("id", "outcome", url.alias("object_url"), F.when(copied, F.col("size_bytes")).alias("size_bytes"))
     )
     target.replace(upsert_columns(target.read(), results.where(copied), "id", ["object_url"]))
     return results

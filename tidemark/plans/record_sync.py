@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.crm import INITIAL_TIME
 from tidemark.operators.incremental import filter_after_cursor
-from tidemark.operators.ledger import screen_changes
+from tidemark.operators.ledger import screen_changes, succeeded
 from tidemark.operators.merge import UNCHANGED, merge_newer_wins
 from tidemark.operators.validation import newest_changes
 from tidemark.plans.sync import Sync, SyncOptions, SyncResult
@@ -32,8 +32,8 @@ class MergeTarget(Protocol):
 class RecordSync(Sync):
     """Keeps `target` in step with a feed.
 
-    Changes that are incomplete, wrongly stamped or too long for the target stay in the ledger
-    with their reason. Nothing is deleted: a deletion flag is a column like any other.
+    Changes that are incomplete, wrongly stamped or too long for the target stay in the ledger,
+    whole and with their reason. Nothing is deleted: a deletion flag is a column like any other.
     """
 
     def __init__(
@@ -46,6 +46,10 @@ class RecordSync(Sync):
         limits = {name: limit for name, limit in self.target.spec.limits.items() if name in self.feed.fields}
         return screen_changes(changes, self.feed, limits)
 
+    def abridge(self, outcomes: DataFrame) -> DataFrame:
+        content = F.when(~succeeded(), F.struct(*self.feed.content))
+        return outcomes.withColumn("failed_content", content).drop(*self.feed.content)
+
     def write(self, sound: DataFrame, since: datetime | None) -> WriteResult:
         return self.target.merge_newer(newest_changes(sound, self.feed), self.feed.stamp)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.crm import OBJECT_URL
 from tidemark.functions.names import object_owner, object_url
-from tidemark.functions.text import quote_name, quote_text
+from tidemark.functions.sql import quote_name, quote_text
 from tidemark.operators.latest import latest_per_key
 from tidemark.session import small_frame
 from tidemark.sources.catalog import add_column_if_missing, describe_table, ensure_table, switch_location
@@ -43,7 +43,9 @@ def describe_tables(spark: SparkSession, database: str, names: Iterable[str]) ->
     return columns.join(counts, "table_name", "left").selectExpr("* EXCEPT (count)", "coalesce(count, 0) AS table_rows")
 
 
-def migrate_object_urls(spark: SparkSession, table: str, inventory: DataFrame, base_url: str, rewrites: Journal) -> None:
+def migrate_object_urls(
+    spark: SparkSession, table: str, inventory: DataFrame, base_url: str, rewrites: Journal
+) -> None:
     """Add `object_url` to a version table that lacks it, and fill the gaps from objects already stored.
 
     A version takes its most recently stored object. Parquet rows cannot be updated in place, so

@@ -77,6 +77,10 @@ class Sync(ABC):
         """The columns that the sync reads. A stream cannot prune them once an increment has begun."""
         return changes
 
+    def abridge(self, outcomes: DataFrame) -> DataFrame:
+        """The columns that the ledger keeps."""
+        return outcomes
+
     @abstractmethod
     def prepare(self, changes: DataFrame, since: datetime | None) -> DataFrame:
         """The outcome of each change so far. All are stamped after `since`, if that is given."""
@@ -111,7 +115,7 @@ class Sync(ABC):
             written = self.write(outcomes.where(succeeded()), since) if summary.records_written else WriteResult()
         except Exception as error:
             reason = F.lit(f"The table write failed with {type(error).__name__}.")
-            self.ledger.append(single_batch_ledger(mark_write_failures(outcomes, reason), None))
+            self.ledger.append(single_batch_ledger(self.abridge(mark_write_failures(outcomes, reason)), None))
             raise
         if written.failures is not None:
             joined = lookup_join(outcomes, written.failures, [self.feed.key], self.feed.arrival)
@@ -119,9 +123,9 @@ class Sync(ABC):
             summary = sync_summary(outcomes, self.feed)
 
         if self.options.batch_size is None:
-            entries = single_batch_ledger(outcomes, summary.newest.stamp)
+            entries = single_batch_ledger(self.abridge(outcomes), summary.newest.stamp)
         else:
-            entries = build_ledger(outcomes, self.feed, self.options.batch_size)
+            entries = build_ledger(self.abridge(outcomes), self.feed, self.options.batch_size)
         result = SyncResult(summary, written.rows_inserted, written.rows_updated, self.ledger.append(entries, label))
         logger.info(
             "%s: %d records seen, %d written; %d rows inserted, %d updated.",

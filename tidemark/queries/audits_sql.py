@@ -83,7 +83,8 @@ DUPLICATE_STORED_OBJECTS = """SELECT first(object_key ORDER BY stored_at, object
         octet_length(body) AS size_bytes, count(*) AS copies, octet_length(body) * (count(*) - 1) AS spare_bytes
     FROM stored_objects GROUP BY body HAVING count(*) > 1"""
 
-AUDIT_VERSION_CHAINS = """SELECT content_document_id, count(*) AS versions, count(*) FILTER (is_latest) AS latest_versions,
+AUDIT_VERSION_CHAINS = """SELECT content_document_id, count(*) AS versions,
+        count(*) FILTER (is_latest) AS latest_versions,
         count(*) - count(number) AS bad_numbers, coalesce(max(number), 0) - count(DISTINCT number) AS missing_numbers,
         count(number) - count(DISTINCT number) AS repeated_numbers
     FROM (SELECT *, CASE WHEN regexp_full_match(version_number, '[0-9]{1,9}')

@@ -29,6 +29,12 @@ def units(text: str) -> str:
     return rf"length(regexp_replace({text}, '[\x{{10000}}-\x{{10FFFF}}]', 'xx', 'g'))"
 
 
+def skip_reason(*required: str) -> str:
+    """The note that names each missing field, null if there is none."""
+    notes = [f"if({name}::VARCHAR <> '', '', ' No {name.title().replace('_', '')}.')" for name in required]
+    return f"nullif('Skipped:' || {' || '.join(notes)}, 'Skipped:')"
+
+
 def start_of(state_name: str) -> str:
     return f"""(SELECT coalesce(max(last_system_modstamp), TIMESTAMP '2024-01-01')
         FROM sync_state WHERE state_name = '{state_name}')"""

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.coercion import named_cells, quarantine_split
 from tidemark.operators.constraints import check_constraints
-from tidemark.plans.csv_load import load_files_strictly, load_rows, load_summary
+from tidemark.plans.csv_load import load_files_strictly, load_rows, load_summary, quarantine_rejects
 from tidemark.queries.dataset import CONTACT_TABLE, Dataset
 from tidemark.reports import contacts, exports
 
@@ -24,15 +23,14 @@ def load_contacts_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each export file all or nothing, and report the counts per file."""
     data = Dataset(spark, data_dir)
     export = data.contact_export()
-    return load_files_strictly(export, data.replica.append_table(export.spec), data.replica.journal("contact_quarantine"))
+    table = data.replica.append_table(export.spec)
+    return load_files_strictly(export, table, data.replica.journal("contact_quarantine"))
 
 
 def load_contacts_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the rows that do not convert, and list every cell that is to blame."""
     data = Dataset(spark, data_dir)
-    export = data.contact_export()
-    _, rejected = quarantine_split(export.rows, export.spec)
-    quarantined = data.replica.journal("contact_rejects").append(rejected.withColumn("cells", named_cells(export.spec)))
+    quarantined = quarantine_rejects(data.contact_export(), data.replica.journal("contact_rejects"))
     cells = quarantined.select("row_no", "id", F.inline("errors"))
     return cells.select("row_no", "column_name", "id", "cell_value", "message")
 

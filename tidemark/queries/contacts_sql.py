@@ -57,7 +57,8 @@ DIFF_CONTACT_EXPORT = f"""{_EXPORT},
         ELSE cell_value = stored_value END IS NOT TRUE"""
 
 CONFORM_CSV_HEADERS = f"""WITH {CSV_RECORDS}, {CONTACT_COLUMNS},
-    found AS (SELECT file_name, count(*) AS columns, bool_or(column_name = 'id') AS key FROM matched_headers GROUP BY ALL),
+    found AS (SELECT file_name, count(*) AS columns, bool_or(column_name = 'id') AS key
+              FROM matched_headers GROUP BY ALL),
     extra AS (SELECT file_name, list(header_name ORDER BY column_no) AS names
               FROM csv_headers ANTI JOIN matched_headers USING (file_name, column_no) GROUP BY ALL)
     SELECT file_name, coalesce(found.columns, 0)::INTEGER AS matched_columns,
@@ -79,11 +80,13 @@ CONTACT_LOAD_ORDER = """WITH RECURSIVE named AS (
         SELECT * FROM (SELECT id, unnest([reports_to_id, master_record_id]) AS needs FROM contact_replica)
         WHERE needs <> ''),
     edges AS (SELECT * FROM named WHERE needs IN (SELECT id FROM contact_replica)),
-    reaches(id, needs) AS (SELECT * FROM edges UNION SELECT r.id, e.needs FROM reaches r JOIN edges e ON r.needs = e.id),
+    reaches(id, needs) AS (
+        SELECT * FROM edges UNION SELECT r.id, e.needs FROM reaches r JOIN edges e ON r.needs = e.id),
     stuck AS (SELECT id FROM reaches WHERE needs IN (SELECT id FROM reaches WHERE id = needs)),
     depths(id, depth) AS (
         SELECT id, 0 FROM contact_replica WHERE id NOT IN (SELECT id FROM edges)
-        UNION SELECT e.id, depth + 1 FROM edges e JOIN depths d ON e.needs = d.id WHERE e.id NOT IN (SELECT id FROM stuck))
+        UNION SELECT e.id, depth + 1 FROM edges e JOIN depths d ON e.needs = d.id
+        WHERE e.id NOT IN (SELECT id FROM stuck))
     SELECT id, wave, wave IS NULL AS blocked,
         (SELECT count(*) FROM named n ANTI JOIN edges USING (id, needs) WHERE n.id = c.id)::INTEGER AS unknown_refs
     FROM contact_replica c LEFT JOIN (SELECT id, max(depth) AS wave FROM depths GROUP BY id) USING (id)"""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.crm import FILES, ID_LENGTH, INITIAL_TIME, LINK_POLL_MINUTE, LINKS, VERSION_TABLE, VERSIONS
-from tidemark.operators.incremental import filter_after_cursor
+from tidemark.operators.incremental import filter_after_cursor, order_by_cursor
 from tidemark.plans.csv_split import export_csv, scan_chunks
 from tidemark.plans.sync import LEDGER_BATCH_SIZE
 from tidemark.queries.dataset import Dataset
@@ -54,7 +54,7 @@ def export_ordered_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pending link changes as consecutive CSV files in stamp order, and read them back."""
     data = Dataset(spark, data_dir)
     pending = filter_after_cursor(data.feed(LINKS), LINKS.stamp, data.start(LINKS))
-    manifest = export_csv(pending, LINKS.order, data.replica.path("changes.csv"), _EXPORT_RECORDS)
+    manifest = export_csv(order_by_cursor(pending, LINKS), data.replica.path("changes.csv"), _EXPORT_RECORDS)
     listed = data.replica.journal("exported_files").append(manifest)
     return scan_chunks(listed).rows(LINKS.order).selectExpr(
         f"(chunk_no - 1) * {_EXPORT_RECORDS} + record_no AS record_no",

@@ -13,6 +13,7 @@ from tidemark.queries.common_sql import (
     as_time,
     in_batches,
     newest,
+    skip_reason,
     start_of,
     units,
 )
@@ -36,12 +37,9 @@ _BOTH_FEEDS = """(SELECT 'link' AS feed, *, 'not needed' AS version_data_url FRO
     UNION ALL BY NAME SELECT 'version' AS feed, * FROM version_feed)"""
 
 VALIDATE_REQUIRED_FIELDS = f"""SELECT feed, arrival_no, id, count(*) AS deliveries, reason
-    FROM (SELECT *, 'Skipped:' || CASE WHEN id <> '' THEN '' ELSE ' No Id.' END
-            || CASE WHEN version_data_url <> '' THEN '' ELSE ' No VersionDataUrl.' END
-            || CASE WHEN content_document_id <> '' THEN '' ELSE ' No ContentDocumentId.' END
-            || CASE WHEN system_modstamp IS NULL THEN ' No SystemModstamp.' ELSE '' END AS reason
+    FROM (SELECT *, {skip_reason("id", "version_data_url", "content_document_id", "system_modstamp")} AS reason
           FROM {_BOTH_FEEDS})
-    WHERE reason <> 'Skipped:' GROUP BY ALL"""
+    WHERE reason IS NOT NULL GROUP BY ALL"""
 
 CHECK_VERSION_LENGTHS = f"""WITH {VERSION_CELLS}
     SELECT column_name, c.max_length, count(length_units) AS filled_rows, max(length_units)::INTEGER AS longest_units,
@@ -61,7 +59,8 @@ NORMALIZE_STAMPS = rf"""WITH objects AS (
         FROM objects)
     SELECT line_no,
         CASE WHEN object IS NULL THEN 'malformed' WHEN raw IS NULL THEN 'missing'
-             WHEN ({USABLE}) IS NOT TRUE THEN 'invalid' WHEN iso_millis IS NULL THEN 'epoch' ELSE 'iso' END AS stamp_form,
+             WHEN ({USABLE}) IS NOT TRUE THEN 'invalid'
+             WHEN iso_millis IS NULL THEN 'epoch' ELSE 'iso' END AS stamp_form,
         CASE WHEN {USABLE} THEN {_STAMP} END AS stamp_time, {as_text("stamp_time")} AS stamp_text
     FROM stamps"""
 
@@ -69,7 +68,8 @@ COMPACT_LINK_FEED = f"""SELECT *, count(DISTINCT system_modstamp) OVER (PARTITIO
     FROM link_feed WHERE {VALID}
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY system_modstamp DESC, arrival_no) = 1"""
 
-EXPORT_ORDERED_CHANGES = f"""SELECT record_no, printf('changes_chunk_%03d.csv', (record_no - 1) // 5000 + 1) AS chunk_file,
+EXPORT_ORDERED_CHANGES = f"""SELECT record_no,
+        printf('changes_chunk_%03d.csv', (record_no - 1) // 5000 + 1) AS chunk_file,
         arrival_no, nullif(id, '') AS id, system_modstamp
     FROM (SELECT *, row_number() OVER (ORDER BY system_modstamp, id NULLS FIRST, arrival_no) AS record_no
           FROM {PENDING_LINKS})"""
@@ -108,7 +108,8 @@ _CONTENT_DIFFERS = " OR ".join(f"s.{name} IS DISTINCT FROM t.{name}" for name in
 RECONCILE_LINK_REPLICA = f"""SELECT coalesce(s.id, t.id) AS id,
         CASE WHEN t.id IS NULL THEN 'missing' WHEN s.id IS NULL THEN 'extra'
              WHEN t.system_modstamp IS NULL THEN 'unstamped' WHEN t.system_modstamp < s.system_modstamp THEN 'stale'
-             WHEN t.system_modstamp > s.system_modstamp THEN 'ahead' WHEN {_CONTENT_DIFFERS} THEN 'differs' END AS finding,
+             WHEN t.system_modstamp > s.system_modstamp THEN 'ahead'
+             WHEN {_CONTENT_DIFFERS} THEN 'differs' END AS finding,
         s.system_modstamp AS feed_stamp, t.system_modstamp AS replica_stamp
     FROM ({newest("link_feed")}) s FULL JOIN link_replica t ON s.id = t.id WHERE finding IS NOT NULL"""
 
@@ -142,15 +143,17 @@ CONFLICTING_LINK_CHANGES = f"""SELECT * REPLACE ({_STAMP} AS system_modstamp) FR
 FEED_HEALTH_BY_DAY = f"""SELECT feed, received_at::DATE AS received_date, count(*) AS deliveries,
         count(*) - count(DISTINCT arrival_no) AS redeliveries,
         count(DISTINCT arrival_no) FILTER (NOT valid) AS invalid_rows,
-        count(DISTINCT arrival_no) FILTER (valid AND epoch_us(received_at) - system_modstamp::HUGEINT * 1000 > 3600000000)
-            AS late_rows,
+        count(DISTINCT arrival_no)
+            FILTER (valid AND epoch_us(received_at) - system_modstamp::HUGEINT * 1000 > 3600000000) AS late_rows,
         count(DISTINCT arrival_no) FILTER (valid AND is_deleted) AS deletions,
         count(DISTINCT id) FILTER (valid) AS distinct_ids
     FROM (SELECT *, {VALID} AS valid FROM {_BOTH_FEEDS}) GROUP BY ALL"""
 
-LINKS_AT_MONTH_END = f"""WITH changes AS (SELECT *, date_trunc('month', {_STAMP})::DATE AS month FROM link_feed WHERE {VALID}),
+LINKS_AT_MONTH_END = f"""WITH changes AS (
+        SELECT *, date_trunc('month', {_STAMP})::DATE AS month FROM link_feed WHERE {VALID}),
     states AS (
-        SELECT month_start, first(is_deleted ORDER BY system_modstamp DESC, arrival_no) AS gone, min(month) AS first_month
+        SELECT month_start, first(is_deleted ORDER BY system_modstamp DESC, arrival_no) AS gone,
+            min(month) AS first_month
         FROM (SELECT DISTINCT month AS month_start FROM changes) JOIN changes ON month <= month_start
         GROUP BY month_start, id)
     SELECT month_start, count(*) FILTER (gone IS NOT TRUE) AS live_links, count(*) FILTER (gone) AS deleted_links,

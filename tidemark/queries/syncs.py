@@ -64,6 +64,8 @@ def sync_links_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_links_first_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a new link table from the initial time on, with neither a table nor a cursor to start from."""
     replica = Replica(spark, scratch_folder(spark, "replica"))
+    replica.links.create()
+    replica.state.create()
     replica.link_sync(TRIAL).run(Dataset(spark, data_dir).feed(LINKS), replica.state)
     return replica.links.read()
 
@@ -96,6 +98,13 @@ def sync_files_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.select("arrival_no", "id", "status", "object_url", "batch_no")
 
 
+def preview_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the file sync and show the first five entries of its ledger."""
+    ledger = _with_skip_reason(run_file_sync(Dataset(spark, data_dir), _BATCHED).ledger)
+    shown = ["id", "title", "file_extension", "object_url", "status", "batch_stamp", "skip_reason"]
+    return preview_first_n(ledger, FILES.order, shown, n=5)
+
+
 def sync_files_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the file sync and report failures by kind, files copied and version rows affected."""
     run = run_file_sync(Dataset(spark, data_dir))

@@ -16,17 +16,19 @@ from tidemark.queries.common_sql import (
     in_batches,
     newer_wins,
     newest,
+    skip_reason,
     stamped_after,
 )
 from tidemark.queries.dataset import STORE_URL
 
+_PLACE = "row_number() OVER (ORDER BY system_modstamp, id NULLS FIRST, arrival_no, batch_no)::INTEGER AS place"
+
 _LINK_LEDGER = f"""ledger AS (
     SELECT *, CASE WHEN batch_rows = 50 THEN 'Success (Batched)' ELSE 'Success (Batched - Final)' END AS status,
         {as_text(as_time("batch_millis"))} AS batch_stamp
     FROM ({in_batches(f"{PENDING_LINKS} WHERE {VALID}")})
     UNION ALL BY NAME
-    SELECT *, nullif('Skipped:' || CASE WHEN id <> '' THEN '' ELSE ' No Id.' END
-            || CASE WHEN content_document_id <> '' THEN '' ELSE ' No ContentDocumentId.' END, 'Skipped:') AS skip_reason,
+    SELECT *, {skip_reason("id", "content_document_id")} AS skip_reason,
         CASE WHEN skip_reason IS NULL THEN 'Failed (Processing Error)' ELSE 'Not Attempted (Missing Data)' END AS status
     FROM {PENDING_LINKS} WHERE NOT {VALID})"""
 
@@ -55,8 +57,7 @@ SYNC_LINKS_SUMMARY = f"""WITH merged AS ({SYNC_LINKS}), mark AS ({_LINK_MARK}),
 SYNC_LINKS_FIRST_RUN = newest("(SELECT * FROM link_feed WHERE system_modstamp > 1704067200000)")
 
 PREVIEW_LINK_LEDGER = f"""WITH {_LINK_LEDGER}
-    SELECT row_number() OVER (ORDER BY system_modstamp, id NULLS FIRST, arrival_no, batch_no)::INTEGER AS place,
-        id, linked_entity_id, content_document_id, is_deleted, status, batch_stamp, skip_reason
+    SELECT {_PLACE}, id, linked_entity_id, content_document_id, is_deleted, status, batch_stamp, skip_reason
     FROM ledger QUALIFY place <= 5"""
 
 _LOOKBACK = f"""(SELECT * FROM link_feed
@@ -67,19 +68,25 @@ RECOVER_LATE_LINKS = f"""SELECT m.* EXCLUDE (action), t.system_modstamp AS previ
 
 SYNC_FILES = f"WITH {ATTEMPTS} {URL_WRITE_BACK}"
 
-SYNC_FILES_LEDGER = f"""WITH {ATTEMPTS}
-    SELECT arrival_no, id,
+_FILE_LEDGER = f"""{ATTEMPTS}, ledger AS (
+    SELECT *,
         CASE WHEN batch_millis IS NULL AND batch_rows = 50 THEN 'Skipped (No valid timestamp in batch)'
              WHEN batch_millis IS NULL THEN 'Skipped (No valid timestamp in final batch)'
              WHEN batch_rows = 50 THEN 'Success (Batched)' ELSE 'Success (Batched - Final)' END AS status,
-        url AS object_url, batch_no
+        url AS object_url, {as_text(as_time("batch_millis"))} AS batch_stamp
     FROM ({in_batches("attempts WHERE fate = 'copied'")})
-    UNION ALL
-    SELECT arrival_no, id,
+    UNION ALL BY NAME
+    SELECT *, {skip_reason("id", "version_data_url", "content_document_id")} AS skip_reason,
         CASE fate WHEN 'missing' THEN 'Not Attempted (Missing Data)'
                   WHEN 'download' THEN 'Not Attempted (Download Failed)'
-                  ELSE 'Not Attempted (Processing Failed)' END, NULL, NULL
-    FROM attempts WHERE fate <> 'copied'"""
+                  ELSE 'Not Attempted (Processing Failed)' END AS status
+    FROM attempts WHERE fate <> 'copied')"""
+
+SYNC_FILES_LEDGER = f"WITH {_FILE_LEDGER} SELECT arrival_no, id, status, object_url, batch_no FROM ledger"
+
+PREVIEW_FILE_LEDGER = f"""WITH {_FILE_LEDGER}
+    SELECT {_PLACE}, id, title, file_extension, object_url, status, batch_stamp, skip_reason
+    FROM ledger QUALIFY place <= 5"""
 
 SYNC_FILES_SUMMARY = f"""WITH {ATTEMPTS}
     SELECT count(*) AS records_seen, count(*) FILTER (fate = 'missing') AS missing_data,

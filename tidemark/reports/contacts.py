@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.graphs import dependency_depths, follow_chains
+from tidemark.operators.chains import dependency_depths, follow_chains
 from tidemark.operators.skew import lookup_join
 from tidemark.reports.links import ENTITY, live
 from tidemark.scratch import materialize

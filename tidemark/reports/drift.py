@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.text import quote_name, quote_text
+from tidemark.functions.sql import quote_name, quote_text
 from tidemark.operators.validation import newest_changes
 from tidemark.specs import FeedSpec
 

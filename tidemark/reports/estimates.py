@@ -8,8 +8,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.sql import quote_name, quote_text
 from tidemark.functions.stamps import epoch_micros, floor_div, month_start
-from tidemark.functions.text import blank_as_null, quote_name, quote_text
+from tidemark.functions.text import blank_as_null
 from tidemark.operators.validation import is_valid
 from tidemark.specs import FeedSpec
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import cells
 from tidemark.functions.csv_text import first_record, header_slots, split_cells
-from tidemark.functions.text import non_empty, quote_name, text_array
+from tidemark.functions.sql import quote_name, text_array
+from tidemark.functions.text import non_empty
 from tidemark.operators.coercion import coerce_table, quarantine_split, unpivot_cells
-from tidemark.operators.skew import lookup_join
+from tidemark.operators.skew import salted_join
 from tidemark.session import small_frame
 from tidemark.specs import ColumnSpec, TableSpec
 
@@ -90,10 +91,11 @@ def cell_differences(raw: DataFrame, stored: DataFrame, spec: TableSpec, positio
     compared = [name for name in spec.names if name != spec.key]
     packed = f"struct({', '.join(map(quote_name, compared))})"
     identity = [*map(quote_name, position), quote_name(spec.key)]
-    accepted, _ = quarantine_split(raw.where(non_empty(spec.key)), spec)
-    olds = stored.selectExpr(quote_name(spec.key), f"{packed} AS _old")
-    matched = lookup_join(accepted, olds, [spec.key], F.struct(*position), "inner")
-    pairs = coerce_table(matched, spec, keep=[*position, "_old"])
+    # Wide, sparse rows are many times larger in memory than on disk, so they are never broadcast.
+    olds = stored.selectExpr(quote_name(spec.key), f"{packed} AS _old").hint("merge")
+    matched = salted_join(raw.where(non_empty(spec.key)), olds, [spec.key], F.struct(*position), "inner")
+    accepted, _ = quarantine_split(matched, spec)
+    pairs = coerce_table(accepted, spec, keep=[*position, "_old"])
     kinds = ", ".join(
         f"CASE WHEN _old.{name} <=> {name} THEN NULL WHEN _old.{name} IS NULL THEN 'filled' "
         f"WHEN {name} IS NULL THEN 'cleared' ELSE 'changed' END"

@@ -60,9 +60,11 @@ def incomplete_records(changes: DataFrame, feed: FeedSpec) -> DataFrame:
 
 def compacted(changes: DataFrame, feed: FeedSpec) -> DataFrame:
     """Each key's newest valid change as delivered, with `change_count`, its number of distinct stamps."""
-    change_count = F.count_distinct(feed.stamp).alias("change_count")
-    newest = latest_per_key(changes.where(is_valid(feed)), [feed.key], feed.stamp, [feed.arrival], [change_count])
-    return newest.select(*changes.columns, "change_count")
+    valid = changes.where(is_valid(feed))
+    # Counted apart, because a distinct count in the same aggregate would shuffle whole rows twice.
+    counts = valid.groupBy(feed.key).agg(F.count_distinct(feed.stamp).alias("change_count"))
+    newest = latest_per_key(valid, [feed.key], feed.stamp, [feed.arrival])
+    return newest.join(counts.hint("merge"), feed.key).select(*changes.columns, "change_count")
 
 
 def high_water_marks(changes: DataFrame, feed: FeedSpec, by: str) -> DataFrame:
@@ -90,7 +92,9 @@ def batch_outcomes(
     failed = F.col("failed")
     batches = (
         rows.groupBy("batch_no", "is_final")
-        .agg(F.expr("int(count(*)) AS row_count"), F.max("too_long").alias("failed"), *high_water_mark(feed, F.lit(True)))
+        .agg(
+            F.expr("int(count(*)) AS row_count"), F.max("too_long").alias("failed"), *high_water_mark(feed, F.lit(True))
+        )
         .select(
             "batch_no",
             "row_count",
@@ -127,8 +131,9 @@ def missed_changes(changes: DataFrame, feed: FeedSpec, initial: datetime, poll_m
         .where(is_valid(feed))
         .select(feed.arrival, feed.key, feed.stamp, next_poll(F.col(feed.received), poll_minute).alias("poll_time"))
     )
-    polls = rows.groupBy("poll_time").agg(F.max(feed.stamp).alias("newest")).withColumn(SLICE, month_start(F.col("poll_time")))
-    cursors = with_running(polls, [], ["poll_time"], cursor=Running("max", F.col("newest")))
+    polls = rows.groupBy("poll_time").agg(F.max(feed.stamp).alias("newest"))
+    by_month = polls.withColumn(SLICE, month_start(F.col("poll_time")))
+    cursors = with_running(by_month, [], ["poll_time"], cursor=Running("max", F.col("newest")))
     polled = lookup_join(rows, materialize(cursors.select("poll_time", "cursor")), ["poll_time"], feed.arrival)
 
     is_missed = F.expr(f"({feed.stamp} <= cursor) IS TRUE")

@@ -37,26 +37,29 @@ def store_contents(store: ObjectStore, inventory: DataFrame, ledger: DataFrame)
 def retry_outcomes(first_ledger: DataFrame, second_ledger: DataFrame) -> DataFrame:
     """What a second run made of each delivery whose download failed in the first."""
     failed = first_ledger.where(F.col("status") == DOWNLOAD_FAILED).select("arrival_no").distinct()
-    outcome = f"CASE status WHEN '{DOWNLOAD_FAILED}' THEN 'still_failing' WHEN '{STORE_FAILED}' THEN 'refused' ELSE 'copied' END"
+    outcome = f"""CASE status
+        WHEN '{DOWNLOAD_FAILED}' THEN 'still_failing'
+        WHEN '{STORE_FAILED}' THEN 'refused'
+        ELSE 'copied'
+    END AS outcome"""
     size = "IF(object_url IS NULL, NULL, size_bytes) AS size_bytes"
-    retried = second_ledger.selectExpr("arrival_no", "id", "object_key", f"{outcome} AS outcome", size).distinct()
+    retried = second_ledger.selectExpr("arrival_no", "id", "object_key", outcome, size).distinct()
     return retried.join(failed, "arrival_no")
 
 
 def object_usage(objects: DataFrame, versions: DataFrame, base_url: str) -> DataFrame:
     """For each object, whether version rows point at it, whether it at least belongs to one, or neither."""
     uses = versions.groupBy(key_of_url(base_url, F.col("object_url")).alias("object_key")).count()
-    sized = objects.select("object_key", F.expr("bigint(length(body)) AS size_bytes"), object_owner("object_key").alias("owner"))
+    sized = objects.select("object_key", *fingerprint(), object_owner("object_key").alias("owner"))
+    finding = """CASE
+        WHEN count > 0 THEN 'referenced'
+        WHEN version_id IS NOT NULL THEN 'unreferenced'
+        ELSE 'stray'
+    END AS finding"""
     return (
         lookup_join(sized, versions.selectExpr("id AS owner", "id AS version_id"), ["owner"], "object_key")
         .join(uses, "object_key", "left")
-        .selectExpr(
-            "object_key",
-            "size_bytes",
-            "coalesce(count, 0) AS referencing_rows",
-            "version_id",
-            "CASE WHEN count > 0 THEN 'referenced' WHEN version_id IS NULL THEN 'stray' ELSE 'unreferenced' END AS finding",
-        )
+        .selectExpr("object_key", "size_bytes", "coalesce(count, 0) AS referencing_rows", "version_id", finding)
     )
 
 
@@ -98,9 +101,9 @@ def duplicate_objects(objects: DataFrame) -> DataFrame:
     """Groups of objects with identical bytes, told apart by SHA-256, and the space that the copies take."""
     return (
         objects.groupBy(F.sha2("body", 256), *fingerprint())
-        .agg(F.min(F.struct("stored_at", "object_key")).alias("first"), F.count("*").alias("copies"))
+        .agg(F.min(F.struct("stored_at", "object_key"))["object_key"].alias("first_key"), F.count("*").alias("copies"))
         .where("copies > 1")
-        .selectExpr("first.object_key AS first_key", "md5", "size_bytes", "copies", "size_bytes * (copies - 1) AS spare_bytes")
+        .selectExpr("first_key", "md5", "size_bytes", "copies", "size_bytes * (copies - 1) AS spare_bytes")
     )
 
 

@@ -60,9 +60,11 @@ def download_risk(past: DataFrame, pending: DataFrame) -> DataFrame:
         "_deleted": is_true("is_deleted"),
         "_size_class": F.expr("int(log(4, greatest(coalesce(content_size, 1), 1)))"),
     }
-    seen = past.withColumns(features).select(*features, F.col("failed").cast("int"))
+    seen = past.withColumns(features).select(*features, "failed")
+    # Pending rows add no counts. They only make sure that their combinations get a score.
     unseen = pending.withColumns(features).select(*features, F.lit(None))
-    cells = materialize(seen.union(unseen).groupBy(*features).agg(F.count_if(F.col("failed") == 1).alias("failures"), F.count("failed").alias("rows")))
+    counts = F.count_if("failed").alias("failures"), F.count("failed").alias("rows")
+    cells = materialize(seen.union(unseen).groupBy(*features).agg(*counts))
 
     overall = cells.selectExpr("(coalesce(sum(failures), 0) + 1) / (coalesce(sum(rows), 0) + 2)").first()[0]
     kind = Window.partitionBy("_location", "_deleted")

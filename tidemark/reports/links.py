@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.crm import CONTACT_PREFIX, USER_PREFIX
 from tidemark.functions.text import is_true, non_empty
-from tidemark.operators.graphs import connected_components
+from tidemark.operators.components import connected_components
 from tidemark.operators.latest import latest_per_key
 from tidemark.operators.skew import lookup_join
 from tidemark.operators.timelines import as_of_join
@@ -22,10 +22,16 @@ def live(rows: DataFrame) -> DataFrame:
     return rows.where(~is_true("is_deleted"))
 
 
+def attachments(links: DataFrame) -> DataFrame:
+    """The record and document of every live link that names both."""
+    return live(links).where(non_empty(ENTITY, DOCUMENT)).select(ENTITY, DOCUMENT)
+
+
 def current_versions(versions: DataFrame, *columns: str) -> DataFrame:
     """The `version_id` and `columns` of each document's newest live version that is marked as latest."""
     marked = live(versions).where(is_true("is_latest") & non_empty(DOCUMENT))
-    newest = latest_per_key(marked.select(DOCUMENT, "id", "system_modstamp", *columns), [DOCUMENT], "system_modstamp", ["id"])
+    candidates = marked.select(DOCUMENT, "id", "system_modstamp", *columns)
+    newest = latest_per_key(candidates, [DOCUMENT], "system_modstamp", ["id"])
     return newest.selectExpr(DOCUMENT, "id AS version_id", *columns)
 
 
@@ -40,12 +46,13 @@ def orphans(links: DataFrame, versions: DataFrame, contacts: DataFrame) -> DataF
     documents = versions.where(non_empty(DOCUMENT)).groupBy(DOCUMENT).agg(F.every(is_true("is_deleted")).alias("gone"))
     people = contacts.select(F.col("id").alias(ENTITY), is_true("is_deleted").alias("gone"))
     contact_links = live(links).where(F.col(ENTITY).startswith(CONTACT_PREFIX))
-    return findings(live(links), documents, DOCUMENT, "document").union(findings(contact_links, people, ENTITY, "contact"))
+    document_findings = findings(live(links), documents, DOCUMENT, "document")
+    return document_findings.union(findings(contact_links, people, ENTITY, "contact"))
 
 
 def file_catalog(links: DataFrame, versions: DataFrame) -> DataFrame:
     """Every record's linked documents, each with its current version and stored URL if it has one."""
-    pairs = live(links).where(non_empty(ENTITY, DOCUMENT)).groupBy(ENTITY, DOCUMENT).agg(F.count("*").alias("link_count"))
+    pairs = attachments(links).groupBy(ENTITY, DOCUMENT).agg(F.count("*").alias("link_count"))
     current = current_versions(versions, "title", "content_size", "object_url")
     return lookup_join(pairs, current, [DOCUMENT], ENTITY).select(*pairs.columns, *current.columns[1:])
 
@@ -55,7 +62,7 @@ def account_usage(links: DataFrame, versions: DataFrame, contacts: DataFrame) ->
     members = live(contacts).where(non_empty("account_id"))
     accounts = members.groupBy("account_id").agg(F.count("*").alias("contacts"))
     owners = members.selectExpr(f"id AS {ENTITY}", "account_id").union(accounts.select("account_id", "account_id"))
-    linked = live(links).where(non_empty(ENTITY, DOCUMENT)).select(ENTITY, DOCUMENT)
+    linked = attachments(links)
     documents = lookup_join(linked, owners, [ENTITY], DOCUMENT, "inner").select("account_id", DOCUMENT).distinct()
     usage = (
         lookup_join(documents, current_versions(versions, "content_size", "object_url"), [DOCUMENT], "account_id")
@@ -75,15 +82,21 @@ def versions_at_link_time(links: DataFrame, versions: DataFrame) -> DataFrame:
     probes = links.select("id", DOCUMENT, "system_modstamp")
     answerable = non_empty(DOCUMENT) & F.isnotnull("system_modstamp")
     answered = as_of_join(probes.where(answerable), created, DOCUMENT, "system_modstamp", "created_date").selectExpr(
-        "id", DOCUMENT, "event.id AS version_id", "event.created_date AS version_created", "later_events AS later_versions"
+        "id",
+        DOCUMENT,
+        "event.id AS version_id",
+        "event.created_date AS version_created",
+        "later_events AS later_versions",
+    )
+    others = probes.where(~answerable).selectExpr(
+        "id", DOCUMENT, "IF(system_modstamp IS NULL, NULL, 0L) AS later_versions"
     )
-    others = probes.where(~answerable).selectExpr("id", DOCUMENT, "IF(system_modstamp IS NULL, NULL, 0L) AS later_versions")
     return answered.unionByName(others, allowMissingColumns=True)
 
 
 def sharing_groups(links: DataFrame) -> DataFrame:
     """Groups of documents that are tied together by shared records, other than users, at any remove."""
-    pairs = live(links).where(non_empty(ENTITY, DOCUMENT)).select(ENTITY, DOCUMENT)
+    pairs = attachments(links)
     ties = pairs.where(~F.col(ENTITY).startswith(USER_PREFIX))
     # Tying a record's documents to its first one connects them with one edge each, not one per pair.
     hubs = materialize(ties.groupBy(ENTITY).agg(F.min(DOCUMENT).alias("hub"), F.max(DOCUMENT).alias("last")))
@@ -99,6 +112,8 @@ def sharing_groups(links: DataFrame) -> DataFrame:
         .selectExpr(DOCUMENT, "entities", f"coalesce(component, {DOCUMENT}) AS component")
     )
     groups = documents.groupBy("component").agg(
-        F.min(DOCUMENT).alias("group_id"), F.count("*").alias("group_documents"), F.sum("entities").alias("group_entities")
+        F.min(DOCUMENT).alias("group_id"), F.count("*").alias("group_documents"), F.sum("entities").alias(
+            "group_entities"
+        )
     )
     return lookup_join(documents, groups, ["component"], DOCUMENT, "inner").drop("component", "entities")

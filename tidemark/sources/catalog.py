@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.functions.text import quote_name, quote_text
+from tidemark.functions.sql import quote_name, quote_text
 from tidemark.sources.paths import qualified
 from tidemark.specs import SPARK_TYPES, ColumnSpec, TableSpec
 
@@ -20,9 +20,10 @@ _LIMIT_PROPERTY = "tidemark.max_length.{}"
 def ensure_table(spark: SparkSession, name: str, spec: TableSpec) -> None:
     """Create a table unless it exists. An existing one keeps its rows and its definition."""
     columns = ", ".join(map(_column_definition, spec.columns))
-    ordinals = {column: ordinal for ordinal, column in enumerate(spec.names, 1)}
-    properties = {_LIMIT_PROPERTY.format(ordinals[column]): limit for column, limit in spec.limits.items()}
-    properties[_KEY_PROPERTY] = ordinals[spec.key]
+    properties = {_KEY_PROPERTY: spec.names.index(spec.key) + 1}
+    for ordinal, column in enumerate(spec.columns, 1):
+        if column.max_length is not None:
+            properties[_LIMIT_PROPERTY.format(ordinal)] = column.max_length
     spark.sql(f"CREATE TABLE IF NOT EXISTS {_identifier(name)} ({columns}) USING parquet {_clause(properties)}")
 
 

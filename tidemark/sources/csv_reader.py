@@ -12,24 +12,24 @@ See Ge et al., "Speculative Distributed CSV Data Parsing for Big Data Analytics"
 from __future__ import annotations
 
 import codecs
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.csv_text import header_slots, is_well_formed, split_cells
-from tidemark.functions.text import quote_name
+from tidemark.functions.csv_text import header_slots, parse_record, split_cells
+from tidemark.functions.sql import computed_once, quote_name
 from tidemark.scratch import materialize
-from tidemark.session import parallelism
-from tidemark.sources.batches import add_columns, extend_rows
+from tidemark.sources.batches import Batches, add_columns, extend_rows
 from tidemark.sources.paths import Files, list_files
 from tidemark.specs import TableSpec
 
 _SMALLEST_BLOCK = 256 << 10
 _LARGEST_BLOCK = 4 << 20
 _TASK_BYTES = 128 << 20
+_TASK_FILES = 2_000
 _MAX_RECORD_BYTES = 512 << 20
 _QUOTE, _CR, _LF = b'"\r\n'
 
@@ -56,8 +56,8 @@ class CsvScan:
             raise ValueError("A block must hold at least 8 bytes.")
         self.files = files
         self._origin = [quote_name(name) for name in files.columns if name not in ("path", "size")]
-        total, largest = (value or 0 for value in files.selectExpr("sum(size)", "max(size)").first())
-        tasks = max(parallelism(files.sparkSession), total // _TASK_BYTES)
+        count, total, largest = (value or 0 for value in files.selectExpr("count(*)", "sum(size)", "max(size)").first())
+        tasks = max(files.sparkSession.sparkContext.defaultParallelism, total // _TASK_BYTES, count // _TASK_FILES)
         block_bytes = block_bytes or min(max(total // (4 * tasks), _SMALLEST_BLOCK), _LARGEST_BLOCK)
         blocks = (
             files.where("size > 0")
@@ -81,7 +81,8 @@ class CsvScan:
         """One row per record and header position. Empty and missing cells are null, surplus ones dropped."""
         pairs = "posexplode(slice(arrays_zip(header, cells), 1, size(header)))"
         cell = ["pos + 1 AS column_no", "col.header AS column_name", "nullif(col.cells, '') AS cell_value"]
-        return self.records().selectExpr(*self._origin, "record_no", pairs).selectExpr(*self._origin, "record_no", *cell)
+        place = [*self._origin, "record_no"]
+        return self.records().selectExpr(*place, pairs).selectExpr(*place, *cell)
 
     def rows(self, names: Sequence[str]) -> DataFrame:
         """`record_no` and the named columns as text.
@@ -97,21 +98,15 @@ class CsvScan:
         slots = f"transform({header_slots('header', spec.names)}, (slot, index) -> struct(slot, index))"
         spans = self._spans.selectExpr("*", f"filter({slots}, _column -> _column.slot >= 0) AS _columns")
         pairs = "transform(_columns, _column -> struct(_column.index, get(cells, _column.slot) AS text))"
-        packed = _computed_once(f"map_from_entries(filter({pairs}, _cell -> _cell.text != '')) AS cells")
+        packed = computed_once(f"struct(map_from_entries(filter({pairs}, _cell -> _cell.text != '')) AS cells)")
         key = f"cells[{spec.names.index(spec.key)}] AS {quote_name(spec.key)}"
-        return _explode_records(spans).selectExpr(*self._origin, "record_no", "malformed_record", packed).selectExpr("*", key)
-
-
-def _computed_once(*columns: str) -> str:
-    """Costly columns as a generator's output. Spark would copy plain ones into every filter that uses them."""
-    return f"inline(array(struct({', '.join(columns)})))"
+        records = _explode_records(spans).selectExpr(*self._origin, "record_no", "malformed_record", packed)
+        return records.selectExpr("*", key)
 
 
 def _explode_records(spans: DataFrame) -> DataFrame:
-    text = "string(_record)"
-    malformed = f"IF({is_well_formed(text)}, NULL, make_valid_utf8({text}))"
-    parsed = _computed_once(f"{split_cells(text)} AS cells", f"{malformed} AS malformed_record")
     records = spans.selectExpr("* EXCEPT (_records)", "posexplode(_records) AS (_index, _record)")
+    parsed = computed_once(parse_record("string(_record)"))
     return records.selectExpr("*", "greatest(_records_before, 1) + _index AS record_no", parsed)
 
 
@@ -129,7 +124,7 @@ def _align_to_records(blocks: DataFrame) -> DataFrame:
     return counted.withColumns(span).where("_stop > _start").drop(*_COUNTS.names)
 
 
-def _count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_blocks(batches: Batches) -> Batches:
     """Count a block's quotes, and its record ends both if it begins outside quotes and if inside."""
     files = Files()
 
@@ -147,7 +142,7 @@ def _count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     return extend_rows(batches, ["path", "size", "_start", "_stop"], _COUNTS, count)
 
 
-def _read_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_spans(batches: Batches) -> Batches:
     """Read a span's records and its file's header."""
     files = Files()
 

@@ -15,6 +15,7 @@ from tidemark.functions.csv_text import fit_cells, quoted_line
 from tidemark.functions.names import chunk_file_name, file_stem
 from tidemark.operators.ordering import require_positive
 from tidemark.scratch import materialize
+from tidemark.sources.batches import Batches
 from tidemark.sources.paths import Files
 
 _CHUNK = ["file_name", "chunk_no", "chunk_path", "path"]
@@ -53,7 +54,7 @@ def sink_csv_chunks(records: DataFrame, max_records: int) -> DataFrame:
     return materialize(ordered.select(*_CHUNK, "line").mapInArrow(_write_chunks, from_arrow_schema(_MANIFEST)))
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.Array]]:
+def _runs(batches: Batches) -> Iterator[tuple[dict, pa.Array]]:
     """Consecutive lines that belong to one chunk, with that chunk's description."""
     for batch in batches:
         stops = pc.run_end_encode(batch["path"]).run_ends.to_pylist()
@@ -61,7 +62,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.Array]]:
             yield batch.select(_CHUNK).slice(start, 1).to_pylist()[0], batch["line"][start:stop]
 
 
-def _write_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_chunks(batches: Batches) -> Batches:
     files = Files()
     manifest = []
     for chunk, runs in groupby(_runs(batches), key=lambda run: run[0]):
@@ -70,6 +71,7 @@ def _write_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         with files.create(chunk["path"]) as stream:
             for _, lines in runs:
                 record_count += len(lines)
-                size += stream.write(pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), "")[0].as_buffer())
+                text = pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), "")[0]
+                size += stream.write(text.as_buffer())
         manifest.append({**chunk, "record_count": record_count, "size": size})
     yield pa.RecordBatch.from_pylist(manifest, _MANIFEST)

@@ -37,7 +37,8 @@ class ArchiveDownloader:
         requests = rows.hint("shuffle_hash")
         responses = self.responses.select(url_col, "http_status", "body")
         status = F.col("http_status")
-        error = F.when(status.isNull(), "No response.").when(status >= FIRST_ERROR_STATUS, F.printf(F.lit("HTTP %d"), status))
+        refusal = F.format_string("HTTP %d", status)
+        error = F.when(status.isNull(), "No response.").when(status >= FIRST_ERROR_STATUS, refusal)
         answers = {"body": F.when(error.isNull(), F.col("body")), "download_error": error}
         return salted_join(requests, responses, [url_col], F.struct(*rows.columns)).withColumns(answers)
 

@@ -40,6 +40,9 @@ class SyncState:
     def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None) -> None:
         self._table = SnapshotTable(spark, path, STATE_TABLE, initial)
 
+    def create(self) -> None:
+        self._table.create()
+
     def read(self) -> DataFrame:
         return self._table.read()
 
@@ -52,7 +55,8 @@ class SyncState:
 
     def seed(self, names: Sequence[str], now: datetime | None = None) -> None:
         """Give an empty cursor to those of the feeds that have no row yet."""
-        self._write(insert_if_absent(self.read(), self._rows(dict.fromkeys(names, Cursor())), STATE_TABLE.key), now)
+        rows = self._rows(dict.fromkeys(names, Cursor()))
+        self._write(insert_if_absent(self.read(), rows, STATE_TABLE.key), now)
 
     def reset(self, times: Mapping[str, datetime], now: datetime | None = None) -> None:
         """Move cursors to chosen times, forwards or backwards, keeping their last record ids."""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tidemark.functions.text import quote_name, quote_text
+from tidemark.functions.sql import quote_name, quote_text
 from tidemark.operators.merge import INSERTED, UNCHANGED, UPDATED, merge_newer_wins
 from tidemark.operators.ordering import require_positive
 from tidemark.session import session_settings, small_frame
@@ -129,6 +129,11 @@ class SnapshotTable:
         self.journal = Journal(spark, path)
         self._initial = initial
 
+    def create(self) -> None:
+        """Write a first snapshot unless there is one, so that other tools find the table and its schema."""
+        if next(self.journal.commits(), None) is None:
+            self._write(self.read_with_actions())
+
     def read(self) -> DataFrame:
         return self.read_with_actions().drop("action")
 
