@@ -21,12 +21,12 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A session in a zone with daylight saving, which must not affect any result."""
+    """A session in a zone with daylight saving, which must not affect any result. Tasks get two attempts."""
     home = tmp_path_factory.mktemp("spark")
     session = build_session(
         "tidemark-tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[4, 2]",
             "spark.driver.extraJavaOptions": SMALL_JOBS_JVM,
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/New_York",

@@ -6,7 +6,8 @@ import pytest
 
 from tests.support import fail_once, rows
 from tidemark.operators.coercion import conform_schema
-from tidemark.plans.csv_load import BatchedLoad, TextRows, load_csv, load_files_strictly, load_rows, load_summary
+from tidemark.plans.batched_load import BatchedLoad
+from tidemark.plans.csv_load import TextRows, load_csv, load_files_strictly, load_rows, load_summary
 from tidemark.session import small_frame
 from tidemark.sources.tables import AppendTable, Journal
 from tidemark.specs import ColumnSpec, TableSpec
@@ -93,6 +94,22 @@ def test_files_with_different_headers_load_together(spark, tmp_path, table, quar
     ]
 
 
+def test_a_file_named_twice_loads_once_and_namesakes_are_refused(spark, tmp_path, table, quarantine):
+    log = Journal(spark, str(tmp_path / "log"))
+    for folder in ("one", "two"):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "same.csv").write_text(f"id\n{folder}\n")
+    with pytest.raises(ValueError, match="same.csv"):
+        load_csv([str(tmp_path / "one"), str(tmp_path / "two")], table, quarantine, log)
+    load_csv([str(tmp_path / "one"), str(tmp_path / "one" / "same.csv")], table, quarantine, log)
+    assert rows(table.keys()) == [("old",), ("one",)]
+
+
+def test_a_load_needs_a_text_key(spark):
+    with pytest.raises(ValueError, match="must be a String"):
+        TextRows(spark.range(0), TableSpec("numbered", (ColumnSpec("id", "Int32", is_key=True),)), ["row_no"])
+
+
 def test_a_strict_load_leaves_nothing_of_a_refused_file(spark, table, quarantine):
     export = export_of(spark, ("good", "a"), ("good", "a", "bad"), ("one", "b"), ("one", "twin"), ("two", "twin"))
     summary = load_files_strictly(export, table, quarantine)

@@ -115,7 +115,7 @@ def test_each_dropped_file_loads_exactly_once(replica, runner, tmp_path, monkeyp
         stream_load_csv(str(drop), table, quarantine, log, runner).awaitTermination()
 
     (drop / "1.csv").write_text("id,age\na,1\nb,old\n")
-    (drop / "2.csv").write_text("")
+    (drop / "2[1].csv").write_text("")
     fail_once(monkeypatch, {"table": table, "log": log}[stop_before], "append")
     with pytest.raises(StreamingQueryException):
         drain()
@@ -127,4 +127,8 @@ def test_each_dropped_file_loads_exactly_once(replica, runner, tmp_path, monkeyp
         ("1.csv", "b", "rejected"),
         ("3 é.csv", "a", "refused"),
     ]
-    assert rows(log.entries().drop("error")) == [("1.csv", 2, 1, 0, 1), ("2.csv", 0, 0, 0, 0), ("3 é.csv", 2, 0, 1, 1)]
+    assert rows(log.entries().drop("error")) == [
+        ("1.csv", 2, 1, 0, 1),
+        ("2[1].csv", 0, 0, 0, 0),
+        ("3 é.csv", 2, 0, 1, 1),
+    ]

@@ -1,9 +1,10 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Keeping tasks balanced, above all when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,12 +63,26 @@ def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Column | str, how: str = "left"
 ) -> DataFrame:
     """A many-to-one join: broadcast within the session's size limit, a `salted_join` beyond it."""
-    if _within_broadcast_limit(lookup):
+    if _estimated_bytes(lookup) <= _sql_settings(rows).autoBroadcastJoinThreshold():
         return rows.join(lookup, list(on), how)
     return salted_join(rows, lookup, on, spread_by, how)
 
 
-def _within_broadcast_limit(df: DataFrame) -> bool:
-    """Whether Spark's size estimate is under `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+def spread_if_small(df: DataFrame, by: str) -> DataFrame:
+    """Share an input between all cores if it is too small for its file splits to do so.
+
+    That pays only before costly work on each row. A large input is left as it is, unshuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    is_small = _estimated_bytes(df) < cores * _sql_settings(df).filesMaxPartitionBytes() / 2
+    return df.repartition(cores, by) if is_small else df
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    """The size estimate on which Spark bases its own choice of join."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _sql_settings(df: DataFrame) -> JavaObject:
+    """The session's settings, with sizes such as '10MB' parsed into bytes."""
+    return df.sparkSession._jsparkSession.sessionState().conf()

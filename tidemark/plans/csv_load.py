@@ -8,7 +8,6 @@ reasons. Verdicts on keys are joined back by position, so a much-repeated key sk
 from __future__ import annotations
 
 import logging
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -20,11 +19,10 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import non_empty
 from tidemark.operators.coercion import cell_errors, coerce_table, error_when, named_cells, quarantine_split
 from tidemark.operators.constraints import cell_length_errors, flag_keys, key_errors, key_usage
-from tidemark.operators.ordering import assign_batches, require_positive
 from tidemark.operators.skew import lookup_join
 from tidemark.scratch import materialize, scratch_scope
 from tidemark.sources.csv_reader import scan_csv
-from tidemark.sources.tables import AppendTable, Journal
+from tidemark.sources.tables import Journal
 from tidemark.specs import TableSpec
 
 logger = logging.getLogger(__name__)
@@ -32,7 +30,6 @@ logger = logging.getLogger(__name__)
 LOADED = "loaded"
 REJECTED = "rejected"
 REFUSED = "refused"
-LOAD_BATCH_SIZE = 500
 FILE_POSITION = ("file_name", "record_no")
 
 
@@ -54,6 +51,10 @@ class TextRows:
     spec: TableSpec
     position: Sequence[str]
 
+    def __post_init__(self) -> None:
+        if not all(column.is_text for column in self.spec.columns if column.is_key):
+            raise ValueError(f"Loads compare keys as text, so the key of {self.spec.name!r} must be a String.")
+
     @cached_property
     def checked(self) -> DataFrame:
         """The rows with their own `errors` and whether these get them `rejected`. The input is read only here."""
@@ -71,10 +72,14 @@ class TextRows:
         sound = self.checked.where("size(errors) = 0")
         return materialize(key_usage(sound, self.spec.key, self.position, existing).drop("key_repeated"))
 
-    def typed(self, chosen: DataFrame) -> DataFrame:
-        """The rows at the `chosen` positions, converted, followed by the other columns of `chosen`."""
-        labels = chosen.drop(self.spec.key)
-        return coerce_table(self.checked.join(labels, list(self.position)), self.spec, keep=labels.columns)
+    def loadable(self, first_uses: DataFrame) -> DataFrame:
+        """Position and `cells` of the first uses of new keys."""
+        chosen = self.checked.join(first_uses.where("NOT key_exists"), list(self.position), "left_semi")
+        return chosen.select(*self.position, "cells")
+
+    def typed(self, rows: DataFrame) -> DataFrame:
+        """The table's columns from `cells`, followed by the other columns as a record of their origin."""
+        return coerce_table(rows, self.spec, keep=rows.drop("cells").columns)
 
     def left_out(self, first_uses: DataFrame) -> DataFrame:
         """Quarantine entries for all rows but the first uses of new keys."""
@@ -119,17 +124,12 @@ def quarantine_rejects(text: TextRows, quarantine: Journal) -> DataFrame:
     return entries
 
 
-def new_keys(first_uses: DataFrame) -> DataFrame:
-    return first_uses.where("NOT key_exists").drop("key_exists")
-
-
 def load_rows(text: TextRows, target: LoadTarget, quarantine: Journal) -> LoadResult:
     """Append every loadable row. Of the rows that share a new key, the first by position loads."""
     first_uses = text.first_uses(target.keys())
     quarantined = quarantine.append(text.left_out(first_uses))
-    loaded = new_keys(first_uses)
-    target.append(text.typed(loaded))
-    return LoadResult(loaded, quarantined)
+    target.append(text.typed(text.loadable(first_uses)))
+    return LoadResult(first_uses.where("NOT key_exists").drop("key_exists"), quarantined)
 
 
 def load_csv(paths: str | Sequence[str], target: LoadTarget, quarantine: Journal, log: Journal) -> DataFrame:
@@ -139,11 +139,14 @@ def load_csv(paths: str | Sequence[str], target: LoadTarget, quarantine: Journal
     """
     with scratch_scope(log.spark):
         scan = scan_csv(log.spark, paths)
+        if not isinstance(paths, str):
+            _require_distinct_names(scan.files)
         result = load_rows(TextRows(scan.conformed(target.spec), target.spec, FILE_POSITION), target, quarantine)
         return log.append(file_log(result, scan.files))
 
 
 def file_log(result: LoadResult, files: DataFrame) -> DataFrame:
+    """The `load_summary` of every file, with an `error` for those without records."""
     error = F.expr("IF(rows_read = 0, 'The file has no records.', NULL)")
     return load_summary(result, ["file_name"], files).withColumn("error", error)
 
@@ -158,7 +161,8 @@ def load_files_strictly(text: TextRows, target: LoadTarget, quarantine: Journal)
     converted = text.checked.where("NOT rejected")
     flagged = flag_keys(converted, key, position, target.keys())
     violating = flagged.where(F.expr("size(errors) > 0 OR key_repeated OR key_exists") | ~non_empty(key))
-    quarantined = quarantine.append(text.entries(violating.unionByName(text.checked.where("rejected"), True)))
+    faulty = violating.unionByName(text.checked.where("rejected"), allowMissingColumns=True)
+    quarantined = quarantine.append(text.entries(faulty))
 
     violations = quarantined.where(F.col("outcome") == REFUSED).groupBy("file_name").count()
     summary = materialize(
@@ -174,68 +178,12 @@ def load_files_strictly(text: TextRows, target: LoadTarget, quarantine: Journal)
     )
     clean_files = summary.where(F.col("outcome") == LOADED).select("file_name")
     rows = lookup_join(converted, clean_files, ["file_name"], F.struct(*position), "left_semi")
-    target.append(coerce_table(rows, text.spec, keep=position))
+    target.append(text.typed(rows.select(*position, "cells")))
     return summary
 
 
-class BatchedLoad:
-    """A long load that commits as it goes and can be resumed by a new process.
-
-    Which rows load, and in which batch, is decided once and stored in `plans` under `name`.
-    Progress is read from the labels of the target's own commits, so it cannot disagree with the data.
-    """
-
-    def __init__(
-        self,
-        name: str,
-        text: TextRows,
-        target: AppendTable,
-        quarantine: Journal,
-        plans: Journal,
-        batch_size: int = LOAD_BATCH_SIZE,
-    ) -> None:
-        require_positive("batch size", batch_size)
-        self.name = name
-        self.text = text
-        self.target = target
-        self.quarantine = quarantine
-        self.plans = plans
-        self.batch_size = batch_size
-
-    @cached_property
-    def plan(self) -> DataFrame:
-        """Key, position and `batch_no` of every row to load."""
-        stored = self.plans.find(self.name)
-        if stored is not None:
-            return stored
-        first_uses = self.text.first_uses(self.target.keys())
-        self.quarantine.append(self.text.left_out(first_uses), self.name)
-        batches = assign_batches(new_keys(first_uses), self.text.position, self.batch_size)
-        return self.plans.append(batches.rows.drop("is_final"), self.name)
-
-    @cached_property
-    def batch_count(self) -> int:
-        return self.plan.agg(F.max("batch_no")).first()[0] or 0
-
-    def progress(self) -> tuple[int, int]:
-        """The number of runs so far and the last committed batch."""
-        label = re.compile(rf"{re.escape(self.name)}\.run(\d+)\.through(\d+)")
-        marks = (label.fullmatch(commit.label or "") for commit in self.target.journal.commits())
-        return next(((int(mark[1]), int(mark[2])) for mark in marks if mark), (0, 0))
-
-    def run(self, max_batches: int | None = None, batches_per_commit: int = 1_000_000) -> int:
-        """Commit the outstanding batches, or the next `max_batches` of them. Returns how many remain.
-
-        Stored rows record their `batch_no` and the `run_no` that wrote them.
-        """
-        require_positive("number of batches per commit", batches_per_commit)
-        runs, done = self.progress()
-        if runs and done == self.batch_count:
-            return 0
-        goal = self.batch_count if max_batches is None else min(self.batch_count, done + max_batches)
-        for through in [*range(done + batches_per_commit, goal, batches_per_commit), goal]:
-            due = self.plan.where(F.col("batch_no").between(done + 1, through)).withColumn("run_no", F.lit(runs + 1))
-            self.target.append(self.text.typed(due), f"{self.name}.run{runs + 1}.through{through}")
-            logger.info("Load %s has committed %d of %d batches.", self.name, through, self.batch_count)
-            done = through
-        return self.batch_count - done
+def _require_distinct_names(files: DataFrame) -> None:
+    """Records are identified by file name, which only a single folder keeps unique."""
+    clash = files.groupBy("file_name").count().where("count > 1").first()
+    if clash:
+        raise ValueError(f"Several files are named {clash.file_name!r}; load them one at a time.")

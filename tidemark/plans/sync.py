@@ -90,7 +90,10 @@ class Sync(ABC):
         """Apply the outcomes without a failure to the table."""
 
     def run(self, source: DataFrame, state: CursorStore) -> SyncResult:
-        """Replicate the rows of `source` that changed since the stored cursor, and advance it."""
+        """Replicate the rows of `source` that changed since the stored cursor, and advance it.
+
+        `source` is read more than once, so land a live one in a `Journal` first.
+        """
         now = self.options.run_time or utc_now()
         previous = state.cursor(self.feed.state_name)
         since = previous.start(self.options.initial_time)

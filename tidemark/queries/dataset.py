@@ -7,6 +7,7 @@ from functools import cached_property
 
 from tidemark.operators.coercion import conform_schema
 from tidemark.operators.cursor import Cursor, cursor_lookup
+from tidemark.operators.skew import spread_if_small
 from tidemark.plans.csv_load import TextRows
 from tidemark.plans.replica import Replica
 from tidemark.plans.sync import SyncOptions
@@ -37,7 +38,7 @@ class Dataset(TableFolder):
 
     def contact_export(self) -> TextRows:
         spec = self.specs[CONTACT_TABLE]
-        export = self.table("contact_export")
+        export = spread_if_small(self.table("contact_export"), "row_no")
         declared = {name.lower() for name in spec.names}
         others = [name for name in export.columns if name.lower() not in declared]
         return TextRows(conform_schema(export, spec, keep=others), spec, ("row_no", "file_name"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.crm import FILES, ID_LENGTH, INITIAL_TIME, LINK_POLL_MINUTE, LINKS, VERSION_TABLE, VERSIONS
 from tidemark.operators.incremental import filter_after_cursor, order_by_cursor
+from tidemark.operators.skew import spread_if_small
 from tidemark.plans.csv_split import export_csv, scan_chunks
 from tidemark.plans.sync import LEDGER_BATCH_SIZE
 from tidemark.queries.dataset import Dataset
@@ -41,7 +42,8 @@ def check_version_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_stamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stamp of every JSON line as a UTC time and as cursor text."""
-    return json_lines.normalize_stamps(Dataset(spark, data_dir).table("link_json"), LINKS)
+    lines = spread_if_small(Dataset(spark, data_dir).table("link_json"), "line_no")
+    return json_lines.normalize_stamps(lines, LINKS)
 
 
 def compact_link_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidemark.crm import FILES, LINKS
 from tidemark.operators.cursor import advance_cursor, sync_summary
 from tidemark.operators.incremental import filter_after_cursor
-from tidemark.operators.ledger import MISSING_DATA, ledger_head, screen_changes
+from tidemark.operators.ledger import DOWNLOAD_FAILED, MISSING_DATA, STORE_FAILED, ledger_head, screen_changes
 from tidemark.operators.ordering import preview_first_n
 from tidemark.plans.file_sync import backfill_files
 from tidemark.plans.record_sync import recover_late_changes
@@ -49,16 +49,19 @@ def sync_links_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_links_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the link sync and report the changes seen, the rows really changed and the cursor."""
-    run = run_link_sync(Dataset(spark, data_dir))
+    data = Dataset(spark, data_dir)
+    run = run_link_sync(data)
     totals = {
-        "records_seen BIGINT": run.summary.records_seen,
-        "records_valid BIGINT": run.summary.records_written,
-        "rows_inserted BIGINT": run.rows_inserted,
-        "rows_updated BIGINT": run.rows_updated,
-        "last_record_id STRING": run.cursor.record_id,
-        "last_system_modstamp TIMESTAMP_NTZ": run.cursor.stamp,
+        "records_seen": run.summary.records_seen,
+        "records_valid": run.summary.records_written,
+        "rows_inserted": run.rows_inserted,
+        "rows_updated": run.rows_updated,
     }
-    return small_frame(spark, [totals.values()], ", ".join(totals))
+    committed = data.replica.state.read().where(F.col("state_name") == LINKS.state_name)
+    return committed.agg(
+        *[F.lit(total).cast("bigint").alias(name) for name, total in totals.items()],
+        *[F.max(name).alias(name) for name in ("last_record_id", "last_system_modstamp")],
+    )
 
 
 def sync_links_first_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,15 +111,13 @@ def preview_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_files_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the file sync and report failures by kind, files copied and version rows affected."""
     run = run_file_sync(Dataset(spark, data_dir))
-    totals = {
-        "records_seen": run.summary.records_seen,
-        "missing_data": run.summary.missing_data,
-        "download_failed": run.summary.download_failed,
-        "store_failed": run.summary.store_failed,
-        "files_copied": run.summary.records_written,
-        "rows_updated": run.rows_updated,
-    }
-    return small_frame(spark, [totals.values()], ", ".join(f"{name} BIGINT" for name in totals))
+    failures = {"missing_data": MISSING_DATA, "download_failed": DOWNLOAD_FAILED, "store_failed": STORE_FAILED}
+    return run.ledger.agg(
+        F.count("*").alias("records_seen"),
+        *[F.count_if(F.col("status") == status).alias(name) for name, status in failures.items()],
+        F.count("object_url").alias("files_copied"),
+        F.lit(run.rows_updated).cast("bigint").alias("rows_updated"),
+    )
 
 
 def advance_file_cursor(spark: SparkSession, data_dir: str) -> DataFrame:

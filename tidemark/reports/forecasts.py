@@ -37,8 +37,8 @@ def daily_volume_forecast(changes: DataFrame, feed: FeedSpec, horizon_days: int
 
     weekday = Window.partitionBy(F.pmod("day", F.lit(7)))
     learned = F.when(F.col("day") < held_out_from, F.col("actual_rows"))
-    # Counting noise grows with the square root of the volume, ordinary drift with the volume itself.
-    band = "(3 * sqrt(typical + 1) + 0.15 * typical)"
+    # A normal day lies within half of the typical volume, plus three standard deviations of counting noise.
+    band = "(typical / 2 + 3 * sqrt(typical + 1))"
     tamed = F.expr(f"IF(day < {held_out_from}, least(greatest(actual_rows, typical - {band}), typical + {band}), NULL)")
     return (
         days.withColumn("typical", F.median(learned).over(weekday))

@@ -16,6 +16,8 @@ def build_session(app_name: str = "tidemark", settings: Mapping[str, str] | None
     defaults = {
         # Recording a Python call site for every column expression slows plan building severalfold.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # One sync generates more classes than the default cache holds, so a stream would keep recompiling.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.enabled": "false",
     }
     return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()

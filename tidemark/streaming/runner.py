@@ -6,7 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.session import session_settings
 from tidemark.specs import FeedSpec
@@ -29,15 +29,18 @@ def read_feed_stream(spark: SparkSession, feed: FeedSpec, folder: str, max_files
 
 @dataclass(frozen=True)
 class StreamRunner:
-    """Runs a stream from its checkpoint: at an interval such as '1 hour', or with None until its input is drained."""
+    """Runs a stream from its checkpoint.
+
+    Attributes:
+        checkpoint: The folder that records the stream's progress and state.
+        every: An interval such as '1 hour'. With None the stream stops once its input is drained.
+        state_partitions: How many tasks share the state, by default the session's shuffle
+            partitions. Spark fixes the number when the checkpoint is first used.
+    """
 
     checkpoint: str
     every: str | None = None
-
-    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        timed = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
-        with session_settings(spark, _STATE_ON_DISK):
-            return timed.option("checkpointLocation", self.checkpoint).start()
+    state_partitions: int | None = None
 
     def for_each_increment(
         self, stream: DataFrame, apply: Callable[[DataFrame, str], object], output_mode: str = "append"
@@ -52,4 +55,8 @@ class StreamRunner:
             stream_id = increment.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             apply(increment, f"{stream_id}.{number}")
 
-        return self.start(stream.sparkSession, stream.writeStream.outputMode(output_mode).foreachBatch(handle))
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+        timed = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
+        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
+        with session_settings(stream.sparkSession, _STATE_ON_DISK | partitions):
+            return timed.start(checkpointLocation=self.checkpoint)

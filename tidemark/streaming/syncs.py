@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.plans.csv_load import FILE_POSITION, LoadResult, TextRows, file_log, new_keys
+from tidemark.plans.csv_load import FILE_POSITION, LoadResult, TextRows, file_log
 from tidemark.plans.sync import Sync
 from tidemark.scratch import scratch_scope
 from tidemark.sources.csv_reader import CsvScan
 from tidemark.sources.paths import list_files
 from tidemark.sources.tables import AppendTable, Journal
-from tidemark.streaming.runner import ALL_FILES, StreamRunner
+from tidemark.streaming.runner import StreamRunner
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-_UNSEEN_BY_FILE_SOURCE = "size = 0 OR (file_name RLIKE '^[.]|^_[^=]*$')"
 
 
 def stream_sync(changes: DataFrame, sync: Sync, runner: StreamRunner) -> StreamingQuery:
@@ -26,12 +25,7 @@ def stream_sync(changes: DataFrame, sync: Sync, runner: StreamRunner) -> Streami
 
 
 def stream_load_csv(
-    folder: str,
-    target: AppendTable,
-    quarantine: Journal,
-    log: Journal,
-    runner: StreamRunner,
-    max_files: int = ALL_FILES,
+    folder: str, target: AppendTable, quarantine: Journal, log: Journal, runner: StreamRunner
 ) -> StreamingQuery:
     """Load every CSV file that appears in `folder` exactly once, and log one summary row for it.
 
@@ -42,20 +36,18 @@ def stream_load_csv(
     spark = log.spark
     file_lists = Journal(spark, f"{runner.checkpoint}/file_lists")
 
-    def load(arrivals: DataFrame, label: str) -> None:
-        overlooked = list_files(spark, folder).where(_UNSEEN_BY_FILE_SOURCE)
-        unlogged = overlooked.join(log.entries("file_name STRING"), "file_name", "left_anti")
-        files = file_lists.append(unlogged.unionByName(arrivals).hint("rebalance"), label)
+    def load(_arrivals: DataFrame, label: str) -> None:
+        # Spark's file source tells when something has arrived, but not reliably what: it omits empty
+        # files and repeats others next to a name like 'a[1].csv'. The log settles what is new.
+        unlogged = list_files(spark, folder).join(log.entries("file_name STRING"), "file_name", "left_anti")
+        files = file_lists.append(unlogged.hint("rebalance"), label)
         loaded, quarantined = target.journal.find(label), quarantine.find(label)
         if loaded is None:
             with scratch_scope(spark):
                 text = TextRows(CsvScan(files).conformed(target.spec), target.spec, FILE_POSITION)
                 first_uses = text.first_uses(target.keys())
                 quarantined = quarantine.append(text.left_out(first_uses), label)
-                loaded = target.append(text.typed(new_keys(first_uses)), label)
+                loaded = target.append(text.typed(text.loadable(first_uses)), label)
         log.append(file_log(LoadResult(loaded, quarantined), files), label)
 
-    # Only names and sizes are selected, so this source never reads the files themselves.
-    listing = spark.readStream.load(folder, "binaryFile", _BINARY_FILE, maxFilesPerTrigger=max_files)
-    arrivals = listing.selectExpr("substring_index(path, '/', -1) AS file_name", "path", "length AS size")
-    return runner.for_each_increment(arrivals, load)
+    return runner.for_each_increment(spark.readStream.load(folder, "binaryFile", _BINARY_FILE).select("path"), load)
