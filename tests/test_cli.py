@@ -84,6 +84,16 @@ def test_create_tables_and_query(spark, specs, tmp_path):
     assert spark.read.parquet(str(tmp_path / "result")).count() == 2
 
 
+@pytest.mark.parametrize(
+    ("mistake", "complaint"),
+    [('replcia = "x"', "unknown setting.*replcia"), ('sync.initial_time = "2024-01-01"', "initial_time must be")],
+)
+def test_mistakes_in_the_settings_are_explained(tmp_path, mistake, complaint):
+    (tmp_path / "settings.toml").write_text(mistake)
+    with pytest.raises(SystemExit, match=complaint):
+        main(["sync", "--settings", str(tmp_path / "settings.toml")])
+
+
 def test_missing_settings_are_named_before_anything_is_written(spark, tmp_path):
     with pytest.raises(ValueError, match="token_file, store_root, store_url"):
         Deployment(spark, Settings(str(tmp_path), "https://crm.example/")).run(["links", "files"])

@@ -29,7 +29,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tidemark").setLevel(logging.INFO)
-    arguments.run(build_session(), arguments)
+    try:
+        arguments.run(build_session(), arguments)
+    except (FileNotFoundError, ValueError) as error:
+        raise SystemExit(f"tidemark: {error}") from error
 
 
 def _sync(spark: SparkSession, arguments: argparse.Namespace) -> None:

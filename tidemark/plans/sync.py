@@ -49,6 +49,8 @@ class SyncOptions:
     run_time: datetime | None = None
 
     def __post_init__(self) -> None:
+        if not isinstance(self.initial_time, datetime):
+            raise ValueError(f"initial_time must be a date with a time, not {self.initial_time!r}.")
         require_policy(self.on_error)
         if self.batch_size is not None:
             require_positive("batch size", self.batch_size)
@@ -102,6 +104,8 @@ class Sync(ABC):
             cursor = advance_cursor(outcomes, result.summary, self.feed, previous, self.options.on_error)
         if cursor != previous:
             state.commit(self.feed.state_name, cursor, now)
+        if self.options.on_error == "hold" and result.summary.first_retryable_stamp is not None:
+            logger.warning("%s: failed rows hold the cursor at %s; see the ledger.", self.feed.state_name, cursor.stamp)
         return replace(result, cursor=cursor)
 
     def apply(self, changes: DataFrame, label: str | None = None) -> SyncResult:
