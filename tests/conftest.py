@@ -7,8 +7,8 @@ from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from tests.awkward_tables import write_awkward_tables
-from tidemark.operators import skew
-from tidemark.session import build_session, session_settings
+from tests.support import large_input_paths
+from tidemark.session import build_session
 
 # Tiny jobs gain nothing from the optimizing compiler or from a growing heap.
 SMALL_JOBS_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
@@ -39,11 +39,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Make small inputs take the paths of large ones: nothing fits a broadcast, and a few rows make a key hot."""
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 5)
-    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_settings(spark, limits):
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with large_input_paths(spark):
         yield
 
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -14,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidemark.functions.stamps import to_epoch_ms
-from tidemark.session import small_frame
+from tidemark.operators import skew
+from tidemark.session import session_settings, small_frame
 from tidemark.specs import FeedSpec
 
 _DUCKDB_TYPES = {
@@ -61,6 +64,26 @@ def assert_matches_sql(df: DataFrame, sql: str, folder: str) -> None:
     assert list((actual - expected).items())[:3] == list((expected - actual).items())[:3] == []
 
 
+def run_together(request: pytest.FixtureRequest, check: Callable[[str], None]) -> dict[str, Future]:
+    """Run `check` for the `name` of every selected test that uses the calling fixture.
+
+    Small Spark jobs mostly wait on scheduling, so several at a time finish much sooner.
+    """
+    spark = request.getfixturevalue("spark")
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4, initializer=spark.builder.getOrCreate) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
+@contextmanager
+def large_input_paths(spark: SparkSession) -> Iterator[None]:
+    """Make small inputs take the paths of large ones: nothing fits a broadcast, and a few rows make a key hot."""
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, limits), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "MIN_HOT_ROWS", 5)
+        yield
+
+
 def _counted(table: Iterable[tuple]) -> Counter:
     return Counter(tuple(tuple(value) if isinstance(value, list) else value for value in row) for row in table)
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
-from tests.support import assert_matches_sql, data_dir
+from tests.support import assert_matches_sql, data_dir, large_input_paths, run_together
 from tidemark.queries import (
     audits,
     audits_sql,
@@ -19,19 +21,35 @@ from tidemark.queries import (
 )
 
 MODULES = {syncs: syncs_sql, tables: tables_sql, feeds: feeds_sql, contacts: contacts_sql, audits: audits_sql}
-CASES = [
-    pytest.param(query, getattr(statements, name.upper()), id=name)
+CASES = {
+    name: (query, getattr(statements, name.upper()))
     for module, statements in MODULES.items()
     for name, query in vars(module).items()
     if callable(query) and hasattr(statements, name.upper())
-]
+}
+
+
+def compare(spark, folder: str, name: str) -> None:
+    query, sql = CASES[name]
+    assert_matches_sql(query(spark, folder), sql, folder)
+
+
+@pytest.fixture(scope="module")
+def sample_checks(request, spark):
+    return run_together(request, partial(compare, spark, data_dir("sf0.01")))
+
+
+@pytest.fixture(scope="module")
+def awkward_checks(request, spark, awkward_dir):
+    with large_input_paths(spark):
+        return run_together(request, partial(compare, spark, awkward_dir))
 
 
-@pytest.mark.parametrize(("query", "sql"), CASES)
-def test_on_sample_tables(spark, query, sql):
-    assert_matches_sql(query(spark, data_dir("sf0.01")), sql, data_dir("sf0.01"))
+@pytest.mark.parametrize("name", CASES)
+def test_on_sample_tables(sample_checks, name):
+    sample_checks[name].result()
 
 
-@pytest.mark.parametrize(("query", "sql"), CASES)
-def test_on_awkward_tables(spark, as_if_large, awkward_dir, query, sql):
-    assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
+@pytest.mark.parametrize("name", CASES)
+def test_on_awkward_tables(awkward_checks, name):
+    awkward_checks[name].result()
