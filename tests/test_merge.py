@@ -5,7 +5,7 @@ from __future__ import annotations
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.support import at, rows
+from tests.support import at, plan_of, rows
 from tidemark.operators import merge
 from tidemark.operators.latest import latest_per_key
 from tidemark.session import small_frame
@@ -48,6 +48,18 @@ def test_unconditional_merges(spark):
     ]
 
 
+def test_a_few_changes_are_merged_without_shuffling_a_large_table(spark):
+    target = spark.range(2_000_000).selectExpr("string(id) AS key", "5 AS version", "'old' AS value")
+    source = small_frame(spark, [("1", 6, None), ("2", 5, "tied"), ("fresh", 1, "new")], SCHEMA)
+    merged = merge.merge_newer_wins(target, source, "key", "version")
+    assert "hashpartitioning" not in plan_of(merged)
+    assert rows(merged.where("value IS DISTINCT FROM 'old' OR action != 'unchanged'")) == [
+        ("1", 6, None, "updated"),
+        ("fresh", 1, "new", "inserted"),
+    ]
+    assert merged.count() == 2_000_001
+
+
 def test_audit_time_marks_only_touched_rows(spark):
     merged = small_frame(spark, [("inserted", None), ("unchanged", at(1))], "action STRING, seen TIMESTAMP_NTZ")
     assert rows(merge.audit_timestamp(merged, "seen", at(9))) == [("inserted", at(9)), ("unchanged", at(1))]

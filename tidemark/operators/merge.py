@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.sql import quote_name
 from tidemark.functions.stamps import time_literal, utc_now
-from tidemark.operators.skew import lookup_join
+from tidemark.operators.skew import fits_broadcast, lookup_join
 
 INSERTED = "inserted"
 UPDATED = "updated"
@@ -78,11 +78,9 @@ def audit_timestamp(merged: DataFrame, column: str, now: datetime | None = None)
 def _upsert(
     target: DataFrame, source: DataFrame, key: str, set_cols: Sequence[str], update_if: str = "true"
 ) -> DataFrame:
-    stored = target.selectExpr("*", "true AS _stored").alias("stored")
-    incoming = source.selectExpr("*", "true AS _incoming").alias("incoming")
     action = (
         f"CASE WHEN _stored IS NULL THEN '{INSERTED}' "
-        f"WHEN _incoming AND {update_if} THEN '{UPDATED}' ELSE '{UNCHANGED}' END"
+        f"WHEN _incoming AND {update_if} THEN '{UPDATED}' ELSE '{UNCHANGED}' END AS _action"
     )
 
     def value(column: str) -> str:
@@ -91,6 +89,16 @@ def _upsert(
             return f"IF(_action = '{UNCHANGED}', stored.{name}, incoming.{name}) AS {name}"
         return f"stored.{name}"
 
-    same_key = F.expr(f"stored.{quote_name(key)} = incoming.{quote_name(key)}")
-    joined = stored.join(incoming, same_key, "full_outer").selectExpr("*", f"{action} AS _action")
-    return joined.selectExpr(*map(value, target.columns), "_action AS action")
+    def combine(stored: DataFrame, incoming: DataFrame, how: str) -> DataFrame:
+        stored = stored.selectExpr("*", "true AS _stored").alias("stored")
+        incoming = incoming.selectExpr("*", "true AS _incoming").alias("incoming")
+        joined = stored.join(incoming, F.expr(f"stored.{quote_name(key)} = incoming.{quote_name(key)}"), how)
+        return joined.selectExpr("*", action).selectExpr(*map(value, target.columns), "_action AS action")
+
+    if fits_broadcast(target) or not fits_broadcast(source):
+        return combine(target, source, "full_outer")
+    # A full outer join cannot broadcast, so it would shuffle a large table for the sake of a few
+    # changes. In two halves it can; the known keys are no more than the source's.
+    known = target.select(key).join(source, key, "left_semi")
+    new = source.join(F.broadcast(known), key, "left_anti")
+    return combine(target, source, "left").union(combine(target.limit(0), new, "right"))

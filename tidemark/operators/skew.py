@@ -63,11 +63,16 @@ def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Column | str, how: str = "left"
 ) -> DataFrame:
     """A many-to-one join: broadcast within the session's size limit, a `salted_join` beyond it."""
-    if _estimated_bytes(lookup) <= _sql_settings(rows).autoBroadcastJoinThreshold():
+    if fits_broadcast(lookup):
         return rows.join(lookup, list(on), how)
     return salted_join(rows, lookup, on, spread_by, how)
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether `df` is estimated to be within `spark.sql.autoBroadcastJoinThreshold`."""
+    return _estimated_bytes(df) <= _sql_settings(df).autoBroadcastJoinThreshold()
+
+
 def spread_if_small(df: DataFrame, by: str) -> DataFrame:
     """Share an input between all cores if it is too small for its file splits to do so.
 

@@ -185,7 +185,11 @@ class BucketedTable(SnapshotTable):
 
     def merge_newer(self, rows: DataFrame, version_col: str) -> WriteResult:
         # With one task per bucket, the changes meet the table where it lies and each task writes one file.
-        with session_settings(self.spark, {"spark.sql.shuffle.partitions": str(self.buckets)}):
+        task_per_bucket = {
+            "spark.sql.shuffle.partitions": str(self.buckets),
+            "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+        }
+        with session_settings(self.spark, task_per_bucket):
             return super().merge_newer(rows, version_col)
 
     def _open(self, snapshot: Commit, schema: StructType) -> DataFrame:

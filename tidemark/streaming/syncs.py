@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,6 +15,8 @@ from tidemark.sources.paths import list_files
 from tidemark.sources.tables import AppendTable, Journal
 from tidemark.streaming.runner import StreamRunner
 
+logger = logging.getLogger(__name__)
+
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
@@ -36,7 +40,8 @@ def stream_load_csv(
     spark = log.spark
     file_lists = Journal(spark, f"{runner.checkpoint}/file_lists")
 
-    def load(_arrivals: DataFrame, label: str) -> None:
+    def load(arrivals: DataFrame, label: str) -> None:
+        logger.info("%d files have arrived in %s.", arrivals.count(), folder)
         # Spark's file source tells when something has arrived, but not reliably what: it omits empty
         # files and repeats others next to a name like 'a[1].csv'. The log settles what is new.
         unlogged = list_files(spark, folder).join(log.entries("file_name STRING"), "file_name", "left_anti")
