@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tidemark.functions.text import non_empty
 from tidemark.operators.incremental import filter_after_cursor, project_fields
 from tidemark.operators.latest import latest_per_key
 from tidemark.operators.ledger import DOWNLOAD_FAILED, MISSING_DATA, STORE_FAILED, record_status, succeeded
-from tidemark.operators.merge import update_from_join, upsert_columns
+from tidemark.operators.merge import upsert_columns
 from tidemark.operators.skew import lookup_join
 from tidemark.operators.validation import validate_required
 from tidemark.plans.sync import Sync, SyncOptions
@@ -32,6 +33,12 @@ _LEDGER_COPIES = (
 )
 
 
+class UpdateTarget(Protocol):
+    """A table whose rows can be updated from a join, in Parquet or in a database."""
+
+    def update_matching(self, rows: DataFrame, on: str) -> WriteResult: ...
+
+
 def version_key() -> Column:
     """The object key of a version row."""
     return object_key("id", "title", "file_extension")
@@ -47,7 +54,7 @@ class FileSync(Sync):
 
     def __init__(
         self,
-        target: SnapshotTable,
+        target: UpdateTarget,
         store: ObjectStore,
         downloader: Downloader,
         ledger: Journal,
@@ -79,8 +86,7 @@ class FileSync(Sync):
         copies = sound.selectExpr(*earlier.columns, "true AS is_new").union(earlier.selectExpr("*", "false"))
         touched = F.max("is_new").alias("touched")
         newest = latest_per_key(copies, [self.on], FILES.stamp, [FILES.key, FILES.arrival], also=[touched])
-        urls = newest.where("touched").select(self.on, "object_url")
-        return self.target.replace(update_from_join(self.target.read(), urls, FILES.key, self.on, ["object_url"]))
+        return self.target.update_matching(newest.where("touched").select(self.on, "object_url"), self.on)
 
     def _earlier_copies(self, since: datetime | None) -> DataFrame:
         copies = self.ledger.entries(_LEDGER_COPIES).where("object_url IS NOT NULL")

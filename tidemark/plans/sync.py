@@ -125,7 +125,8 @@ class Sync(ABC):
             self.ledger.append(single_batch_ledger(self.abridge(mark_write_failures(outcomes, reason)), None))
             raise
         if written.failures is not None:
-            joined = lookup_join(outcomes, written.failures, [self.feed.key], self.feed.arrival)
+            matched_on = written.failures.drop("write_error").columns
+            joined = lookup_join(outcomes, written.failures, matched_on, self.feed.arrival)
             outcomes = mark_write_failures(joined, F.col("write_error")).drop("write_error")
             summary = sync_summary(outcomes, self.feed)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tidemark.functions.sql import quote_name, quote_text
-from tidemark.operators.merge import INSERTED, UNCHANGED, UPDATED, merge_newer_wins
+from tidemark.operators.merge import INSERTED, UNCHANGED, UPDATED, merge_newer_wins, update_from_join
 from tidemark.operators.ordering import require_positive
 from tidemark.session import session_settings, small_frame
 from tidemark.sources.paths import child_names, exists, qualified
@@ -38,7 +38,7 @@ class WriteResult:
 
     Attributes:
         rows: A snapshot as written, with every column that the merge produced.
-        failures: The keys that a database rolled back, with their `write_error`.
+        failures: What a database rolled back: the column that rows were matched on, and `write_error`.
     """
 
     rows_inserted: int = 0
@@ -155,8 +155,13 @@ class SnapshotTable:
         return WriteResult(counts.get[INSERTED], counts.get[UPDATED], rows)
 
     def merge_newer(self, rows: DataFrame, version_col: str) -> WriteResult:
+        """Insert new keys, and set the columns of `rows` on stored rows whose `version_col` is strictly older."""
         return self.replace(merge_newer_wins(self.read(), rows, self.spec.key, version_col))
 
+    def update_matching(self, rows: DataFrame, on: str) -> WriteResult:
+        """Set the other columns of `rows` on every stored row with the same `on` value."""
+        return self.replace(update_from_join(self.read(), rows, self.spec.key, on, rows.drop(on).columns))
+
     def superseded(self) -> list[str]:
         """Folders of earlier snapshots, which a retention policy may reclaim once nothing reads them."""
         return [commit.folder for commit in self.journal.commits()][1:]
