@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, plan_of, rows
 from tidemark.operators.running import SLICE, Running, hot_key_slices, with_running
-from tidemark.operators.skew import hot_keys, lookup_join
+from tidemark.operators.skew import hot_keys, lookup_join, spread_if_small
 from tidemark.operators.timelines import as_of_join, state_periods
 from tidemark.session import small_frame
 
@@ -49,6 +49,13 @@ def test_a_small_lookup_is_broadcast_unsalted(spark, facts):
     assert "_salt" not in plan
 
 
+def test_only_an_input_with_too_few_files_is_spread(spark, facts, tmp_path):
+    for files, is_shuffled in ((1, True), (4, False)):
+        facts.coalesce(files).write.parquet(str(tmp_path / str(files)))
+        spread = spread_if_small(spark.read.parquet(str(tmp_path / str(files))), "id")
+        assert ("Exchange" in plan_of(spread)) == is_shuffled
+
+
 def test_running_totals_carry_across_the_slices_of_a_hot_key(facts):
     hot = facts.where("key = 0")
     sliced = hot.withColumn(SLICE, hot_key_slices(hot, ["key"], ["id"]))

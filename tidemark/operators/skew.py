@@ -74,13 +74,13 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 
 def spread_if_small(df: DataFrame, by: str) -> DataFrame:
-    """Share an input between all cores if it is too small for its file splits to do so.
+    """Share a Parquet input between all cores if it has too few files and row groups to reach them.
 
-    That pays only before costly work on each row. A large input is left as it is, unshuffled.
+    That pays only before costly work on each row. Any larger input is left as it is, unshuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    is_small = _estimated_bytes(df) < cores * _sql_settings(df).filesMaxPartitionBytes() / 2
-    return df.repartition(cores, by) if is_small else df
+    splits = _estimated_bytes(df) // _sql_settings(df).filesMaxPartitionBytes()
+    return df.repartition(cores, by) if splits < cores / 2 and len(df.inputFiles()) < cores / 2 else df
 
 
 def _estimated_bytes(df: DataFrame) -> int:

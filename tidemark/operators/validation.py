@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ def validate_required(df: DataFrame, text_fields: Sequence[str], other_fields: S
     """
     missing = {name: ~non_empty(name) for name in text_fields} | {name: F.isnull(name) for name in other_fields}
     notes = [F.when(absent, f"No {wire_name(name)}.") for name, absent in missing.items()]
-    reason = F.when(F.coalesce(*notes).isNotNull(), F.concat_ws(" ", F.lit("Skipped:"), *notes))
+    reason = F.when(reduce(or_, missing.values()), F.concat_ws(" ", F.lit("Skipped:"), *notes))
     return df.withColumn("skip_reason", reason)
 
 

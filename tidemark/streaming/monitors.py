@@ -22,9 +22,20 @@ from tidemark.streaming.runner import StreamRunner
 
 
 def stream_change_log(changes: DataFrame, feed: FeedSpec, log: Journal, runner: StreamRunner) -> StreamingQuery:
-    """Append each distinct valid change of an at-least-once stream to `log` once."""
-    distinct = changes.where(is_valid(feed)).select(*feed.fields).dropDuplicates()
-    return runner.for_each_increment(as_table_rows(distinct, feed), partial(_append_once, log))
+    """Append each distinct valid change of an at-least-once stream to `log` once.
+
+    `dropDuplicates` would send a flood of one change to a single task, so this aggregates, which
+    combines repeats before the shuffle. In a stream the current time is that of the increment, and
+    it is kept on a replay: a change is new if its first and its last sighting are the same.
+    """
+    sightings = (
+        changes.where(is_valid(feed))
+        .select(*feed.fields, F.current_timestamp().alias("_seen"))
+        .groupBy(*feed.fields)
+        .agg(F.min("_seen").alias("_first"), F.max("_seen").alias("_last"))
+    )
+    new = as_table_rows(sightings.where("_first = _last"), feed)
+    return runner.for_each_increment(new, partial(_append_once, log), "update")
 
 
 def poll_progress(changes: DataFrame, feed: FeedSpec, poll_minute: int) -> DataFrame:
