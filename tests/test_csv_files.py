@@ -37,7 +37,7 @@ def test_records_survive_any_block_size(spark, tmp_path_factory, tables, block_b
     folder = tmp_path_factory.mktemp("drop")
     expected = []
     for number, table in enumerate(tables):
-        opening = ["", "﻿", "﻿\r\n" + "\n" * 50][number % 3]
+        opening = ["", "\ufeff", "\ufeff\r\n" + "\n" * 50][number % 3]
         lines = [csv_text([record]).removesuffix("\r\n") for record in table]
         (folder / f"{number}.csv").write_bytes((opening + ["\n", "\r\n\r\n"][number % 2].join(lines)).encode())
         expected += [(f"{number}.csv", place, table[0], record) for place, record in enumerate(table[1:], 1)]
@@ -79,13 +79,8 @@ def test_a_folder_written_by_spark_is_read_without_its_markers(spark, tmp_path):
 
 
 def test_chunks_hold_the_records_in_order_each_with_the_header(spark, tmp_path):
-    header, records = ["id", "note, free"], [
-        ["1", " padded "],
-        ["2", "two\nlines"],
-        ["2", 'a "quote"'],
-        ["4", ""],
-        ["5", "é"],
-    ]
+    header = ["id", "note, free"]
+    records = [["1", " padded "], ["2", "two\nlines"], ["2", 'a "quote"'], ["4", ""], ["5", "é"]]
     (tmp_path / "my file.v2.csv").write_bytes(csv_text([header, *records]).encode())
     (tmp_path / "empty.csv").write_text("")
     (tmp_path / "header.csv").write_text("id\n")

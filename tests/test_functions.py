@@ -127,7 +127,7 @@ def test_object_keys(spark):
         ("V5", "???", "png", "V5_.png"),
         ("V6", "scan.pdf", "pdf", "V6_scan.pdf.pdf"),
         ("V 7 ", "", "", "V 7 _V_7.bin"),
-        ("V8", "a\tb  cé🙂", "txt", "V8_ab__ce.txt"),
+        ("V8", "a\tb  ce\u0301🙂", "txt", "V8_ab__ce.txt"),
         ("V9", "x", "a/b", "V9_x.a/b"),
     ]
     versions = small_frame(spark, cases, "id STRING, title STRING, extension STRING, expected STRING")
@@ -143,6 +143,5 @@ def test_the_store_limits_keys_by_bytes(spark):
 
 def test_chunk_names_grow_beyond_three_digits(spark):
     expected = {1: "a.v2_chunks/a.v2_chunk_001.csv", 1000: "a.v2_chunks/a.v2_chunk_1000.csv"}
-    assert evaluate(
-        spark, names.chunk_file_name(names.file_stem(F.lit("a.v2.CSV")), "x"), expected, "BIGINT"
-    ) == expected
+    name = names.chunk_file_name(names.file_stem(F.lit("a.v2.CSV")), "x")
+    assert evaluate(spark, name, expected, "BIGINT") == expected

@@ -60,12 +60,8 @@ def test_chains_end_dangle_or_loop(spark, steps):
 
 
 def test_depths_of_a_long_ladder_take_few_steps(spark, steps):
-    edges = [(n, max(n - back, 0)) for n in range(1, 500) for back in (1, 2)] + [
-        (900, 901),
-        (901, 900),
-        (902, 901),
-        (902, 5),
-    ]
+    edges = [(n, max(n - back, 0)) for n in range(1, 500) for back in (1, 2)]
+    edges += [(900, 901), (901, 900), (902, 901), (902, 5)]
     assert rows(chains.dependency_depths(small_frame(spark, edges, "node INT, needs INT"))) == depths_of(edges)
     assert len(steps) <= 14
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,7 +56,7 @@ def test_cursor_is_exclusive_for_every_stamp_type(spark, stamp):
     feed = feed_of(spark, LINKS, *(change(f"L{step}", step) for step in (4, 5, 6, 7, None)))
     stamped = feed.selectExpr("id", "system_modstamp AS millis").selectExpr("id", f"{stamp} AS stamp")
     assert rows(filter_after_cursor(stamped, "stamp", at(5)), "id") == [("L6",), ("L7",)]
-    assert rows(filter_after_cursor(stamped, "stamp", at(4), until=at(6)), "id") == [("L5",), ("L6",)]
+    assert rows(filter_after_cursor(stamped, "stamp", at(7) - timedelta(microseconds=1)), "id") == [("L7",)]
 
 
 def test_skip_reason_names_every_missing_field(spark):

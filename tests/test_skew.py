@@ -70,11 +70,8 @@ def test_running_totals_carry_across_the_slices_of_a_hot_key(facts):
 def test_state_periods_equal_a_walk_through_each_key(spark, as_if_large):
     chance = random.Random(7)
     states = [("hot", stamp, chance.choice([None, "", "a"])) for stamp in range(300)]
-    states += [("steady", stamp, "a") for stamp in range(300)] + [
-        ("cold", 1, None),
-        ("cold", 5, None),
-        ("cold", 9, "b"),
-    ]
+    states += [("steady", stamp, "a") for stamp in range(300)]
+    states += [("cold", 1, None), ("cold", 5, None), ("cold", 9, "b")]
     expected = []
     for key, changes in groupby(states, key=lambda state: state[0]):
         openings = [next(run) for _, run in groupby(changes, key=lambda state: state[2])]

@@ -33,6 +33,7 @@ def database(spark, tmp_path):
 def test_a_write_that_dies_halfway_leaves_the_last_snapshot_in_force(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), NOTES)
     table.merge_newer(small_frame(spark, [("a", at(1))], NOTES.schema), "changed")
+    # What a killed writer would leave behind, made up for the test.
     (tmp_path / "00000002").mkdir()
     (tmp_path / "00000002" / "part-0.parquet").write_bytes(b"half a file")
     assert rows(table.read()) == [("a", at(1))]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
@@ -20,25 +20,20 @@ def project_fields(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     return df.selectExpr(*map(quote_name, fields))
 
 
-def filter_after_cursor(
-    df: DataFrame, cursor_col: str, cursor: datetime, until: datetime | None = None
-) -> DataFrame:
-    """Rows stamped strictly after `cursor`, and at or before `until` if given.
+def filter_after_cursor(df: DataFrame, cursor_col: str, cursor: datetime) -> DataFrame:
+    """Rows stamped strictly after `cursor`, whether the column holds times or epoch milliseconds.
 
-    The bounds are converted to the column's type and not the other way, so that the comparison
+    The cursor is converted to the column's type and not the other way, so that the comparison
     reaches Parquet statistics or the source database.
     """
     stamp_type = df.schema[cursor_col].dataType
-
-    def bound(time: datetime) -> Column:
-        if isinstance(stamp_type, TimestampNTZType):
-            return time_literal(time)
-        if isinstance(stamp_type, TimestampType):
-            return F.lit(as_utc(time).replace(tzinfo=UTC))
-        return F.lit(to_epoch_ms(time))
-
-    changed = df.where(F.col(cursor_col) > bound(cursor))
-    return changed if until is None else changed.where(F.col(cursor_col) <= bound(until))
+    if isinstance(stamp_type, TimestampNTZType):
+        bound = time_literal(cursor)
+    elif isinstance(stamp_type, TimestampType):
+        bound = F.lit(as_utc(cursor).replace(tzinfo=UTC))
+    else:
+        bound = F.lit(to_epoch_ms(cursor))
+    return df.where(F.col(cursor_col) > bound)
 
 
 def scan_incremental(source: DataFrame, fields: Sequence[str], cursor_col: str, cursor: datetime) -> DataFrame:

@@ -17,6 +17,8 @@ from tidemark.functions.sql import quote_name
 from tidemark.operators.skew import hot_keys, is_hot, key_hash
 from tidemark.session import parallelism
 
+Side = Literal["before", "after"]
+
 SLICE = "_slice"
 _SAMPLES_PER_SLICE = 30
 
@@ -27,16 +29,16 @@ class Running:
 
     function: Literal["sum", "max", "min"]
     value: Column
-    side: Literal["before", "after"] = "before"
+    side: Side = "before"
 
-    def total(self, value: Column) -> Column:
-        return F.call_function(self.function, value)
+    def slice_total(self, order_by: Sequence[str]) -> Column:
+        return F.call_function(self.function, self.value)
 
     def over(self, value: Column, partition_by: Sequence[str], order_by: Sequence[str]) -> Column:
         # Spark recomputes a frame that reaches to the end for every row, so sort backwards instead.
         direction = F.asc if self.side == "before" else F.desc
         window = Window.partitionBy(*partition_by).orderBy(*map(direction, order_by))
-        return self.total(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+        return F.call_function(self.function, value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
     def combine(self, within: Column, carried: Column) -> Column:
         if self.function == "sum":
@@ -44,6 +46,24 @@ class Running:
         return (F.greatest if self.function == "max" else F.least)(within, carried)
 
 
+@dataclass(frozen=True)
+class Adjacent:
+    """The `value`, which is never null, of the row just before or after each row."""
+
+    value: Column
+    side: Side = "before"
+
+    def slice_total(self, order_by: Sequence[str]) -> Column:
+        return (F.max_by if self.side == "before" else F.min_by)(self.value, F.struct(*order_by))
+
+    def over(self, value: Column, partition_by: Sequence[str], order_by: Sequence[str]) -> Column:
+        shifted = F.lag(value) if self.side == "before" else F.lead(value)
+        return shifted.over(Window.partitionBy(*partition_by).orderBy(*order_by))
+
+    def combine(self, within: Column, carried: Column) -> Column:
+        return F.coalesce(within, carried)
+
+
 def hot_key_slices(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> Column:
     """A `SLICE` column: rising with `order_by` for the hot keys of `df`, null for all others.
 
@@ -70,7 +90,9 @@ def _count_cuts_passed(position: str, cuts: list[list[int]]) -> Column:
     return F.expr(f"aggregate(array({strides}), 0, (passed, stride) -> {advance})")
 
 
-def with_running(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], **columns: Running) -> DataFrame:
+def with_running(
+    df: DataFrame, keys: Sequence[str], order_by: Sequence[str], **columns: Running | Adjacent
+) -> DataFrame:
     """Add running aggregates per key, in `order_by` order.
 
     `df` carries a `SLICE` column, from `hot_key_slices` or from a rule of the caller's. One row
@@ -80,7 +102,7 @@ def with_running(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], **
     totals = (
         df.where(F.col(SLICE).isNotNull())
         .groupBy(*partition)
-        .agg(*[spec.total(spec.value).alias(name) for name, spec in columns.items()])
+        .agg(*[spec.slice_total(order_by).alias(name) for name, spec in columns.items()])
     )
     carried = [spec.over(F.col(name), keys, [SLICE]).alias(name) for name, spec in columns.items()]
     carry = totals.select(*partition, F.struct(*carried).alias("_carried"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.stamps import epoch_micros
-from tidemark.operators.running import SLICE, Running, hot_key_slices, with_running
+from tidemark.operators.running import SLICE, Adjacent, Running, hot_key_slices, with_running
 
 
 def state_periods(
@@ -22,10 +22,10 @@ def state_periods(
     """
     state = F.struct(*content)
     sliced = states.withColumn(SLICE, hot_key_slices(shaped_like or states, [key], [stamp]))
-    compared = with_running(sliced, [key], [stamp], _previous=Running("max", F.struct(stamp, state.alias("state"))))
-    openings = compared.where(~state.eqNullSafe(F.col("_previous.state")))
+    compared = with_running(sliced, [key], [stamp], _previous=Adjacent(state))
+    openings = compared.where(~state.eqNullSafe(F.col("_previous")))
     periods = with_running(
-        openings, [key], [stamp], _earlier=Running("sum", F.lit(1)), valid_to=Running("min", F.col(stamp), "after")
+        openings, [key], [stamp], _earlier=Running("sum", F.lit(1)), valid_to=Adjacent(F.col(stamp), "after")
     )
     period_no = F.expr("int(_earlier + 1) AS period_no")
     return periods.select(key, period_no, *content, F.col(stamp).alias("valid_from"), "valid_to")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.crm import INITIAL_TIME
-from tidemark.operators.incremental import filter_after_cursor
+from tidemark.functions.stamps import MILLISECOND, to_epoch_ms
 from tidemark.operators.ledger import screen_changes, succeeded
 from tidemark.operators.merge import UNCHANGED, merge_newer_wins
 from tidemark.operators.validation import newest_changes
@@ -83,8 +83,9 @@ def recover_late_changes(
 
     The cursor stays where it is. Returns the repaired rows with `previous_stamp` and `action`.
     """
-    cursor = state.cursor(feed.state_name).start(initial_time)
-    late = newest_changes(filter_after_cursor(source, feed.stamp, cursor - lookback, until=cursor), feed)
+    cursor = to_epoch_ms(state.cursor(feed.state_name).start(initial_time))
+    period = F.col(feed.stamp).between(cursor - lookback // MILLISECOND + 1, cursor)
+    late = newest_changes(source.where(period), feed)
     stored = target.read().withColumn("previous_stamp", F.col(feed.stamp))
     written = target.replace(merge_newer_wins(stored, late, feed.key, feed.stamp))
     return written.rows.where(F.col("action") != UNCHANGED)

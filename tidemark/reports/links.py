@@ -62,7 +62,7 @@ def account_usage(links: DataFrame, versions: DataFrame, contacts: DataFrame) ->
     members = live(contacts).where(non_empty("account_id"))
     accounts = members.groupBy("account_id").agg(F.count("*").alias("contacts"))
     owners = members.selectExpr(f"id AS {ENTITY}", "account_id").union(accounts.select("account_id", "account_id"))
-    linked = attachments(links)
+    linked = live(links).where(non_empty(DOCUMENT)).select(ENTITY, DOCUMENT)
     documents = lookup_join(linked, owners, [ENTITY], DOCUMENT, "inner").select("account_id", DOCUMENT).distinct()
     usage = (
         lookup_join(documents, current_versions(versions, "content_size", "object_url"), [DOCUMENT], "account_id")
