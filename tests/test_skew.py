@@ -43,6 +43,12 @@ def test_salted_join_balances_its_tasks(spark, as_if_large, facts):
     assert largest_share(joined, F.spark_partition_id()) < 0.45
 
 
+def test_salted_join_parts_identical_rows(spark, as_if_large):
+    copies = spark.range(0, 6400, 1, 64).selectExpr("least(id, 0) AS key", "'same' AS text")
+    joined = lookup_join(copies, spark.range(5).toDF("key"), ["key"], "text", "inner")
+    assert largest_share(joined, F.spark_partition_id()) < 0.45
+
+
 def test_a_small_lookup_is_broadcast_unsalted(spark, facts):
     plan = plan_of(lookup_join(facts, spark.range(10).toDF("key"), ["key"], "id"))
     assert "BroadcastHashJoin" in plan

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 
 from py4j.java_gateway import JavaObject
@@ -14,6 +15,9 @@ from tidemark.session import parallelism
 # A key with fewer rows is harmless, whatever its share.
 MIN_HOT_ROWS = 1_000
 
+# Salts are hashed to tasks, so it takes several for each to even out. Hot keys share them by size.
+_SALTS_PER_TASK = 16
+
 # The most items that `approx_top_k` can track, and how many it tracks for each one it reports.
 _SKETCH_CAPACITY = 1_000_000
 _SKETCH_MARGIN = 10
@@ -43,18 +47,20 @@ def is_hot(keys: Sequence[str], hashes: Iterable[int]) -> Column:
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Column | str, how: str = "left"
 ) -> DataFrame:
-    """A many-to-one shuffle join that spreads each hot key of `rows` over all tasks.
+    """A many-to-one shuffle join that spreads the hot keys of `rows` over all tasks.
 
-    Rows of a hot key are scattered by `spread_by`, and only that key's lookup row is repeated.
+    Rows of a hot key are scattered by `spread_by` and by their input partition, which parts
+    identical rows too and stays the same when a task is repeated. Only hot lookup rows are copied.
     `how` is 'left', 'inner', 'left_semi' or 'left_anti'. `rows` is read twice.
     """
     hot = hot_keys(rows, on)
     if not hot:
         return rows.join(lookup, list(on), how)
-    salts = parallelism(rows.sparkSession)
-    heavy = is_hot(on, hot)
-    one_salt = F.when(heavy, F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int")).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(heavy, salts - 1).otherwise(0)))
+    rows_per_salt = sum(hot.values()) / (_SALTS_PER_TASK * parallelism(rows.sparkSession))
+    shares = ", ".join(f"{key}L, {math.ceil(count / rows_per_salt)}" for key, count in hot.items())
+    salts = F.when(is_hot(on, hot), F.expr(f"map({shares})[{key_hash(on)}]")).otherwise(1)
+    one_salt = F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), salts).cast("int")
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     salted = rows.withColumn("_salt", one_salt)
     return salted.join(lookup.withColumn("_salt", every_salt), [*on, "_salt"], how).drop("_salt")
 

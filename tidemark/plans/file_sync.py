@@ -74,7 +74,7 @@ class FileSync(Sync):
         checked = validate_required(self.narrow(changes), FILES.required, [FILES.stamp])
         complete = checked.where("skip_reason IS NULL").withColumn("object_key", version_key())
         transfers = copy_newest_files(complete, self._earlier_copies(since), self.downloader, self.store)
-        attempted = lookup_join(complete, transfers, TRANSFER, F.struct(FILES.arrival, F.spark_partition_id()))
+        attempted = lookup_join(complete, transfers, TRANSFER, FILES.arrival)
         rows = attempted.unionByName(checked.where("skip_reason IS NOT NULL"), allowMissingColumns=True)
         errors = {MISSING_DATA: "skip_reason", DOWNLOAD_FAILED: "download_error", STORE_FAILED: "store_error"}
         outcomes = record_status(rows, {status: F.col(name) for status, name in errors.items()})
