@@ -9,6 +9,8 @@ See Boegeholz et al., "In-database connected component analysis", ICDE 2020.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,16 +20,17 @@ from tidemark.operators.skew import lookup_join
 from tidemark.scratch import materialize, materialize_counting
 from tidemark.sources.batches import Batches
 
-# How many edges a task holds in memory at a time.
-_EDGES_PER_SWEEP = 2_000_000
+# How many edges a task holds in memory at a time. Tasks are filled up to this, since a fuller sweep merges more.
+_EDGES_PER_SWEEP = 500_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """A `component` label for each string `node` on an edge between `a` and a different `b`."""
+    """A `component` label for each `node` on an edge between `a` and a different `b`."""
     merges = []
     edges, remaining = _distinct_edges(edges)
     while remaining:
-        merges.append(_choose_leaders(edges, seed=len(merges)))
+        sweeps = edges.coalesce(math.ceil(remaining / _EDGES_PER_SWEEP))
+        merges.append(_choose_leaders(sweeps, seed=len(merges)))
         edges, remaining = _distinct_edges(_move_to_leaders(edges, merges[-1]))
 
     labels = merges.pop() if merges else edges.toDF("node", "leader")
@@ -44,7 +47,8 @@ def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     ranked = edges.selectExpr("a", "b", f"xxhash64(a, {seed}) AS rank_a", f"xxhash64(b, {seed}) AS rank_b")
-    offers = ranked.mapInArrow(_offer_leaders, "node STRING, leader STRING, rank BIGINT")
+    node_type = edges.schema["a"].dataType.simpleString()
+    offers = ranked.mapInArrow(_offer_leaders, f"node {node_type}, leader {node_type}, rank BIGINT")
     return materialize(offers.groupBy("node").agg(F.min_by("leader", F.struct("rank", "leader")).alias("leader")))
 
 

@@ -11,8 +11,12 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.session import session_settings
 from tidemark.sources.paths import hadoop_path
 
+# Without this, shuffle files stay on the executors' disks until a garbage collection happens to find them.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _intermediates: ContextVar[list[str] | None] = ContextVar("intermediates", default=None)
 
 
@@ -43,7 +47,8 @@ def materialize(df: DataFrame) -> DataFrame:
     made = _intermediates.get()
     if made is not None:
         made.append(folder)
-    df.write.parquet(folder)
+    with session_settings(spark, _FREE_SHUFFLE_FILES):
+        df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
