@@ -1,7 +1,8 @@
 """A toxicity classifier that is penalised for reacting to which group a sentence mentions.
 
-The score is a logistic function of the terms that a text holds: its words and their beginnings.
-Weights are never negative, so harmless padding cannot hide an insult in a long text.
+The score is a logistic function of a text's terms, which are its words and their beginnings. Each term
+has one weight for being there at all and one for its rate. Neither is ever negative, so no harmless
+word can make up for an insult.
 
 Labelled data tend to name some groups mostly in abuse, which teaches a plain classifier that the names
 are toxic. So each labelled sentence with an identity term is paired with copies that name other groups,
@@ -14,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.arrays import as_lists, is_first, is_repeated
+from tidemark.llm.arrays import as_lists
 from tidemark.llm.boosting import sigmoid
 from tidemark.llm.corpus import labelled_sample, map_blocks, per_text
 from tidemark.llm.words import letter_words
@@ -42,36 +44,67 @@ IDENTITY_TERMS = (
 
 _STEM_LENGTHS = (4, 5, 6, 7)
 _SENTENCE_BORDER = r"[.!?\n]+"
-_MAX_SWEEPS = 200
+
+# A rate is taken over at least 100 words, and counts in full from one word in 50 on.
+_MIN_RATE_WORDS = 100
+_FULL_RATE = 0.02
+
+# The features' scales. The penalties hold presence back more, since long texts hold many terms by chance.
+_PRESENCE_SCALE = 0.5
+_RATE_SCALE = 6.0
+
+_MAX_SWEEPS = 100
 _SWEEPS_PER_FULL_SWEEP = 20
 _TOLERANCE = 1e-3
 
+_CELLS = "ARRAY<STRUCT<column: INT, value: FLOAT>>"
+
 
 @dataclass(frozen=True)
 class ToxicityOptions:
     """`max_rows` bounds the labelled sample and `max_terms` the model; together they bound what is collected.
 
-    `sparsity` is the L1 penalty on weights, and `fairness` the penalty on changes under swaps.
+    `l1` and `l2` penalise the weights, and `fairness` the changes under swaps.
     """
 
     max_rows: int = 20_000
     max_terms: int = 1_000
-    sparsity: float = 0.5
+    l1: float = 0.3
+    l2: float = 0.3
     fairness: float = 1.0
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight for each term. A term that ends in '-' stands for all words that begin so."""
+    """Each term's two `weights`, for presence and rate. A term that ends in '-' stands for all words that begin so."""
 
     terms: tuple[str, ...]
     weights: np.ndarray
     bias: float
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        rows, terms = _known_terms(texts, self.terms)
-        return sigmoid(self.bias + np.bincount(rows, self.weights[terms], len(texts)))
+        rows, features, values = _features(texts, self.terms)
+        return sigmoid(self.bias + np.bincount(rows, self.weights.ravel()[features] * values, len(texts)))
+
+
+class _Sparse(NamedTuple):
+    """The cells of a matrix that are not zero."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    def by_row(self, height: int = 0) -> pa.Array:
+        """A list of `_CELLS` for each row. The cells must be in row order."""
+        cells = pa.record_batch({"column": self.columns.astype(np.int32), "value": self.values.astype(np.float32)})
+        return as_lists(cells.to_struct_array(), np.bincount(self.rows, minlength=height))
+
+    def by_column(self, width: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The rows and values of each column."""
+        order = np.lexsort((self.rows, self.columns))
+        ends = np.cumsum(np.bincount(self.columns, minlength=width))
+        return list(zip(np.split(self.rows[order], ends), np.split(self.values[order], ends)))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, options: ToxicityOptions = ToxicityOptions()) -> ToxicityModel:
@@ -82,15 +115,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, options: ToxicityOptions =
     sample = labelled_sample(docs, labels, "toxic", options.max_rows)
     sample = materialize(sample.withColumn("label", F.col("label").cast("int") > 0))
     terms = _telling_terms(sample, options.max_terms)
-
-    def list_terms(texts: pa.Array) -> pa.Array:
-        rows, found = _known_terms(texts, terms)
-        return as_lists(found.astype(np.int32), np.bincount(rows, minlength=len(texts)))
-
-    examples = sample.select("doc_id", "label", per_text(list_terms, "ARRAY<INT>").alias("terms"))
+    cells = per_text(lambda texts: _features(texts, terms).by_row(len(texts)), _CELLS)
+    examples = sample.select("doc_id", "label", cells.alias("cells")).toArrow().sort_by("doc_id")
     swaps = _swap_effects(sample, terms, options.identity_terms)
-    weights, bias = _minimize(examples.toArrow().sort_by("doc_id"), swaps, len(terms), options)
-    return ToxicityModel(tuple(term for term, weight in zip(terms, weights) if weight), weights[weights > 0], bias)
+    weights, bias = _minimize(examples, swaps, 2 * len(terms), options)
+    weights = weights.reshape(-1, 2)
+    used = np.flatnonzero(weights.any(axis=1))
+    return ToxicityModel(tuple(terms[index] for index in used), weights[used], bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -127,27 +158,30 @@ def _term_table(words: pa.Array) -> pa.Array:
     return pa.concat_arrays([words, *stems])
 
 
-def _pairs(rows: np.ndarray, codes: np.ndarray, numbered_terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of text and term number, given the number, if any, of each entry of a `_term_table`."""
+def _term_counts(rows: np.ndarray, codes: np.ndarray, numbered_terms: pa.Array) -> _Sparse:
+    """How often each text holds each term, given the number, if any, of each entry of a `_term_table`."""
     numbers = numbered_terms.fill_null(-1).to_numpy().reshape(len(_STEM_LENGTHS) + 1, -1)
     useful = (numbers >= 0).any(axis=0)[codes]
     terms = numbers[:, codes[useful]]
-    pairs = (rows[useful] << 32 | terms)[terms >= 0]
-    pairs = np.sort(pairs[is_first(pairs)])
-    return pairs >> 32, pairs & 0xFFFFFFFF
+    pairs, counts = np.unique((rows[useful] << 32 | terms)[terms >= 0], return_counts=True)
+    return _Sparse(*np.divmod(pairs, 1 << 32), counts)
 
 
-def _known_terms(texts: pa.Array, terms: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+def _features(texts: pa.Array, terms: Sequence[str]) -> _Sparse:
+    """A row for each text, and two columns for each term: its presence and its rate."""
     words = letter_words(texts)
     vocabulary, codes = words.vocabulary()
-    return _pairs(words.rows, codes, pc.index_in(_term_table(vocabulary), pa.array(terms, pa.string())))
+    found = _term_counts(words.rows, codes, pc.index_in(_term_table(vocabulary), pa.array(terms, pa.string())))
+    rates = np.minimum(found.values / np.maximum(words.counts[found.rows], _MIN_RATE_WORDS) / _FULL_RATE, 1)
+    values = np.column_stack([np.full(len(rates), _PRESENCE_SCALE), _RATE_SCALE * rates])
+    return _Sparse(np.repeat(found.rows, 2), (2 * found.columns[:, None] + (0, 1)).ravel(), values.ravel())
 
 
 def _count_terms(examples: pa.RecordBatch) -> pa.RecordBatch:
     words = letter_words(examples["text"])
     vocabulary, codes = words.vocabulary()
     table = _term_table(vocabulary).dictionary_encode()
-    rows, terms = _pairs(words.rows, codes, table.indices)
+    rows, terms, _ = _term_counts(words.rows, codes, table.indices)
     toxic = examples["label"].to_numpy(zero_copy_only=False)[rows]
     counts = [np.bincount(terms[chosen], minlength=len(table.dictionary)) for chosen in (toxic, ~toxic)]
     return pa.record_batch([table.dictionary, *counts], ["term", "toxic", "clean"])
@@ -156,10 +190,10 @@ def _count_terms(examples: pa.RecordBatch) -> pa.RecordBatch:
 def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
     """The terms that lean most clearly toward toxic texts, by the log-likelihood ratio of their counts."""
     share = sample.agg(F.avg(F.col("label").cast("int"))).first()[0] or 0.0
-    toxic, clean = F.col("toxic"), F.col("clean")
-    leaning = toxic / (toxic + clean)
     if share in (0, 1):
         return []
+    toxic, clean = F.col("toxic"), F.col("clean")
+    leaning = toxic / (toxic + clean)
     evidence = toxic * F.log(leaning / share) + F.zeroifnull(clean * F.log((1 - leaning) / (1 - share)))
     ranked = (
         map_blocks(sample, _count_terms, "term STRING, toxic BIGINT, clean BIGINT", block_bytes=4 << 20)
@@ -171,57 +205,55 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
     return [row.term for row in ranked.limit(max_terms).collect()]
 
 
-def _swap_effects(sample: DataFrame, terms: Sequence[str], identity_terms: Sequence[Sequence[str]]) -> np.ndarray:
+def _swap_effects(sample: DataFrame, terms: Sequence[str], identity_terms: Sequence[Sequence[str]]) -> _Sparse:
     """The matrix M for which w'Mw is the summed squared change of the logit over all counterfactuals."""
 
-    def changed_terms(examples: pa.RecordBatch) -> pa.RecordBatch:
+    def changes(examples: pa.RecordBatch) -> pa.RecordBatch:
         versions = counterfactuals(examples["text"], identity_terms)
-        before, after = (_known_terms(pa.array(texts, pa.string()), terms) for texts in versions)
-        pairs, found = np.concatenate([before, after], axis=1)
-        signs = np.repeat([-1, 1], [len(before[0]), len(after[0])])
-        changed = np.flatnonzero(~is_repeated(pairs << 32 | found))
-        changed = changed[np.argsort(pairs[changed])]
-        changes = pa.record_batch({"term": found[changed], "sign": signs[changed]}).to_struct_array()
-        return pa.record_batch({"changes": as_lists(changes, np.bincount(pairs[changed]))})
-
-    cells = (
-        map_blocks(sample, changed_terms, "changes ARRAY<STRUCT<term: BIGINT, sign: BIGINT>>")
+        before, after = (_features(pa.array(texts, pa.string()), terms) for texts in versions)
+        places = np.concatenate([version.rows << 32 | version.columns for version in (before, after)])
+        cells, cell_of = np.unique(places, return_inverse=True)
+        change = np.bincount(cell_of, np.append(-before.values, after.values))
+        changed = _Sparse(*np.divmod(cells[change != 0], 1 << 32), change[change != 0])
+        return pa.record_batch({"changes": changed.by_row()})
+
+    matrix = (
+        map_blocks(sample, changes, f"changes {_CELLS}")
         .selectExpr("changes", "explode(changes) AS a")
         .selectExpr("a", "explode(changes) AS b")
-        .groupBy("a.term", "b.term")
-        .agg(F.sum(F.col("a.sign") * F.col("b.sign")))
+        .groupBy(F.col("a.column").alias("row"), "b.column")
+        .agg(F.sum(F.col("a.value") * F.col("b.value")).cast("float"))
     )
-    matrix = np.zeros((len(terms), len(terms)))
-    for a, b, total in cells.collect():
-        matrix[a, b] = total
-    return matrix
+    return _Sparse(*(column.to_numpy() for column in matrix.toArrow().columns))
 
 
-def _minimize(examples: pa.Table, swaps: np.ndarray, size: int, options: ToxicityOptions) -> tuple[np.ndarray, float]:
-    """Coordinate descent by damped Newton steps. Most sweeps visit only the terms that have a weight."""
+def _minimize(examples: pa.Table, swaps: _Sparse, size: int, options: ToxicityOptions) -> tuple[np.ndarray, float]:
+    """Coordinate descent by damped Newton steps. Most sweeps visit only the features that have a weight."""
     labels = examples["label"].to_numpy()
-    lists = examples["terms"].combine_chunks()
-    terms = lists.flatten().to_numpy()
-    rows = pc.list_parent_indices(lists).to_numpy()[np.argsort(terms, kind="stable")]
-    holders = np.split(rows, np.cumsum(np.bincount(terms, minlength=size)))
-    penalty = 2 * options.fairness * swaps
+    lists = examples["cells"].combine_chunks()
+    cells = (field.to_numpy() for field in lists.flatten().flatten())
+    holders = _Sparse(pc.list_parent_indices(lists).to_numpy(), *cells).by_column(size)
+    partners = swaps.by_column(size)
     weights, bias = np.zeros(size), float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1)))
     evidence = np.zeros(len(labels))
 
-    def newton_step(chosen: np.ndarray | slice, slope: float = 0.0, curvature: float = 0.0) -> float:
-        chance = sigmoid(bias + evidence[chosen])
-        slope += (chance - labels[chosen]).sum()
-        return float(np.clip(-slope / (curvature + chance @ (1 - chance) + 0.1), -1, 1))
+    def newton_step(rows: np.ndarray | slice, values: np.ndarray, slope: float = 0.0, curvature: float = 0.0) -> float:
+        chance = sigmoid(bias + evidence[rows])
+        slope += (chance - labels[rows]) @ values
+        curvature += chance * (1 - chance) @ values**2
+        return max(-1.0, min(1.0, -slope / (curvature + 0.1)))
 
     for sweep in range(_MAX_SWEEPS if size else 0):
         is_full = sweep % _SWEEPS_PER_FULL_SWEEP == 0
         before = weights.copy()
-        for term in range(size) if is_full else np.flatnonzero(weights):
-            step = newton_step(holders[term], options.sparsity + penalty[term] @ weights, penalty[term, term])
-            step = max(step, -weights[term])
-            weights[term] += step
-            evidence[holders[term]] += step
-        bias += newton_step(slice(None))
+        for feature in range(size) if is_full else np.flatnonzero(weights):
+            (rows, values), (others, effects) = holders[feature], partners[feature]
+            slope = options.l1 + options.l2 * weights[feature] + 2 * options.fairness * (effects @ weights[others])
+            curvature = options.l2 + 2 * options.fairness * effects[others == feature].sum()
+            step = max(newton_step(rows, values, slope, curvature), -weights[feature])
+            weights[feature] += step
+            evidence[rows] += step * values
+        bias += newton_step(slice(None), np.ones(len(labels)))
         if is_full and np.abs(weights - before).max() < _TOLERANCE:
             break
     return weights, bias
