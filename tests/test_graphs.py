@@ -66,8 +66,20 @@ def test_depths_of_a_long_ladder_take_few_steps(spark, steps):
     assert len(steps) <= 14
 
 
+@pytest.mark.parametrize(("size", "most_steps"), [(12_000, 16), (36_000, 25)])
+def test_interlocked_chains_take_about_a_step_per_range(spark, monkeypatch, steps, size, most_steps):
+    monkeypatch.setattr(chains, "_ROWS_PER_RANGE", 6_000)
+    chance = random.Random(size)
+    names = chance.sample(range(size), size)
+    backs = [(n, back) for n in range(1, size) for back in (1, chance.randrange(2, 200)) if back <= n]
+    edges = small_frame(spark, [(names[n], names[n - back]) for n, back in backs], "node INT, needs INT")
+    assert rows(chains.dependency_depths(edges)) == sorted((names[n], n) for n in range(1, size))
+    assert len(steps) <= most_steps
+
+
 def test_depths_stay_exact_when_frontiers_overflow(spark, monkeypatch):
     monkeypatch.setattr(chains, "_FRONTIER_WIDTH", 2)
+    monkeypatch.setattr(chains, "_ROWS_PER_RANGE", 15)
     chance = random.Random(5)
     edges = [(n, chance.randrange(n)) for n in range(1, 60) for _ in range(2)] + [(50, 50)]
     assert rows(chains.dependency_depths(small_frame(spark, edges, "node INT, needs INT"))) == depths_of(edges)

@@ -7,7 +7,8 @@ loop outlive lost executors.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+import math
+from collections import defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,16 +16,18 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.skew import lookup_join
 from tidemark.scratch import materialize, materialize_counting
-from tidemark.sources.batches import Batches
+from tidemark.sources.batches import Batches, add_columns
 
 # How many unfinished ancestors a row tracks at once. It affects the number of steps, never the result.
-_FRONTIER_WIDTH = 32
+_FRONTIER_WIDTH = 8
 
 # Distances double without end on a cycle. No real path comes near this bound, which stops the overflow.
 _ENDLESS = 1 << 60
 
-# The most rows that one task is given to finish on its own.
-_ROWS_SETTLED_DIRECTLY = 50_000
+# How many unfinished rows a task holds in memory. It too affects only the number of steps.
+_ROWS_PER_RANGE = 100_000
+
+_FINAL_DEPTH = pa.schema([("final_depth", pa.int64())])
 
 
 def follow_chains(pointers: DataFrame) -> DataFrame:
@@ -65,36 +68,47 @@ def dependency_depths(edges: DataFrame) -> DataFrame:
     number of others but should itself need only a few.
 
     Each row keeps its greatest known depth and a frontier of unfinished ancestors with their
-    distances, which every step pushes further down. Tightly interlocked chains defeat the
-    doubling; if they outlast it and are few enough, one task settles them directly.
+    distances. A step pushes every frontier further down, which halves plain chains. It then sorts the
+    rows into ranges by a rough depth, and each task finishes all that its own range allows, which
+    takes tightly interlocked chains a range at a time. Finished rows are not written again.
     """
     is_open = F.expr("size(frontier) > 0")
     first = F.expr("collect_set(struct(needs AS ancestor, 1L AS distance)) AS frontier")
-    state, unfinished = materialize_counting(edges.groupBy("node").agg(F.expr("1L AS depth"), first), is_open)
-    doublings = unfinished.bit_length() + 1
+    nodes = _rough_depths(edges).join(edges.groupBy("node").agg(F.expr("1L AS depth"), first), "node")
+    waiting, unfinished = materialize_counting(nodes, is_open)
+    finished = waiting.limit(0)
 
     # Without a cycle below it, some node has only finished ancestors left, so every step finishes one.
     before = None
     while unfinished and unfinished != before:
-        if doublings <= 0 and unfinished <= _ROWS_SETTLED_DIRECTLY:
-            return materialize(_settle_directly(state)).union(state.where(~is_open).drop("frontier"))
-        before, doublings = unfinished, doublings - 1
-        state, unfinished = materialize_counting(_push_frontiers(state).union(state.where(~is_open)), is_open)
+        pushed = _push_frontiers(waiting, waiting.union(finished))
+        ranges = pushed.repartitionByRange(math.ceil(unfinished / _ROWS_PER_RANGE), F.asc_nulls_last("rough"), "node")
+        settled = add_columns(ranges, _FINAL_DEPTH, _settle_range).selectExpr(
+            "node",
+            "rough",
+            "coalesce(final_depth, depth) AS depth",
+            "IF(final_depth IS NULL, frontier, array()) AS frontier",
+        )
+        before = unfinished
+        step, unfinished = materialize_counting(settled, is_open)
+        waiting, finished = step.where(is_open), finished.union(step.where(~is_open))
 
-    return state.select("node", F.when(~is_open, F.col("depth")).alias("depth"))
+    return finished.select("node", "depth").union(waiting.selectExpr("node", "NULL"))
 
 
-def _with_ancestors(state: DataFrame) -> DataFrame:
-    """One row per frontier entry, with what is known of that ancestor as `ahead`."""
-    ahead = state.selectExpr("node AS ancestor", "struct(depth, frontier) AS ahead")
-    return lookup_join(state.selectExpr("node", "depth", "inline(frontier)"), ahead, ["ancestor"], "node")
+def _rough_depths(edges: DataFrame) -> DataFrame:
+    """The length of one chain below each node, null if that one loops. Related rows get similar values."""
+    pointers = edges.select("node", "needs").union(edges.selectExpr("needs", "NULL"))
+    return follow_chains(pointers.groupBy("node").agg(F.min("needs").alias("next"))).selectExpr("node", "hops AS rough")
 
 
-def _push_frontiers(state: DataFrame) -> DataFrame:
-    """The unfinished rows, with every ancestor replaced by that ancestor's own frontier.
+def _push_frontiers(waiting: DataFrame, known: DataFrame) -> DataFrame:
+    """The waiting rows, with every ancestor replaced by that ancestor's own frontier.
 
     Where this would grow too wide, only the ancestors that do not branch are replaced.
+    `waits_for` lists the ancestors that were still unfinished.
     """
+    ahead = known.selectExpr("node AS ancestor", "struct(depth, frontier) AS ahead")
     onward = (
         "transform(coalesce(ahead.frontier, array()), "
         f"far -> struct(far.ancestor, least(far.distance + distance, {_ENDLESS}) AS distance))"
@@ -102,44 +116,36 @@ def _push_frontiers(state: DataFrame) -> DataFrame:
     cautious = f"IF(size(ahead.frontier) > 1, array(struct(ancestor, distance)), {onward})"
     farthest = "filter({0}, (far, i) -> NOT far.ancestor <=> get({0}, i - 1).ancestor) AS {0}"
     return (
-        _with_ancestors(state)
-        .groupBy("node")
+        lookup_join(waiting.selectExpr("* EXCEPT (frontier)", "inline(frontier)"), ahead, ["ancestor"], "node")
+        .groupBy("node", "rough")
         .agg(
             F.expr(f"max(greatest(depth, least(distance + coalesce(ahead.depth, 0), {_ENDLESS}))) AS depth"),
+            F.expr("collect_list(IF(size(ahead.frontier) > 0, struct(ancestor, distance), NULL)) AS waits_for"),
             F.expr(f"sort_array(flatten(collect_list({onward})), false) AS wide"),
             F.expr(f"sort_array(flatten(collect_list({cautious})), false) AS narrow"),
         )
-        .selectExpr("node", "depth", farthest.format("wide"), farthest.format("narrow"))
-        .selectExpr("node", "depth", f"IF(size(wide) <= {_FRONTIER_WIDTH}, wide, narrow) AS frontier")
+        .selectExpr("* EXCEPT (wide, narrow)", farthest.format("wide"), farthest.format("narrow"))
+        .selectExpr("* EXCEPT (wide, narrow)", f"IF(size(wide) <= {_FRONTIER_WIDTH}, wide, narrow) AS frontier")
     )
 
 
-def _settle_directly(state: DataFrame) -> DataFrame:
-    """The final `depth` of the unfinished rows, found by one task in dependency order."""
-    waits = _with_ancestors(state).selectExpr(
-        "node",
-        "greatest(depth, distance + coalesce(ahead.depth, 0)) AS depth",
-        "IF(size(ahead.frontier) > 0, ancestor, NULL) AS waits_for",
-        "distance",
-    )
-    return waits.repartition(1).mapInArrow(_settle, state.drop("frontier").schema)
-
-
-def _settle(batches: Batches) -> Batches:
-    waits = pa.Table.from_batches(batches)
-    depths, pending, waiting = defaultdict(int), Counter(), defaultdict(list)
-    for node, depth, waits_for, distance in zip(*waits.to_pydict().values()):
-        depths[node] = max(depths[node], depth)
-        if waits_for is not None:
-            pending[node] += 1
-            waiting[waits_for].append((node, distance))
-    finished = [node for node in depths if not pending[node]]
-    while finished:
-        done = finished.pop()
-        for node, distance in waiting[done]:
+def _settle_range(batches: Batches) -> Batches:
+    """Finish a range's rows in dependency order, as far as they wait for no row outside it."""
+    held = list(batches)
+    depths, pending, dependents = {}, {}, defaultdict(list)
+    for batch in held:
+        for node, depth, waits_for in zip(*batch.select(["node", "depth", "waits_for"]).to_pydict().values()):
+            depths[node], pending[node] = depth, len(waits_for)
+            for entry in waits_for:
+                dependents[entry["ancestor"]].append((node, entry["distance"]))
+    ready = [node for node, count in pending.items() if not count]
+    while ready:
+        done = ready.pop()
+        for node, distance in dependents.pop(done, ()):
             depths[node] = max(depths[node], depths[done] + distance)
             pending[node] -= 1
             if not pending[node]:
-                finished.append(node)
-    final = [None if pending[node] else depth for node, depth in depths.items()]
-    yield pa.record_batch([list(depths), final], schema=waits.select(["node", "depth"]).schema)
+                ready.append(node)
+    for batch in held:
+        final = [None if pending[node] else depths[node] for node in batch["node"].to_pylist()]
+        yield batch.append_column(_FINAL_DEPTH[0], pa.array(final, pa.int64()))
