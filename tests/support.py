@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -12,7 +13,7 @@ from pathlib import Path
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tidemark.functions.stamps import to_epoch_ms
@@ -46,6 +47,24 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(df: DataFrame) -> list[set[str]]:
+    """The names of the columns that enter each shuffle of the plan."""
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return [set(re.findall(r"(\w+)#", inputs)) for inputs in re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)]
+
+
+def record_writes(monkeypatch: pytest.MonkeyPatch) -> list[DataFrame]:
+    """Grows by each DataFrame that is written as Parquet."""
+    written, original = [], DataFrameWriter.parquet
+
+    def write(writer: DataFrameWriter, *arguments: object, **options: object) -> None:
+        written.append(writer._df)
+        original(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+    return written
+
+
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """A connection with a view for each table in the folder."""
     connection = duckdb.connect()

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import Literal, get_args
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators import ledger
@@ -42,6 +42,11 @@ class SyncSummary:
     first_retryable_stamp: int | None
     newest: Cursor
 
+    @classmethod
+    def of(cls, last_system_modstamp: datetime | None, last_record_id: str | None, **counts: int) -> SyncSummary:
+        """From the values of `summary_totals`."""
+        return cls(**counts, newest=Cursor(last_system_modstamp, last_record_id))
+
 
 def cursor_lookup(state: DataFrame, name: str) -> Cursor:
     """The cursor stored under exactly `name`. An unreadable state raises; it never looks empty."""
@@ -53,6 +58,11 @@ def cursor_lookup(state: DataFrame, name: str) -> Cursor:
 
 def sync_summary(outcomes: DataFrame, feed: FeedSpec) -> SyncSummary:
     """Count outcomes by kind and find the newest successful one, in one pass."""
+    return SyncSummary.of(**outcomes.agg(*summary_totals(feed)).first().asDict())
+
+
+def summary_totals(feed: FeedSpec) -> list[Column]:
+    """The aggregates behind a `SyncSummary`."""
     status = F.col("status")
     totals = {
         "records_seen": F.count("*"),
@@ -64,8 +74,7 @@ def sync_summary(outcomes: DataFrame, feed: FeedSpec) -> SyncSummary:
         "write_failed": F.count_if(status == ledger.WRITE_FAILED),
         "first_retryable_stamp": F.min(F.when(status.isin(*ledger.RETRYABLE), F.col(feed.stamp))),
     }
-    *values, stamp, record_id = outcomes.agg(*totals.values(), *high_water_mark(feed, ledger.succeeded())).first()
-    return SyncSummary(**dict(zip(totals, values)), newest=Cursor(stamp, record_id))
+    return [total.alias(name) for name, total in totals.items()] + high_water_mark(feed, ledger.succeeded())
 
 
 def advance_cursor(

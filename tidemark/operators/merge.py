@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.sql import quote_name
 from tidemark.functions.stamps import time_literal, utc_now
 from tidemark.operators.skew import fits_broadcast, lookup_join
+from tidemark.operators.sparse import cut_down
 
 INSERTED = "inserted"
 UPDATED = "updated"
@@ -32,6 +33,13 @@ def merge_newer_wins(target: DataFrame, source: DataFrame, key: str, version_col
     return _upsert(target, source, key, source.columns, update_if=f"stored.{version} < incoming.{version}")
 
 
+def winning_rows(target: DataFrame, source: DataFrame, key: str, version_col: str) -> DataFrame:
+    """The source rows that `merge_newer_wins` would apply. Only their own stored keys and versions are joined."""
+    version = quote_name(version_col)
+    stored = cut_down(target.select(key, F.struct(version).alias("_stored")), source, [key])
+    return source.join(stored, key, "left").where(f"_stored IS NULL OR _stored.{version} < {version}").drop("_stored")
+
+
 def upsert_overwrite(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """Insert new keys and replace stored rows unconditionally."""
     return _upsert(target, source, key, source.columns)

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.sql import quote_name
 from tidemark.operators.skew import fits_broadcast, key_hash, salted_join
 
 # The Bloom filter is an array of 64-bit words, 32 MiB at most. A key sets four bits of one word.
@@ -44,6 +45,14 @@ def may_be_among(keys: DataFrame, on: Sequence[str]) -> Column:
     return in_filter(F.expr(key_hash(on)))
 
 
+def cut_down(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The `rows` whose key occurs in `keys`, found without a shuffle. Beyond the broadcast limit a few others stay."""
+    keys = keys.select(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), list(on), "left_semi").select(*map(quote_name, rows.columns))
+    return rows.where(may_be_among(keys, on))
+
+
 def sparse_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Column | str) -> DataFrame:
     """A many-to-one left join in which rows without a match go past the shuffle.
 

@@ -16,8 +16,9 @@ from tidemark.operators.latest import latest_per_key
 from tidemark.operators.ledger import DOWNLOAD_FAILED, MISSING_DATA, STORE_FAILED, record_status, succeeded
 from tidemark.operators.merge import upsert_columns
 from tidemark.operators.skew import lookup_join
+from tidemark.operators.sparse import cut_down
 from tidemark.operators.validation import validate_required
-from tidemark.plans.sync import Sync, SyncOptions
+from tidemark.plans.sync import Sync, SyncOptions, SyncTarget
 from tidemark.plans.transfers import TRANSFER, URL, copy_files, copy_newest_files
 from tidemark.scratch import materialize
 from tidemark.sources.downloads import Downloader
@@ -29,11 +30,11 @@ DOCUMENT = "content_document_id"
 _LEDGER_FIELDS = [FILES.arrival, FILES.key, DOCUMENT, "title", "file_extension", FILES.stamp, URL]
 _LEDGER_COPIES = (
     f"{FILES.arrival} BIGINT, {FILES.key} STRING, {DOCUMENT} STRING, {FILES.stamp} BIGINT, "
-    f"{URL} STRING, object_key STRING, object_url STRING"
+    f"{URL} STRING, object_key STRING, object_url STRING, http_status INT, size_bytes BIGINT"
 )
 
 
-class UpdateTarget(Protocol):
+class UpdateTarget(SyncTarget, Protocol):
     """A table whose rows can be updated from a join, in Parquet or in a database."""
 
     def update_matching(self, rows: DataFrame, on: str) -> WriteResult: ...
@@ -48,8 +49,9 @@ class FileSync(Sync):
     """Copies each changed version's file, then points the version table at the copies.
 
     Every version row of a document gets the URL of the document's newest copy; with `on='id'`
-    each gets its own. No row is inserted. The ledger doubles as the memory of earlier copies, so
-    a late or recovered older file displaces neither the bytes nor the URL of a newer one.
+    each gets its own. No row is inserted. The ledger doubles as the memory of earlier copies. So no
+    file is copied twice while failures hold the cursor, and a late or recovered older file displaces
+    neither the bytes nor the URL of a newer one.
     """
 
     def __init__(
@@ -61,8 +63,7 @@ class FileSync(Sync):
         options: SyncOptions = SyncOptions(),
         on: str = DOCUMENT,
     ) -> None:
-        super().__init__(FILES, ledger, options)
-        self.target = target
+        super().__init__(FILES, target, ledger, options)
         self.store = store
         self.downloader = downloader
         self.on = on
@@ -72,25 +73,32 @@ class FileSync(Sync):
 
     def prepare(self, changes: DataFrame, since: datetime | None) -> DataFrame:
         checked = validate_required(self.narrow(changes), FILES.required, [FILES.stamp])
-        complete = checked.where("skip_reason IS NULL").withColumn("object_key", version_key())
-        transfers = copy_newest_files(complete, self._earlier_copies(since), self.downloader, self.store)
+        checked = materialize(checked.withColumn("object_key", F.when(F.isnull("skip_reason"), version_key())))
+        complete = checked.where("skip_reason IS NULL")
+        earlier = self._earlier_copies(complete, "object_key", since)
+        transfers = copy_newest_files(complete, earlier, self.downloader, self.store)
         attempted = lookup_join(complete, transfers, TRANSFER, FILES.arrival)
         rows = attempted.unionByName(checked.where("skip_reason IS NOT NULL"), allowMissingColumns=True)
         errors = {MISSING_DATA: "skip_reason", DOWNLOAD_FAILED: "download_error", STORE_FAILED: "store_error"}
         outcomes = record_status(rows, {status: F.col(name) for status, name in errors.items()})
         url = F.when(succeeded(), object_url(self.store.base_url, "object_key"))
-        return materialize(outcomes.drop(*errors.values()).withColumn("object_url", url))
+        return outcomes.drop(*errors.values()).withColumn("object_url", url)
 
     def write(self, sound: DataFrame, since: datetime | None) -> WriteResult:
-        earlier = self._earlier_copies(since).drop(*TRANSFER)
-        copies = sound.selectExpr(*earlier.columns, "true AS is_new").union(earlier.selectExpr("*", "false"))
+        ranked = [FILES.arrival, FILES.key, DOCUMENT, FILES.stamp, "object_url"]
+        earlier = self._earlier_copies(sound, self.on, since)
+        copies = sound.selectExpr(*ranked, "true AS is_new").union(earlier.selectExpr(*ranked, "false"))
         touched = F.max("is_new").alias("touched")
         newest = latest_per_key(copies, [self.on], FILES.stamp, [FILES.key, FILES.arrival], also=[touched])
         return self.target.update_matching(newest.where("touched").select(self.on, "object_url"), self.on)
 
-    def _earlier_copies(self, since: datetime | None) -> DataFrame:
+    def _earlier_copies(self, changes: DataFrame, on: str, since: datetime | None) -> DataFrame:
+        """The ledger's copies that share their `on` value with a change. The others end at the scan."""
         copies = self.ledger.entries(_LEDGER_COPIES).where("object_url IS NOT NULL")
-        return copies if since is None else filter_after_cursor(copies, FILES.stamp, since)
+        if not any(self.ledger.commits()):
+            return copies
+        recent = copies if since is None else filter_after_cursor(copies, FILES.stamp, since)
+        return materialize(cut_down(recent, changes, [on]))
 
 
 def backfill_files(

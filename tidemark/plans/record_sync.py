@@ -11,17 +11,17 @@ from pyspark.sql import functions as F
 from tidemark.crm import INITIAL_TIME
 from tidemark.functions.stamps import MILLISECOND, to_epoch_ms
 from tidemark.operators.ledger import screen_changes, succeeded
-from tidemark.operators.merge import UNCHANGED, merge_newer_wins
+from tidemark.operators.merge import UNCHANGED, merge_newer_wins, winning_rows
 from tidemark.operators.validation import newest_changes
-from tidemark.plans.sync import Sync, SyncOptions, SyncResult
-from tidemark.scratch import materialize, scratch_scope
+from tidemark.plans.sync import Sync, SyncOptions, SyncResult, SyncTarget
+from tidemark.scratch import materialize, materialize_counting, scratch_scope
 from tidemark.sources.json_lines import parse_changes, read_json_lines
 from tidemark.sources.state import CursorStore
 from tidemark.sources.tables import Journal, SnapshotTable, WriteResult
 from tidemark.specs import FeedSpec, TableSpec
 
 
-class MergeTarget(Protocol):
+class MergeTarget(SyncTarget, Protocol):
     """A table that takes newer-wins merges, in Parquet or in a database."""
 
     spec: TableSpec
@@ -39,8 +39,7 @@ class RecordSync(Sync):
     def __init__(
         self, feed: FeedSpec, target: MergeTarget, ledger: Journal, options: SyncOptions = SyncOptions()
     ) -> None:
-        super().__init__(feed, ledger, options)
-        self.target = target
+        super().__init__(feed, target, ledger, options)
 
     def prepare(self, changes: DataFrame, since: datetime | None) -> DataFrame:
         limits = {name: limit for name, limit in self.target.spec.limits.items() if name in self.feed.fields}
@@ -87,5 +86,6 @@ def recover_late_changes(
     period = F.col(feed.stamp).between(cursor - lookback // MILLISECOND + 1, cursor)
     late = newest_changes(source.where(period), feed)
     stored = target.read().withColumn("previous_stamp", F.col(feed.stamp))
-    written = target.replace(merge_newer_wins(stored, late, feed.key, feed.stamp))
-    return written.rows.where(F.col("action") != UNCHANGED)
+    repairs, count = materialize_counting(winning_rows(stored, late, feed.key, feed.stamp), F.lit(True))
+    merged = merge_newer_wins(stored, repairs, feed.key, feed.stamp)
+    return target.replace(merged).rows.where(F.col("action") != UNCHANGED) if count else merged.limit(0)

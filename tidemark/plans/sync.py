@@ -10,18 +10,27 @@ import logging
 from abc import ABC, abstractmethod
 from dataclasses import dataclass, replace
 from datetime import datetime
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.crm import INITIAL_TIME
 from tidemark.functions.stamps import time_literal, utc_now
-from tidemark.operators.cursor import Cursor, OnError, SyncSummary, advance_cursor, require_policy, sync_summary
+from tidemark.operators.cursor import (
+    Cursor,
+    OnError,
+    SyncSummary,
+    advance_cursor,
+    require_policy,
+    summary_totals,
+    sync_summary,
+)
 from tidemark.operators.incremental import filter_after_cursor
 from tidemark.operators.ledger import build_ledger, mark_write_failures, single_batch_ledger, succeeded
 from tidemark.operators.ordering import require_positive
 from tidemark.operators.skew import lookup_join
-from tidemark.scratch import scratch_scope
+from tidemark.scratch import materialize_observing, scratch_scope
 from tidemark.sources.state import CursorStore
 from tidemark.sources.tables import Journal, WriteResult
 from tidemark.specs import FeedSpec
@@ -58,20 +67,29 @@ class SyncOptions:
 
 @dataclass(frozen=True)
 class SyncResult:
-    """A run's totals, its ledger as stored and, unless it was a stream's increment, the cursor after it."""
+    """A run's totals, its ledger as stored and, unless it was a stream's increment, the cursor after it.
+
+    `table` is a Parquet target afterwards, with the `action` that this run took on each row.
+    """
 
     summary: SyncSummary
     rows_inserted: int
     rows_updated: int
     ledger: DataFrame
+    table: DataFrame | None
     cursor: Cursor | None = None
 
 
+class SyncTarget(Protocol):
+    def unchanged(self) -> WriteResult: ...
+
+
 class Sync(ABC):
     """A sync of one feed. Subclasses say how changes are prepared and written."""
 
-    def __init__(self, feed: FeedSpec, ledger: Journal, options: SyncOptions) -> None:
+    def __init__(self, feed: FeedSpec, target: SyncTarget, ledger: Journal, options: SyncOptions) -> None:
         self.feed = feed
+        self.target = target
         self.ledger = ledger
         self.options = options
 
@@ -92,10 +110,7 @@ class Sync(ABC):
         """Apply the outcomes without a failure to the table."""
 
     def run(self, source: DataFrame, state: CursorStore) -> SyncResult:
-        """Replicate the rows of `source` that changed since the stored cursor, and advance it.
-
-        `source` is read more than once, so land a live one in a `Journal` first.
-        """
+        """Replicate the rows of `source` that changed since the stored cursor, and advance it. It is read once."""
         now = self.options.run_time or utc_now()
         previous = state.cursor(self.feed.state_name)
         since = previous.start(self.options.initial_time)
@@ -116,10 +131,12 @@ class Sync(ABC):
     def _apply(
         self, changes: DataFrame, since: datetime | None, label: str | None, now: datetime
     ) -> tuple[DataFrame, SyncResult]:
-        outcomes = self.prepare(changes, since).withColumn("run_time", time_literal(now))
-        summary = sync_summary(outcomes, self.feed)
+        prepared = self.prepare(changes, since).withColumn("run_time", time_literal(now))
+        outcomes, totals = materialize_observing(prepared, *summary_totals(self.feed))
+        summary = SyncSummary.of(**totals)
         try:
-            written = self.write(outcomes.where(succeeded()), since) if summary.records_written else WriteResult()
+            sound = outcomes.where(succeeded())
+            written = self.write(sound, since) if summary.records_written else self.target.unchanged()
         except Exception as error:
             reason = F.lit(f"The table write failed with {type(error).__name__}.")
             self.ledger.append(single_batch_ledger(self.abridge(mark_write_failures(outcomes, reason)), None))
@@ -134,7 +151,8 @@ class Sync(ABC):
             entries = single_batch_ledger(self.abridge(outcomes), summary.newest.stamp)
         else:
             entries = build_ledger(self.abridge(outcomes), self.feed, self.options.batch_size)
-        result = SyncResult(summary, written.rows_inserted, written.rows_updated, self.ledger.append(entries, label))
+        ledger = self.ledger.append(entries, label)
+        result = SyncResult(summary, written.rows_inserted, written.rows_updated, ledger, written.rows)
         logger.info(
             "%s: %d records seen, %d written; %d rows inserted, %d updated.",
             self.feed.state_name,

@@ -17,6 +17,7 @@ URL = "version_data_url"
 # A transfer is one download address together with the key that it is stored under.
 TRANSFER = ["object_key", URL]
 _RANKED = [*TRANSFER, FILES.stamp, FILES.arrival]
+_ANSWER = ["http_status", "size_bytes"]
 
 
 def copy_files(transfers: DataFrame, downloader: Downloader, store: ObjectStore) -> DataFrame:
@@ -32,15 +33,21 @@ def copy_files(transfers: DataFrame, downloader: Downloader, store: ObjectStore)
 def copy_newest_files(changes: DataFrame, earlier: DataFrame, downloader: Downloader, store: ObjectStore) -> DataFrame:
     """Run each distinct transfer of `changes` once, leaving every key with its newest successful download.
 
-    Only a key's newest transfer writes, so tasks never compete for an object, and none writes if
-    `earlier` lists a newer copy. Returns one row per transfer, as `copy_files` does.
+    `earlier` lists the copies of earlier runs. A transfer that it has under the same or a newer stamp is
+    not run again. Only a key's newest transfer writes, so tasks never compete for an object, and none
+    writes if there is a newer earlier copy. Returns one row per transfer, as `copy_files` does.
     """
-    transfers = latest_per_key(changes.select(*_RANKED), TRANSFER, FILES.stamp, [FILES.arrival])
-    attempts = copy_files(_mark_writers(transfers, earlier), downloader, store)
+    wanted = latest_per_key(changes.select(*_RANKED), TRANSFER, FILES.stamp, [FILES.arrival])
+    copied = earlier.groupBy(*TRANSFER).agg(F.max(F.struct(FILES.stamp, *_ANSWER)).alias("copied"))
+    transfers = wanted.join(copied, TRANSFER, "left")
+    is_done = F.expr(f"(copied.{FILES.stamp} >= {FILES.stamp}) IS TRUE")
+
+    attempts = copy_files(_mark_writers(transfers.where(~is_done).drop("copied"), earlier), downloader, store)
     results, unwritten = materialize_counting(attempts, F.expr("download_error IS NULL AND NOT writes"))
     if unwritten:
         results = _replace_failed_writers(results, earlier, downloader, store)
-    return results.select(*TRANSFER, "http_status", "size_bytes", "download_error", "store_error")
+    carried = transfers.where(is_done).select(*TRANSFER, "copied.*")
+    return results.unionByName(carried, True).select(*TRANSFER, *_ANSWER, "download_error", "store_error")
 
 
 def _mark_writers(transfers: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -36,9 +36,7 @@ def run_file_sync(data: Dataset, options: SyncOptions = TRIAL) -> SyncResult:
 
 def sync_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the links changed since the cursor, and return the whole table with each row's action."""
-    data = Dataset(spark, data_dir)
-    run_link_sync(data)
-    return data.replica.links.read_with_actions()
+    return run_link_sync(Dataset(spark, data_dir)).table
 
 
 def sync_links_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,9 +88,7 @@ def recover_late_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the files changed since the cursor, and return every version's URL and action."""
-    data = Dataset(spark, data_dir)
-    run_file_sync(data)
-    return data.replica.versions.read_with_actions().select("id", "content_document_id", "object_url", "action")
+    return run_file_sync(Dataset(spark, data_dir)).table.select("id", "content_document_id", "object_url", "action")
 
 
 def sync_files_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

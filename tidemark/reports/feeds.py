@@ -126,7 +126,7 @@ def missed_changes(changes: DataFrame, feed: FeedSpec, initial: datetime, poll_m
 
     `superseded` says that a change which was read makes up for the loss.
     """
-    rows = (
+    rows = materialize(
         filter_after_cursor(changes, feed.stamp, initial)
         .where(is_valid(feed))
         .select(feed.arrival, feed.key, feed.stamp, next_poll(F.col(feed.received), poll_minute).alias("poll_time"))
@@ -134,7 +134,8 @@ def missed_changes(changes: DataFrame, feed: FeedSpec, initial: datetime, poll_m
     polls = rows.groupBy("poll_time").agg(F.max(feed.stamp).alias("newest"))
     by_month = polls.withColumn(SLICE, month_start(F.col("poll_time")))
     cursors = with_running(by_month, [], ["poll_time"], cursor=Running("max", F.col("newest")))
-    polled = lookup_join(rows, materialize(cursors.select("poll_time", "cursor")), ["poll_time"], feed.arrival)
+    cursors = materialize(cursors.select("poll_time", "cursor"))
+    polled = materialize(lookup_join(rows, cursors, ["poll_time"], feed.arrival))
 
     is_missed = F.expr(f"({feed.stamp} <= cursor) IS TRUE")
     read = polled.where(~is_missed).groupBy(feed.key).agg(F.max(feed.stamp).alias("newest_read"))

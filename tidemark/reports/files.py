@@ -83,8 +83,8 @@ def payload_checks(changes: DataFrame, downloader: Downloader) -> DataFrame:
     """Download each distinct address once, and check every delivery against its declared size and checksum."""
     url = "version_data_url"
     addressed = changes.where(non_empty(url))
-    fetched = downloader.fetch_binary(addressed.select(url).distinct(), url)
-    answers = materialize(fetched.select(url, "http_status", *fingerprint()))
+    fetched = downloader.fetch_binary(addressed.select(url).distinct(), url, keep=F.struct(*fingerprint()))
+    answers = materialize(fetched.select(url, "http_status", "body.*"))
     outcome = """CASE
         WHEN size_bytes IS NULL THEN 'download_failed'
         WHEN size_bytes != content_size THEN 'size_mismatch'

@@ -59,11 +59,12 @@ def file_catalog(links: DataFrame, versions: DataFrame) -> DataFrame:
 
 def account_usage(links: DataFrame, versions: DataFrame, contacts: DataFrame) -> DataFrame:
     """Each account's contacts, its documents whether linked to it or to them, and how many lack a copy."""
-    members = live(contacts).where(non_empty("account_id"))
+    members = materialize(live(contacts).where(non_empty("account_id")).select("id", "account_id"))
     accounts = members.groupBy("account_id").agg(F.count("*").alias("contacts"))
     owners = members.selectExpr(f"id AS {ENTITY}", "account_id").union(accounts.select("account_id", "account_id"))
     linked = live(links).where(non_empty(DOCUMENT)).select(ENTITY, DOCUMENT)
-    documents = lookup_join(linked, owners, [ENTITY], DOCUMENT, "inner").select("account_id", DOCUMENT).distinct()
+    owned = lookup_join(linked, owners, [ENTITY], DOCUMENT, "inner")
+    documents = materialize(owned.select("account_id", DOCUMENT).distinct())
     usage = (
         lookup_join(documents, current_versions(versions, "content_size", "object_url"), [DOCUMENT], "account_id")
         .groupBy("account_id")

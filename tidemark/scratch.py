@@ -52,11 +52,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def materialize_observing(df: DataFrame, *totals: Column) -> tuple[DataFrame, dict]:
+    """Like `materialize`, and compute the named aggregates `totals` in the same pass."""
+    observation = Observation()
+    return materialize(df.observe(observation, *totals)), observation.get
+
+
 def materialize_counting(df: DataFrame, condition: Column) -> tuple[DataFrame, int]:
     """Like `materialize`, and count the rows that meet `condition` in the same pass."""
-    observation = Observation()
-    written = materialize(df.observe(observation, F.count_if(condition).alias("rows")))
-    return written, observation.get["rows"]
+    written, totals = materialize_observing(df, F.count_if(condition).alias("rows"))
+    return written, totals["rows"]
 
 
 @contextmanager

@@ -8,10 +8,12 @@ from functools import partial
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.skew import salted_join
+from tidemark.operators.skew import fits_broadcast, salted_join
+from tidemark.operators.sparse import cut_down
+from tidemark.scratch import materialize
 from tidemark.sources.batches import Batches, add_columns, append_values
 from tidemark.sources.web import WebService
 
@@ -20,27 +22,40 @@ _ANSWER = pa.schema([("http_status", pa.int32()), ("body", pa.binary()), ("downl
 
 
 class Downloader(Protocol):
-    def fetch_binary(self, rows: DataFrame, url_col: str) -> DataFrame:
-        """Add `http_status`, `body` and `download_error`. A failure has no body and marks its own row only."""
+    def fetch_binary(self, rows: DataFrame, url_col: str, keep: Column | None = None) -> DataFrame:
+        """Add `http_status`, `body` and `download_error`. A failure has no body and marks its own row only.
+
+        `keep`, an expression on `body`, takes its place as soon as it is read.
+        """
         ...
 
 
 @dataclass(frozen=True)
 class ArchiveDownloader:
-    """Answers from a table of recorded responses, with one `http_status` and `body` per address."""
+    """Answers from a table of recorded responses, with one `http_status` and `body` per address.
+
+    Responses that nobody asked for end at the scan. Requests within the broadcast limit go to the
+    scanning tasks, so that no body is shuffled at all.
+    """
 
     responses: DataFrame
 
-    def fetch_binary(self, rows: DataFrame, url_col: str) -> DataFrame:
-        # Bodies compress so well that their size on disk is no bound for a broadcast. The hint has
-        # them stream past a hash table of the requests instead, without being sorted.
-        requests = rows.hint("shuffle_hash")
-        responses = self.responses.select(url_col, "http_status", "body")
-        status = F.col("http_status")
-        refusal = F.format_string("HTTP %d", status)
-        error = F.when(status.isNull(), "No response.").when(status >= FIRST_ERROR_STATUS, refusal)
-        answers = {"body": F.when(error.isNull(), F.col("body")), "download_error": error}
-        return salted_join(requests, responses, [url_col], F.struct(*rows.columns)).withColumns(answers)
+    def fetch_binary(self, rows: DataFrame, url_col: str, keep: Column | None = None) -> DataFrame:
+        requests, status = materialize(rows), F.col("http_status")
+        answers = cut_down(self.responses.where(status.isNotNull()), requests, [url_col]).select(
+            url_col,
+            status,
+            F.when(status < FIRST_ERROR_STATUS, F.col("body") if keep is None else keep).alias("body"),
+            F.when(status >= FIRST_ERROR_STATUS, F.format_string("HTTP %d", status)).alias("download_error"),
+        )
+        if fits_broadcast(requests):
+            answered = F.broadcast(requests).join(answers, url_col)
+        else:
+            # Bodies compress so well that their size on disk is no bound for a broadcast. The hint has
+            # them stream past a hash table of the requests instead, without being sorted.
+            answered = salted_join(requests.hint("shuffle_hash"), answers, [url_col], F.struct(*rows.columns), "inner")
+        unanswered = requests.join(answers.select(url_col), url_col, "left_anti")
+        return answered.unionByName(unanswered.withColumn("download_error", F.lit("No response.")), True)
 
 
 @dataclass(frozen=True)
@@ -50,9 +65,10 @@ class HttpDownloader:
     service: WebService
     concurrency: int = 8
 
-    def fetch_binary(self, rows: DataFrame, url_col: str) -> DataFrame:
+    def fetch_binary(self, rows: DataFrame, url_col: str, keep: Column | None = None) -> DataFrame:
         spread = rows.repartition(self.service.max_tasks, *rows.columns)
-        return add_columns(spread, _ANSWER, partial(_download, self.service, self.concurrency, url_col))
+        fetched = add_columns(spread, _ANSWER, partial(_download, self.service, self.concurrency, url_col))
+        return fetched if keep is None else fetched.withColumn("body", F.when(F.isnotnull("body"), keep))
 
 
 def _download(service: WebService, concurrency: int, url_col: str, batches: Batches) -> Batches:

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.functions.stamps import as_utc
+from tidemark.functions.stamps import as_utc, utc_now
 from tidemark.operators.cursor import Cursor, cursor_lookup
-from tidemark.operators.merge import audit_timestamp, insert_if_absent, upsert_columns, upsert_overwrite
+from tidemark.operators.merge import UNCHANGED, audit_timestamp, insert_if_absent, upsert_columns, upsert_overwrite
 from tidemark.session import small_frame
-from tidemark.sources.tables import SnapshotTable
+from tidemark.sources.paths import child_names
+from tidemark.sources.tables import Journal, SnapshotTable
 from tidemark.specs import ColumnSpec, TableSpec
 
 STATE_TABLE = TableSpec(
@@ -35,23 +38,35 @@ class CursorStore(Protocol):
 
 
 class SyncState:
-    """Cursors in a Parquet table. Every change records its time and leaves other feeds' rows alone."""
+    """Cursors in Parquet: the starting rows, overlaid with the newest row in each feed's own journal.
+
+    A change is written to its feed's journal alone, so jobs on different feeds may commit at the same time.
+    """
 
     def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None) -> None:
-        self._table = SnapshotTable(spark, path, STATE_TABLE, initial)
+        self._spark = spark
+        self._start = SnapshotTable(spark, path, STATE_TABLE, initial)
+        self._feeds = f"{path.rstrip('/')}/feeds"
 
     def create(self) -> None:
-        self._table.create()
+        self._start.create()
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        changed = self._newest_rows(child_names(self._spark, self._feeds))
+        start = self._start.read()
+        return start if changed is None else upsert_overwrite(start, changed, STATE_TABLE.key).drop("action")
+
+    def rows(self) -> list[tuple]:
+        """The row of every feed, in the columns of `STATE_TABLE`."""
+        return list(map(tuple, self.read().collect()))
 
     def cursor(self, name: str) -> Cursor:
-        return cursor_lookup(self.read(), name)
+        changed = self._newest_rows([_folder_name(name)])
+        return cursor_lookup(self._start.read() if changed is None else changed, name)
 
     def commit(self, name: str, cursor: Cursor, now: datetime | None = None) -> None:
         """Store a feed's cursor, whatever was there."""
-        self._write(upsert_overwrite(self.read(), self._rows({name: cursor}), STATE_TABLE.key), now)
+        self._append((name, cursor.record_id, cursor.stamp, as_utc(now or utc_now())))
 
     def seed(self, names: Sequence[str], now: datetime | None = None) -> None:
         """Give an empty cursor to those of the feeds that have no row yet."""
@@ -65,7 +80,25 @@ class SyncState:
 
     def _rows(self, cursors: Mapping[str, Cursor]) -> DataFrame:
         rows = [(name, cursor.record_id, cursor.stamp, None) for name, cursor in cursors.items()]
-        return small_frame(self._table.spark, rows, STATE_TABLE.schema)
+        return small_frame(self._spark, rows, STATE_TABLE.schema)
 
     def _write(self, merged: DataFrame, now: datetime | None) -> None:
-        self._table.replace(audit_timestamp(merged, "last_updated_date_time", now))
+        changed = audit_timestamp(merged, "last_updated_date_time", now).where(F.col("action") != UNCHANGED)
+        for row in changed.select(*STATE_TABLE.names).collect():
+            self._append(row)
+
+    def _append(self, row: Sequence) -> None:
+        self._journal(_folder_name(row[0])).append(small_frame(self._spark, [row], STATE_TABLE.schema))
+
+    def _newest_rows(self, folder_names: Sequence[str]) -> DataFrame | None:
+        newest = (next(self._journal(name).commits(), None) for name in folder_names)
+        folders = [commit.folder for commit in newest if commit]
+        return self._spark.read.schema(STATE_TABLE.schema).parquet(*folders) if folders else None
+
+    def _journal(self, folder_name: str) -> Journal:
+        return Journal(self._spark, f"{self._feeds}/{folder_name}")
+
+
+def _folder_name(state_name: str) -> str:
+    """Names may hold any character and differ in case alone, so their folders are named by digest."""
+    return hashlib.sha256(state_name.encode()).hexdigest()[:32]

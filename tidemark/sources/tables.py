@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tidemark.functions.sql import quote_name, quote_text
-from tidemark.operators.merge import INSERTED, UNCHANGED, UPDATED, merge_newer_wins, update_from_join
+from tidemark.operators.merge import INSERTED, UNCHANGED, UPDATED, merge_newer_wins, update_from_join, winning_rows
 from tidemark.operators.ordering import require_positive
+from tidemark.operators.skew import fits_broadcast
+from tidemark.operators.sparse import may_be_among
+from tidemark.scratch import materialize_counting
 from tidemark.session import session_settings, small_frame
 from tidemark.sources.paths import child_names, exists, qualified
 from tidemark.specs import TableSpec
@@ -37,7 +40,7 @@ class WriteResult:
     """How many table rows a write changed.
 
     Attributes:
-        rows: A snapshot as written, with every column that the merge produced.
+        rows: A Parquet table afterwards, with each row's `action` and any other column that the merge produced.
         failures: What a database rolled back: the column that rows were matched on, and `write_error`.
     """
 
@@ -53,6 +56,7 @@ class Journal:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
+        self._complete: set[Commit] = set()
 
     def commits(self) -> Iterator[Commit]:
         """The completed writes, newest first."""
@@ -97,7 +101,9 @@ class Journal:
         return [(int(m["number"]), Commit(f"{self.path}/{m[0]}", m["label"])) for m in matches if m]
 
     def _is_complete(self, commit: Commit) -> bool:
-        return exists(self.spark, f"{commit.folder}/_SUCCESS")
+        if commit not in self._complete and exists(self.spark, f"{commit.folder}/_SUCCESS"):
+            self._complete.add(commit)
+        return commit in self._complete
 
 
 class AppendTable:
@@ -155,8 +161,17 @@ class SnapshotTable:
         return WriteResult(counts.get[INSERTED], counts.get[UPDATED], rows)
 
     def merge_newer(self, rows: DataFrame, version_col: str) -> WriteResult:
-        """Insert new keys, and set the columns of `rows` on stored rows whose `version_col` is strictly older."""
-        return self.replace(merge_newer_wins(self.read(), rows, self.spec.key, version_col))
+        """Insert new keys, and set the columns of `rows` on stored rows whose `version_col` is strictly older.
+
+        The winning rows are found first. Their real size then picks the join, and without any nothing is written.
+        """
+        stored = self.read()
+        winners, count = materialize_counting(winning_rows(stored, rows, self.spec.key, version_col), F.lit(True))
+        return self.replace(self._merged(stored, winners, version_col)) if count else self.unchanged()
+
+    def unchanged(self) -> WriteResult:
+        """The result of writing nothing."""
+        return WriteResult(rows=self.read().withColumn("action", F.lit(UNCHANGED)))
 
     def update_matching(self, rows: DataFrame, on: str) -> WriteResult:
         """Set the other columns of `rows` on every stored row with the same `on` value."""
@@ -166,6 +181,14 @@ class SnapshotTable:
         """Folders of earlier snapshots, which a retention policy may reclaim once nothing reads them."""
         return [commit.folder for commit in self.journal.commits()][1:]
 
+    def _merged(self, stored: DataFrame, winners: DataFrame, version_col: str) -> DataFrame:
+        """Even if the winners are too many to broadcast, the rows that they leave alone go past the shuffle."""
+        if fits_broadcast(winners) or fits_broadcast(stored):
+            return merge_newer_wins(stored, winners, self.spec.key, version_col)
+        touched = may_be_among(winners.to(self.spec.schema), [self.spec.key])
+        merged = merge_newer_wins(stored.where(touched), winners, self.spec.key, version_col)
+        return merged.union(stored.where(~touched).withColumn("action", F.lit(UNCHANGED)))
+
     def _open(self, snapshot: Commit, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(snapshot.folder)
 
@@ -197,6 +220,11 @@ class BucketedTable(SnapshotTable):
         with session_settings(self.spark, task_per_bucket):
             return super().merge_newer(rows, version_col)
 
+    def _merged(self, stored: DataFrame, winners: DataFrame, version_col: str) -> DataFrame:
+        # A broadcast merge would write the new keys from tasks of their own, as further files in every bucket.
+        with session_settings(self.spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            return merge_newer_wins(stored, winners, self.spec.key, version_col)
+
     def _open(self, snapshot: Commit, schema: StructType) -> DataFrame:
         if snapshot.label is None:
             return super()._open(snapshot, schema)
