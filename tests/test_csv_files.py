@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import random
 from pathlib import Path
 
 import pytest
@@ -11,12 +12,14 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests.plain_csv import normalized_records, plain_records
 from tests.support import rows
 from tidemark.operators.ordering import number_rows
-from tidemark.plans.csv_split import chunk_manifest, export_csv, split_csv
+from tidemark.plans.csv_split import chunk_manifest, export_csv, normalize_csv, split_csv
 from tidemark.session import small_frame
 from tidemark.sources.csv_reader import CsvScan, scan_csv
-from tidemark.sources.paths import list_files
+from tidemark.sources.listing import list_files
+from tidemark.sources.tables import Journal
 
 CELLS = st.text(alphabet=',"\n\r \\aé🙂', max_size=12)
 TABLES = st.lists(st.lists(CELLS, min_size=1, max_size=4), max_size=12)
@@ -57,7 +60,7 @@ def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
 def test_very_long_cells_are_read_whole(spark, tmp_path):
     cell = 'a"b,\n' * 200_000
     (tmp_path / "long.csv").write_text(csv_text([["text", "after"], [cell, "end"]], lineterminator="\n"))
-    assert rows(scan_csv(spark, str(tmp_path)).records(), "cells", "malformed_record") == [([cell, "end"], None)]
+    assert rows(scan_csv(spark, str(tmp_path)).records(), "cells") == [([cell, "end"],)]
 
 
 def test_cells_follow_the_header(spark, tmp_path):
@@ -108,21 +111,79 @@ def test_a_second_split_replaces_chunks_of_the_same_name(spark, tmp_path):
     assert rows(manifest, "chunk_path") == [("a_chunks/a_chunk_001.csv",)]
 
 
-@pytest.mark.parametrize(
-    ("files", "complaint"),
-    [
-        ({"a.csv": b'size\n5" disk\nnext\n'}, "stray quote"),
-        ({"a.csv": b"name\ncaf\xe9\n"}, "not UTF-8"),
-        ({"a.csv": b"n\n1\n", "a.txt": b"n\n2\n"}, "share one chunk folder"),
-    ],
-)
-def test_a_split_that_would_lose_data_writes_nothing(spark, tmp_path, files, complaint):
-    for name, content in files.items():
-        (tmp_path / name).write_bytes(content)
-    with pytest.raises(Exception, match=complaint):
+@pytest.fixture(scope="module")
+def hand_edited(tmp_path_factory) -> Path:
+    """Files with quotes in any place, in three encodings, some of them cut off or with bytes that do not decode."""
+    folder, chance = tmp_path_factory.mktemp("uploads"), random.Random(3)
+    for number in range(90):
+        text = "".join(chance.choices([*'"",,\n\n\rabé🙂Ċ∀', '"' * 21, "\r\n"], k=chance.randrange(90)))
+        encoding = ["utf-8", "utf-8", "utf-16-le", "utf-16-be"][number % 4]
+        content = ("\ufeff" + text if number % 4 else text).encode(encoding).replace(b"\xc3\xa9a", b"\xe9a")
+        (folder / f"{number}.csv").write_bytes(content[: len(content) - chance.choice([0, 1, 3])])
+    return folder
+
+
+@pytest.mark.parametrize("block_bytes", [8, 15, 64, None])
+def test_hand_edited_files_read_as_they_do_by_character_at_any_block_size(spark, hand_edited, block_bytes):
+    scan = CsvScan(list_files(spark, str(hand_edited)), block_bytes)
+    records = scan.records(with_headers=True, skip_unclosed=True).unionByName(scan.unclosed(), True)
+    files = sorted(hand_edited.iterdir())
+    expected = [(path.name, *record) for path in files for record in enumerate(plain_records(path.read_bytes()))]
+    assert rows(records, "file_name", "record_no", "cells") == expected
+
+
+def test_normalizing_accounts_for_every_record(spark, hand_edited, tmp_path):
+    quarantine = Journal(spark, str(tmp_path / "quarantine"))
+    result = normalize_csv(str(hand_edited), str(tmp_path / "out"), quarantine, max_records=3)
+    files = sorted(hand_edited.iterdir())
+    expected = [(path.name, *record) for path in files for record in normalized_records(path.read_bytes())]
+    assert rows(result) == expected
+    assert quarantine.entries().count() == sum(status == "unclosed" for _, _, status, _ in expected) > 0
+    for path in tmp_path.glob("out/*.csv"):
+        assert parsed(path) == [cells for name, no, _, cells in expected if name == path.name and no <= 3 and cells]
+    with pytest.raises(ValueError, match="folder of its own"):
+        normalize_csv(str(hand_edited), str(hand_edited), quarantine)
+
+
+def test_a_quote_inside_a_cell_is_text_and_swallows_nothing(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'size,note\n5" disk,caf\xe9\n"3"" disk" or "so",next\n')
+    assert rows(scan_csv(spark, str(tmp_path)).records(), "record_no", "cells") == [
+        (1, ['5" disk', "caf\ufffd"]),
+        (2, ['3" disk or "so"', "next"]),
+    ]
+
+
+def test_an_unclosed_record_stops_a_split_unless_it_can_be_quarantined(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('n\n1\n"2\n3\n')
+    with pytest.raises(Exception, match="Record 2 of .*a.csv has a quote that never closes"):
         split_csv(spark, str(tmp_path))
+    with pytest.raises(Exception, match="never closes"):
+        scan_csv(spark, str(tmp_path)).cells().count()
     assert not list(tmp_path.glob("*_chunks"))
 
+    quarantine = Journal(spark, str(tmp_path / "quarantine"))
+    assert rows(split_csv(spark, str(tmp_path), quarantine=quarantine), "record_count") == [(1,)]
+    assert rows(quarantine.entries(), "file_name", "record_no", "unclosed_record") == [("a.csv", 2, '"2\n3\n')]
+
+
+def test_files_with_one_stem_get_numbered_folders(spark, tmp_path):
+    for name, text in {"a": "", "a.csv": "n\n1\n", "a.txt": "n\n2\n", "A.csv": "n\n3\n"}.items():
+        (tmp_path / name).write_text(text)
+    assert rows(split_csv(spark, str(tmp_path)), "file_name", "chunk_path") == [
+        ("A.csv", "A_chunks/A_chunk_001.csv"),
+        ("a.csv", "a_chunks_2/a_chunk_001.csv"),
+        ("a.txt", "a_chunks_3/a_chunk_001.csv"),
+    ]
+
+
+def test_marker_files_are_logged_when_skipped_and_read_when_asked_for(spark, tmp_path, caplog):
+    for name in ("_SUCCESS", ".x.crc", "_c.csv"):
+        (tmp_path / name).write_text("n\n1\n")
+    assert rows(list_files(spark, str(tmp_path)), "file_name") == [("_c.csv",)]
+    assert "Skipped 2 marker files" in caplog.text
+    assert scan_csv(spark, str(tmp_path), skip_markers=False).records().count() == 3
+    assert list_files(spark, str(tmp_path / "_SUCCESS")).count() == 1
+
 
 def test_a_split_needs_its_input_and_a_positive_limit(spark, tmp_path):
     with pytest.raises(FileNotFoundError):

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import fail_once, rows
+from tests.support import fail_once, record_writes, rows, shuffled_columns
 from tidemark.operators.coercion import conform_schema
 from tidemark.plans.batched_load import BatchedLoad
-from tidemark.plans.csv_load import TextRows, load_csv, load_files_strictly, load_rows, load_summary
+from tidemark.plans.csv_load import TextRows, load_csv, load_files_strictly, load_rows, load_summary, refresh_rows
 from tidemark.session import small_frame
-from tidemark.sources.tables import AppendTable, Journal
+from tidemark.sources.tables import AppendTable, Journal, SnapshotTable
 from tidemark.specs import ColumnSpec, TableSpec
 
 PEOPLE = TableSpec(
@@ -76,21 +76,26 @@ def test_files_with_different_headers_load_together(spark, tmp_path, table, quar
     drop = tmp_path / "drop"
     drop.mkdir()
     (drop / "1.csv").write_text("Visits,note,ID,id\n7,dropped,a,ignored\n8\n")
-    (drop / "2.csv").write_text('id,full name\na,Two\nb,"B\n"\nc,5" \n')
+    (drop / "2.csv").write_text('id,full name\na,Two\nb,"B\n"\nc,5"\nd,"D\ne,E\n')
     (drop / "3.csv").write_text("")
 
     log = load_csv(str(drop), table, quarantine, Journal(spark, str(tmp_path / "log")))
 
-    assert rows(table.read()) == [("a", None, None, 7), ("b", None, "B\n", None), ("old", None, None, 1)]
+    assert rows(table.read()) == [
+        ("a", None, None, 7),
+        ("b", None, "B\n", None),
+        ("c", None, '5"', None),
+        ("old", None, None, 1),
+    ]
     assert rows(log) == [
         ("1.csv", 2, 0, 1, 1, None),
-        ("2.csv", 3, 1, 1, 1, None),
+        ("2.csv", 4, 1, 1, 2, None),
         ("3.csv", 0, 0, 0, 0, "The file has no records."),
     ]
     assert rows(quarantine.entries(), "file_name", "record_no", "errors.problem") == [
         ("1.csv", 2, ["null_key"]),
         ("2.csv", 1, ["repeated_key"]),
-        ("2.csv", 3, ["malformed", "too_long"]),
+        ("2.csv", 4, ["unclosed", "null_key"]),
     ]
 
 
@@ -146,3 +151,51 @@ def test_a_batched_load_resumes_from_storage_wherever_it_stopped(spark, tmp_path
     ]
     assert len(list(table.journal.commits())) == 3
     assert rows(quarantine.entries(), "id") == [("old",)]
+
+
+def test_a_default_load_that_is_killed_midway_keeps_its_commits(spark, tmp_path, monkeypatch, table, quarantine):
+    export = export_of(spark, *[("f", str(number)) for number in range(1200)])
+    plans, append = Journal(spark, str(tmp_path / "plans")), table.append
+
+    def append_then_die(*arguments):
+        append(*arguments)
+        monkeypatch.setattr(table, "append", append)
+        fail_once(monkeypatch, table, "append")
+
+    monkeypatch.setattr(table, "append", append_then_die)
+    with pytest.raises(InterruptedError):
+        BatchedLoad("people", export, table, quarantine, plans).run()
+    assert table.journal.entries().count() == 500
+    assert BatchedLoad("people", export, table, quarantine, plans).run() == 0
+    assert rows(table.journal.entries().groupBy("run_no").count()) == [(1, 500), (2, 700)]
+
+
+def test_the_wide_cells_are_shuffled_once(spark, as_if_large, monkeypatch, table, quarantine):
+    written = record_writes(monkeypatch)
+    load_rows(export_of(spark, ("f", "a"), ("f", "a"), ("f", "old")), table, quarantine)
+    assert sum("cells" in columns for df in written for columns in shuffled_columns(df)) == 1
+
+
+def test_a_refresh_takes_the_newest_sound_row_of_each_key(spark, tmp_path, quarantine):
+    stored = [("old", True, "Old", 1), ("same", True, None, 5), ("void", True, None, None)]
+    target = SnapshotTable(spark, str(tmp_path / "people"), PEOPLE, small_frame(spark, stored, PEOPLE.schema))
+    export = export_of(
+        spark,
+        ("f", "old", "2", ""),
+        ("f", "old", "2", "Tie"),
+        ("f", "old", "9", "Too long"),
+        ("f", "same", "5"),
+        ("f", "void", "5"),
+        ("f", "new", ""),
+        ("f", "", "1"),
+        ("f", "bad", "x"),
+    )
+    assert rows(refresh_rows(export, target, "visits", quarantine).rows) == [
+        ("new", None, None, None, "inserted"),
+        ("old", None, None, 2, "updated"),
+        ("same", True, None, 5, "unchanged"),
+        ("void", True, None, None, "unchanged"),
+    ]
+    assert rows(quarantine.entries(), "row_no", "outcome") == [(3, "refused"), (7, "refused"), (8, "rejected")]
+    again = refresh_rows(export, target, "visits", quarantine)
+    assert (again.rows_inserted, again.rows_updated, target.superseded()) == (0, 0, [])

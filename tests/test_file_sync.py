@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from tests.support import at, change, fail_once, feed_of, rows, table_of
+from tests.support import at, change, fail_once, feed_of, plan_of, record_writes, rows, shuffled_columns, table_of
 from tidemark.crm import FILES, VERSION_TABLE
 from tidemark.operators.cursor import Cursor
 from tidemark.plans.file_sync import FileSync, backfill_files
 from tidemark.plans.replica import Replica
 from tidemark.plans.sync import SyncOptions
+from tidemark.reports.files import payload_checks
+from tidemark.scratch import materialize
 from tidemark.session import small_frame
 from tidemark.sources.downloads import ArchiveDownloader
 from tidemark.sources.object_store import KEY_REFUSED, ObjectStore
+from tidemark.sources.paths import Files
+from tidemark.streaming.runner import StreamRunner, read_feed_stream
+from tidemark.streaming.syncs import stream_sync
 
 
 @pytest.fixture
@@ -109,11 +117,88 @@ def test_a_held_cursor_recovers_the_files_of_an_outage(spark, replica, store, st
     fail_once(monkeypatch, replica.state, "commit")
     with pytest.raises(InterruptedError):
         later.run(feed, replica.state)
-    assert later.run(feed, replica.state).cursor == Cursor(at(2), "V1")
+    assert later.run(feed, replica.state).cursor == Cursor(at(3), "V2")
     assert stored() == {"V0_t.bin": b"a", "V1_t.bin": b"b", "V2_t.bin": b"c"}
     assert ("V1", "at/V2_t.bin") in rows(replica.versions.read(), "id", "object_url")
 
 
+def test_a_second_run_requests_only_the_failures_and_rewrites_nothing(spark, tmp_path, replica, store, stored):
+    feed = feed_of(spark, FILES, version("V1", 1, "dead"), version("V2", 2, "a"))
+    replica.file_sync(store, serving(spark, a=b"a", dead=404)).run(feed, replica.state)
+    written_at = (tmp_path / "store" / "V2_t.bin").stat().st_mtime_ns
+    requested = []
+
+    class Watched(ArchiveDownloader):
+        def fetch_binary(self, transfers, url_col):
+            requested.extend(rows(transfers, url_col))
+            return super().fetch_binary(transfers, url_col)
+
+    sync = replica.file_sync(store, Watched(serving(spark, a=b"changed", dead=404).responses))
+    again = sync.run(feed, replica.state)
+    assert requested == [("dead",)] and (tmp_path / "store" / "V2_t.bin").stat().st_mtime_ns == written_at
+    assert rows(again.ledger, "id", "object_url", "size_bytes") == [("V1", None, None), ("V2", "at/V2_t.bin", 1)]
+    sync.run(feed_of(spark, FILES, version("V2", 3, "a")), replica.state)
+    assert stored() == {"V2_t.bin": b"changed"}
+
+
+def test_an_increment_takes_only_its_own_keys_and_documents_from_the_ledger(spark, replica, store, monkeypatch):
+    sync = replica.file_sync(store, serving(spark, a=b"a"))
+    sync.apply(feed_of(spark, FILES, version("V1", 1, "a"), version("V3", 1, "a", content_document_id="D2")))
+    taken, original = [], sync._earlier_copies
+
+    def earlier_copies(*arguments):
+        taken.append(rows(copies := original(*arguments), "id"))
+        assert not shuffled_columns(copies)
+        return copies
+
+    monkeypatch.setattr(sync, "_earlier_copies", earlier_copies)
+    sync.apply(feed_of(spark, FILES, version("V2", 2, "a")))
+    assert taken == [[], [("V1",)]]
+
+
+def test_a_file_stream_that_stops_inside_an_increment_completes_it(spark, replica, store, stored, monkeypatch):
+    feed_of(spark, FILES, version("V1", 1, "a")).write.parquet(replica.path("landing"))
+    stream, runner = read_feed_stream(spark, FILES, replica.path("landing")), StreamRunner(replica.path("checkpoint"))
+    sync = replica.file_sync(store, serving(spark, a=b"a"))
+    fail_once(monkeypatch, replica.versions, "update_matching")
+    with pytest.raises(StreamingQueryException):
+        stream_sync(stream, sync, runner).awaitTermination()
+    assert stored() == {"V1_t.bin": b"a"} and replica.versions.read().where("object_url IS NOT NULL").isEmpty()
+
+    stream_sync(stream, sync, runner).awaitTermination()
+    assert rows(replica.versions.read(), "object_url") == [(None,), ("at/V1_t.bin",), ("at/V1_t.bin",)]
+    assert rows(sync.ledger.entries(), "status") == [("Failed (Batched)",), ("Success (Batched)",)]
+
+
+@pytest.fixture
+def archive(spark):
+    return ArchiveDownloader(materialize(serving(spark, **{f"u{no}": b"body" for no in range(100)}).responses))
+
+
+def test_few_requests_shuffle_no_body(spark, archive):
+    fetched = archive.fetch_binary(small_frame(spark, [["u1"]], "version_data_url STRING"), "version_data_url")
+    assert not any("body" in columns for columns in shuffled_columns(fetched))
+
+
+def test_many_requests_shuffle_only_bodies_that_passed_the_filter(spark, as_if_large, archive):
+    requests = small_frame(spark, [["u1"], ["absent"]], "version_data_url STRING")
+    fetched = archive.fetch_binary(requests, "version_data_url")
+    assert sum("body" in columns for columns in shuffled_columns(fetched)) == 1
+    assert re.search(r"in_filter.*\n(.*Filter.*\n)?.*FileScan parquet \[[^]]*body", plan_of(fetched))
+    assert rows(fetched) == [("absent", None, None, "No response."), ("u1", 200, b"body", None)]
+
+
+def test_verifying_payloads_shuffles_their_fingerprints_only(spark, as_if_large, archive, monkeypatch):
+    written = record_writes(monkeypatch)
+    assert rows(payload_checks(feed_of(spark, FILES, version("V1", 1, "u1")), archive), "size_bytes") == [(4,)]
+    assert re.search(r"Exchange.*\n.*Project.*md5\(body", plan_of(written[-1]))
+
+
+def test_a_bucket_client_takes_the_settings_of_the_caller():
+    client, path = Files({"region": "eu-west-9", "anonymous": True}).locate("s3a://files/crm/a.bin")
+    assert (client.region, path) == ("eu-west-9", "files/crm/a.bin")
+
+
 def test_urls_can_be_written_per_version(spark, replica, store):
     sync = FileSync(replica.versions, store, serving(spark, a=b"a"), replica.journal("ledger"), on="id")
     sync.apply(feed_of(spark, FILES, version("V1", 1, "a"), version("V2", 2, "a")))

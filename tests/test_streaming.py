@@ -121,8 +121,12 @@ def test_each_dropped_file_loads_exactly_once(replica, runner, tmp_path, monkeyp
         drain()
     (drop / "3 é.csv").write_text("ID\na\nb\n")
     drain()
+    (drop / "_c.csv").write_text("id\nc\n")
+    drain()
+    drain()
 
-    assert rows(table.read()) == [("a", 1), ("b", None)]
+    assert rows(table.read()) == [("a", 1), ("b", None), ("c", None)]
+    assert len(list(log.commits())) == 3
     assert rows(quarantine.entries(), "file_name", "id", "outcome") == [
         ("1.csv", "b", "rejected"),
         ("3 é.csv", "a", "refused"),
@@ -131,4 +135,5 @@ def test_each_dropped_file_loads_exactly_once(replica, runner, tmp_path, monkeyp
         ("1.csv", 2, 1, 0, 1),
         ("2[1].csv", 0, 0, 0, 0),
         ("3 é.csv", 2, 0, 1, 1),
+        ("_c.csv", 1, 0, 0, 1),
     ]

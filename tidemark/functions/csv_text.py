@@ -10,28 +10,31 @@ from collections.abc import Sequence
 from tidemark.functions.sql import text_array
 
 # Possessive quantifiers keep matching linear and off the stack, however long a cell is.
-_BARE_CELL = r'[^,"]*+'
-_QUOTED_CELL = r'"(?:[^"]++|"")*+"'
+_PLAIN_TEXT = r'[^,"]*+'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _RECORD_OF = r"\A(?:{0})(?:,(?:{0}))*+\z"
-_PLAIN_RECORD = _RECORD_OF.format(f'"{_BARE_CELL}"|{_BARE_CELL}')
-_WELL_FORMED_RECORD = _RECORD_OF.format(f"{_QUOTED_CELL}|{_BARE_CELL}")
-_FIRST_RECORD = r'\A\x{FEFF}?+(?:\r?\n)*+((?:"[^"]*+"|[^"\r\n]++|\r(?!\n))*+)'
+_PLAIN_RECORD = _RECORD_OF.format(f'"{_PLAIN_TEXT}"|{_PLAIN_TEXT}')
+_CLOSED_RECORD = _RECORD_OF.format(f'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+')
+_CELL_IN_FILE = rf'(?:"{_QUOTED_TEXT}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_FIRST_RECORD = rf"\A\x{{FEFF}}?+(?:\r?\n)*+({_CELL_IN_FILE}(?:,{_CELL_IN_FILE})*+)"
 
 
 def split_cells(record: str) -> str:
-    """The cells of one record, unquoted and otherwise untouched."""
-    unquoted = """IF(startswith(_cell, '"'), replace(substr(_cell, 2, length(_cell) - 2), '""', '"'), _cell)"""
-    return f"transform(regexp_extract_all(concat({record}, ','), r'({_QUOTED_CELL}|[^,]*+),'), _cell -> {unquoted})"
+    """The cells of one record. Each is its quoted part, if it begins with one, and whatever follows that."""
+    parts = f"""regexp_extract_all(concat({record}, ','), r'(?:"({_QUOTED_TEXT})")?+([^,]*+),'"""
+    return f"""zip_with({parts}, 1), {parts}, 2), (_quoted, _bare) -> concat(replace(_quoted, '""', '"'), _bare))"""
 
 
 def parse_record(record: str) -> str:
-    """A struct of the record's `cells` and, if it has a stray quote or is not UTF-8, the `malformed_record`."""
+    """A struct of the record's `cells` or, if its quoting never closes, its text as `unclosed_record`."""
     # Most records have no comma or quote inside a cell, and can simply be cut at their commas.
-    is_plain = f"""is_valid_utf8({record}) AND (NOT contains({record}, '"') OR {record} RLIKE r'{_PLAIN_RECORD}')"""
-    plain = f"""struct(split(replace({record}, '"', ''), ',') AS cells, string(NULL) AS malformed_record)"""
-    is_sound = f"is_valid_utf8({record}) AND {record} RLIKE r'{_WELL_FORMED_RECORD}'"
-    malformed = f"IF({is_sound}, NULL, make_valid_utf8({record}))"
-    return f"IF({is_plain}, {plain}, struct({split_cells(record)} AS cells, {malformed} AS malformed_record))"
+    return f"""CASE
+        WHEN NOT contains({record}, '"') OR {record} RLIKE r'{_PLAIN_RECORD}'
+            THEN struct(split(replace({record}, '"', ''), ',') AS cells, string(NULL) AS unclosed_record)
+        WHEN {record} RLIKE r'{_CLOSED_RECORD}'
+            THEN struct({split_cells(record)} AS cells, string(NULL) AS unclosed_record)
+        ELSE struct(CAST(array() AS ARRAY<STRING>) AS cells, {record} AS unclosed_record)
+    END"""
 
 
 def first_record(file_text: str) -> str:

@@ -46,6 +46,10 @@ def file_stem(file_name: Column | str) -> Column:
     return F.regexp_replace(file_name, r"\.[^.]*\z", "")
 
 
-def chunk_file_name(stem: Column, chunk_no: Column | str) -> Column:
-    """`<stem>_chunks/<stem>_chunk_001.csv`, numbered with at least three digits."""
-    return F.format_string("%s_chunks/%s_chunk_%03d.csv", stem, stem, chunk_no)
+def chunk_file_name(stem: Column, chunk_no: Column | str, namesake_no: Column | int = 1) -> Column:
+    """`<stem>_chunks/<stem>_chunk_001.csv`, numbered with at least three digits.
+
+    The second file with the same stem gets the folder `<stem>_chunks_2`, and so on.
+    """
+    suffix = F.when(F.lit(namesake_no) > 1, F.format_string("_%d", F.lit(namesake_no))).otherwise("")
+    return F.format_string("%s_chunks%s/%s_chunk_%03d.csv", stem, suffix, stem, chunk_no)

@@ -1,4 +1,4 @@
-"""Loading text rows into a typed, keyed table. Loads only append, and check before they write.
+"""Loading text rows into a typed, keyed table. Loads append, refreshes merge, and both check before they write.
 
 A row with a cell that does not convert is *rejected*. A row that converts but has an empty key,
 a taken key or an over-long string is *refused*. Both go to a quarantine, whole and with their
@@ -16,13 +16,16 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tidemark.functions.cells import RULES
 from tidemark.functions.text import non_empty
 from tidemark.operators.coercion import cell_errors, coerce_table, error_when, named_cells, quarantine_split
 from tidemark.operators.constraints import cell_length_errors, flag_keys, key_errors, key_usage
-from tidemark.operators.skew import lookup_join
+from tidemark.operators.latest import latest_per_key
+from tidemark.operators.skew import fits_broadcast, lookup_join
+from tidemark.plans.record_sync import MergeTarget
 from tidemark.scratch import materialize, scratch_scope
-from tidemark.sources.csv_reader import scan_csv
-from tidemark.sources.tables import Journal
+from tidemark.sources.csv_reader import CsvScan, scan_csv
+from tidemark.sources.tables import Journal, WriteResult
 from tidemark.specs import TableSpec
 
 logger = logging.getLogger(__name__)
@@ -59,33 +62,37 @@ class TextRows:
     def checked(self) -> DataFrame:
         """The rows with their own `errors` and whether these get them `rejected`. The input is read only here."""
         unreadable = cell_errors(self.spec)
-        if "malformed_record" in self.rows.columns:
-            reason = "'The record has a stray quote or is not UTF-8.'"
-            malformed = error_when("malformed_record IS NOT NULL", "NULL", "malformed", "malformed_record", reason)
-            unreadable = F.concat(F.expr(f"array_compact(array({malformed}))"), unreadable)
+        if "unclosed_record" in self.rows.columns:
+            reason = "'The record has a quote that never closes.'"
+            unclosed = error_when("unclosed_record IS NOT NULL", "NULL", "unclosed", "unclosed_record", reason)
+            unreadable = F.concat(F.expr(f"array_compact(array({unclosed}))"), unreadable)
         found = self.rows.withColumns({"_unreadable": unreadable, "_too_long": cell_length_errors(self.spec)})
         verdict = ["size(_unreadable) > 0 AS rejected", "concat(_unreadable, _too_long) AS errors"]
-        return materialize(found.drop("malformed_record").selectExpr("* EXCEPT (_unreadable, _too_long)", *verdict))
+        return materialize(found.drop("unclosed_record").selectExpr("* EXCEPT (_unreadable, _too_long)", *verdict))
 
-    def first_uses(self, existing: DataFrame) -> DataFrame:
-        """Each key's first row that converts and fits, with `key_exists` if the target has the key."""
+    def judged(self, existing: DataFrame) -> DataFrame:
+        """The checked rows, with `key_exists` on each key's first row that converts and fits and null on the others.
+
+        If that takes a shuffle of the wide rows, they are stored, so that the table and the quarantine share it.
+        """
         sound = self.checked.where("size(errors) = 0")
-        return materialize(key_usage(sound, self.spec.key, self.position, existing).drop("key_repeated"))
+        usage = key_usage(sound, self.spec.key, self.position, existing)
+        first_uses = materialize(usage.select(*self.position, "key_exists"))
+        judged = self.checked.join(first_uses, list(self.position), "left")
+        return judged if fits_broadcast(first_uses) else materialize(judged)
 
-    def loadable(self, first_uses: DataFrame) -> DataFrame:
+    def loadable(self, judged: DataFrame) -> DataFrame:
         """Position and `cells` of the first uses of new keys."""
-        chosen = self.checked.join(first_uses.where("NOT key_exists"), list(self.position), "left_semi")
-        return chosen.select(*self.position, "cells")
+        return judged.where("key_exists IS FALSE").select(*self.position, "cells")
 
     def typed(self, rows: DataFrame) -> DataFrame:
         """The table's columns from `cells`, followed by the other columns as a record of their origin."""
         return coerce_table(rows, self.spec, keep=rows.drop("cells").columns)
 
-    def left_out(self, first_uses: DataFrame) -> DataFrame:
+    def left_out(self, judged: DataFrame) -> DataFrame:
         """Quarantine entries for all rows but the first uses of new keys."""
-        marked = self.checked.join(first_uses.drop(self.spec.key), list(self.position), "left")
         repeated = F.expr("key_exists IS NULL AND size(errors) = 0") & non_empty(self.spec.key)
-        return self.entries(marked.where("key_exists IS NOT FALSE").withColumn("key_repeated", repeated))
+        return self.entries(judged.where("key_exists IS NOT FALSE").withColumn("key_repeated", repeated))
 
     def entries(self, flagged: DataFrame) -> DataFrame:
         """Checked rows with `key_repeated` and `key_exists` as quarantine entries: `outcome` and all `errors`."""
@@ -126,23 +133,52 @@ def quarantine_rejects(text: TextRows, quarantine: Journal) -> DataFrame:
 
 def load_rows(text: TextRows, target: LoadTarget, quarantine: Journal) -> LoadResult:
     """Append every loadable row. Of the rows that share a new key, the first by position loads."""
-    first_uses = text.first_uses(target.keys())
-    quarantined = quarantine.append(text.left_out(first_uses))
-    target.append(text.typed(text.loadable(first_uses)))
-    return LoadResult(first_uses.where("NOT key_exists").drop("key_exists"), quarantined)
+    judged = text.judged(target.keys())
+    quarantined = quarantine.append(text.left_out(judged))
+    target.append(text.typed(text.loadable(judged)))
+    return LoadResult(judged.where("key_exists IS FALSE").select(text.spec.key, *text.position), quarantined)
+
+
+def refresh_rows(text: TextRows, target: MergeTarget, version_col: str, quarantine: Journal) -> WriteResult:
+    """Bring a table up to date from a later export: insert new keys, and replace rows that are strictly older.
+
+    Of the rows that share a key, the one with the greatest `version_col` counts, a null being oldest, and
+    the first by position wins a tie. A taken key refuses no row. Running it again changes nothing.
+    """
+    spec = text.spec
+    is_sound = F.expr("size(errors) = 0") & non_empty(spec.key)
+    no_clashes = dict.fromkeys(["key_repeated", "key_exists"], F.lit(False))
+    quarantine.append(text.entries(text.checked.where(~is_sound).withColumns(no_clashes)))
+
+    index = spec.names.index(version_col)
+    version = F.expr(RULES[spec.columns[index].data_type](f"cells[{index}]")).alias("_version")
+    sound = text.checked.where(is_sound).select(spec.key, version, *text.position, "cells")
+    newest = latest_per_key(sound, [spec.key], "_version", text.position)
+    written = target.merge_newer(materialize(coerce_table(newest, spec)), version_col)
+    if written.failures is not None:
+        raise RuntimeError(f"A batch for {spec.name} was rolled back: {written.failures.first().write_error}")
+    counts = text.checked.count(), written.rows_inserted, written.rows_updated
+    logger.info("%s: %d rows read, %d inserted, %d updated.", spec.name, *counts)
+    return written
+
+
+def csv_rows(scan: CsvScan, spec: TableSpec) -> TextRows:
+    """The records of CSV files whose headers may differ, in file-name order."""
+    return TextRows(scan.conformed(spec), spec, FILE_POSITION)
 
 
-def load_csv(paths: str | Sequence[str], target: LoadTarget, quarantine: Journal, log: Journal) -> DataFrame:
-    """Load CSV files whose headers may differ, in file-name order, and log one summary row per file.
+def load_csv(
+    paths: str | Sequence[str], target: LoadTarget, quarantine: Journal, log: Journal, skip_markers: bool = True
+) -> DataFrame:
+    """Load the files that `list_files` finds, and log one summary row per file.
 
     A file without records gets an `error` in the log and does not stop the others.
     """
     with scratch_scope(log.spark):
-        scan = scan_csv(log.spark, paths)
+        scan = scan_csv(log.spark, paths, skip_markers)
         if not isinstance(paths, str):
             _require_distinct_names(scan.files)
-        result = load_rows(TextRows(scan.conformed(target.spec), target.spec, FILE_POSITION), target, quarantine)
-        return log.append(file_log(result, scan.files))
+        return log.append(file_log(load_rows(csv_rows(scan, target.spec), target, quarantine), scan.files))
 
 
 def file_log(result: LoadResult, files: DataFrame) -> DataFrame:

@@ -1,33 +1,71 @@
-"""Cutting CSV files and tables into numbered chunks that keep their record order."""
+"""Rewriting CSV files and tables as well-formed chunks that keep their record order."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.names import chunk_file_name, file_stem
 from tidemark.functions.sql import quote_name, quote_text, text_array
 from tidemark.operators.ordering import require_positive
 from tidemark.sources.csv_reader import CsvScan
 from tidemark.sources.csv_writer import sink_csv_chunks
-from tidemark.sources.paths import list_files, qualified
+from tidemark.sources.listing import list_files
+from tidemark.sources.paths import qualified
+from tidemark.sources.tables import Journal
 
 CHUNK_RECORDS = 10_000
+NORMALIZED_RECORDS = 1_000_000
 
 
-def split_csv(spark: SparkSession, paths: str | Sequence[str], max_records: int = CHUNK_RECORDS) -> DataFrame:
-    """Split the given files, and those directly in the given folders, and list this run's chunks.
+def split_csv(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    max_records: int = CHUNK_RECORDS,
+    quarantine: Journal | None = None,
+    skip_markers: bool = True,
+) -> DataFrame:
+    """Split the files that `list_files` finds into `<stem>_chunks` beside each, and list this run's chunks.
 
     Records are counted, not lines, so a quoted line break is never cut. A file without records
-    gives no chunk. A malformed record stops the job before anything is written.
+    gives no chunk. Files that share a stem get numbered folders, in name order. An unclosed record
+    goes to `quarantine`; without one it stops the job before anything is written.
     """
     require_positive("record limit", max_records)
-    files = list_files(spark, paths)
-    _require_separate_folders(files)
-    complaint = "format_string('Record %d of %s has a stray quote or is not UTF-8.', record_no, path)"
-    cells = F.expr(f"IF(malformed_record IS NULL, cells, raise_error({complaint}))")
-    return sink_csv_chunks(CsvScan(files).records().withColumn("cells", cells), max_records)
+    scan = CsvScan(_number_namesakes(list_files(spark, paths, skip_markers)))
+    if quarantine:
+        quarantine.append(scan.unclosed().drop("namesake_no"))
+    return sink_csv_chunks(scan.records(skip_unclosed=quarantine is not None), max_records, _chunk_path())
+
+
+def normalize_csv(
+    path: str, output: str, quarantine: Journal, max_records: int = NORMALIZED_RECORDS, skip_markers: bool = True
+) -> DataFrame:
+    """Rewrite a hand-edited file, or those of a folder, as well-formed UTF-8 under the same names in `output`.
+
+    Records beyond `max_records` go on in numbered chunks, so that no one task writes a huge file.
+    Returns `file_name`, `record_no` (0 for a header), `status` and `cells` of every record, as read back.
+    The status is 'replaced' if a cell holds U+FFFD, else 'read'; an 'unclosed' record is in `quarantine`.
+    """
+    spark = quarantine.spark
+    if qualified(spark, output) in (qualified(spark, path), qualified(spark, path).rpartition("/")[0]):
+        raise ValueError("The output needs a folder of its own, apart from the input.")
+    scan = CsvScan(_number_namesakes(list_files(spark, path, skip_markers)))
+    unclosed = quarantine.append(scan.unclosed().drop("namesake_no"))
+    destination = F.concat(F.lit(qualified(spark, output) + "/"), "file_name")
+    records = scan.records(with_headers=True, skip_unclosed=True).withColumn("path", destination)
+    chunk_path = F.when(F.col("chunk_no") == 1, F.col("file_name")).otherwise(_chunk_path())
+    manifest = sink_csv_chunks(records, max_records, chunk_path, with_headers=True)
+
+    written = scan_chunks(manifest).records(with_headers=True).where("chunk_no = 1 OR record_no > 0")
+    return written.selectExpr(
+        "file_name",
+        f"(chunk_no - 1) * {max_records} + record_no AS record_no",
+        r"IF(exists(cells, cell -> contains(cell, '\uFFFD')), 'replaced', 'read') AS status",
+        "cells",
+    ).union(unclosed.selectExpr("file_name", "record_no", "'unclosed'", "NULL"))
 
 
 def export_csv(numbered: DataFrame, path: str, max_records: int = CHUNK_RECORDS) -> DataFrame:
@@ -44,7 +82,7 @@ def export_csv(numbered: DataFrame, path: str, max_records: int = CHUNK_RECORDS)
         "record_no",
         f"array({', '.join(f'string({quote_name(name)})' for name in names)}) AS cells",
     )
-    return sink_csv_chunks(records, max_records)
+    return sink_csv_chunks(records, max_records, chunk_file_name(file_stem("file_name"), "chunk_no"))
 
 
 def scan_chunks(manifest: DataFrame) -> CsvScan:
@@ -66,10 +104,11 @@ def chunk_manifest(manifest: DataFrame) -> DataFrame:
     )
 
 
-def _require_separate_folders(files: DataFrame) -> None:
-    """Names that differ only in their extension would overwrite each other's chunks."""
-    stem = F.regexp_replace("path", r"\.[^./]*\z", "")
-    claims = files.groupBy(stem).agg(F.min("path").alias("one"), F.max("path").alias("other"))
-    clash = claims.where("one != other").first()
-    if clash:
-        raise ValueError(f"{clash.one} and {clash.other} would share one chunk folder.")
+def _number_namesakes(files: DataFrame) -> DataFrame:
+    """Names in one folder that differ only in their extension would otherwise overwrite each other's chunks."""
+    namesakes = Window.partitionBy(F.regexp_replace("path", r"\.[^./]*\z", "")).orderBy("file_name")
+    return files.withColumn("namesake_no", F.row_number().over(namesakes))
+
+
+def _chunk_path() -> Column:
+    return chunk_file_name(file_stem("file_name"), "chunk_no", F.col("namesake_no"))

@@ -130,6 +130,24 @@ TYPED_CELLS = rf"""{CONTACT_COLUMNS},
             THEN 'loaded' ELSE 'refused' END AS outcome
         FROM checked_rows)"""
 
+# The contact columns that results show, and the column of `typed_cells` that holds each one's value.
+_SHOWN = {
+    "id": "cell_value",
+    "is_deleted": "boolean_value",
+    "last_name": "cell_value",
+    "mailing_postal_code": "cell_value",
+    "mailing_latitude": "double_value",
+    "birthdate": "time_value",
+    "description": "cell_value",
+    "active_tracker_count": "int_value",
+    "system_modstamp": "time_value",
+}
+SHOWN_CELLS = ", ".join(f"max({value}) FILTER (column_name = '{name}') AS {name}" for name, value in _SHOWN.items())
+SHOWN_CONTACTS = f"""SELECT {", ".join(_SHOWN)}, filled_cells FROM contact_replica JOIN (
+    SELECT contact AS id, count(*)::INTEGER AS filled_cells
+    FROM (UNPIVOT (SELECT id AS contact, COLUMNS(*)::VARCHAR FROM contact_replica) ON COLUMNS(* EXCLUDE (contact)))
+    GROUP BY contact) USING (id)"""
+
 LOAD_COUNTS = """count(outcome) AS rows_read, count(*) FILTER (outcome = 'rejected') AS rows_rejected,
     count(*) FILTER (outcome = 'refused') AS rows_refused, count(*) FILTER (outcome = 'loaded') AS rows_loaded"""
 

@@ -5,11 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.sql import quote_name
 from tidemark.operators.constraints import check_constraints
-from tidemark.plans.csv_load import load_files_strictly, load_rows, load_summary, quarantine_rejects
+from tidemark.plans.csv_load import load_files_strictly, load_rows, load_summary, quarantine_rejects, refresh_rows
 from tidemark.queries.dataset import CONTACT_TABLE, Dataset
 from tidemark.reports import contacts, exports
 
+# The contact columns that results show, at least one of each type.
+SHOWN_COLUMNS = (
+    "id",
+    "is_deleted",
+    "last_name",
+    "mailing_postal_code",
+    "mailing_latitude",
+    "birthdate",
+    "description",
+    "active_tracker_count",
+    "system_modstamp",
+)
+
+
+def abridged(table: DataFrame, *also: str) -> DataFrame:
+    """The `SHOWN_COLUMNS`, how many of all a contact's cells are filled, and the columns `also`."""
+    flags = ", ".join(f"{quote_name(name)} IS NULL" for name in table.drop(*also).columns)
+    return table.select(*SHOWN_COLUMNS, F.expr(f"size(array_remove(array({flags}), true)) AS filled_cells"), *also)
+
 
 def load_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the export's loadable contacts, quarantine the others, and report the counts per file."""
@@ -19,6 +39,14 @@ def load_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_summary(result, ["file_name"])
 
 
+def refresh_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the export into the contact table, the newer row winning, and return the table with each row's action."""
+    data = Dataset(spark, data_dir)
+    export = data.contact_export()
+    table, quarantine = data.replica.snapshot_table(export.spec), data.replica.journal("contact_quarantine")
+    return abridged(refresh_rows(export, table, "system_modstamp", quarantine).rows, "action")
+
+
 def load_contacts_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each export file all or nothing, and report the counts per file."""
     data = Dataset(spark, data_dir)

@@ -1,6 +1,14 @@
 """What the queries in `contacts` return, in DuckDB SQL."""
 
-from tidemark.queries.common_sql import CONTACT_COLUMNS, CSV_RECORDS, EXPORT_CELLS, LOAD_COUNTS, TYPED_CELLS
+from tidemark.queries.common_sql import (
+    CONTACT_COLUMNS,
+    CSV_RECORDS,
+    EXPORT_CELLS,
+    LOAD_COUNTS,
+    SHOWN_CELLS,
+    SHOWN_CONTACTS,
+    TYPED_CELLS,
+)
 
 _EXPORT = f"WITH {EXPORT_CELLS}, {TYPED_CELLS}"
 
@@ -90,3 +98,17 @@ CONTACT_LOAD_ORDER = """WITH RECURSIVE named AS (
     SELECT id, wave, wave IS NULL AS blocked,
         (SELECT count(*) FROM named n ANTI JOIN edges USING (id, needs) WHERE n.id = c.id)::INTEGER AS unknown_refs
     FROM contact_replica c LEFT JOIN (SELECT id, max(depth) AS wave FROM depths GROUP BY id) USING (id)"""
+
+REFRESH_CONTACTS = f"""{_EXPORT},
+    exported AS (
+        SELECT row_no, {SHOWN_CELLS}, count(*)::INTEGER AS filled_cells FROM typed_cells
+        WHERE row_no IN (SELECT row_no FROM checked_rows WHERE NOT rejected AND NOT too_long AND id <> '')
+        GROUP BY row_no),
+    newest AS (SELECT * EXCLUDE (row_no) FROM exported
+               QUALIFY row_number() OVER (PARTITION BY id ORDER BY system_modstamp DESC NULLS LAST, row_no) = 1),
+    applied AS (
+        SELECT n.*, CASE WHEN c.id IS NULL THEN 'inserted' ELSE 'updated' END AS action
+        FROM newest n LEFT JOIN contact_replica c ON n.id = c.id
+        WHERE c.id IS NULL OR c.system_modstamp < n.system_modstamp)
+    SELECT * FROM applied
+    UNION ALL SELECT *, 'unchanged' FROM ({SHOWN_CONTACTS}) WHERE id NOT IN (SELECT id FROM applied)"""

@@ -1,10 +1,13 @@
 """Reading CSV files in parallel, each with its own header and with its records numbered.
 
 Spark's CSV source gives a file with quoted line breaks to a single task, applies one header to
-all files and does not number records. Here a file is cut into blocks, and a line break ends a
-record if an even number of quotes precedes it. A first pass counts each block's quotes and
-record ends; a window over those counts tells each block which bytes are its whole records and
-how many came before; a second pass reads them. The text itself is never shuffled.
+all files and does not number records. Here a file is cut into blocks. A first pass notes what each
+block does to the quoting, and its record ends both if it begins outside quotes and if inside. A
+window over those notes tells each block which bytes are its whole records and how many came before,
+and a second pass reads them. The text itself is never shuffled.
+
+Only a run of an odd number of quotes can change the quoting. After a comma or line feed it switches
+it on or off. Anywhere else it either closes it or is plain text, and so always leaves it off.
 
 See Ge et al., "Speculative Distributed CSV Data Parsing for Big Data Analytics", SIGMOD 2019.
 """
@@ -23,7 +26,8 @@ from tidemark.functions.csv_text import header_slots, parse_record, split_cells
 from tidemark.functions.sql import computed_once, quote_name
 from tidemark.scratch import materialize
 from tidemark.sources.batches import Batches, add_columns, extend_rows
-from tidemark.sources.paths import Files, list_files
+from tidemark.sources.listing import list_files
+from tidemark.sources.paths import Files
 from tidemark.specs import TableSpec
 
 _SMALLEST_BLOCK = 256 << 10
@@ -31,24 +35,37 @@ _LARGEST_BLOCK = 4 << 20
 _TASK_BYTES = 128 << 20
 _TASK_FILES = 2_000
 _MAX_RECORD_BYTES = 512 << 20
-_QUOTE, _CR, _LF = b'"\r\n'
+_QUOTE, _COMMA, _CR, _LF = b'",\r\n'
+
+# The encoding that each byte-order mark announces, and the type of its code units.
+_ENCODINGS = {
+    codecs.BOM_UTF16_LE: ("utf-16-le", "<u2"),
+    codecs.BOM_UTF16_BE: ("utf-16-be", ">u2"),
+    codecs.BOM_UTF8: ("utf-8", "u1"),
+    b"": ("utf-8", "u1"),
+}
+_CONTEXT = 2
 
 _RECORD_ENDS = pa.struct([(name, pa.int64()) for name in ("records", "first", "last")])
-_COUNTS = pa.schema([("_quotes", pa.int64()), ("_ends", pa.list_(_RECORD_ENDS))])
-_CONTENT = pa.schema([("header", pa.binary()), ("_records", pa.list_(pa.binary()))])
+_NOTES = pa.schema([("_turns_off", pa.bool_()), ("_switches", pa.int64()), ("_ends", pa.list_(_RECORD_ENDS))])
+_CONTENT = pa.schema([("header", pa.string()), ("_records", pa.list_(pa.string()))])
 
 
-def scan_csv(spark: SparkSession, paths: str | Sequence[str]) -> CsvScan:
-    """Scan the given UTF-8 files, and those directly in the given folders. A missing path is an error."""
-    return CsvScan(list_files(spark, paths))
+def scan_csv(spark: SparkSession, paths: str | Sequence[str], skip_markers: bool = True) -> CsvScan:
+    """Scan the files that `list_files` finds."""
+    return CsvScan(list_files(spark, paths, skip_markers))
 
 
 class CsvScan:
     """The records of the files that `files` lists by `path` and `size`.
 
-    Its other columns, such as `file_name`, are repeated on every record. Records end at LF, CRLF
-    or the end of the file. Double quotes enclose commas, line breaks and doubled quotes. A
-    byte-order mark and empty lines are not data, and nothing is trimmed.
+    Its other columns, such as `file_name`, are repeated on every record. A file is UTF-16 if its
+    byte-order mark says so, else UTF-8, and what cannot be decoded reads as U+FFFD. Records end at
+    LF, CRLF or the end of the file. The mark and empty lines are not data, and nothing is trimmed.
+
+    Double quotes enclose commas, line breaks and doubled quotes. Only a cell's first character can
+    open them, and any text after the closing quote joins the cell. Quoting that never closes takes
+    the rest of its file, as one *unclosed* record. No method drops such a record unasked.
     """
 
     def __init__(self, files: DataFrame, block_bytes: int | None = None) -> None:
@@ -58,7 +75,7 @@ class CsvScan:
         self._origin = [quote_name(name) for name in files.columns if name not in ("path", "size")]
         count, total, largest = (value or 0 for value in files.selectExpr("count(*)", "sum(size)", "max(size)").first())
         tasks = max(files.sparkSession.sparkContext.defaultParallelism, total // _TASK_BYTES, count // _TASK_FILES)
-        block_bytes = block_bytes or min(max(total // (4 * tasks), _SMALLEST_BLOCK), _LARGEST_BLOCK)
+        block_bytes = (block_bytes or min(max(total // (4 * tasks), _SMALLEST_BLOCK), _LARGEST_BLOCK)) // 2 * 2
         blocks = (
             files.where("size > 0")
             .selectExpr("*", f"explode(sequence(0, size - 1, {block_bytes})) AS _start")
@@ -68,14 +85,22 @@ class CsvScan:
             spans = materialize(_align_to_records(blocks.repartition(tasks, "path", "_start")))
         else:
             spans = blocks.selectExpr("*", "0L AS _records_before", "bigint(NULL) AS _header_stop")
-        read = add_columns(spans.repartition(tasks, "path", "_start"), _CONTENT, _read_spans)
-        self._spans = read.withColumn("header", F.expr(split_cells("string(header)")))
+        self._spans = spans.repartition(tasks, "path", "_start")
 
-    def records(self) -> DataFrame:
-        """`path`, `header`, `record_no` from 1, `cells`, and the text of a `malformed_record`."""
-        return _explode_records(self._spans).selectExpr(
-            *self._origin, "path", "header", "record_no", "cells", "malformed_record"
-        )
+    def records(self, with_headers: bool = False, skip_unclosed: bool = False) -> DataFrame:
+        """`path`, `header`, `record_no` from 1, and `cells`. With `with_headers`, a header is record 0.
+
+        An unclosed record stops the job, unless the caller skips it and takes it from `unclosed`.
+        """
+        records = _explode_records(_with_content(self._spans), with_headers)
+        closed = records.where("unclosed_record IS NULL") if skip_unclosed else _stop_at_unclosed(records)
+        return closed.selectExpr(*self._origin, "path", "header", "record_no", "cells")
+
+    def unclosed(self) -> DataFrame:
+        """`path`, `record_no` and the text of each `unclosed_record`. Only the ends of the files are read."""
+        records = _explode_records(_with_content(self._spans.where("_stop = size")))
+        found = records.where("unclosed_record IS NOT NULL")
+        return found.selectExpr(*self._origin, "path", "record_no", "unclosed_record")
 
     def cells(self) -> DataFrame:
         """One row per record and header position. Empty and missing cells are null, surplus ones dropped."""
@@ -89,57 +114,135 @@ class CsvScan:
 
         Header names match ignoring case, the first if repeated. Columns that a file lacks are null.
         """
-        spans = self._spans.selectExpr("*", f"{header_slots('header', names)} AS _slots")
+        spans = _with_content(self._spans).selectExpr("*", f"{header_slots('header', names)} AS _slots")
         columns = [f"get(cells, _slots[{index}]) AS {quote_name(name)}" for index, name in enumerate(names)]
-        return _explode_records(spans).selectExpr(*self._origin, "record_no", *columns)
+        return _stop_at_unclosed(_explode_records(spans)).selectExpr(*self._origin, "record_no", *columns)
 
     def conformed(self, spec: TableSpec) -> DataFrame:
-        """`record_no`, `malformed_record`, and the key and `cells` as `conform_schema` would give them."""
+        """`record_no`, `unclosed_record`, and the key and `cells` as `conform_schema` would give them."""
         slots = f"transform({header_slots('header', spec.names)}, (slot, index) -> struct(slot, index))"
-        spans = self._spans.selectExpr("*", f"filter({slots}, _column -> _column.slot >= 0) AS _columns")
+        spans = _with_content(self._spans).selectExpr("*", f"filter({slots}, _column -> _column.slot >= 0) AS _columns")
         pairs = "transform(_columns, _column -> struct(_column.index, get(cells, _column.slot) AS text))"
         packed = computed_once(f"struct(map_from_entries(filter({pairs}, _cell -> _cell.text != '')) AS cells)")
         key = f"cells[{spec.names.index(spec.key)}] AS {quote_name(spec.key)}"
-        records = _explode_records(spans).selectExpr(*self._origin, "record_no", "malformed_record", packed)
+        records = _explode_records(spans).selectExpr(*self._origin, "record_no", "unclosed_record", packed)
         return records.selectExpr("*", key)
 
 
-def _explode_records(spans: DataFrame) -> DataFrame:
+def _with_content(spans: DataFrame) -> DataFrame:
+    return add_columns(spans, _CONTENT, _read_spans).withColumn("header", F.expr(split_cells("header")))
+
+
+def _explode_records(spans: DataFrame, with_headers: bool = False) -> DataFrame:
     records = spans.selectExpr("* EXCEPT (_records)", "posexplode(_records) AS (_index, _record)")
-    parsed = computed_once(parse_record("string(_record)"))
-    return records.selectExpr("*", "greatest(_records_before, 1) + _index AS record_no", parsed)
+    parsed = records.selectExpr("*", "_records_before + _index AS record_no", computed_once(parse_record("_record")))
+    return parsed if with_headers else parsed.where("record_no > 0 OR unclosed_record IS NOT NULL")
+
+
+def _stop_at_unclosed(records: DataFrame) -> DataFrame:
+    complaint = "format_string('Record %d of %s has a quote that never closes.', record_no, path)"
+    return records.where(f"IF(unclosed_record IS NULL, true, raise_error({complaint}))")
 
 
 def _align_to_records(blocks: DataFrame) -> DataFrame:
     """Move block borders back to record ends. The window sees one small row per block."""
     earlier = Window.partitionBy("path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
-    begins_quoted = F.zeroifnull(F.sum("_quotes").over(earlier)).bitwiseAND(1).cast("int")
+    when_last_off = F.zeroifnull(F.max(F.when(F.col("_turns_off"), F.col("_switched"))).over(earlier))
+    begins_quoted = (F.col("_switched") - when_last_off).bitwiseAND(1).cast("int")
     span = {
         "_start": F.zeroifnull(F.max("_ends.last").over(earlier)),
         "_stop": F.expr("IF(_stop = size, size, _ends.last)"),
         "_records_before": F.zeroifnull(F.sum("_ends.records").over(earlier)),
         "_header_stop": F.min("_ends.first").over(earlier),
     }
-    counted = add_columns(blocks, _COUNTS, _count_blocks).withColumn("_ends", F.get("_ends", begins_quoted))
-    return counted.withColumns(span).where("_stop > _start").drop(*_COUNTS.names)
-
-
-def _count_blocks(batches: Batches) -> Batches:
-    """Count a block's quotes, and its record ends both if it begins outside quotes and if inside."""
+    return (
+        add_columns(blocks, _NOTES, _note_blocks)
+        .withColumn("_switched", F.zeroifnull(F.sum("_switches").over(earlier)))
+        .withColumn("_ends", F.get("_ends", begins_quoted))
+        .withColumns(span)
+        .where("_stop > _start")
+        .drop(*_NOTES.names, "_switched")
+    )
+
+
+class _Text:
+    """An open file, read as the code units of its encoding."""
+
+    def __init__(self, stream: pa.NativeFile) -> None:
+        self._stream = stream
+        self._mark = next(filter(stream.read_at(3, 0).startswith, _ENCODINGS))
+        self._encoding, self._unit = _ENCODINGS[self._mark]
+        self.width = np.dtype(self._unit).itemsize
+
+    def units(self, start: int, stop: int) -> np.ndarray:
+        """Bytes `start` to `stop`, after two units of context. A file opens as if after empty lines."""
+        if stop - start > _MAX_RECORD_BYTES:
+            raise ValueError(f"The record at byte {start} does not end; it probably has an unclosed quote.")
+        if start:
+            data = self._stream.read_at(stop - start + _CONTEXT * self.width, start - _CONTEXT * self.width)
+        else:
+            opening = "\n" * (_CONTEXT + len(self._mark) // self.width)
+            data = opening.encode(self._encoding) + self._stream.read_at(stop, 0).removeprefix(self._mark)
+        if len(data) % self.width:
+            data = data.decode(self._encoding, "replace").encode(self._encoding)
+        return np.frombuffer(data, self._unit)
+
+    def block(self, start: int, stop: int, size: int) -> np.ndarray:
+        """Like `units`, and the rest of a run of quotes that begins there."""
+        pieces = [self.units(start, stop)]
+        goes_on = pieces[0][-1] == _QUOTE and (pieces[0][_CONTEXT - 1 :] != _QUOTE).any()
+        while goes_on and stop < size:
+            start, stop = stop, min(size, stop + _SMALLEST_BLOCK)
+            more = self.units(start, stop)[_CONTEXT:]
+            pieces.append(more[np.logical_and.accumulate(more == _QUOTE)])
+            goes_on = len(pieces[-1]) == len(more)
+        return np.concatenate(pieces)
+
+    def records(self, start: int, stop: int) -> list[str]:
+        """The records in bytes that begin with one, without line endings and empty lines."""
+        units = self.units(start, stop)
+        breaks = _line_breaks(units)
+        breaks = breaks[_quoting(units, breaks)[1] % 2 == 0]
+        starts = np.append(_CONTEXT, breaks + 1) * self.width
+        stops = np.append(breaks - (units[breaks - 1] == _CR), len(units)) * self.width
+        content, bounds = units.tobytes(), zip(starts.tolist(), stops.tolist())
+        return [content[begin:end].decode(self._encoding, "replace") for begin, end in bounds if end > begin]
+
+
+def _line_breaks(units: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(units[_CONTEXT:] == _LF) + _CONTEXT
+
+
+def _quoting(units: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each place, whether something before it has turned quoting off, and how often it has switched since."""
+    quotes = np.flatnonzero(units == _QUOTE)
+    firsts = np.flatnonzero(np.diff(quotes, prepend=-2) > 1)
+    odd_runs = quotes[firsts[np.diff(firsts, append=len(quotes)) % 2 == 1]]
+    odd_runs = odd_runs[odd_runs >= _CONTEXT]
+    turning_off = np.flatnonzero((units[odd_runs - 1] != _COMMA) & (units[odd_runs - 1] != _LF))
+    passed = np.searchsorted(odd_runs, places)
+    until_off = np.append(0, turning_off + 1)[np.searchsorted(turning_off, passed)]
+    return until_off > 0, passed - until_off
+
+
+def _note_blocks(batches: Batches) -> Batches:
     files = Files()
 
-    def count(path: str, size: int, start: int, stop: int) -> tuple:
+    def note(path: str, size: int, start: int, stop: int) -> tuple:
         if stop == size:
-            return None, None
+            return None, None, None
         with files.open(path) as stream:
-            data = _read(stream, start, stop)
-        breaks, odd, quotes = _line_breaks(data)
-        filled = (data[breaks - 1] != _LF) & ((data[breaks - 1] != _CR) | (data[breaks - 2] != _LF))
-        offsets = breaks - 1 + start
-        cases = offsets[filled & ~odd], offsets[filled & odd]
-        return quotes, [(len(ends), ends[0], ends[-1]) if len(ends) else None for ends in cases]
+            text = _Text(stream)
+            units = text.block(start, stop, size)
+        breaks = _line_breaks(units)
+        breaks = breaks[(units[breaks - 1] != _LF) & ((units[breaks - 1] != _CR) | (units[breaks - 2] != _LF))]
+        turned_off, switches = _quoting(units, np.append(breaks, len(units)))
+        offsets = start + (breaks + 1 - _CONTEXT) * text.width
+        cases = [offsets[count[:-1] % 2 == 0] for count in (switches, switches + ~turned_off)]
+        ends = [(len(found), found[0], found[-1]) if len(found) else None for found in cases]
+        return bool(turned_off[-1]), switches[-1], ends
 
-    return extend_rows(batches, ["path", "size", "_start", "_stop"], _COUNTS, count)
+    return extend_rows(batches, ["path", "size", "_start", "_stop"], _NOTES, note)
 
 
 def _read_spans(batches: Batches) -> Batches:
@@ -148,36 +251,10 @@ def _read_spans(batches: Batches) -> Batches:
 
     def read(path: str, start: int, stop: int, header_stop: int | None) -> tuple:
         with files.open(path) as stream:
-            records = _cut_records(_read(stream, start, stop))
-            if header_stop is not None:
-                return _cut_records(_read(stream, 0, header_stop))[0], records
-        return (records[0], records[1:]) if records else (None, [])
+            text = _Text(stream)
+            records = text.records(start, stop)
+            opening = records if header_stop is None else text.records(0, header_stop)
+        return next(iter(opening), None), records
 
     arguments = ["path", "_start", "_stop", "_header_stop"]
     return extend_rows(batches, arguments, _CONTENT, read, weigh=lambda _, records: sum(map(len, records)))
-
-
-def _read(stream: pa.NativeFile, start: int, stop: int) -> np.ndarray:
-    """Bytes `start` to `stop` after two bytes of context. A file opens as if after empty lines."""
-    if stop - start > _MAX_RECORD_BYTES:
-        raise ValueError(f"The record at byte {start} does not end; it probably has an unclosed quote.")
-    if start:
-        return np.frombuffer(stream.read_at(stop - start + 2, start - 2), np.uint8)
-    return np.frombuffer(stream.read_at(stop, 0).removeprefix(codecs.BOM_UTF8).rjust(stop + 2, b"\n"), np.uint8)
-
-
-def _line_breaks(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
-    """Where the line feeds are, whether an odd number of quotes precedes each, and the number of quotes."""
-    quotes = np.flatnonzero(data[2:] == _QUOTE)
-    breaks = np.flatnonzero(data[2:] == _LF)
-    return breaks + 2, np.searchsorted(quotes, breaks) & 1 == 1, len(quotes)
-
-
-def _cut_records(data: np.ndarray) -> list[bytes]:
-    """The records in bytes that begin with one, without line endings and empty lines."""
-    breaks, quoted, _ = _line_breaks(data)
-    breaks = breaks[~quoted]
-    starts = np.append(2, breaks + 1).tolist()
-    stops = np.append(breaks - (data[breaks - 1] == _CR), len(data)).tolist()
-    content = data.tobytes()
-    return [content[start:stop] for start, stop in zip(starts, stops) if stop > start]

@@ -7,12 +7,11 @@ from itertools import groupby
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tidemark.functions.csv_text import fit_cells, quoted_line
-from tidemark.functions.names import chunk_file_name, file_stem
 from tidemark.operators.ordering import require_positive
 from tidemark.scratch import materialize
 from tidemark.sources.batches import Batches
@@ -25,41 +24,40 @@ _MANIFEST = pa.schema(
 )
 
 
-def sink_csv_chunks(records: DataFrame, max_records: int) -> DataFrame:
+def sink_csv_chunks(records: DataFrame, max_records: int, chunk_path: Column, with_headers: bool = False) -> DataFrame:
     """Write each file's records as consecutive chunks of `max_records`, and list the chunks.
 
-    `records` has the columns of `CsvScan.records`. The chunks of `<stem>.csv` go into
-    `<stem>_chunks` beside its `path`, as UTF-8 with the header and every field quoted. They
-    replace chunks of the same name. Rows are shuffled by chunk, so a huge file is written by
-    many tasks.
+    `records` has the columns of `CsvScan.records`, read `with_headers` if a file without records is to
+    be written too. `chunk_path`, which may use `chunk_no`, places a chunk relative to the folder of the
+    file's `path`. Chunks are UTF-8 with the header and every field quoted, and replace those of the same
+    name. Rows are shuffled by chunk, so a huge file is written by many tasks.
 
-    The manifest has `file_name`, `chunk_no`, `chunk_path` (relative to the input's folder),
-    `path`, `record_count` and `size`.
+    The manifest has `file_name`, `chunk_no`, `chunk_path`, `path`, `record_count` and `size`.
     """
     require_positive("record limit", max_records)
-    opening = f"IF((record_no - 1) % {max_records} = 0, {quoted_line('header')}, '')"
+    needs_header = f"record_no > {int(with_headers)} AND (record_no - 1) % {max_records} = 0"
+    opening = f"IF({needs_header}, {quoted_line('header')}, '')"
     lines = records.selectExpr(
-        "file_name",
-        "path",
-        f"(record_no - 1) DIV {max_records} + 1 AS chunk_no",
-        "record_no",
+        "* EXCEPT (header, cells)",
+        f"greatest(record_no - 1, 0) DIV {max_records} + 1 AS chunk_no",
         f"concat({opening}, {quoted_line(fit_cells('cells', 'size(header)'))}) AS line",
     )
     ordered = (
         lines.repartition("path", "chunk_no")
         .sortWithinPartitions(F.xxhash64("path", "chunk_no"), "path", "record_no")
-        .withColumn("chunk_path", chunk_file_name(file_stem("file_name"), "chunk_no"))
+        .withColumn("chunk_path", chunk_path)
         .withColumn("path", F.expr("concat(left(path, length(path) - length(file_name)), chunk_path)"))
+        .select(*_CHUNK, "record_no", "line")
     )
-    return materialize(ordered.select(*_CHUNK, "line").mapInArrow(_write_chunks, from_arrow_schema(_MANIFEST)))
+    return materialize(ordered.mapInArrow(_write_chunks, from_arrow_schema(_MANIFEST)))
 
 
-def _runs(batches: Batches) -> Iterator[tuple[dict, pa.Array]]:
-    """Consecutive lines that belong to one chunk, with that chunk's description."""
+def _runs(batches: Batches) -> Iterator[tuple[dict, pa.RecordBatch]]:
+    """Consecutive rows that belong to one chunk, with that chunk's description."""
     for batch in batches:
         stops = pc.run_end_encode(batch["path"]).run_ends.to_pylist()
         for start, stop in zip([0, *stops], stops):
-            yield batch.select(_CHUNK).slice(start, 1).to_pylist()[0], batch["line"][start:stop]
+            yield batch.select(_CHUNK).slice(start, 1).to_pylist()[0], batch[start:stop]
 
 
 def _write_chunks(batches: Batches) -> Batches:
@@ -69,9 +67,9 @@ def _write_chunks(batches: Batches) -> Batches:
         files.make_folder(chunk["path"].rpartition("/")[0])
         record_count = size = 0
         with files.create(chunk["path"]) as stream:
-            for _, lines in runs:
-                record_count += len(lines)
-                text = pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), "")[0]
+            for _, rows in runs:
+                record_count += pc.sum(pc.greater(rows["record_no"], 0)).as_py()
+                text = pc.binary_join(pa.ListArray.from_arrays([0, len(rows)], rows["line"]), "")[0]
                 size += stream.write(text.as_buffer())
         manifest.append({**chunk, "record_count": record_count, "size": size})
     yield pa.RecordBatch.from_pylist(manifest, _MANIFEST)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
 from functools import partial
 
 import pyarrow as pa
@@ -11,21 +13,27 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tidemark.functions.names import MAX_KEY_BYTES, is_storable
 from tidemark.session import parallelism
-from tidemark.sources.batches import Batches, add_columns, extend_rows
+from tidemark.sources.batches import Batches, add_columns, append_values, extend_rows
 from tidemark.sources.paths import Files, qualified
 
 KEY_REFUSED = f"The store takes no key with '/' or over {MAX_KEY_BYTES} bytes."
 
+_WRITES_AT_ONCE = 16
+
 _BODY = pa.schema([("body", pa.binary())])
 _STORE_ERROR = pa.schema([("store_error", pa.string())])
 
 
 @dataclass(frozen=True)
 class ObjectStore:
-    """Objects lie directly under `root`. An object's public address is `base_url` plus its key."""
+    """Objects lie directly under `root`. An object's public address is `base_url` plus its key.
+
+    `client_options` go to the bucket's Arrow client, such as `endpoint_override`, `region` or `role_arn`.
+    """
 
     root: str
     base_url: str
+    client_options: Mapping[str, object] = field(default_factory=dict, repr=False)
 
     def sink_objects(self, objects: DataFrame) -> DataFrame:
         """Write each row's `body` under its `object_key`, replacing any earlier object.
@@ -35,9 +43,10 @@ class ObjectStore:
         in the tasks that hold the bodies, so materialize it once.
         """
         root = qualified(objects.sparkSession, self.root)
-        Files().make_folder(root)
+        Files(self.client_options).make_folder(root)
         schema = StructType([*objects.drop("body").schema, StructField("store_error", StringType())])
-        return objects.withColumn("_storable", is_storable("object_key")).mapInArrow(partial(_put, root), schema)
+        checked = objects.withColumn("_storable", is_storable("object_key"))
+        return checked.mapInArrow(partial(_put, root, self.client_options), schema)
 
     def read_objects(self, keys: DataFrame) -> DataFrame:
         """Add the `body` stored under each row's `object_key`, null if there is no such object.
@@ -46,11 +55,12 @@ class ObjectStore:
         """
         spark = keys.sparkSession
         spread = keys.repartition(parallelism(spark), "object_key").withColumn("_storable", is_storable("object_key"))
-        return add_columns(spread, _BODY, partial(_get, qualified(spark, self.root))).drop("_storable")
+        get = partial(_get, qualified(spark, self.root), self.client_options)
+        return add_columns(spread, _BODY, get).drop("_storable")
 
 
-def _put(root: str, batches: Batches) -> Batches:
-    files = Files()
+def _put(root: str, client_options: Mapping[str, object], batches: Batches) -> Batches:
+    files = Files(client_options)
 
     def put(key: str, storable: bool, body: bytes | None) -> tuple[str | None]:
         if not storable:
@@ -62,12 +72,16 @@ def _put(root: str, batches: Batches) -> Batches:
             return (str(error),)
         return (None,)
 
-    for batch in extend_rows(batches, ["object_key", "_storable", "body"], _STORE_ERROR, put):
-        yield batch.drop_columns(["body", "_storable"])
+    with ThreadPoolExecutor(_WRITES_AT_ONCE) as pool:
+        # A disk answers faster than threads can take turns, while a remote store leaves each one waiting.
+        for_each = map if files.locate(root)[0].type_name == "local" else pool.map
+        for batch in filter(len, batches):
+            errors = list(for_each(put, *batch.select(["object_key", "_storable", "body"]).to_pydict().values()))
+            yield append_values(batch.drop_columns(["body", "_storable"]), _STORE_ERROR, errors)
 
 
-def _get(root: str, batches: Batches) -> Batches:
-    files = Files()
+def _get(root: str, client_options: Mapping[str, object], batches: Batches) -> Batches:
+    files = Files(client_options)
 
     def get(key: str, storable: bool) -> tuple[bytes | None]:
         if not storable:

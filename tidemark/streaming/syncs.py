@@ -5,20 +5,20 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.plans.csv_load import FILE_POSITION, LoadResult, TextRows, file_log
+from tidemark.operators.sparse import cut_down
+from tidemark.plans.csv_load import LoadResult, csv_rows, file_log
 from tidemark.plans.sync import Sync
-from tidemark.scratch import scratch_scope
+from tidemark.scratch import materialize_counting, scratch_scope
 from tidemark.sources.csv_reader import CsvScan
-from tidemark.sources.paths import list_files
+from tidemark.sources.listing import list_files
 from tidemark.sources.tables import AppendTable, Journal
 from tidemark.streaming.runner import StreamRunner
 
 logger = logging.getLogger(__name__)
 
-_BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-
 
 def stream_sync(changes: DataFrame, sync: Sync, runner: StreamRunner) -> StreamingQuery:
     """Apply each increment of a change stream with a record or file sync.
@@ -29,30 +29,37 @@ def stream_sync(changes: DataFrame, sync: Sync, runner: StreamRunner) -> Streami
 
 
 def stream_load_csv(
-    folder: str, target: AppendTable, quarantine: Journal, log: Journal, runner: StreamRunner
+    folder: str, target: AppendTable, quarantine: Journal, log: Journal, runner: StreamRunner, skip_markers: bool = True
 ) -> StreamingQuery:
     """Load every CSV file that appears in `folder` exactly once, and log one summary row for it.
 
     Files must appear whole, as they do when moved into place. An increment's file list,
     quarantine, table rows and log are written in that order under its label, so a replay
-    completes only what is missing.
+    completes only what is missing. Logged files may be moved away, which keeps the listing short.
     """
     spark = log.spark
     file_lists = Journal(spark, f"{runner.checkpoint}/file_lists")
 
-    def load(arrivals: DataFrame, label: str) -> None:
-        logger.info("%d files have arrived in %s.", arrivals.count(), folder)
-        # Spark's file source tells when something has arrived, but not reliably what: it omits empty
-        # files and repeats others next to a name like 'a[1].csv'. The log settles what is new.
-        unlogged = list_files(spark, folder).join(log.entries("file_name STRING"), "file_name", "left_anti")
-        files = file_lists.append(unlogged.hint("rebalance"), label)
-        loaded, quarantined = target.journal.find(label), quarantine.find(label)
-        if loaded is None:
-            with scratch_scope(spark):
-                text = TextRows(CsvScan(files).conformed(target.spec), target.spec, FILE_POSITION)
-                first_uses = text.first_uses(target.keys())
-                quarantined = quarantine.append(text.left_out(first_uses), label)
-                loaded = target.append(text.typed(text.loadable(first_uses)), label)
-        log.append(file_log(LoadResult(loaded, quarantined), files), label)
-
-    return runner.for_each_increment(spark.readStream.load(folder, "binaryFile", _BINARY_FILE).select("path"), load)
+    def arrivals(label: str) -> DataFrame | None:
+        present = list_files(spark, folder, skip_markers)
+        logged = cut_down(log.entries("file_name STRING"), present, ["file_name"])
+        unlogged, count = materialize_counting(present.join(logged, "file_name", "left_anti"), F.lit(True))
+        logger.info("%d files have arrived in %s.", count, folder)
+        return file_lists.append(unlogged, label) if count else None
+
+    def load(_: DataFrame, label: str) -> None:
+        with scratch_scope(spark):
+            files = file_lists.find(label) or arrivals(label)
+            if files is None:
+                return
+            loaded, quarantined = target.journal.find(label), quarantine.find(label)
+            if loaded is None:
+                text = csv_rows(CsvScan(files), target.spec)
+                judged = text.judged(cut_down(target.keys(), text.checked, [target.spec.key]))
+                quarantined = quarantine.append(text.left_out(judged), label)
+                loaded = target.append(text.typed(text.loadable(judged)), label)
+            log.append(file_log(LoadResult(loaded, quarantined), files), label)
+
+    # Spark's file source overlooks empty files and names that begin with '_' or '.', so the stream only
+    # keeps time. At every trigger, the listing decides both whether files have arrived and which.
+    return runner.for_each_increment(spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1), load)
