@@ -13,6 +13,7 @@ from tidemark.crm import FILES, LINKS
 from tidemark.operators.cursor import Cursor
 from tidemark.plans.replica import Replica
 from tidemark.plans.scheduled import Deployment, Settings
+from tidemark.sources.database import DatabaseState, sqlite_database
 
 
 @pytest.fixture(autouse=True)
@@ -57,6 +58,38 @@ def test_sync_and_cursors(settings, replica, tmp_path, capsys):
     assert replica.state.cursor(LINKS.state_name).stamp == datetime(2024, 1, 1, 4)
 
 
+def test_the_commands_write_to_a_database(settings, specs, replica, tmp_path, capsys):
+    with (tmp_path / "settings.toml").open("a") as file:
+        file.write(f'[database]\nsqlite = "{tmp_path}/crm.db"\ncollation = "BINARY"\n')
+    (tmp_path / "people.csv").write_text("id,is_deleted\na,0\nA,1\nb,maybe\n")
+    database = sqlite_database(str(tmp_path / "crm.db"))
+
+    def ask(sql: str) -> list[tuple]:
+        with database.transaction() as session:
+            return session.execute(sql).fetchall()
+
+    main(["set-up-database", *settings, *specs])
+    main(["sync", *settings])
+    main(["load-csv", *settings, *specs, "contact_replica", str(tmp_path / "people.csv")])
+    assert ask("SELECT count(*) > 0 FROM link_replica") == [(1,)]
+    assert ask("SELECT id, is_deleted FROM contact_replica ORDER BY id") == [("A", True), ("a", False)]
+    assert "INDEX" in str(ask("EXPLAIN QUERY PLAN SELECT * FROM version_replica WHERE content_document_id = 'D1'"))
+    assert 'COLLATE "BINARY"' in str(ask("SELECT sql FROM sqlite_master WHERE name = 'link_replica'"))
+    assert replica.state.rows() == [] and replica.links.read().isEmpty()
+
+    state = DatabaseState(database)
+    files, links = state.cursor(FILES.state_name), state.cursor(LINKS.state_name)
+    main(["cursors", *settings, "--seed", "--reset", LINKS.state_name, "2024-01-01T04:00:00"])
+    assert state.cursor(LINKS.state_name) == Cursor(datetime(2024, 1, 1, 4), links.record_id)
+    assert state.cursor(FILES.state_name) == files and files.record_id in capsys.readouterr().out
+
+
+def test_normalize(tmp_path):
+    (tmp_path / "a.csv").write_bytes('size\n5" disk\n'.encode("utf-16"))
+    main(["normalize-csv", str(tmp_path / "a.csv"), str(tmp_path / "out"), "--quarantine", str(tmp_path / "aside")])
+    assert (tmp_path / "out" / "a.csv").read_text() == '"size"\n"5"" disk"\n'
+
+
 def test_stream(spark, settings, replica, tmp_path):
     feed_of(spark, LINKS, change("a", 1)).write.parquet(str(tmp_path / "landing"))
     main(["stream", *settings, "links", str(tmp_path / "landing")])

@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.crm import FILES, LINKS
 from tidemark.operators.ordering import preview_first_n
 from tidemark.plans.csv_load import load_csv
-from tidemark.plans.csv_split import CHUNK_RECORDS, split_csv
+from tidemark.plans.csv_split import CHUNK_RECORDS, normalize_csv, split_csv
 from tidemark.plans.scheduled import SYNC_NAMES, Deployment, Settings
-from tidemark.plans.setup import create_tables
+from tidemark.plans.setup import create_tables, prepare_database
 from tidemark.queries import audits, contacts, feeds, syncs, tables
-from tidemark.session import build_session
+from tidemark.session import build_session, small_frame
+from tidemark.sources.state import STATE_TABLE
+from tidemark.sources.tables import Journal
 from tidemark.specs import table_specs
 from tidemark.streaming.runner import StreamRunner, read_feed_stream
 from tidemark.streaming.syncs import stream_sync
@@ -52,20 +54,20 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _cursors(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Show the cursors, after seeding or resetting them if asked."""
-    state = _deployment(spark, arguments).replica.state
+    state = _deployment(spark, arguments).state
     if arguments.seed:
         state.seed([FILES.state_name, LINKS.state_name])
     if arguments.reset:
         state.reset({name: datetime.fromisoformat(time) for name, time in arguments.reset})
-    state.read().show(truncate=False)
+    small_frame(spark, state.rows(), STATE_TABLE.schema).show(truncate=False)
 
 
 def _load_csv(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Append CSV files to a typed table of the replica, and quarantine the rows that do not fit."""
-    replica = _deployment(spark, arguments).replica
+    deployment = _deployment(spark, arguments)
     spec = table_specs(spark.read.parquet(arguments.specs))[arguments.table]
-    journals = replica.journal(f"{spec.name}_quarantine"), replica.journal(f"{spec.name}_load_log")
-    log = load_csv(arguments.paths, replica.append_table(spec), *journals)
+    journals = (deployment.replica.journal(f"{spec.name}_{kind}") for kind in ("quarantine", "load_log"))
+    log = load_csv(arguments.paths, deployment.load_target(spec), *journals, not arguments.all_files)
     log.orderBy("file_name").show(truncate=False)
     if log.where("error IS NULL").isEmpty():
         raise SystemExit("No file has any records.")
@@ -73,11 +75,27 @@ def _load_csv(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _split_csv(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Split CSV files into numbered chunks beside them, each with the header."""
-    manifest = split_csv(spark, arguments.paths, arguments.max_records)
+    quarantine = Journal(spark, arguments.quarantine) if arguments.quarantine else None
+    manifest = split_csv(spark, arguments.paths, arguments.max_records, quarantine, not arguments.all_files)
     manifest.orderBy("file_name", "chunk_no").select("chunk_path", "record_count").show(truncate=False)
     print(f"{manifest.count()} chunks written")
 
 
+def _normalize_csv(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Rewrite hand-edited CSV files as well-formed UTF-8, and count their records by what became of them."""
+    quarantine = Journal(spark, arguments.quarantine)
+    records = normalize_csv(arguments.path, arguments.output, quarantine, skip_markers=not arguments.all_files)
+    records.groupBy("status").count().show()
+
+
+def _set_up_database(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Give the deployment's database the tables, columns and cursor that it lacks."""
+    database = Settings.from_file(arguments.settings).database
+    if database is None:
+        raise ValueError("Missing settings: database.")
+    prepare_database(database, table_specs(spark.read.parquet(arguments.specs)).values())
+
+
 def _create_tables(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Create the declared tables in Spark's catalog, unless they exist."""
     specs = table_specs(spark.read.parquet(arguments.specs))
@@ -113,6 +131,8 @@ def _parser() -> argparse.ArgumentParser:
     settings.add_argument("--settings", required=True, help="TOML file that describes the deployment")
     specs = argparse.ArgumentParser(add_help=False)
     specs.add_argument("--specs", required=True, help="Parquet table with one row per declared column")
+    listing = argparse.ArgumentParser(add_help=False)
+    listing.add_argument("--all-files", action="store_true", help="read names like _SUCCESS and .x.crc too")
 
     def command(name: str, run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
@@ -131,13 +151,21 @@ def _parser() -> argparse.ArgumentParser:
     cursors.add_argument("--seed", action="store_true", help="add an empty cursor for each feed without one")
     cursors.add_argument("--reset", nargs=2, action="append", metavar=("NAME", "TIME"), help="set a cursor")
 
-    load = command("load-csv", _load_csv, settings, specs)
+    load = command("load-csv", _load_csv, settings, specs, listing)
     load.add_argument("table", help="a table that --specs declares")
     load.add_argument("paths", nargs="+", help="files, or folders of files")
 
-    split = command("split-csv", _split_csv)
+    split = command("split-csv", _split_csv, listing)
     split.add_argument("paths", nargs="+", help="files, or folders of files")
     split.add_argument("--max-records", type=int, default=CHUNK_RECORDS)
+    split.add_argument("--quarantine", help="a folder for records whose quotes never close, which else stop the job")
+
+    normalize = command("normalize-csv", _normalize_csv, listing)
+    normalize.add_argument("path", help="a file, or a folder of files")
+    normalize.add_argument("output", help="the folder of the rewritten files")
+    normalize.add_argument("--quarantine", required=True, help="a folder for records whose quotes never close")
+
+    command("set-up-database", _set_up_database, settings, specs)
 
     create = command("create-tables", _create_tables, specs)
     create.add_argument("database")

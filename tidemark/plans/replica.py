@@ -17,6 +17,9 @@ from tidemark.sources.state import STATE_TABLE, SyncState
 from tidemark.sources.tables import AppendTable, BucketedTable, Journal, SnapshotTable
 from tidemark.specs import TableSpec
 
+LINK_LEDGER = "link_ledger"
+FILE_LEDGER = "file_ledger"
+
 
 class Replica:
     """Tables, cursors, ledgers and quarantines, each in a subfolder of `root` that bears its name.
@@ -65,7 +68,7 @@ class Replica:
         return SyncState(self.spark, self.path(STATE_TABLE.name), self._initial(STATE_TABLE.name))
 
     def link_sync(self, options: SyncOptions = SyncOptions()) -> RecordSync:
-        return RecordSync(LINKS, self.links, self.journal("link_ledger"), options)
+        return RecordSync(LINKS, self.links, self.journal(LINK_LEDGER), options)
 
     def file_sync(self, store: ObjectStore, downloader: Downloader, options: SyncOptions = SyncOptions()) -> FileSync:
-        return FileSync(self.versions, store, downloader, self.journal("file_ledger"), options)
+        return FileSync(self.versions, store, downloader, self.journal(FILE_LEDGER), options)

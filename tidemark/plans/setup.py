@@ -1,20 +1,24 @@
-"""Creating and migrating the replica's catalog tables. Both are safe to run again."""
+"""Creating and migrating the replica's tables, in Spark's catalog or a database. All of it is safe to run again."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.crm import OBJECT_URL
+from tidemark.crm import LINK_TABLE, OBJECT_URL, VERSION_TABLE, VERSIONS
 from tidemark.functions.names import object_owner, object_url
 from tidemark.functions.sql import quote_name, quote_text
 from tidemark.operators.latest import latest_per_key
+from tidemark.plans.file_sync import DOCUMENT
 from tidemark.session import small_frame
 from tidemark.sources.catalog import add_column_if_missing, describe_table, ensure_table, switch_location
+from tidemark.sources.database import Database, DatabaseState
 from tidemark.sources.paths import qualified
+from tidemark.sources.state import STATE_TABLE
 from tidemark.sources.tables import Journal
 from tidemark.specs import TableSpec
 
@@ -26,6 +30,19 @@ def create_tables(spark: SparkSession, database: str, location: str, specs: Iter
         ensure_table(spark, f"{database}.{spec.name}", spec)
 
 
+def prepare_database(database: Database, specs: Iterable[TableSpec] = (), now: datetime | None = None) -> None:
+    """Make a new or older database ready for the jobs, keeping every row.
+
+    It gets the tables of `specs` and those of the syncs, the version table's URL column and its index on
+    documents, and an empty cursor for the file sync, each only if missing.
+    """
+    for spec in {spec.name: spec for spec in (LINK_TABLE, VERSION_TABLE, STATE_TABLE, *specs)}.values():
+        database.create_table(spec)
+    database.add_column_if_missing(VERSION_TABLE.name, OBJECT_URL)
+    database.create_index(VERSION_TABLE.name, DOCUMENT)
+    DatabaseState(database).seed([VERSIONS.state_name], now)
+
+
 def describe_tables(spark: SparkSession, database: str, names: Iterable[str]) -> DataFrame:
     """One row per column as the catalog describes it, with its table's row count as `table_rows`."""
     specs = [describe_table(spark, f"{database}.{name}") for name in names]
