@@ -83,6 +83,7 @@ class _Maker:
                 {"row_no": -1, "file_name": "clean.csv", "id": "CONclean"},
             ],
             "csv_files": self.csv_files(),
+            "crm_pages": map(self.recorded_page, range(300)),
         }
 
     def pick(self, *choices):
@@ -164,6 +165,20 @@ class _Maker:
         )
         return self.pick(line, line, line, self.pick("", "null", f"[{line}]", line[:-1], line + "x", f"{line},{line}"))
 
+    def recorded_page(self, number: int) -> dict:
+        query = self.random.randrange(40)
+        records = [{"Id": self.id("LNK", 60), "SystemModstamp": self.stamp()} for _ in range(self.pick(0, 1, 3))]
+        page = json.dumps({"done": self.pick(False, False, True), "records": records})
+        broken = ["", "[]", page[:-2], page + "]", '{"done":true}', '{"done":"true","records":[]}']
+        return {
+            "response_no": 900 - number,
+            "query_no": query,
+            "object_name": ["ContentDocumentLink", "ContentVersion", "Other"][query % 3],
+            "page_no": self.pick(1, 2, 3, 4),
+            "http_status": self.pick(200, 200, 200, 200, 503),
+            "body": self.pick(page, page, page, self.pick(*broken, '{"done":true,"records":[{},null,1]}')),
+        }
+
     def contact(self, id_: str) -> dict:
         filled = {name: self.pick(*VALUES.get(kind, TEXTS[:10])) for name, kind in self.some_columns().items()}
         links = {name: self.pick(None, "", self.id("CON", 45)) for name in ("master_record_id", "reports_to_id")}

@@ -16,12 +16,28 @@ from tidemark.plans.sync import LEDGER_BATCH_SIZE
 from tidemark.queries.dataset import Dataset
 from tidemark.reports import drift, estimates, exports, feeds, forecasts
 from tidemark.sources import json_lines
+from tidemark.sources.recorded_pages import recorded_changes, usable_responses
 from tidemark.specs import FeedSpec
 
 _LINK_IDS = ("id", "linked_entity_id", "content_document_id")
 _EXPORT_RECORDS = 5_000
 
 
+def extract_recorded_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land and list both feeds' records from the completely recorded queries. The other queries are set aside."""
+    data = Dataset(spark, data_dir)
+    recording = data.table("crm_pages")
+    responses = usable_responses(recording, data.replica.journal("incomplete_queries"))
+    shown = ["query_no", "page_no", "record_no", "id", "content_document_id", "is_deleted", "system_modstamp"]
+    links, versions = (
+        data.replica.journal(f"{feed.name}_extracts")
+        .append(recorded_changes(recording, responses, feed))
+        .select(F.lit(feed.name).alias("feed"), *shown)
+        for feed in (LINKS, VERSIONS)
+    )
+    return links.union(versions)
+
+
 def cursor_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's start point and the changes waiting behind it."""
     data = Dataset(spark, data_dir)

@@ -51,8 +51,8 @@ NORMALIZE_STAMPS = rf"""WITH objects AS (
             AS object FROM link_json),
     stamps AS (
         SELECT *, object ->> 'SystemModstamp' AS raw,
-            CASE WHEN regexp_full_match(raw, '-?\d+(\.\d+)?') THEN try_cast(split_part(raw, '.', 1) AS BIGINT) END
-                AS epoch_millis,
+            CASE WHEN regexp_full_match(raw, '-?\d+(\.\d+)?') THEN try_cast(split_part(raw, '.', 1) AS BIGINT)
+                - regexp_matches(raw, '^-.*\..*[1-9]')::INTEGER END AS epoch_millis,
             CASE WHEN regexp_full_match(raw, '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?')
                 THEN epoch_us(date_trunc('millisecond', try_cast(raw AS TIMESTAMPTZ))) // 1000 END AS iso_millis,
             coalesce(epoch_millis, iso_millis) AS system_modstamp
@@ -159,3 +159,21 @@ LINKS_AT_MONTH_END = f"""WITH changes AS (
     SELECT month_start, count(*) FILTER (gone IS NOT TRUE) AS live_links, count(*) FILTER (gone) AS deleted_links,
         count(*) FILTER (first_month = month_start) AS new_links
     FROM states GROUP BY month_start"""
+
+EXTRACT_RECORDED_CHANGES = """WITH parsed AS (
+        SELECT *, CASE WHEN json_valid(body) THEN body END AS page FROM crm_pages WHERE http_status < 400),
+    answers AS (
+        SELECT *, page -> '$.records[*]' AS records FROM parsed
+        WHERE json_type(page, 'done') = 'BOOLEAN' AND json_type(page, 'records') = 'ARRAY'
+            AND len(list_filter(json_type(page, '$.records[*]'), lambda kind: kind <> 'OBJECT')) = 0
+        QUALIFY response_no = min(response_no) OVER (PARTITION BY query_no, page_no)),
+    ended AS (SELECT *, min(page_no) FILTER ((page ->> 'done') = 'true') OVER (PARTITION BY query_no) AS last_page
+              FROM answers),
+    complete AS (SELECT * FROM ended WHERE page_no <= last_page
+                 QUALIFY count(*) OVER (PARTITION BY query_no) = last_page)
+    SELECT if(object_name = 'ContentVersion', 'version', 'link') AS feed, query_no, page_no, record_no,
+        record ->> 'Id' AS id, record ->> 'ContentDocumentId' AS content_document_id,
+        (record ->> 'IsDeleted')::BOOLEAN AS is_deleted, (record ->> 'SystemModstamp')::BIGINT AS system_modstamp
+    FROM (SELECT * EXCLUDE (body, page, records), unnest(records) AS record,
+              generate_subscripts(records, 1)::INTEGER AS record_no
+          FROM complete WHERE object_name IN ('ContentDocumentLink', 'ContentVersion'))"""
