@@ -73,6 +73,15 @@ def test_crowded_sets_in_small_tiles_equal_brute_force(spark, as_if_large, monke
     assert groups(jaccard_join(corpus(spark, texts), 1, threshold)) == plain_groups(texts, 1, threshold)
 
 
+def test_every_link_can_be_listed(spark):
+    draw = random.Random(3)
+    texts = sorted({edited(prose(size, size), draw, draw.randint(0, size // 20)) for size in (40, 130) * 40})
+    pairs = combinations(enumerate(plain_set(text, 5) for text in texts), 2)
+    similarities = [(a, b, len(one & other) / len(one | other)) for (a, one), (b, other) in pairs]
+    expected = [link for link in similarities if link[2] >= 0.75]
+    assert rows(jaccard_join(corpus(spark, texts), every_link=True).links) == expected
+
+
 def test_a_large_group_takes_few_links_and_each_is_true(spark):
     draw = random.Random(2)
     texts = [edited(prose("base", 200), draw, id_ % 3) for id_ in range(900)]

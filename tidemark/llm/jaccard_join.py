@@ -42,19 +42,20 @@ class NearDuplicates:
 
     `documents` has `doc_id`, `n_shingles`, and the least id with the same set (`class_id`) and within
     reach by links (`component_id`). `links` has `class_a`, `class_b` and their `similarity` for enough
-    of the similar pairs to connect every component.
+    of the similar pairs to connect every component, or for all of them if that was asked for.
     """
 
     documents: DataFrame
     links: DataFrame
 
 
-def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> NearDuplicates:
+def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.75, every_link: bool = False) -> NearDuplicates:
     """Link documents whose sets of `width`-word shingles have a similarity of `threshold` or more.
 
     A-Z count as lower case, and shingles compare by 64-bit hashes. A text with fewer words is one
     shingle. A text without words has an empty set and is linked with nothing. A null id never names a
-    class or component that has another.
+    class or component that has another. `every_link` changes no component, and costs as much as there
+    are similar pairs of different sets.
     """
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("The threshold must be above 0 and at most 1, and a shingle must have a word.")
@@ -68,9 +69,9 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> Ne
     )
     sets = _sets_that_may_link(texts, classes, width, least)
     stars = materialize(candidate_stars(sets, least))
-    links = materialize(_link_to_hubs(stars, sets, least))
+    links = materialize(_link_to_hubs(stars.limit(0) if every_link else stars, sets, least))
     components = connected_components(links)
-    further, found = materialize_counting(_link_outsiders(stars, sets, components, least), F.lit(True))
+    further, found = materialize_counting(_link_outsiders(stars, sets, components, least, every_link), F.lit(True))
     if found:
         links = links.unionByName(further)
         components = connected_components(links)
@@ -125,7 +126,9 @@ def _link_to_hubs(stars: DataFrame, sets: DataFrame, least: Fraction) -> DataFra
     return similar.selectExpr("a", "b", "common / either AS similarity")
 
 
-def _link_outsiders(stars: DataFrame, sets: DataFrame, components: DataFrame, least: Fraction) -> DataFrame:
+def _link_outsiders(
+    stars: DataFrame, sets: DataFrame, components: DataFrame, least: Fraction, every_link: bool
+) -> DataFrame:
     """Links between the components that meet at a hub. Outsiders are the rows of a tile, all members its columns."""
     sizes = sets.select("node", "size").join(components, "node", "left")
     around = stars.join(sizes, "node").selectExpr("hub", "node", "size", "coalesce(component, node) AS component")
@@ -148,12 +151,12 @@ def _link_outsiders(stars: DataFrame, sets: DataFrame, components: DataFrame, le
     return (
         met.selectExpr("hub", "node", "component", "size", "shingles", places)
         .groupBy("hub", "i", "j")
-        .applyInArrow(lambda tile: _link_tile(tile, least), "a BIGINT, b BIGINT, similarity DOUBLE")
+        .applyInArrow(lambda tile: _link_tile(tile, least, every_link), "a BIGINT, b BIGINT, similarity DOUBLE")
     )
 
 
-def _link_tile(tile: pa.Table, least: Fraction) -> pa.Table:
-    """One link for each two components that the tile joins, so fewer links than it has sets."""
+def _link_tile(tile: pa.Table, least: Fraction, every_link: bool) -> pa.Table:
+    """Unless every link is wanted, one for each two components that the tile joins: fewer than it has sets."""
     tile = tile.sort_by([("is_row", "ascending"), ("node", "ascending")])
     columns = len(tile) - pc.sum(tile["is_row"]).as_py()
     nodes, components, sizes = (tile[name].to_numpy().copy() for name in ("node", "component", "size"))
@@ -171,7 +174,8 @@ def _link_tile(tile: pa.Table, least: Fraction) -> pa.Table:
         similar = np.flatnonzero(apart & _reaches(common, union, least))
         for column in similar[is_first(components[similar])]:
             links.append({"a": nodes[row], "b": nodes[column], "similarity": common[column] / union[column]})
-        components[np.isin(components, components[similar])] = components[row]
+        if not every_link:
+            components[np.isin(components, components[similar])] = components[row]
     return pa.Table.from_pylist(links, _LINKS)
 
 
