@@ -14,7 +14,7 @@ from tidemark.llm.line_dedup import dedup_lines
 from tidemark.llm.queries import TOXIC_FROM, read_documents, read_table, standard_mix, standard_piece_model
 from tidemark.llm.tokenizing import encode_texts
 from tidemark.llm.toxicity import fit_toxicity, score_toxicity
-from tidemark.scratch import materialize
+from tidemark.scratch import scratch_folder, scratch_scope
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -56,10 +56,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply all stages to the folder's `documents`. A stage's intermediates go once its result is written."""
+    docs, root = read_documents(spark, sf_dir), scratch_folder(spark, "pipeline")
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{root}/{name}")
+        docs = spark.read.parquet(f"{root}/{name}")
     return docs
 
 
