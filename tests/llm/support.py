@@ -18,7 +18,7 @@ ODD_TEXTS = [
     "\n\n",
     "one",
     "12 345 !?",
-    "Ünï cödé 漢字 🙂 no break a\x00b \x1cx y",
+    "Ünï cödé 漢字 🙂 no\u00a0break a\x00b \x1cx\u2028y",
     "x" * 100_000,
     "ab " * 40_000,
 ]
