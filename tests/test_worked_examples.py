@@ -201,7 +201,7 @@ def test_profile_contact_export(run):
 
 
 def test_conform_csv_headers(run):
-    texts = {"a": '﻿\nID,"x,\ny",id,Last_Name\r\n1', "b": ' id,5" disk,is_deleted\n"', "c": ""}
+    texts = {"a": '\ufeff\nID,"x,\ny",id,Last_Name\r\n1', "b": ' id,5" disk,is_deleted\n"', "c": ""}
     files = [{"file_name": name, "target_table": "contact_replica", "file_text": text} for name, text in texts.items()]
     other = {"file_name": "d", "file_text": "id"}
     assert run(contacts.conform_csv_headers, column_specs=SPECS, csv_files=[*files, other]) == [

@@ -21,8 +21,14 @@ _FIRST_RECORD = rf"\A\x{{FEFF}}?+(?:\r?\n)*+({_CELL_IN_FILE}(?:,{_CELL_IN_FILE})
 
 def split_cells(record: str) -> str:
     """The cells of one record. Each is its quoted part, if it begins with one, and whatever follows that."""
-    parts = f"""regexp_extract_all(concat({record}, ','), r'(?:"({_QUOTED_TEXT})")?+([^,]*+),'"""
-    return f"""zip_with({parts}, 1), {parts}, 2), (_quoted, _bare) -> concat(replace(_quoted, '""', '"'), _bare))"""
+    unquoted = rf"""CASE
+        WHEN NOT startswith(_cell, '"') THEN _cell
+        WHEN locate('"', _cell, 2) = length(_cell) THEN replace(_cell, '"', '')
+        ELSE replace(regexp_extract(_cell, r'\A"({_QUOTED_TEXT})'), '""', '"')
+            || regexp_replace(_cell, r'\A"{_QUOTED_TEXT}"?', '')
+    END"""
+    cells = f"""regexp_extract_all(concat({record}, ','), r'((?:"{_QUOTED_TEXT}")?+[^,]*+),')"""
+    return f"transform({cells}, _cell -> {unquoted})"
 
 
 def parse_record(record: str) -> str:

@@ -223,7 +223,8 @@ class BucketedTable(SnapshotTable):
     def _merged(self, stored: DataFrame, winners: DataFrame, version_col: str) -> DataFrame:
         # A broadcast merge would write the new keys from tasks of their own, as further files in every bucket.
         with session_settings(self.spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-            return merge_newer_wins(stored, winners, self.spec.key, version_col)
+            by_bucket = winners.repartition(self.buckets, self.spec.key)
+            return merge_newer_wins(stored, by_bucket, self.spec.key, version_col)
 
     def _open(self, snapshot: Commit, schema: StructType) -> DataFrame:
         if snapshot.label is None:
