@@ -50,8 +50,8 @@ def write_packages(pages: DataFrame, folder: str, options: ArchiveOptions | None
     cannot stand in a header are percent-encoded. Rows repeated in full give equal records. Other columns
     are ignored, and no rows give no package.
 
-    Each task writes its own packages, and a repeated task replaces them whole. Names are new on every call,
-    so read the packages that the result lists.
+    Every attempt of a task writes packages under names of its own, and the result lists only those of the
+    attempts that succeeded. So read what it lists, and not the whole folder.
     """
     options = options or ArchiveOptions()
     spark = pages.sparkSession
@@ -71,7 +71,7 @@ def write_packages(pages: DataFrame, folder: str, options: ArchiveOptions | None
         blocks = (batch[block] for batch in batches for block in text_blocks(batch["payload"]))
         waiting = chain.from_iterable(block.to_pylist() for block in blocks)
         for number, first in enumerate(waiting):
-            path = f"{root}/{run}-{TaskContext.get().partitionId():06d}-{number:03d}.wacz"
+            path = f"{root}/{run}-{TaskContext.get().taskAttemptId():08d}-{number:03d}.wacz"
             files.make_folder(root)
             with files.create(path) as stream:
                 records = _write_package(stream, chain([first], waiting), options)
