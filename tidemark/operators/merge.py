@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.sql import quote_name
 from tidemark.functions.stamps import time_literal, utc_now
 from tidemark.operators.skew import fits_broadcast, lookup_join
-from tidemark.operators.sparse import cut_down
+from tidemark.operators.sparse import cut_down, sparse_anti_join
 
 INSERTED = "inserted"
 UPDATED = "updated"
@@ -34,10 +34,21 @@ def merge_newer_wins(target: DataFrame, source: DataFrame, key: str, version_col
 
 
 def winning_rows(target: DataFrame, source: DataFrame, key: str, version_col: str) -> DataFrame:
-    """The source rows that `merge_newer_wins` would apply. Only their own stored keys and versions are joined."""
-    version = quote_name(version_col)
-    stored = cut_down(target.select(key, F.struct(version).alias("_stored")), source, [key])
-    return source.join(stored, key, "left").where(f"_stored IS NULL OR _stored.{version} < {version}").drop("_stored")
+    """Only the rows that `merge_newer_wins` inserts or updates. Stored rows of other keys end at the scan."""
+    version, kept = quote_name(version_col), target.drop(*source.columns).columns
+    stored = target.select(key, F.struct(version, *map(quote_name, kept)).alias("_stored"))
+    columns = [f"_stored.{quote_name(name)}" if name in kept else quote_name(name) for name in target.columns]
+    return (
+        source.join(cut_down(stored, source, [key]), key, "left")
+        .where(f"_stored IS NULL OR _stored.{version} < {version}")
+        .selectExpr(*columns, f"IF(_stored IS NULL, '{INSERTED}', '{UPDATED}') AS action")
+    )
+
+
+def replace_rows(target: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Put whole `rows` that carry their `action` into the table. Stored rows of other keys are not shuffled."""
+    kept = sparse_anti_join(target, rows, [key]).select(*map(quote_name, target.columns))
+    return kept.withColumn("action", F.lit(UNCHANGED)).unionByName(rows)
 
 
 def upsert_overwrite(target: DataFrame, source: DataFrame, key: str) -> DataFrame:

@@ -47,12 +47,21 @@ def may_be_among(keys: DataFrame, on: Sequence[str]) -> Column:
 
 def cut_down(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """The `rows` whose key occurs in `keys`, found without a shuffle. Beyond the broadcast limit a few others stay."""
-    keys = keys.select(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+    keys = _typed_like(rows, keys, on)
     if fits_broadcast(keys):
         return rows.join(F.broadcast(keys), list(on), "left_semi").select(*map(quote_name, rows.columns))
     return rows.where(may_be_among(keys, on))
 
 
+def sparse_anti_join(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The `rows` whose key is not in `keys`. Only those that may be are ever shuffled."""
+    keys = _typed_like(rows, keys, on)
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), list(on), "left_anti")
+    may_match = may_be_among(keys, on)
+    return rows.where(may_match).join(keys, list(on), "left_anti").unionByName(rows.where(~may_match))
+
+
 def sparse_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Column | str) -> DataFrame:
     """A many-to-one left join in which rows without a match go past the shuffle.
 
@@ -64,3 +73,7 @@ def sparse_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by
     may_match = may_be_among(lookup, on)
     joined = salted_join(rows.where(may_match), lookup, on, spread_by)
     return joined.unionByName(rows.where(~may_match), allowMissingColumns=True)
+
+
+def _typed_like(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    return keys.select(*(F.col(name).cast(rows.schema[name].dataType) for name in on))

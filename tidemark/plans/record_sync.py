@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidemark.crm import INITIAL_TIME
 from tidemark.functions.stamps import MILLISECOND, to_epoch_ms
 from tidemark.operators.ledger import screen_changes, succeeded
-from tidemark.operators.merge import UNCHANGED, merge_newer_wins, winning_rows
+from tidemark.operators.merge import replace_rows, winning_rows
 from tidemark.operators.validation import newest_changes
 from tidemark.plans.sync import Sync, SyncOptions, SyncResult, SyncTarget
 from tidemark.scratch import materialize, materialize_counting, scratch_scope
@@ -87,5 +87,6 @@ def recover_late_changes(
     late = newest_changes(source.where(period), feed)
     stored = target.read().withColumn("previous_stamp", F.col(feed.stamp))
     repairs, count = materialize_counting(winning_rows(stored, late, feed.key, feed.stamp), F.lit(True))
-    merged = merge_newer_wins(stored, repairs, feed.key, feed.stamp)
-    return target.replace(merged).rows.where(F.col("action") != UNCHANGED) if count else merged.limit(0)
+    if count:
+        target.replace(replace_rows(stored, repairs, feed.key).drop("previous_stamp"))
+    return repairs

@@ -40,8 +40,7 @@ def merge_versions_newer_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the whole version feed into the version table, within its length limits and keeping stored URLs."""
     data = Dataset(spark, data_dir)
     table = data.replica.snapshot_table(data.specs[VERSION_TABLE.name])
-    RecordSync(VERSIONS, table, data.replica.journal("version_ledger"), TRIAL).apply(data.feed(VERSIONS))
-    return table.read_with_actions()
+    return RecordSync(VERSIONS, table, data.replica.journal("version_ledger"), TRIAL).apply(data.feed(VERSIONS)).table
 
 
 def insert_missing_versions(spark: SparkSession, data_dir: str) -> DataFrame:

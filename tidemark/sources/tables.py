@@ -17,10 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tidemark.functions.sql import quote_name, quote_text
-from tidemark.operators.merge import INSERTED, UNCHANGED, UPDATED, merge_newer_wins, update_from_join, winning_rows
+from tidemark.operators.merge import (
+    INSERTED,
+    UNCHANGED,
+    UPDATED,
+    merge_newer_wins,
+    replace_rows,
+    update_from_join,
+    winning_rows,
+)
 from tidemark.operators.ordering import require_positive
-from tidemark.operators.skew import fits_broadcast
-from tidemark.operators.sparse import may_be_among
 from tidemark.scratch import materialize_counting
 from tidemark.session import session_settings, small_frame
 from tidemark.sources.paths import child_names, exists, qualified
@@ -182,12 +188,7 @@ class SnapshotTable:
         return [commit.folder for commit in self.journal.commits()][1:]
 
     def _merged(self, stored: DataFrame, winners: DataFrame, version_col: str) -> DataFrame:
-        """Even if the winners are too many to broadcast, the rows that they leave alone go past the shuffle."""
-        if fits_broadcast(winners) or fits_broadcast(stored):
-            return merge_newer_wins(stored, winners, self.spec.key, version_col)
-        touched = may_be_among(winners.to(self.spec.schema), [self.spec.key])
-        merged = merge_newer_wins(stored.where(touched), winners, self.spec.key, version_col)
-        return merged.union(stored.where(~touched).withColumn("action", F.lit(UNCHANGED)))
+        return replace_rows(stored, winners, self.spec.key)
 
     def _open(self, snapshot: Commit, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(snapshot.folder)
@@ -223,7 +224,7 @@ class BucketedTable(SnapshotTable):
     def _merged(self, stored: DataFrame, winners: DataFrame, version_col: str) -> DataFrame:
         # A broadcast merge would write the new keys from tasks of their own, as further files in every bucket.
         with session_settings(self.spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-            by_bucket = winners.repartition(self.buckets, self.spec.key)
+            by_bucket = winners.drop("action").repartition(self.buckets, self.spec.key)
             return merge_newer_wins(stored, by_bucket, self.spec.key, version_col)
 
     def _open(self, snapshot: Commit, schema: StructType) -> DataFrame:
