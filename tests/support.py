@@ -13,6 +13,7 @@ from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
@@ -129,6 +130,19 @@ def feed_of(spark: SparkSession, feed: FeedSpec, *changes: dict) -> DataFrame:
     return table_of(spark, feed.schema, deliveries)
 
 
+def lose_first_attempts(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Make the first attempt of every writing task die after its side effects."""
+
+    def die_at_the_end(batches: Iterator) -> Iterator:
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("lost by the test")
+
+    frame = type(spark.range(0))
+    writer = frame.write.fget
+    monkeypatch.setattr(frame, "write", property(lambda df: writer(df.mapInArrow(die_at_the_end, df.schema))))
+
+
 def fail_once(monkeypatch: pytest.MonkeyPatch, owner: object, method: str) -> None:
     """Make the next call of a method raise, as if the process had been stopped there."""
     original = getattr(owner, method)

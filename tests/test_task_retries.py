@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark import TaskContext
 
 from tests.support import assert_matches_sql, at, change, data_dir, feed_of, rows
 from tidemark.crm import LINK_TABLE, LINKS
@@ -14,15 +13,8 @@ from tidemark.sources.tables import Journal
 
 
 @pytest.fixture(autouse=True)
-def lose_first_attempts(spark, monkeypatch):
-    def die_at_the_end(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise ConnectionError("lost by the test")
-
-    frame = type(spark.range(0))
-    writer = frame.write.fget
-    monkeypatch.setattr(frame, "write", property(lambda df: writer(df.mapInArrow(die_at_the_end, df.schema))))
+def lost_tasks(spark, monkeypatch):
+    lose_first_attempts(spark, monkeypatch)
 
 
 @pytest.mark.parametrize(
