@@ -33,7 +33,7 @@ def test_whole_units_equal_a_plain_search(spark, as_if_large, unit, border):
 
 def test_passages_pasted_inside_lines_are_cut_from_later_documents_only(spark):
     passages = [". ".join(prose((no, part), 11) for part in range(5)) + "." for no in range(30)]
-    passages += [prose(("unpunctuated", no), 200) for no in range(10)]
+    passages += [prose(("unpunctuated", no), 80) for no in range(10)]
     hosts = [f"{prose(id_, 40)} {passages[id_ % 40]} {prose(~id_, 40)}" for id_ in range(120)]
     clean = [f"Thanks for reading this.\n{prose(('clean', no), 200)}. Yes. No." for no in range(30)]
     result = rows(dedup_passages(corpus(spark, hosts + clean)), "doc_id", "text", "removed_words")
@@ -46,13 +46,13 @@ def test_passages_pasted_inside_lines_are_cut_from_later_documents_only(spark):
 
 
 def test_a_rank_overrides_the_ids_and_a_text_can_repeat_itself(spark):
-    line = prose(0, 25)
+    line = prose(0, 35)
     result = dedup_passages(corpus(spark, [line, f"{line}\n{line}"]), "line", rank=-F.col("doc_id"))
     assert rows(result, "doc_id", "text") == [(0, ""), (1, f"{line}\n")]
 
 
 def test_odd_rows(spark):
-    line, short = prose(0, 25), ODD_TEXTS[:-1]
+    line, short = prose(0, 35), ODD_TEXTS[:-1]
     given = [(None, line), (None, line), *enumerate(short), (20, line), (20, line), (21, prose(1, 60_000))]
     result = dedup_passages(with_clutter(documents(spark, given), "removed_spans", "rank"))
     assert rows(result, "doc_id", "text") == [(id_, "" if id_ == 20 else text) for id_, text in given]

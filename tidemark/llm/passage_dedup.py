@@ -4,8 +4,8 @@ Texts are cut into units, each unit is normalised and hashed to 128 bits, and th
 over the whole corpus. The earliest occurrence of a unit stays, and later ones are cut out by offset.
 
 A passage pasted into the middle of a line shares no whole line with its origin. Clauses find it: they
-end with a line, with a sentence, or after a pair of words that its hash picks. Those borders depend on
-the passage alone, so all of its clauses match wherever it stands, except for one at either edge.
+end with a line or a sentence and, far from any such end, after a pair of words that its hash picks. Borders
+depend only on the words around them, so a passage's clauses match wherever it stands, except at its edges.
 """
 
 from __future__ import annotations
@@ -27,7 +27,8 @@ from tidemark.scratch import materialize
 Unit = Literal["paragraph", "line", "clause"]
 
 _SENTENCE_ENDS = list(b".!?")
-_WORDS_PER_PICKED_BORDER = 16
+_WORDS_PER_PICKED_BORDER = 5
+_FAR_WORDS = 7
 
 # Shorter units repeat by chance, so a passage needs at least one of this many words.
 _TELLING_WORDS = 5
@@ -37,7 +38,7 @@ _UNITS = f"{KEY_FIELD}, rank BIGINT, unit_no INT, start INT, end INT, words INT,
 
 
 def dedup_passages(
-    docs: DataFrame, unit: Unit = "clause", min_words: int = 20, rank: Column | None = None
+    docs: DataFrame, unit: Unit = "clause", min_words: int = 30, rank: Column | None = None
 ) -> DataFrame:
     """Rewrite `text` without passages that occur earlier; add their `removed_spans` and `removed_words`.
 
@@ -98,7 +99,9 @@ def _ends_unit(words: Words, hashes: np.ndarray, unit: Unit) -> np.ndarray:
     ends = (line_feeds_after >= (2 if unit == "paragraph" else 1)) | (items_left(words.counts) == 1)
     if unit == "clause":
         ends |= np.isin(words.data[words.ends - 1], _SENTENCE_ENDS)
-        ends[1:] |= (mix(hashes[:-1] * GOLDEN + hashes[1:]) % _WORDS_PER_PICKED_BORDER == 0) & ~ends[:-1]
+        ends_so_far = np.cumsum(np.pad(ends, (_FAR_WORDS + 1, _FAR_WORDS), constant_values=True))
+        is_far = ends_so_far[2 * _FAR_WORDS + 1 :] == ends_so_far[: len(ends)]
+        ends[1:] |= is_far[1:] & (mix(hashes[:-1] * GOLDEN + hashes[1:]) % _WORDS_PER_PICKED_BORDER == 0)
     return ends
 
 
