@@ -2,6 +2,10 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the tables.
 Its result is written as Parquet to the shared folder and read again by the next.
+
+Every stage ignores extra columns, takes nulls in any column, and turns no rows into no rows. Texts
+without words pass the filters and are left out by the mix, where null is a source like any other.
+Rows repeated in full are judged alike, until the near-duplicate stage keeps one of them.
 """
 
 from __future__ import annotations

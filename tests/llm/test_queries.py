@@ -6,10 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import words_of
+from tests.llm.support import ODD_TEXTS, prose, with_clutter, words_of
 from tests.support import assert_matches_sql, data_dir, rows, run_together
 from tidemark.llm import queries, queries_sql
 from tidemark.scratch import materialize
+from tidemark.session import small_frame
 
 EXACT = ["common_lines", "near_duplicate_groups", "archived_pages"]
 OTHERS = [
@@ -74,3 +75,16 @@ def test_each_stage_of_the_pipeline_takes_effect(spark):
     assert sum(len(words_of(text)) for _, text in mixed) == pytest.approx(1.5 * words, rel=0.001)
     assert set(Counter(id_ for id_, _ in mixed).values()) == {1, 2}
     assert rows(tokens, "doc_id", "round_trip") == [(id_, True) for id_, _ in mixed]
+
+
+def test_every_stage_takes_odd_rows_and_clashing_columns(spark):
+    odd = [(id_, text, None, None, None) for id_, text in enumerate(ODD_TEXTS)]
+    repeated = [(20, prose(1, 30), "en", "a", 0)] * 3 + [(None, prose(2, 30), "en", "a", 0)] * 2
+    docs = small_frame(spark, odd + repeated, "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT")
+    counts = []
+    for _, stage in corpus_pipeline.STAGES:
+        cluttered = with_clutter(docs, "toxicity", "n_lines", "component_id", "size", "epoch", "token_ids")
+        docs = materialize(stage(spark, cluttered, data_dir("sf0.001")))
+        counts.append(docs.count())
+    assert counts[:3] == [len(odd) + 5, len(odd) + 5, len(odd) + 2] and counts[3] == counts[4]
+    assert {id_ for (id_,) in rows(docs.where("round_trip"), "doc_id")} == {None, 4, 5, 6, 7, 8, 20}

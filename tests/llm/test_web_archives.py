@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from tests.llm.support import with_clutter
-from tests.support import rows
+from tests.support import lose_first_attempts, rows
 from tidemark.llm.warc_reader import read_index, read_records, resolve_revisits
 from tidemark.llm.warc_writer import ArchiveOptions, write_packages
 from tidemark.llm.zip_directory import read_directory
@@ -86,6 +86,13 @@ def test_pages_make_the_round_trip_and_copies_become_revisits(spark, as_if_large
     assert sorted(rows(read_back), key=str) == sorted(expected, key=str)
 
 
+def test_packages_of_lost_tasks_are_not_listed(spark, tmp_path, monkeypatch):
+    lose_first_attempts(spark, monkeypatch)
+    packages = write_packages(pages_of(spark, [(no, f"u{no}", "<p>") for no in range(9)]), str(tmp_path))
+    assert rows(read_records(read_index(packages)), "url") == [(f"u{no}",) for no in range(9)]
+    assert len(list(tmp_path.glob("*.wacz"))) == 2 * packages.count()
+
+
 def test_a_filtered_index_reads_only_its_ranges_of_a_foreign_package(spark, tmp_path):
     members = foreign_members()
     # The first record is spoilt for the test, so reading it would fail.
