@@ -8,7 +8,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import as_lists, is_first, is_repeated, items_left, mix, owners_of, set_digests, window_hashes
 from tidemark.llm.corpus import map_blocks, per_text
@@ -65,17 +64,18 @@ def count_shared(texts: DataFrame, width: int, total_shingles: int) -> DataFrame
     """An upper bound on how many shingles of each set are `shared` with a different set, where there are any.
 
     A set is named by its `owner`, the high half of its digest. Shingles travel in packs, as 32-bit
-    fingerprints, to as many shards as it takes to bound their size. A shingle that is shared within its
-    block travels once, so a common one cannot flood a shard. Collisions can only raise a count.
+    fingerprints, to as many shards as it takes to bound their size, and the shards' tallies travel back
+    in packs by owner. A shingle that is shared within its block travels once, so a common one cannot flood
+    a shard. Collisions can only raise a count.
     """
     shards = max(parallelism(texts.sparkSession), total_shingles // _SHINGLES_PER_SHARD + 1)
     schema = "shard BIGINT, prints ARRAY<INT>, owners ARRAY<BIGINT>"
     return (
         map_blocks(texts.select("text"), lambda rows: _pack(rows["text"], width, shards), schema, _PACKED_BLOCK_BYTES)
         .groupBy("shard")
-        .applyInArrow(_tally, "owner BIGINT, shared BIGINT")
-        .groupBy("owner")
-        .agg(F.sum("shared").alias("shared"))
+        .applyInArrow(lambda packs: _tally(packs, shards), "shard BIGINT, owners ARRAY<BIGINT>, counts ARRAY<INT>")
+        .groupBy("shard")
+        .applyInArrow(_add_up, "owner BIGINT, shared BIGINT")
     )
 
 
@@ -94,19 +94,30 @@ def _pack(texts: pa.Array, width: int, shards: int) -> pa.RecordBatch:
     addresses = np.concatenate([addresses, stand_ins])
     owners = np.concatenate([owners, np.full(len(stand_ins), _MANY_OWNERS)])
 
-    shard = (addresses >> 32).astype(np.min_scalar_type(shards))
+    return _by_shard(addresses >> 32, shards, prints=addresses.astype(np.uint32).view(np.int32), owners=owners)
+
+
+def _by_shard(shard: np.ndarray, shards: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each shard that occurs, with lists of its entries."""
+    shard = shard.astype(np.min_scalar_type(shards))
     order = np.argsort(shard, kind="stable")
     numbers, sizes = np.unique(shard, return_counts=True)
-    prints = addresses[order].astype(np.uint32).view(np.int32)
-    columns = [numbers.astype(np.int64), as_lists(prints, sizes), as_lists(owners[order], sizes)]
-    return pa.record_batch(columns, ["shard", "prints", "owners"])
+    lists = {name: as_lists(values[order], sizes) for name, values in columns.items()}
+    return pa.record_batch({"shard": numbers.astype(np.int64), **lists})
 
 
-def _tally(packs: pa.Table) -> pa.Table:
+def _tally(packs: pa.Table, shards: int) -> pa.Table:
     prints, owners = (pc.list_flatten(packs[name]).to_numpy() for name in ("prints", "owners"))
     repeated = is_repeated(prints) | (prints == _KNOWN_SHARED)
     prints, owners = prints[repeated], owners[repeated]
     distinct = is_first(owners + prints) | (prints == _KNOWN_SHARED)
     prints, owners = prints[distinct], owners[distinct]
     shared = (is_repeated(prints) | (prints == _KNOWN_SHARED)) & (owners != _MANY_OWNERS)
-    return pa.table(list(np.unique(owners[shared], return_counts=True)), ["owner", "shared"])
+    owners, counts = np.unique(owners[shared], return_counts=True)
+    return pa.table(_by_shard(owners % shards, shards, owners=owners, counts=counts.astype(np.int32)))
+
+
+def _add_up(tallies: pa.Table) -> pa.Table:
+    entries = pa.table({name: pc.list_flatten(tallies[name]) for name in ("owners", "counts")})
+    totals = entries.group_by("owners", use_threads=False).aggregate([("counts", "sum")])
+    return pa.table({"owner": totals["owners"], "shared": totals["counts_sum"]})
