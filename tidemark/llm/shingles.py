@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import as_lists, is_first, is_repeated, items_left, mix, owners_of, set_digests, window_hashes
 from tidemark.llm.corpus import map_blocks, per_text
@@ -70,8 +71,10 @@ def count_shared(texts: DataFrame, width: int, total_shingles: int) -> DataFrame
     """
     shards = max(parallelism(texts.sparkSession), total_shingles // _SHINGLES_PER_SHARD + 1)
     schema = "shard BIGINT, prints ARRAY<INT>, owners ARRAY<BIGINT>"
+    # Where an entry goes depends on its block, so a repeated task must form the same blocks.
+    ordered = texts.select("text").sortWithinPartitions(F.xxhash64("text"))
     return (
-        map_blocks(texts.select("text"), lambda rows: _pack(rows["text"], width, shards), schema, _PACKED_BLOCK_BYTES)
+        map_blocks(ordered, lambda rows: _pack(rows["text"], width, shards), schema, _PACKED_BLOCK_BYTES)
         .groupBy("shard")
         .applyInArrow(lambda packs: _tally(packs, shards), "shard BIGINT, owners ARRAY<BIGINT>, counts ARRAY<INT>")
         .groupBy("shard")
