@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import assert_matches_sql, at, change, data_dir, feed_of, rows, lose_first_attempts
+from tests.support import assert_matches_sql, at, change, data_dir, feed_of, lose_first_attempts, rows
 from tidemark.crm import LINK_TABLE, LINKS
 from tidemark.plans.record_sync import RecordSync
 from tidemark.queries import contacts, contacts_sql, feeds, feeds_sql, syncs, syncs_sql
