@@ -22,6 +22,7 @@ from tidemark.llm.arrays import GOLDEN, items_left, mix, set_digests
 from tidemark.llm.corpus import KEY, KEY_FIELD, attach, document_key, let, map_blocks, valid_text
 from tidemark.llm.words import Words
 from tidemark.operators.skew import lookup_join
+from tidemark.operators.sparse import cut_down
 from tidemark.scratch import materialize
 
 Unit = Literal["paragraph", "line", "clause"]
@@ -59,7 +60,7 @@ def dedup_passages(
         .where("copies > 1")
         .drop("copies")
     )
-    found = lookup_join(units, repeated, _DIGEST, KEY, "inner")
+    found = lookup_join(cut_down(units, repeated, _DIGEST), repeated, _DIGEST, KEY, "inner")
     later = found.where(f"{KEY} != earliest.{KEY} OR unit_no != earliest.unit_no")
 
     spans = F.coalesce("removed_spans", F.array())
