@@ -60,6 +60,8 @@ def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str, block_by
         for texts in batches:
             for block in text_blocks(texts, block_bytes):
                 yield compute(texts[block])
+            # Workers outlive their tasks, and Arrow would keep the most memory that any of them needed.
+            pa.default_memory_pool().release_unused()
 
     return in_blocks(valid_text())
 
@@ -69,6 +71,7 @@ def row_blocks(batches: Batches, block_bytes: int = BLOCK_BYTES) -> Batches:
     for batch in batches:
         for block in text_blocks(batch["text"], block_bytes):
             yield batch[block]
+        pa.default_memory_pool().release_unused()
 
 
 def map_blocks(
