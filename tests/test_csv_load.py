@@ -176,6 +176,22 @@ def test_the_wide_cells_are_shuffled_once(spark, as_if_large, monkeypatch, table
     assert sum("cells" in columns for df in written for columns in shuffled_columns(df)) == 1
 
 
+def test_only_rows_with_a_clashing_key_are_shuffled(spark, as_if_large, monkeypatch, table, quarantine):
+    export = export_of(spark, *(("f", f"n{number}") for number in range(1000)), *[("f", "hot")] * 500, ("f", "old"))
+    written = record_writes(monkeypatch)
+    result = load_rows(export, table, quarantine)
+
+    (shuffled,) = (df for df in written if any("cells" in columns for columns in shuffled_columns(df)))
+    assert 501 <= shuffled.count() < 520
+    assert rows(load_summary(result)) == [(1501, 0, 500, 1001)]
+    assert rows(result.loaded.where("id = 'hot'"), "row_no") == [(1001,)]
+
+
+def test_a_null_in_a_position_does_not_keep_its_row_out(spark, table, quarantine):
+    result = load_rows(export_of(spark, (None, "a"), (None, "b"), (None, "b")), table, quarantine)
+    assert rows(result.loaded, "id", "row_no") == [("a", 1), ("b", 2)]
+
+
 def test_a_refresh_takes_the_newest_sound_row_of_each_key(spark, tmp_path, quarantine):
     stored = [("old", True, "Old", 1), ("same", True, None, 5), ("void", True, None, None)]
     target = SnapshotTable(spark, str(tmp_path / "people"), PEOPLE, small_frame(spark, stored, PEOPLE.schema))

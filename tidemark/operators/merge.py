@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.sql import quote_name
 from tidemark.functions.stamps import time_literal, utc_now
 from tidemark.operators.skew import fits_broadcast, lookup_join
-from tidemark.operators.sparse import cut_down, sparse_anti_join
+from tidemark.operators.sparse import cut_down_if_large, sparse_anti_join
 
 INSERTED = "inserted"
 UPDATED = "updated"
@@ -34,12 +34,12 @@ def merge_newer_wins(target: DataFrame, source: DataFrame, key: str, version_col
 
 
 def winning_rows(target: DataFrame, source: DataFrame, key: str, version_col: str) -> DataFrame:
-    """Only the rows that `merge_newer_wins` inserts or updates. Stored rows of other keys end at the scan."""
+    """Only the rows that `merge_newer_wins` inserts or updates. Stored rows of other keys are not shuffled."""
     version, kept = quote_name(version_col), target.drop(*source.columns).columns
     stored = target.select(key, F.struct(version, *map(quote_name, kept)).alias("_stored"))
     columns = [f"_stored.{quote_name(name)}" if name in kept else quote_name(name) for name in target.columns]
     return (
-        source.join(cut_down(stored, source, [key]), key, "left")
+        source.join(cut_down_if_large(stored, source, [key]), key, "left")
         .where(f"_stored IS NULL OR _stored.{version} < {version}")
         .selectExpr(*columns, f"IF(_stored IS NULL, '{INSERTED}', '{UPDATED}') AS action")
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.sql import quote_name
 from tidemark.operators.skew import fits_broadcast, key_hash, salted_join
+from tidemark.scratch import materialize
 
 # The Bloom filter is an array of 64-bit words, 32 MiB at most. A key sets four bits of one word.
 _MAX_WORDS = 1 << 22
@@ -53,6 +54,11 @@ def cut_down(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     return rows.where(may_be_among(keys, on))
 
 
+def cut_down_if_large(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Like `cut_down`, ahead of a join. Rows within the broadcast limit all stay, which saves a pass over `keys`."""
+    return rows if fits_broadcast(rows) else cut_down(rows, keys, on)
+
+
 def sparse_anti_join(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """The `rows` whose key is not in `keys`. Only those that may be are ever shuffled."""
     keys = _typed_like(rows, keys, on)
@@ -62,17 +68,20 @@ def sparse_anti_join(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> Dat
     return rows.where(may_match).join(keys, list(on), "left_anti").unionByName(rows.where(~may_match))
 
 
-def sparse_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Column | str) -> DataFrame:
+def sparse_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Column | str, reused: bool = False
+) -> DataFrame:
     """A many-to-one left join in which rows without a match go past the shuffle.
 
     A `lookup` within the session's broadcast limit needs no shuffle at all. Beyond it both sides are
-    read more than once, so `lookup` should be materialized.
+    read more than once, so `lookup` should be materialized. With `reused` the shuffled rows are stored,
+    so that all readers of the result share one shuffle.
     """
     if fits_broadcast(lookup):
         return rows.join(lookup, list(on), "left")
     may_match = may_be_among(lookup, on)
     joined = salted_join(rows.where(may_match), lookup, on, spread_by)
-    return joined.unionByName(rows.where(~may_match), allowMissingColumns=True)
+    return (materialize(joined) if reused else joined).unionByName(rows.where(~may_match), allowMissingColumns=True)
 
 
 def _typed_like(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A row with a cell that does not convert is *rejected*. A row that converts but has an empty key,
 a taken key or an over-long string is *refused*. Both go to a quarantine, whole and with their
-reasons. Verdicts on keys are joined back by position, so a much-repeated key skews nothing.
+reasons. Keys are judged apart from their rows, and only the verdicts on clashing ones are joined back.
 """
 
 from __future__ import annotations
@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidemark.functions.cells import RULES
-from tidemark.functions.text import non_empty
+from tidemark.functions.sql import quote_name
+from tidemark.functions.text import is_true, non_empty
 from tidemark.operators.coercion import cell_errors, coerce_table, error_when, named_cells, quarantine_split
 from tidemark.operators.constraints import cell_length_errors, flag_keys, key_errors, key_usage
 from tidemark.operators.latest import latest_per_key
-from tidemark.operators.skew import fits_broadcast, lookup_join
+from tidemark.operators.skew import lookup_join
+from tidemark.operators.sparse import cut_down_if_large, sparse_join
 from tidemark.plans.record_sync import MergeTarget
 from tidemark.scratch import materialize, scratch_scope
 from tidemark.sources.csv_reader import CsvScan, scan_csv
@@ -73,13 +75,17 @@ class TextRows:
     def judged(self, existing: DataFrame) -> DataFrame:
         """The checked rows, with `key_exists` on each key's first row that converts and fits and null on the others.
 
-        If that takes a shuffle of the wide rows, they are stored, so that the table and the quarantine share it.
+        Wide rows whose key is neither repeated nor taken go past the shuffle, as do the `existing` keys
+        that the input lacks. So the cost of joining follows the clashes, not the input or the table.
         """
-        sound = self.checked.where("size(errors) = 0")
-        usage = key_usage(sound, self.spec.key, self.position, existing)
-        first_uses = materialize(usage.select(*self.position, "key_exists"))
-        judged = self.checked.join(first_uses, list(self.position), "left")
-        return judged if fits_broadcast(first_uses) else materialize(judged)
+        key, place = self.spec.key, F.struct(*self.position)
+        is_sound = F.expr("size(errors) = 0") & non_empty(key)
+        sound = self.checked.where(is_sound)
+        usage = key_usage(sound, key, self.position, cut_down_if_large(existing, sound, [key]))
+        clashes = usage.where("key_repeated OR key_exists").select(key, place.alias("_first"), "key_exists")
+        joined = sparse_join(self.checked, materialize(clashes), [key], place, reused=True)
+        key_exists = F.when(is_sound & (F.coalesce("_first", place) == place), is_true("key_exists"))
+        return joined.select(*map(quote_name, self.checked.columns), key_exists.alias("key_exists"))
 
     def loadable(self, judged: DataFrame) -> DataFrame:
         """Position and `cells` of the first uses of new keys."""
