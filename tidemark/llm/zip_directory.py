@@ -85,7 +85,7 @@ def _widen(numbers: list[int], extra: bytes) -> list[int]:
     return numbers
 
 
-def _parse(record: tuple[bytes, Struct], data: bytes, at: int = 0) -> tuple[int, ...]:
+def _parse(record: tuple[bytes, str], data: bytes, at: int = 0) -> tuple[int, ...]:
     signature, layout = record
     if not data.startswith(signature, at) or at + calcsize(layout) > len(data):
         raise ValueError("Its ZIP directory is damaged.")
