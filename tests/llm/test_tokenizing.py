@@ -1,4 +1,5 @@
 import os
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow as pa
@@ -18,7 +19,7 @@ from tidemark.llm.viterbi import Segmenter
 # Settings that override a model file's when appended to it.
 AS_UNIGRAM, AS_WORD_MODEL, SQUEEZE_SPACES = b"\x12\x02\x18\x01", b"\x12\x02\x18\x03", b"\x1a\x02\x20\x01"
 
-TEXTS = st.lists(st.text("aehinrst   \n=-0é漢🦀") | st.text(st.characters(codec="utf-8", exclude_characters="▁")))
+TEXTS = st.lists(st.text("aehinrst   \n\r=-.,;'0é漢🦀") | st.text(st.characters(codec="utf-8", exclude_characters="▁")))
 
 
 @pytest.fixture(scope="module")
@@ -64,6 +65,27 @@ def test_each_node_of_the_trie_is_scored_once(content):
     assert segmenter.steps_taken == len({word[: end + 1] for word in words for end in range(len(word))})
 
 
+@pytest.mark.parametrize("remembered_bytes, segmented", [(1000, 4), (8, 5), (1, 6)])
+def test_recent_words_are_not_segmented_again(content, library, remembered_bytes, segmented):
+    codec = PieceCodec(parse_piece_model(content), remembered_bytes)
+    for texts in ["one two", "two"], [], ["two one"], ["six ten"], ["one"]:
+        assert codec.encode(pa.array(texts, pa.string())).to_pylist() == [library.encode(text) for text in texts]
+    assert codec.words_segmented == segmented
+
+
+def test_words_end_where_no_piece_reaches_across(content, library):
+    texts = [f"page\n{number}" for number in range(1000)]
+    codec = PieceCodec(parse_piece_model(content))
+    assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+    assert codec.words_segmented == len([" page", *"\n0123456789"])
+
+
+def test_a_run_of_unknown_characters_is_one_id_without_byte_pieces(content):
+    model = replace(parse_piece_model(content), byte_ids={})
+    ids = PieceCodec(model).encode(pa.array(["a🦀\n🦀b"]))
+    assert ids.to_pylist() == [[model.ids[" a"], model.unknown_id, model.ids["b"]]]
+
+
 def test_model_settings_are_obeyed_or_refused(content):
     texts = ["  two   spaces ", " ", ""]
     ids = PieceCodec(parse_piece_model(content + SQUEEZE_SPACES)).encode(pa.array(texts))

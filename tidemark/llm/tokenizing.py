@@ -1,13 +1,15 @@
 """Encoding texts to SentencePiece ids and decoding them again, without a shuffle.
 
-Each task cuts a block of texts into words marked by their leading spaces, segments every distinct word
-once, and lays the ids out along the texts.
+Each task cuts a block of texts into words marked by their leading spaces, segments the distinct words
+that it has not met lately, and lays the ids out along the texts. A word also ends wherever no piece could
+reach across, as before a line feed or most punctuation, which leaves far fewer distinct ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,31 +22,37 @@ from tidemark.llm.arrays import as_lists, blocks
 from tidemark.llm.corpus import per_text, with_fields
 from tidemark.llm.piece_model import SPACE_MARK, PieceModel
 from tidemark.llm.viterbi import Segmenter
-from tidemark.llm.words import cut_strings, raw_bytes
+from tidemark.llm.words import cut_strings, raw_bytes, text_blocks
 
-# The larger a block, the more of its words and prefixes are shared.
-_ENCODED_BYTES = 8 << 20
+# A larger block shares more prefixes, but its working arrays are some twenty times its size.
+_ENCODED_BYTES = 2 << 20
+_REMEMBERED_BYTES = 3 << 20
 _DECODED_IDS = 1 << 18
 
 
 class PieceCodec:
-    """Encodes and decodes columns of a task. Its tables are built where they are first used."""
+    """Encodes and decodes columns of a task. Its tables are built where they are first used.
 
-    def __init__(self, model: PieceModel) -> None:
+    It keeps the ids of the most recently used words, up to `remembered_bytes` of their text.
+    `words_segmented` counts those that it had to work out.
+    """
+
+    def __init__(self, model: PieceModel, remembered_bytes: int = _REMEMBERED_BYTES) -> None:
         self._model = model
+        self._remembered_bytes = remembered_bytes
+        self._recent_words = pa.array([], pa.large_string())
+        self._recent_ids = pa.array([], pa.list_(pa.int32()))
+        self.words_segmented = 0
 
     def encode(self, texts: pa.Array) -> pa.Array:
         data, offsets = raw_bytes(self._marked(texts.cast(pa.string()).fill_null("")))
-        is_space = data == ord(" ")
         begins_word = np.zeros(len(data) + 1, bool)
-        begins_word[1:-1] = is_space[1:] & ~is_space[:-1]
+        begins_word[1:-1] = self._is_border.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         begins_word[offsets] = True
         borders = np.flatnonzero(begins_word)
         words = cut_strings(data, borders).dictionary_encode()
 
-        order = pc.sort_indices(words.dictionary).to_numpy()
-        ids, counts = self._segmenter.segment(words.dictionary.take(order).to_numpy(zero_copy_only=False))
-        by_word = as_lists(pa.array(ids, pa.int32()), np.array(counts)).take(np.argsort(order)[words.indices])
+        by_word = self._ids_of(words.dictionary).take(words.indices)
         starts = by_word.offsets.take(np.searchsorted(borders, offsets))
         return pa.ListArray.from_arrays(starts, by_word.values, mask=texts.is_null())
 
@@ -59,6 +67,23 @@ class PieceCodec:
             texts += [raw.decode(errors="replace").removeprefix(prefix) for raw in joined.to_pylist()]
         return pa.array(texts, pa.string(), mask=token_ids.is_null().to_numpy(zero_copy_only=False))
 
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words, which then count as the most recent."""
+        places = pc.index_in(self._recent_words, words).fill_null(-1).to_numpy()
+        met, others = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
+        new = np.delete(np.arange(len(words)), places[met])
+        new = new[pc.sort_indices(words.take(new)).to_numpy()]
+        ids, counts = self._segmenter.segment(words.take(new).to_numpy(zero_copy_only=False))
+        self.words_segmented += len(new)
+
+        found = [self._recent_ids.take(met), as_lists(pa.array(ids, pa.int32()), np.array(counts))]
+        by_word = pa.concat_arrays(found).take(np.argsort(np.append(places[met], new)))
+        recent = pa.concat_arrays([words, self._recent_words.take(others)])
+        kept = next(text_blocks(recent, self._remembered_bytes), slice(0))
+        self._recent_words = recent[kept]
+        self._recent_ids = pa.concat_arrays([by_word, self._recent_ids.take(others)])[kept]
+        return by_word
+
     def _marked(self, texts: pa.Array) -> pa.Array:
         if self._model.normalizer:
             normalized = pa.array([self._normalizer.normalize(text) for text in texts.to_pylist()], pa.string())
@@ -67,6 +92,20 @@ class PieceCodec:
             return pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts, " "))
         return texts
 
+    @cached_property
+    def _is_border(self) -> np.ndarray:
+        """Whether a word ends between two bytes, by the first and the second."""
+        pieces = [piece.encode() for piece in self._model.ids]
+        values = np.arange(256)
+        # Without pieces for bytes, neighbouring unknown characters become one id and must stay together.
+        spelled = np.isin(values, [piece[0] for piece in pieces if len(piece) == 1]) | bool(self._model.byte_ids)
+        begins_character = values & 0xC0 != 0x80
+        borders = (spelled[:, None] | spelled) & begins_character
+        for pair in {pair for piece in pieces for pair in pairwise(piece)}:
+            borders[pair] = False
+        borders[values != ord(" "), ord(" ")] = True
+        return borders
+
     @cached_property
     def _segmenter(self) -> Segmenter:
         return Segmenter(self._model)
