@@ -1,7 +1,7 @@
 """From raw documents to training tokens: filter, deduplicate, mix and tokenize.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the tables.
-Its result is written as Parquet to the shared folder and read again by the next.
+Its result is written as Parquet and read again by the next.
 
 Every stage ignores extra columns, takes nulls in any column, and turns no rows into no rows. Texts
 without words pass the filters and are left out by the mix, where null is a source like any other.
@@ -10,6 +10,9 @@ Rows repeated in full are judged alike, until the near-duplicate stage keeps one
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,8 @@ from tidemark.llm.queries import TOXIC_FROM, read_documents, read_table, standar
 from tidemark.llm.tokenizing import encode_texts
 from tidemark.llm.toxicity import fit_toxicity, score_toxicity
 from tidemark.scratch import scratch_folder, scratch_scope
+from tidemark.session import build_session
+from tidemark.sources.tables import Journal
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -59,15 +64,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`. A stage's intermediates go once its result is written."""
-    docs, root = read_documents(spark, sf_dir), scratch_folder(spark, "pipeline")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's `documents`. A stage's intermediates go once its result is written.
+
+    Each result gets a numbered folder in `output`, by default in new scratch space. A stage that is complete
+    there is not run again, so a stopped run resumes where it was. Other documents need another `output`.
+    """
+    docs, results = read_documents(spark, sf_dir), Journal(spark, output or scratch_folder(spark, "pipeline"))
     for name, stage in STAGES:
         with scratch_scope(spark):
-            stage(spark, docs, sf_dir).write.parquet(f"{root}/{name}")
-        docs = spark.read.parquet(f"{root}/{name}")
+            docs = results.find(name) or results.append(stage(spark, docs, sf_dir), name)
     return docs
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for each stage's result; give it again to resume")
+    options = parser.parse_args(arguments)
+    tokens = run(build_session("tidemark-corpus"), options.tables, options.output)
+    rows, total = tokens.agg(F.count("*"), F.zeroifnull(F.sum("n_tokens"))).first()
+    print(f"{rows} rows with {total} tokens are in {options.output}.")
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")).select(DOCUMENT_COLUMNS)
+
+
+if __name__ == "__main__":
+    main()
