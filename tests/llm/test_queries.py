@@ -4,6 +4,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, prose, with_clutter, words_of
@@ -88,3 +89,26 @@ def test_every_stage_takes_odd_rows_and_clashing_columns(spark):
         counts.append(docs.count())
     assert counts[:3] == [len(odd) + 5, len(odd) + 5, len(odd) + 2] and counts[3] == counts[4]
     assert {id_ for (id_,) in rows(docs.where("round_trip"), "doc_id")} == {None, 4, 5, 6, 7, 8, 20}
+
+
+def test_a_stopped_pipeline_resumes_at_the_stage_that_was_being_written(spark, tmp_path, monkeypatch, capsys):
+    started = []
+
+    def stage(name: str, n_tokens: str):
+        def apply(spark, docs, folder):
+            started.append(name)
+            return docs.selectExpr("doc_id", f"BIGINT({n_tokens}) AS n_tokens")
+
+        return name, apply
+
+    arguments = [data_dir("sf0.001"), str(tmp_path)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first", "1"), stage("second", "raise_error('stopped')")])
+    with pytest.raises(SparkRuntimeException, match="stopped"):
+        corpus_pipeline.main(arguments)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first", "100"), stage("second", "n_tokens + 1")])
+    corpus_pipeline.main(arguments)
+    corpus_pipeline.main(arguments)
+
+    count = queries.read_table(spark, data_dir("sf0.001"), "documents").count()
+    assert started == ["first", "second", "second"]
+    assert capsys.readouterr().out.count(f"{count} rows with {2 * count} tokens") == 2
