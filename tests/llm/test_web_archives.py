@@ -2,6 +2,7 @@ import gzip
 import io
 import json
 import zipfile
+import zlib
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.errors import PythonException
 
 from tests.llm.support import with_clutter
 from tests.support import lose_first_attempts, rows
-from tidemark.llm.warc_reader import read_index, read_records, resolve_revisits
+from tidemark.llm.warc_reader import inflate, read_index, read_records, resolve_revisits
 from tidemark.llm.warc_writer import ArchiveOptions, write_packages
 from tidemark.llm.zip_directory import read_directory
 from tidemark.session import small_frame
@@ -102,6 +103,17 @@ def test_a_filtered_index_reads_only_its_ranges_of_a_foreign_package(spark, tmp_
     assert rows(wanted, "record_type", "payload") == [("resource", b"no1"), ("resource", b"no2")]
 
 
+@pytest.mark.parametrize("framing", [-zlib.MAX_WBITS, 16 + zlib.MAX_WBITS])
+@pytest.mark.parametrize("size", [0, 1 << 20, (1 << 20) + 1, (3 << 20) + 77])
+def test_indexes_inflate_in_bounded_pieces_however_well_they_compress(framing, size):
+    packed = 2 * zlib.compress(b"\n" * size, wbits=framing)
+    for step in (7, len(packed)):
+        pieces = list(inflate((packed[at : at + step] for at in range(0, len(packed), step)), framing))
+        assert b"".join(pieces) == b"\n" * 2 * size and max(map(len, pieces)) <= 1 << 20
+    with pytest.raises(ValueError, match="cut short"):
+        list(inflate([packed[:-1]], framing))
+
+
 def test_a_compressed_archive_member_is_refused(spark, tmp_path):
     with pytest.raises(PythonException, match="compressed as a whole"):
         index_of(spark, tmp_path / "a.wacz", zipped(foreign_members(), deflated=("archive/a.warc",))).collect()

@@ -162,9 +162,9 @@ def _member_lines(file: pa.NativeFile, member: Member) -> Iterator[bytes]:
     end = member.offset + member.length
     pieces = (file.read_at(min(_BYTES_PER_READ, end - at), at) for at in range(member.offset, end, _BYTES_PER_READ))
     if member.method == DEFLATED:
-        pieces = _inflate(pieces, _RAW_DEFLATE)
+        pieces = inflate(pieces, _RAW_DEFLATE)
     if member.name.endswith(".gz"):
-        pieces = _inflate(pieces, _GZIP)
+        pieces = inflate(pieces, _GZIP)
     unfinished = b""
     for piece in pieces:
         *lines, unfinished = (unfinished + piece).split(b"\n")
@@ -172,17 +172,19 @@ def _member_lines(file: pa.NativeFile, member: Member) -> Iterator[bytes]:
     yield unfinished
 
 
-def _inflate(pieces: Iterable[bytes], framing: int) -> Iterator[bytes]:
-    """Inflate one or more streams that follow each other."""
+def inflate(pieces: Iterable[bytes], framing: int) -> Iterator[bytes]:
+    """Inflate one or more streams that follow each other, in pieces of bounded size however well they compress."""
     inflater = None
     for piece in pieces:
         while piece:
             if inflater is None or inflater.eof:
                 inflater = zlib.decompressobj(framing)
-            yield inflater.decompress(piece)
-            piece = inflater.unused_data
+            yield inflater.decompress(piece, _BYTES_PER_READ)
+            piece = inflater.unused_data if inflater.eof else inflater.unconsumed_tail
     if inflater and not inflater.eof:
-        raise ValueError("An index is cut short.")
+        yield inflater.flush()
+        if not inflater.eof:
+            raise ValueError("An index is cut short.")
 
 
 def _neighbours(spans: Iterable[_Range]) -> Iterator[list[_Range]]:
