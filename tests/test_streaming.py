@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -27,6 +28,13 @@ class StopsAfterWriting(StreamRunner):
         return super().for_each_increment(stream, apply_and_stop, *mode)
 
 
+class TriggeredByHand(StreamRunner):
+    """Starts no stream, and returns a function that runs one trigger under a given label."""
+
+    def for_each_increment(self, stream, apply, *mode):
+        return lambda label: apply(stream, label)
+
+
 @pytest.fixture
 def replica(spark, tmp_path):
     return Replica(spark, str(tmp_path))
@@ -137,3 +145,21 @@ def test_each_dropped_file_loads_exactly_once(replica, runner, tmp_path, monkeyp
         ("3 é.csv", 2, 0, 1, 1),
         ("_c.csv", 1, 0, 0, 1),
     ]
+
+
+def test_an_unchanged_drop_folder_costs_no_reading_of_the_log(replica, runner, tmp_path):
+    table = replica.append_table(TableSpec("people", (ColumnSpec("id", is_key=True),)))
+    log, drop = replica.journal("log"), tmp_path / "drop"
+    log.entries = Mock(wraps=log.entries)
+    drop.mkdir()
+    trigger = stream_load_csv(str(drop), table, replica.journal("quarantine"), log, TriggeredByHand(runner.checkpoint))
+
+    (drop / "1.csv").write_text("id\na\n")
+    for label in "012":
+        trigger(label)
+    assert log.entries.call_count == 1
+
+    (drop / "1.csv").rename(tmp_path / "1.csv")
+    (drop / "2.csv").write_text("id\nb\n")
+    trigger("3")
+    assert rows(table.read()) == [("a",), ("b",)]

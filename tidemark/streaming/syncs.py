@@ -36,12 +36,19 @@ def stream_load_csv(
     Files must appear whole, as they do when moved into place. An increment's file list,
     quarantine, table rows and log are written in that order under its label, so a replay
     completes only what is missing. Logged files may be moved away, which keeps the listing short.
+    A trigger that finds the same names as the one before it reads neither the log nor the table.
     """
     spark = log.spark
     file_lists = Journal(spark, f"{runner.checkpoint}/file_lists")
+    last_listing = None
 
     def arrivals(label: str) -> DataFrame | None:
+        nonlocal last_listing
         present = list_files(spark, folder, skip_markers)
+        listing = present.agg(F.count("*"), F.bit_xor(F.xxhash64("file_name"))).first()
+        if listing == last_listing:
+            return None
+        last_listing = listing
         logged = cut_down(log.entries("file_name STRING"), present, ["file_name"])
         unlogged, count = materialize_counting(present.join(logged, "file_name", "left_anti"), F.lit(True))
         logger.info("%d files have arrived in %s.", count, folder)
