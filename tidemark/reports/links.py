@@ -113,8 +113,8 @@ def sharing_groups(links: DataFrame) -> DataFrame:
         .selectExpr(DOCUMENT, "entities", f"coalesce(component, {DOCUMENT}) AS component")
     )
     groups = documents.groupBy("component").agg(
-        F.min(DOCUMENT).alias("group_id"), F.count("*").alias("group_documents"), F.sum("entities").alias(
-            "group_entities"
-        )
+        F.min(DOCUMENT).alias("group_id"),
+        F.count("*").alias("group_documents"),
+        F.sum("entities").alias("group_entities"),
     )
     return lookup_join(documents, groups, ["component"], DOCUMENT, "inner").drop("component", "entities")
