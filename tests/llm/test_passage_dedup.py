@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import batched
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,6 +46,26 @@ def test_passages_pasted_inside_lines_are_cut_from_later_documents_only(spark):
             assert (text, removed) == (original, 0)
 
 
+def short_lines(seed: object, words: int) -> str:
+    return "\n".join(map(" ".join, batched(words_of(prose(seed, words)), 3)))
+
+
+@pytest.mark.parametrize("unit, border", [("clause", " "), ("line", "\n"), ("paragraph", "\n\n")])
+def test_an_exact_copy_made_of_short_units_is_cut_whole(spark, unit, border):
+    # Shouted spam, made up for the test.
+    spam = border.join(f"{prose(no, 1 + no % 4).upper()}!!" for no in range(24))
+    result = dedup_passages(corpus(spark, [spam, spam]), unit)
+    assert rows(result, "doc_id", "text", "removed_words") == [(0, spam, 0), (1, "", 60)]
+
+
+@pytest.mark.parametrize("words, removed", [(60, 60), (51, 51), (50, 0)])
+def test_a_passage_of_short_lines_is_cut_once_it_exceeds_fifty_words(spark, words, removed):
+    passage = short_lines("menu", words)
+    first, second = (f"{prose(no, 40)}\n{passage}\n{prose(~no, 40)}" for no in range(2))
+    result = rows(dedup_passages(corpus(spark, [first, second])), "doc_id", "text", "removed_words")
+    assert result == [(0, first, 0), (1, second.replace(passage, "") if removed else second, removed)]
+
+
 def test_a_rank_overrides_the_ids_and_a_text_can_repeat_itself(spark):
     line = prose(0, 35)
     result = dedup_passages(corpus(spark, [line, f"{line}\n{line}"]), "line", rank=-F.col("doc_id"))

@@ -31,8 +31,9 @@ _SENTENCE_ENDS = list(b".!?")
 _WORDS_PER_PICKED_BORDER = 5
 _FAR_WORDS = 7
 
-# Shorter units repeat by chance, so a passage needs at least one of this many words.
+# Shorter units repeat by chance, so a run of up to `_CHANCE_RUN_WORDS` needs at least one of this many words.
 _TELLING_WORDS = 5
+_CHANCE_RUN_WORDS = 50
 
 _DIGEST = ["digest_high", "digest_low"]
 _UNITS = f"{KEY_FIELD}, rank BIGINT, unit_no INT, start INT, end INT, words INT, digest_high BIGINT, digest_low BIGINT"
@@ -44,8 +45,10 @@ def dedup_passages(
     """Rewrite `text` without passages that occur earlier; add their `removed_spans` and `removed_words`.
 
     Units compare by their words, with A-Z in lower case. A passage is a run of repeated units that holds
-    `min_words` words or more. Occurrences are ordered by the whole-number `rank`, if given, then by
-    `doc_id` and by their place in the text, nulls first; so a text can also repeat itself.
+    `min_words` words or more. A run of up to 50 words also needs a unit of five words (or of `min_words`,
+    if that is less); a longer run is cut however short its units are.
+    Occurrences are ordered by the whole-number `rank`, if given, then by `doc_id` and by their place in the
+    text, nulls first; so a text can also repeat itself.
     Each span has the `start` and exclusive `end` of a passage in the original text's UTF-8 bytes, and its
     `words`. All other text stays byte for byte, and so do null and empty texts.
     """
@@ -108,6 +111,7 @@ def _ends_unit(words: Words, hashes: np.ndarray, unit: Unit) -> np.ndarray:
 
 def _passages(later: DataFrame, min_words: int) -> DataFrame:
     """Join each document's neighbouring repeated units into `removed_spans`."""
+    beyond_chance = (F.col("words") > _CHANCE_RUN_WORDS) | (F.col("longest") >= min(min_words, _TELLING_WORDS))
     return (
         later.groupBy(KEY)
         .agg(F.sort_array(F.collect_set(F.struct("unit_no", "start", "end", "words"))).alias("units"))
@@ -119,7 +123,7 @@ def _passages(later: DataFrame, min_words: int) -> DataFrame:
             F.sum("unit.words").alias("words"),
             F.max("unit.words").alias("longest"),
         )
-        .where((F.col("words") >= min_words) & (F.col("longest") >= min(min_words, _TELLING_WORDS)))
+        .where((F.col("words") >= min_words) & beyond_chance)
         .groupBy(KEY)
         .agg(F.sort_array(F.collect_list(F.struct("start", "end", "words"))).alias("removed_spans"))
     )
