@@ -13,7 +13,7 @@ from tidemark.llm import queries, queries_sql
 from tidemark.scratch import materialize
 from tidemark.session import small_frame
 
-EXACT = ["common_lines", "near_duplicate_groups", "archived_pages"]
+EXACT = ["common_lines", "near_duplicate_groups", "archived_pages", "exact_duplicates", "collocations"]
 OTHERS = [
     "source_mix",
     "document_quality",
@@ -22,6 +22,7 @@ OTHERS = [
     "document_languages",
     "document_tokens",
     "repeated_passages",
+    "token_alignments",
 ]
 
 

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.alignment import align_corpus
+from tidemark.llm.exact_dedup import dedup_exact, squeezed_text
 from tidemark.llm.jaccard_join import jaccard_join
 from tidemark.llm.language import fit_languages, identify_languages
 from tidemark.llm.line_dedup import dedup_lines
 from tidemark.llm.mixing import Mix, MixOptions, mix_sources
 from tidemark.llm.neighbours import nearest_neighbours
 from tidemark.llm.passage_dedup import dedup_passages
+from tidemark.llm.phrases import mine_phrases, top_phrases
 from tidemark.llm.piece_model import PieceModel, load_piece_model
 from tidemark.llm.quality import fit_quality, score_quality
+from tidemark.llm.token_pair import TokenizerPair, load_tokenizer_pair
 from tidemark.llm.tokenizing import encode_texts
 from tidemark.llm.toxicity import fit_toxicity, score_toxicity
 from tidemark.llm.warc_reader import read_index, read_records, resolve_revisits
@@ -29,6 +35,8 @@ TOXIC_FROM = 0.5
 _SOURCE_WEIGHTS = [3, 1, 2]
 _MIX = MixOptions(scale=1.5, max_epochs=2)
 _PIECE_MODEL = "piece_bpe_32k.model"
+_BYTE_BPE = "byte_bpe_50k.json"
+_PHRASES_PER_LANGUAGE = 2000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,7 +57,13 @@ def standard_mix(docs: DataFrame) -> Mix:
 
 def standard_piece_model(tokenizer_dir: str | None = None) -> PieceModel:
     """The 32,000-piece model in `tokenizer_dir`, by default the folder that TOKENIZER_DIR names."""
-    return load_piece_model(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / _PIECE_MODEL)
+    return load_piece_model(_tokenizer_folder(tokenizer_dir) / _PIECE_MODEL)
+
+
+def standard_tokenizer_pair(tokenizer_dir: str | None = None) -> TokenizerPair:
+    """The 50,000-entry byte-level tokenizer and the 32,000-piece model, found as in `standard_piece_model`."""
+    folder = _tokenizer_folder(tokenizer_dir)
+    return load_tokenizer_pair(folder / _BYTE_BPE, folder / _PIECE_MODEL)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,5 +148,37 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual its links are in the corpus."""
+    aligned = align_corpus(read_documents(spark, data_dir), standard_tokenizer_pair(), abridge=_sha256_unless_empty)
+    counts = "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"
+    return aligned.documents.select("doc_id", *counts, F.col("groups").alias("groups_sha256"))
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of copies, which may differ in their runs of white space, and the one that stays."""
+    docs = read_documents(spark, data_dir).withColumn("text_sha256", F.sha2(squeezed_text(), 256))
+    return dedup_exact(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two or three words that occur ten times or more."""
+    best = top_phrases(mine_phrases(read_documents(spark, data_dir)), _PHRASES_PER_LANGUAGE)
+    counts = "count AS a", "left_count AS l", "right_count AS r", "lang_words AS n"
+    return best.selectExpr("lang", "rank", "phrase", *counts, "score")
+
+
+def _sha256_unless_empty(texts: pa.Array) -> pa.Array:
+    contents = texts.cast(pa.binary()).to_pylist()
+    return pa.array([hashlib.sha256(content).hexdigest() if content else "" for content in contents], pa.string())
+
+
+def _tokenizer_folder(given: str | None) -> Path:
+    folder = given or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError(f"Set TOKENIZER_DIR to the folder that holds {_PIECE_MODEL} and {_BYTE_BPE}.")
+    return Path(folder)
+
+
 def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0).alias("held_out")

@@ -40,3 +40,35 @@ ARCHIVED_PAGES = """SELECT page_id, strlen(payload) AS payload_bytes, sha256(pay
     FROM (SELECT *, strlen(payload) >= 100 AND page_id > first_page AS revisits
           FROM (SELECT *, min(page_id) OVER (PARTITION BY payload) AS first_page
                 FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages)))"""
+
+EXACT_DUPLICATES = r"""SELECT doc_id, min(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+        doc_id = keep_id AS kept, sha256(content) AS text_sha256
+    FROM (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS content FROM documents)
+    WINDOW copies AS (PARTITION BY content)"""
+
+COLLOCATIONS = r"""WITH pieces AS (
+        SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]')),
+            '[^\x20\x09]+') AS words
+        FROM documents),
+    places AS (SELECT lang, unnest(words) AS x, unnest(words[2:]) AS y, unnest(words[3:]) AS z FROM pieces),
+    ones AS (SELECT lang, x, count(*) AS f FROM places GROUP BY ALL),
+    twos AS (SELECT lang, x, y, count(*) AS f FROM places WHERE y IS NOT NULL GROUP BY ALL HAVING f >= 10),
+    threes AS (SELECT lang, x, y, z, count(*) AS f FROM places WHERE z IS NOT NULL GROUP BY ALL HAVING f >= 10),
+    longer AS (SELECT lang, x, y, max(f) AS most
+               FROM (SELECT lang, x, y, f FROM threes UNION ALL SELECT lang, y, z, f FROM threes) GROUP BY ALL),
+    counts AS (SELECT lang, x AS part, f FROM ones UNION ALL SELECT lang, x || ' ' || y, f FROM twos),
+    cuts AS (
+        SELECT lang, 1 AS k, x AS head, y AS rest, f AS a FROM twos LEFT JOIN longer USING (lang, x, y)
+        WHERE 100 * coalesce(most, 0) < 50 * f
+        UNION ALL SELECT lang, 1, x, y || ' ' || z, f FROM threes
+        UNION ALL SELECT lang, 2, x || ' ' || y, z, f FROM threes),
+    weakest AS (
+        SELECT c.lang, head || ' ' || rest AS phrase, a, h.f AS l, t.f AS r,
+            (1000000::HUGEINT * a * a // (h.f::HUGEINT * t.f))::BIGINT AS score
+        FROM cuts c JOIN counts h ON h.lang = c.lang AND h.part = head
+            JOIN counts t ON t.lang = c.lang AND t.part = rest
+        QUALIFY row_number() OVER (PARTITION BY c.lang, phrase ORDER BY score, k) = 1)
+    SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+        phrase, a, l, r, n, score
+    FROM weakest JOIN (SELECT lang, sum(f)::BIGINT AS n FROM ones GROUP BY lang) USING (lang) QUALIFY rank <= 2000"""

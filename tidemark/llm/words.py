@@ -77,8 +77,12 @@ class Words:
         codes, distinct = pd.factorize(self.hashes())
         example = np.empty(len(distinct), np.int64)
         example[codes] = np.arange(len(codes))
+        return self.strings(example), codes
+
+    def strings(self, chosen: np.ndarray | None = None) -> pa.Array:
+        """The words with the `chosen` numbers, by default all."""
         words_and_gaps = cut_strings(self.data, np.append(self._edges, len(self.data)))
-        return words_and_gaps.take(2 * example).cast(pa.string()), codes
+        return words_and_gaps.take(2 * (np.arange(len(self.rows)) if chosen is None else chosen)).cast(pa.string())
 
 
 def letter_words(texts: pa.Array) -> Words:
