@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from tests.plain_csv import normalized_records, plain_records
 from tests.support import rows
 from tidemark.operators.ordering import number_rows
+from tidemark.plans.csv_load import load_csv
 from tidemark.plans.csv_split import chunk_manifest, export_csv, normalize_csv, split_csv
 from tidemark.session import small_frame
+from tidemark.sources import csv_reader
 from tidemark.sources.csv_reader import CsvScan, scan_csv
 from tidemark.sources.listing import list_files
-from tidemark.sources.tables import Journal
+from tidemark.sources.tables import AppendTable, Journal
+from tidemark.specs import ColumnSpec, TableSpec
 
 CELLS = st.text(alphabet=',"\n\r \\aé🙂', max_size=12)
 TABLES = st.lists(st.lists(CELLS, min_size=1, max_size=4), max_size=12)
@@ -139,12 +142,45 @@ def test_normalizing_accounts_for_every_record(spark, hand_edited, tmp_path):
     expected = [(path.name, *record) for path in files for record in normalized_records(path.read_bytes())]
     assert rows(result) == expected
     assert quarantine.entries().count() == sum(status == "unclosed" for _, _, status, _ in expected) > 0
-    for path in tmp_path.glob("out/*.csv"):
-        assert parsed(path) == [cells for name, no, _, cells in expected if name == path.name and no <= 3 and cells]
+    for path in files:
+        parts = list(map(parsed, sorted(tmp_path.glob(f"out/{path.name}*"))))
+        written = [cells for no, part in enumerate(parts) for cells in part[bool(no) :]]
+        assert written == [cells for name, _, _, cells in expected if name == path.name and cells]
+        assert all(len(part) <= 4 and part[0] == parts[0][0] for part in parts)
     with pytest.raises(ValueError, match="folder of its own"):
         normalize_csv(str(hand_edited), str(hand_edited), quarantine)
 
 
+def test_a_file_normalized_into_parts_loads_whole_and_in_order(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id\n" + "".join(f"{number}\n" for number in range(25)))
+    quarantine, log = (Journal(spark, str(tmp_path / name)) for name in ("quarantine", "log"))
+    normalize_csv(str(tmp_path / "a.csv"), str(tmp_path / "once"), quarantine, max_records=11)
+    normalize_csv(str(tmp_path / "once"), str(tmp_path / "twice"), quarantine, max_records=1)
+    table = AppendTable(spark, str(tmp_path / "table"), TableSpec("ids", (ColumnSpec("id", is_key=True),)))
+    load_csv(str(tmp_path / "twice"), table, quarantine, log)
+    assert [int(id_) for *_, id_ in rows(table.journal.entries(), "file_name", "record_no", "id")] == list(range(25))
+
+
+@pytest.mark.parametrize("encoding", ["utf-8-sig", "utf-16"])
+def test_an_unclosed_record_of_any_length_is_quarantined_in_pieces(spark, tmp_path, monkeypatch, encoding):
+    for name, size in {"PIECE_BYTES": 50, "_SMALLEST_BLOCK": 64, "_LARGEST_BLOCK": 64, "_MAX_RECORD_BYTES": 200}.items():
+        monkeypatch.setattr(csv_reader, name, size)
+    unclosed, drop = '"never closed' + '🙂é,\n\n""' * 150, tmp_path / "drop"
+    drop.mkdir()
+    for name, text in {"a.csv": f"id\n1\n2\n\r\n{unclosed}", "b.csv": unclosed, "c.csv": "id\n3\n"}.items():
+        (drop / name).write_bytes(text.encode(encoding))
+    quarantine, log = (Journal(spark, str(tmp_path / name)) for name in ("quarantine", "log"))
+    table = AppendTable(spark, str(tmp_path / "table"), TableSpec("ids", (ColumnSpec("id", is_key=True),)))
+
+    summary = rows(load_csv(str(drop), table, quarantine, log), "file_name", "rows_rejected", "rows_loaded")
+    assert summary == [("a.csv", 1, 2), ("b.csv", 1, 0), ("c.csv", 0, 1)]
+    place = "file_name", "record_no", "piece_no"
+    pieces = rows(scan_csv(spark, str(drop)).unclosed(), *place, "unclosed_record")
+    assert rows(quarantine.entries().selectExpr(*place, "errors[0].cell_value")) == pieces
+    for record in (("a.csv", 3), ("b.csv", 0)):
+        assert "".join(piece[3] for piece in pieces if piece[:2] == record) == unclosed
+
+
 def test_a_quote_inside_a_cell_is_text_and_swallows_nothing(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b'size,note\n5" disk,caf\xe9\n"3"" disk" or "so",next\n')
     assert rows(scan_csv(spark, str(tmp_path)).records(), "record_no", "cells") == [

@@ -31,15 +31,20 @@ def split_cells(record: str) -> str:
     return f"transform({cells}, _cell -> {unquoted})"
 
 
-def parse_record(record: str) -> str:
-    """A struct of the record's `cells` or, if its quoting never closes, its text as `unclosed_record`."""
+def parse_record(record: str, is_unclosed: str = "false") -> str:
+    """A struct of the record's `cells` or, if its quoting never closes, its text as `unclosed_record`.
+
+    Where `is_unclosed` holds, that is known already and the text may be any piece of the record.
+    """
+    unclosed = f"struct(CAST(array() AS ARRAY<STRING>) AS cells, {record} AS unclosed_record)"
     # Most records have no comma or quote inside a cell, and can simply be cut at their commas.
     return f"""CASE
+        WHEN {is_unclosed} THEN {unclosed}
         WHEN NOT contains({record}, '"') OR {record} RLIKE r'{_PLAIN_RECORD}'
             THEN struct(split(replace({record}, '"', ''), ',') AS cells, string(NULL) AS unclosed_record)
         WHEN {record} RLIKE r'{_CLOSED_RECORD}'
             THEN struct({split_cells(record)} AS cells, string(NULL) AS unclosed_record)
-        ELSE struct(CAST(array() AS ARRAY<STRING>) AS cells, {record} AS unclosed_record)
+        ELSE {unclosed}
     END"""
 
 

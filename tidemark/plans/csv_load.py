@@ -62,14 +62,18 @@ class TextRows:
 
     @cached_property
     def checked(self) -> DataFrame:
-        """The rows with their own `errors` and whether these get them `rejected`. The input is read only here."""
-        unreadable = cell_errors(self.spec)
+        """The rows with their own `errors` and whether these get them `rejected`. The input is read only here.
+
+        The further pieces of a long unclosed record are rows too. They count as none, and have a null verdict.
+        """
+        unreadable, rejected = cell_errors(self.spec), "size(_unreadable) > 0"
         if "unclosed_record" in self.rows.columns:
             reason = "'The record has a quote that never closes.'"
             unclosed = error_when("unclosed_record IS NOT NULL", "NULL", "unclosed", "unclosed_record", reason)
             unreadable = F.concat(F.expr(f"array_compact(array({unclosed}))"), unreadable)
+            rejected = f"IF(piece_no > 1, NULL, {rejected})"
         found = self.rows.withColumns({"_unreadable": unreadable, "_too_long": cell_length_errors(self.spec)})
-        verdict = ["size(_unreadable) > 0 AS rejected", "concat(_unreadable, _too_long) AS errors"]
+        verdict = [f"{rejected} AS rejected", "concat(_unreadable, _too_long) AS errors"]
         return materialize(found.drop("unclosed_record").selectExpr("* EXCEPT (_unreadable, _too_long)", *verdict))
 
     def judged(self, existing: DataFrame) -> DataFrame:
@@ -105,7 +109,7 @@ class TextRows:
         entry = {
             "cells": named_cells(self.spec),
             "errors": F.concat("errors", key_errors(self.spec.key)),
-            "outcome": F.expr(f"IF(rejected, '{REJECTED}', '{REFUSED}')"),
+            "outcome": F.expr(f"CASE rejected WHEN true THEN '{REJECTED}' WHEN false THEN '{REFUSED}' END"),
         }
         return flagged.withColumns(entry).drop("rejected", "key_repeated", "key_exists")
 
@@ -163,7 +167,7 @@ def refresh_rows(text: TextRows, target: MergeTarget, version_col: str, quaranti
     written = target.merge_newer(materialize(coerce_table(newest, spec)), version_col)
     if written.failures is not None:
         raise RuntimeError(f"A batch for {spec.name} was rolled back: {written.failures.first().write_error}")
-    counts = text.checked.count(), written.rows_inserted, written.rows_updated
+    counts = text.checked.where("rejected IS NOT NULL").count(), written.rows_inserted, written.rows_updated
     logger.info("%s: %d rows read, %d inserted, %d updated.", spec.name, *counts)
     return written
 
@@ -203,13 +207,13 @@ def load_files_strictly(text: TextRows, target: LoadTarget, quarantine: Journal)
     converted = text.checked.where("NOT rejected")
     flagged = flag_keys(converted, key, position, target.keys())
     violating = flagged.where(F.expr("size(errors) > 0 OR key_repeated OR key_exists") | ~non_empty(key))
-    faulty = violating.unionByName(text.checked.where("rejected"), allowMissingColumns=True)
+    faulty = violating.unionByName(text.checked.where("rejected IS NOT FALSE"), allowMissingColumns=True)
     quarantined = quarantine.append(text.entries(faulty))
 
     violations = quarantined.where(F.col("outcome") == REFUSED).groupBy("file_name").count()
     summary = materialize(
         text.checked.groupBy("file_name")
-        .agg(F.count("*").alias("rows_read"), F.count_if("rejected").alias("rows_rejected"))
+        .agg(F.count("rejected").alias("rows_read"), F.count_if("rejected").alias("rows_rejected"))
         .join(violations, "file_name", "left")
         .selectExpr(
             "* EXCEPT (count)",

@@ -45,7 +45,8 @@ def normalize_csv(
 ) -> DataFrame:
     """Rewrite a hand-edited file, or those of a folder, as well-formed UTF-8 under the same names in `output`.
 
-    Records beyond `max_records` go on in numbered chunks, so that no one task writes a huge file.
+    No one task writes a huge file: after `max_records`, `a.csv` goes on in `a.csv.part-00000002.csv` and so on,
+    each with the header. They lie in `output` itself, and a load or split takes them in record order.
     Returns `file_name`, `record_no` (0 for a header), `status` and `cells` of every record, as read back.
     The status is 'replaced' if a cell holds U+FFFD, else 'read'; an 'unclosed' record is in `quarantine`.
     """
@@ -56,8 +57,7 @@ def normalize_csv(
     unclosed = quarantine.append(scan.unclosed().drop("namesake_no"))
     destination = F.concat(F.lit(qualified(spark, output) + "/"), "file_name")
     records = scan.records(with_headers=True, skip_unclosed=True).withColumn("path", destination)
-    chunk_path = F.when(F.col("chunk_no") == 1, F.col("file_name")).otherwise(_chunk_path())
-    manifest = sink_csv_chunks(records, max_records, chunk_path, with_headers=True)
+    manifest = sink_csv_chunks(records, max_records, _part_name(scan.files), with_headers=True)
 
     written = scan_chunks(manifest).records(with_headers=True).where("chunk_no = 1 OR record_no > 0")
     return written.selectExpr(
@@ -112,3 +112,10 @@ def _number_namesakes(files: DataFrame) -> DataFrame:
 
 def _chunk_path() -> Column:
     return chunk_file_name(file_stem("file_name"), "chunk_no", F.col("namesake_no"))
+
+
+def _part_name(files: DataFrame) -> Column:
+    """If `files` has parts already, the new ones get another dash. So they neither replace nor overtake those."""
+    dashes = files.agg(F.max(F.regexp_extract("file_name", r"\.part(-+)\d+\.csv\z", 1))).first()[0] or ""
+    part = F.format_string(f"%s.part-{dashes}%08d.csv", "file_name", "chunk_no")
+    return F.when(F.col("chunk_no") == 1, F.col("file_name")).otherwise(part)

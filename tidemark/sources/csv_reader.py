@@ -15,6 +15,7 @@ See Ge et al., "Speculative Distributed CSV Data Parsing for Big Data Analytics"
 from __future__ import annotations
 
 import codecs
+import re
 from collections.abc import Sequence
 
 import numpy as np
@@ -30,6 +31,8 @@ from tidemark.sources.listing import list_files
 from tidemark.sources.paths import Files
 from tidemark.specs import TableSpec
 
+PIECE_BYTES = 4 << 20
+
 _SMALLEST_BLOCK = 256 << 10
 _LARGEST_BLOCK = 4 << 20
 _TASK_BYTES = 128 << 20
@@ -65,7 +68,8 @@ class CsvScan:
 
     Double quotes enclose commas, line breaks and doubled quotes. Only a cell's first character can
     open them, and any text after the closing quote joins the cell. Quoting that never closes takes
-    the rest of its file, as one *unclosed* record. No method drops such a record unasked.
+    the rest of its file, as one *unclosed* record. No method drops such a record unasked. Its text comes in
+    pieces of about `PIECE_BYTES`, numbered by `piece_no` from 1, so that it may be of any length.
     """
 
     def __init__(self, files: DataFrame, block_bytes: int | None = None) -> None:
@@ -84,7 +88,8 @@ class CsvScan:
         if largest > block_bytes:
             spans = materialize(_align_to_records(blocks.repartition(tasks, "path", "_start")))
         else:
-            spans = blocks.selectExpr("*", "0L AS _records_before", "bigint(NULL) AS _header_stop")
+            whole = "0L AS _records_before", "bigint(NULL) AS _header_stop", "int(NULL) AS _piece_no"
+            spans = blocks.selectExpr("*", *whole)
         self._spans = spans.repartition(tasks, "path", "_start")
 
     def records(self, with_headers: bool = False, skip_unclosed: bool = False) -> DataFrame:
@@ -92,15 +97,16 @@ class CsvScan:
 
         An unclosed record stops the job, unless the caller skips it and takes it from `unclosed`.
         """
-        records = _explode_records(_with_content(self._spans), with_headers)
+        spans = self._spans.where("_piece_no IS NULL") if skip_unclosed else self._spans
+        records = _explode_records(_with_content(spans), with_headers)
         closed = records.where("unclosed_record IS NULL") if skip_unclosed else _stop_at_unclosed(records)
         return closed.selectExpr(*self._origin, "path", "header", "record_no", "cells")
 
     def unclosed(self) -> DataFrame:
-        """`path`, `record_no` and the text of each `unclosed_record`. Only the ends of the files are read."""
-        records = _explode_records(_with_content(self._spans.where("_stop = size")))
+        """`path`, `record_no`, `piece_no` and the text of each `unclosed_record`. Only the files' ends are read."""
+        records = _explode_records(_with_content(self._spans.where("_stop = size OR _piece_no IS NOT NULL")))
         found = records.where("unclosed_record IS NOT NULL")
-        return found.selectExpr(*self._origin, "path", "record_no", "unclosed_record")
+        return found.selectExpr(*self._origin, "path", "record_no", "piece_no", "unclosed_record")
 
     def cells(self) -> DataFrame:
         """One row per record and header position. Empty and missing cells are null, surplus ones dropped."""
@@ -119,13 +125,13 @@ class CsvScan:
         return _stop_at_unclosed(_explode_records(spans)).selectExpr(*self._origin, "record_no", *columns)
 
     def conformed(self, spec: TableSpec) -> DataFrame:
-        """`record_no`, `unclosed_record`, and the key and `cells` as `conform_schema` would give them."""
+        """`record_no`, `piece_no`, `unclosed_record`, and the key and `cells` as `conform_schema` would give them."""
         slots = f"transform({header_slots('header', spec.names)}, (slot, index) -> struct(slot, index))"
         spans = _with_content(self._spans).selectExpr("*", f"filter({slots}, _column -> _column.slot >= 0) AS _columns")
         pairs = "transform(_columns, _column -> struct(_column.index, get(cells, _column.slot) AS text))"
         packed = computed_once(f"struct(map_from_entries(filter({pairs}, _cell -> _cell.text != '')) AS cells)")
         key = f"cells[{spec.names.index(spec.key)}] AS {quote_name(spec.key)}"
-        records = _explode_records(spans).selectExpr(*self._origin, "record_no", "unclosed_record", packed)
+        records = _explode_records(spans).selectExpr(*self._origin, "record_no", "piece_no", "unclosed_record", packed)
         return records.selectExpr("*", key)
 
 
@@ -135,7 +141,8 @@ def _with_content(spans: DataFrame) -> DataFrame:
 
 def _explode_records(spans: DataFrame, with_headers: bool = False) -> DataFrame:
     records = spans.selectExpr("* EXCEPT (_records)", "posexplode(_records) AS (_index, _record)")
-    parsed = records.selectExpr("*", "_records_before + _index AS record_no", computed_once(parse_record("_record")))
+    content = computed_once(parse_record("_record", is_unclosed="_piece_no IS NOT NULL"))
+    parsed = records.selectExpr("*", "_records_before + _index AS record_no", "nvl(_piece_no, 1) AS piece_no", content)
     return parsed if with_headers else parsed.where("record_no > 0 OR unclosed_record IS NOT NULL")
 
 
@@ -145,23 +152,35 @@ def _stop_at_unclosed(records: DataFrame) -> DataFrame:
 
 
 def _align_to_records(blocks: DataFrame) -> DataFrame:
-    """Move block borders back to record ends. The window sees one small row per block."""
+    """Move block borders back to record ends, and cut what follows a file's last one into pieces if it is unclosed.
+
+    The window sees one small row per block.
+    """
     earlier = Window.partitionBy("path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
     when_last_off = F.zeroifnull(F.max(F.when(F.col("_turns_off"), F.col("_switched"))).over(earlier))
-    begins_quoted = (F.col("_switched") - when_last_off).bitwiseAND(1).cast("int")
+    ending = {
+        "_ends": F.get("_ends", "_begins_quoted"),
+        "_unclosed": F.expr("_stop = size AND ((IF(_turns_off, 0, _begins_quoted) + _switches) % 2 <=> 1)"),
+    }
     span = {
         "_start": F.zeroifnull(F.max("_ends.last").over(earlier)),
-        "_stop": F.expr("IF(_stop = size, size, _ends.last)"),
+        "_stop": F.expr("IF(_stop = size AND NOT _unclosed, size, _ends.last)"),
         "_records_before": F.zeroifnull(F.sum("_ends.records").over(earlier)),
         "_header_stop": F.min("_ends.first").over(earlier),
     }
+    piece = f"""struct(at AS _start, least(at + {PIECE_BYTES}, size) AS _stop,
+        _records_before + zeroifnull(_ends.records) AS _records_before, index + 1 AS _piece_no)"""
+    pieces = f"transform(sequence(coalesce(_stop, _start), size - 1, {PIECE_BYTES}), (at, index) -> {piece})"
+    closed = "struct(_start, _stop, _records_before, int(NULL) AS _piece_no)"
+    kept = [*map(quote_name, blocks.drop("_start", "_stop").columns), "_header_stop"]
     return (
         add_columns(blocks, _NOTES, _note_blocks)
         .withColumn("_switched", F.zeroifnull(F.sum("_switches").over(earlier)))
-        .withColumn("_ends", F.get("_ends", begins_quoted))
+        .withColumn("_begins_quoted", (F.col("_switched") - when_last_off).bitwiseAND(1).cast("int"))
+        .withColumns(ending)
         .withColumns(span)
+        .selectExpr(*kept, f"inline(concat(array({closed}), IF(_unclosed, {pieces}, array())))")
         .where("_stop > _start")
-        .drop(*_NOTES.names, "_switched")
     )
 
 
@@ -177,7 +196,7 @@ class _Text:
     def units(self, start: int, stop: int) -> np.ndarray:
         """Bytes `start` to `stop`, after two units of context. A file opens as if after empty lines."""
         if stop - start > _MAX_RECORD_BYTES:
-            raise ValueError(f"The record at byte {start} does not end; it probably has an unclosed quote.")
+            raise ValueError(f"The record at byte {start} is too long for one value; check its quotes.")
         if start:
             data = self._stream.read_at(stop - start + _CONTEXT * self.width, start - _CONTEXT * self.width)
         else:
@@ -208,6 +227,18 @@ class _Text:
         content, bounds = units.tobytes(), zip(starts.tolist(), stops.tolist())
         return [content[begin:end].decode(self._encoding, "replace") for begin, end in bounds if end > begin]
 
+    def piece(self, start: int, stop: int, is_first: bool) -> str:
+        """The characters that begin within some bytes. The first piece of a record drops the empty lines before it."""
+        start = max(start, len(self._mark)) if is_first else self._next_character(start)
+        text = self._stream.read_at(self._next_character(stop) - start, start).decode(self._encoding, "replace")
+        return re.sub(r"\A(?:\r?\n)+", "", text) if is_first else text
+
+    def _next_character(self, at: int) -> int:
+        ahead = self._stream.read_at(min(3, self._stream.size() - at), at)
+        units = np.frombuffer(ahead, self._unit, len(ahead) // self.width)
+        continues = units & 0xC0 == 0x80 if self.width == 1 else units & 0xFC00 == 0xDC00
+        return at + self.width * int(np.logical_and.accumulate(continues).sum())
+
 
 def _line_breaks(units: np.ndarray) -> np.ndarray:
     return np.flatnonzero(units[_CONTEXT:] == _LF) + _CONTEXT
@@ -229,7 +260,7 @@ def _note_blocks(batches: Batches) -> Batches:
     files = Files()
 
     def note(path: str, size: int, start: int, stop: int) -> tuple:
-        if stop == size:
+        if stop - start == size:
             return None, None, None
         with files.open(path) as stream:
             text = _Text(stream)
@@ -249,12 +280,14 @@ def _read_spans(batches: Batches) -> Batches:
     """Read a span's records and its file's header."""
     files = Files()
 
-    def read(path: str, start: int, stop: int, header_stop: int | None) -> tuple:
+    def read(path: str, start: int, stop: int, header_stop: int | None, piece_no: int | None) -> tuple:
         with files.open(path) as stream:
             text = _Text(stream)
+            if piece_no:
+                return None, [text.piece(start, stop, is_first=piece_no == 1)]
             records = text.records(start, stop)
             opening = records if header_stop is None else text.records(0, header_stop)
         return next(iter(opening), None), records
 
-    arguments = ["path", "_start", "_stop", "_header_stop"]
+    arguments = ["path", "_start", "_stop", "_header_stop", "_piece_no"]
     return extend_rows(batches, arguments, _CONTENT, read, weigh=lambda _, records: sum(map(len, records)))
