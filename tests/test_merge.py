@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.support import at, plan_of, rows
+from tests.support import at, plan_of, rows, shuffled_columns
 from tidemark.operators import merge
 from tidemark.operators.latest import latest_per_key
 from tidemark.session import small_frame
@@ -77,6 +79,23 @@ def test_update_from_join_reaches_every_row_of_a_group_and_inserts_nothing(spark
     ]
 
 
+def test_rows_that_no_update_matches_go_past_the_shuffle(spark, as_if_large):
+    target = spark.range(5000).selectExpr("string(id) AS key", "int(id DIV 2) AS version", "string(-id) AS value")
+    source = small_frame(spark, [(1, "new"), (-1, "stray")], "version INT, value STRING")
+    updated = merge.update_from_join(target, source, "key", "version", ["value"])
+    assert sum("key" in columns for columns in shuffled_columns(updated)) == 1
+    assert re.search(r"Exchange.*\n(.*Project.*\n)?.*Filter.*pythonUDF", plan_of(updated))
+    assert rows(updated.groupBy("action").count()) == [("unchanged", 4998), ("updated", 2)]
+
+
+def test_an_update_is_stale_if_any_matched_row_differs_nulls_included(spark):
+    stored = [(1, "x"), (1, "x"), (2, "x"), (2, None), (3, None), (4, "x")]
+    target = small_frame(spark, [(str(no), *row) for no, row in enumerate(stored)], SCHEMA)
+    source = small_frame(spark, [(1, "x"), (2, "x"), (3, None), (4, None), (5, "x")], "version INT, value STRING")
+    found = rows(merge.matching_updates(target, source, "version"), "version", "_matched", "_stale")
+    assert found == [(1, 2, False), (2, 2, True), (3, 1, False), (4, 1, True)]
+
+
 def test_latest_row_is_taken_whole_with_null_versions_last(spark):
     changes = [("x", 1, "full"), ("x", 2, None), ("x", None, "z"), ("y", None, "b"), ("y", None, "a")]
     assert rows(latest_per_key(small_frame(spark, changes, SCHEMA), ["key"], "version")) == [

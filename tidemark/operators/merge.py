@@ -10,13 +10,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.sql import quote_name
 from tidemark.functions.stamps import time_literal, utc_now
-from tidemark.operators.skew import fits_broadcast, lookup_join
-from tidemark.operators.sparse import cut_down_if_large, sparse_anti_join
+from tidemark.operators.skew import fits_broadcast
+from tidemark.operators.sparse import cut_down_if_large, sparse_anti_join, sparse_join
 
 INSERTED = "inserted"
 UPDATED = "updated"
@@ -78,14 +78,32 @@ def update_from_join(
     """Set `set_cols` on every target row whose `on` value the source has. Nothing is inserted.
 
     The source holds one row per `on` value, which any number of target rows may share.
+    Target rows that it does not match go past the shuffle.
     """
-    updates = source.select(on, F.struct(*set_cols).alias("_update"))
+    updates = source.select(F.col(on).cast(target.schema[on].dataType), F.struct(*set_cols).alias("_update"))
     columns = [
         f"IF(_update IS NULL, {name}, _update.{name}) AS {name}" if column in set_cols else name
         for column, name in zip(target.columns, map(quote_name, target.columns))
     ]
     action = f"IF(_update IS NULL, '{UNCHANGED}', '{UPDATED}') AS action"
-    return lookup_join(target, updates, [on], spread_by=key).selectExpr(*columns, action)
+    return sparse_join(target, updates, [on], spread_by=key).selectExpr(*columns, action)
+
+
+def matching_updates(target: DataFrame, source: DataFrame, on: str) -> DataFrame:
+    """The source rows that `update_from_join` would apply, found without reading the target's other columns.
+
+    Adds the number of target rows `_matched`, and whether any of them is `_stale`: different from the source row.
+    """
+    values = F.struct(*map(quote_name, source.drop(on).columns))
+    held = cut_down_if_large(target.select(on, values.alias("_held")), source, [on]).groupBy(on)
+    extremes = held.agg(F.count("*").alias("_matched"), F.min("_held").alias("_least"), F.max("_held").alias("_most"))
+    is_stale = (F.col("_least") != values) | (F.col("_most") != values)
+    return source.join(extremes, on).withColumn("_stale", is_stale).drop("_least", "_most")
+
+
+def action_counts() -> list[Column]:
+    """Aggregates of a merge's result, named `INSERTED` and `UPDATED`."""
+    return [F.count_if(F.col("action") == action).alias(action) for action in (INSERTED, UPDATED)]
 
 
 def audit_timestamp(merged: DataFrame, column: str, now: datetime | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -21,6 +21,8 @@ from tidemark.operators.merge import (
     INSERTED,
     UNCHANGED,
     UPDATED,
+    action_counts,
+    matching_updates,
     merge_newer_wins,
     replace_rows,
     update_from_join,
@@ -39,6 +41,7 @@ _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 class Commit(NamedTuple):
     folder: str
     label: str | None
+    number: int
 
 
 @dataclass(frozen=True)
@@ -66,11 +69,11 @@ class Journal:
 
     def commits(self) -> Iterator[Commit]:
         """The completed writes, newest first."""
-        return (commit for _, commit in self._attempts() if self._is_complete(commit))
+        return filter(self._is_complete, self._attempts())
 
     def find(self, label: str | None) -> DataFrame | None:
         """The rows of the completed write with this label, if there is one."""
-        for _, commit in self._attempts() if label else ():
+        for commit in self._attempts() if label else ():
             if commit.label == label and self._is_complete(commit):
                 return self.spark.read.parquet(commit.folder)
         return None
@@ -86,14 +89,18 @@ class Journal:
 
     def entries(self, schema: StructType | str | None = None) -> DataFrame:
         """The rows of all completed writes. A journal without any needs the `schema`."""
-        folders = [commit.folder for commit in self.commits()]
+        return self.read(self.commits(), schema)
+
+    def read(self, commits: Iterable[Commit], schema: StructType | str | None = None) -> DataFrame:
+        """The rows of some writes."""
+        folders = [commit.folder for commit in commits]
         if schema is None:
             return self.spark.read.parquet(*folders)
         return self.spark.read.schema(schema).parquet(*folders) if folders else small_frame(self.spark, [], schema)
 
     def next_number(self) -> int:
         """A number above that of every earlier attempt, complete or not."""
-        return max((number for number, _ in self._attempts()), default=0) + 1
+        return max((commit.number for commit in self._attempts()), default=0) + 1
 
     def next_folder(self, label: str | None) -> str:
         number = self.next_number()
@@ -102,9 +109,9 @@ class Journal:
             raise ValueError(f"A label takes only letters, digits and '._-', not {label!r}.")
         return f"{self.path}/{name}"
 
-    def _attempts(self) -> list[tuple[int, Commit]]:
+    def _attempts(self) -> list[Commit]:
         matches = map(_FOLDER_NAME.fullmatch, reversed(child_names(self.spark, self.path)))
-        return [(int(m["number"]), Commit(f"{self.path}/{m[0]}", m["label"])) for m in matches if m]
+        return [Commit(f"{self.path}/{m[0]}", m["label"], int(m["number"])) for m in matches if m]
 
     def _is_complete(self, commit: Commit) -> bool:
         if commit not in self._complete and exists(self.spark, f"{commit.folder}/_SUCCESS"):
@@ -118,11 +125,11 @@ class AppendTable:
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec, initial: DataFrame | None = None) -> None:
         self.spec = spec
         self.journal = Journal(spark, path)
-        self._initial = initial
+        self.initial = initial
 
     def read(self) -> DataFrame:
         appended = self.journal.entries(self.spec.schema)
-        return appended if self._initial is None else self._initial.to(self.spec.schema).union(appended)
+        return appended if self.initial is None else self.initial.to(self.spec.schema).union(appended)
 
     def keys(self) -> DataFrame:
         return self.read().select(self.spec.key)
@@ -162,8 +169,7 @@ class SnapshotTable:
     def replace(self, merged: DataFrame) -> WriteResult:
         """Make the result of a merge operator the table's contents."""
         counts = Observation()
-        tallies = [F.expr(f"count_if(action = '{action}') AS {action}") for action in (INSERTED, UPDATED)]
-        rows = self._write(merged.observe(counts, *tallies))
+        rows = self._write(merged.observe(counts, *action_counts()))
         return WriteResult(counts.get[INSERTED], counts.get[UPDATED], rows)
 
     def merge_newer(self, rows: DataFrame, version_col: str) -> WriteResult:
@@ -180,13 +186,28 @@ class SnapshotTable:
         return WriteResult(rows=self.read().withColumn("action", F.lit(UNCHANGED)))
 
     def update_matching(self, rows: DataFrame, on: str) -> WriteResult:
-        """Set the other columns of `rows` on every stored row with the same `on` value."""
-        return self.replace(update_from_join(self.read(), rows, self.spec.key, on, rows.drop(on).columns))
+        """Set the other columns of `rows` on every stored row with the same `on` value.
+
+        Only these columns are compared first, and the table is written only if a value differs. Matched rows
+        count as updated either way. The updates that matched are logged in the subfolder `_updates`.
+        """
+        seen = Observation()
+        totals = F.zeroifnull(F.sum("_matched")).alias("matched"), F.count_if("_stale").alias("stale")
+        log = Journal(self.spark, f"{self.journal.path}/_updates")
+        updates = log.append(matching_updates(self.read(), rows, on).observe(seen, *totals))
+        table = self._update(updates, on) if seen.get["stale"] else self._updated(updates, on)
+        return WriteResult(rows_updated=seen.get["matched"], rows=table)
 
     def superseded(self) -> list[str]:
         """Folders of earlier snapshots, which a retention policy may reclaim once nothing reads them."""
         return [commit.folder for commit in self.journal.commits()][1:]
 
+    def _updated(self, updates: DataFrame, on: str) -> DataFrame:
+        return update_from_join(self.read(), updates, self.spec.key, on, updates.drop(on, "_matched", "_stale").columns)
+
+    def _update(self, updates: DataFrame, on: str) -> DataFrame:
+        return self._write(self._updated(updates, on))
+
     def _merged(self, stored: DataFrame, winners: DataFrame, version_col: str) -> DataFrame:
         return replace_rows(stored, winners, self.spec.key)
 
