@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import time
 from datetime import datetime
-from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,6 +12,7 @@ from tests.support import at, change, fail_once, feed_of, rows
 from tidemark.crm import FILES, LINKS
 from tidemark.plans.replica import Replica
 from tidemark.specs import ColumnSpec, TableSpec
+from tidemark.streaming.drop_folder import ArrivalReader
 from tidemark.streaming.monitors import LiveTable, document_readiness, poll_progress, stream_change_log
 from tidemark.streaming.runner import StreamRunner, read_feed_stream
 from tidemark.streaming.syncs import stream_load_csv, stream_sync
@@ -28,13 +29,6 @@ class StopsAfterWriting(StreamRunner):
         return super().for_each_increment(stream, apply_and_stop, *mode)
 
 
-class TriggeredByHand(StreamRunner):
-    """Starts no stream, and returns a function that runs one trigger under a given label."""
-
-    def for_each_increment(self, stream, apply, *mode):
-        return lambda label: apply(stream, label)
-
-
 @pytest.fixture
 def replica(spark, tmp_path):
     return Replica(spark, str(tmp_path))
@@ -147,19 +141,43 @@ def test_each_dropped_file_loads_exactly_once(replica, runner, tmp_path, monkeyp
     ]
 
 
-def test_an_unchanged_drop_folder_costs_no_reading_of_the_log(replica, runner, tmp_path):
+def test_an_idle_trigger_starts_no_job_and_a_logged_name_is_not_loaded_again(spark, replica, runner, tmp_path):
     table = replica.append_table(TableSpec("people", (ColumnSpec("id", is_key=True),)))
-    log, drop = replica.journal("log"), tmp_path / "drop"
-    log.entries = Mock(wraps=log.entries)
+    log, drop, timed = replica.journal("log"), tmp_path / "drop", StreamRunner(runner.checkpoint, "50 milliseconds")
     drop.mkdir()
-    trigger = stream_load_csv(str(drop), table, replica.journal("quarantine"), log, TriggeredByHand(runner.checkpoint))
-
     (drop / "1.csv").write_text("id\na\n")
-    for label in "012":
-        trigger(label)
-    assert log.entries.call_count == 1
-
-    (drop / "1.csv").rename(tmp_path / "1.csv")
-    (drop / "2.csv").write_text("id\nb\n")
-    trigger("3")
-    assert rows(table.read()) == [("a",), ("b",)]
+    query = stream_load_csv(str(drop), table, replica.journal("quarantine"), log, timed)
+
+    def jobs_so_far() -> int:
+        time.sleep(0.5)
+        query.processAllAvailable()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId)))
+
+    try:
+        busy = jobs_so_far()
+        (drop / "1.csv").rename(tmp_path / "1.csv")
+        assert jobs_so_far() == busy
+        (tmp_path / "1.csv").write_text("id\nb\n")
+        (tmp_path / "1.csv").rename(drop / "1.csv")
+        assert jobs_so_far() > busy
+    finally:
+        query.stop()
+    assert rows(table.read()) == [("a",)] and log.entries().count() == 1
+
+
+def test_an_offset_stands_for_the_same_files_after_a_restart(tmp_path):
+    drop = tmp_path / "drop"
+    drop.mkdir()
+
+    def restarted(*arrivals: str) -> ArrivalReader:
+        for name in arrivals:
+            (drop / name).touch()
+        return ArrivalReader(drop.as_uri(), (tmp_path / "listings").as_uri(), skip_markers=True)
+
+    offsets = [restarted(*names).latestOffset() for names in ([], ["_a", ".b"], ["_SUCCESS"], ["c"])]
+    reader = restarted("later")
+    increments = (reader.partitions(start, end) for start, end in zip(offsets, offsets[1:]))
+    batches = ([batch for part in parts for batch in reader.read(part)] for parts in increments)
+    names = [sorted(name for batch in some for name in batch["file_name"].to_pylist()) for some in batches]
+    assert offsets[0] == reader.initialOffset() and names == [[".b", "_a"], [], ["c"]]

@@ -23,9 +23,17 @@ def build_session(app_name: str = "tidemark", settings: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+def own_session(spark: SparkSession) -> SparkSession:
+    """A session that starts with the same SQL settings, for a job that may run beside others and change them."""
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    return own
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then put the earlier values back."""
+    """Apply SQL settings for the length of a block, then put the earlier values back. See `own_session`."""
     earlier = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():

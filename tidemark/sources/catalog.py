@@ -24,7 +24,7 @@ def ensure_table(spark: SparkSession, name: str, spec: TableSpec) -> None:
     for ordinal, column in enumerate(spec.columns, 1):
         if column.max_length is not None:
             properties[_LIMIT_PROPERTY.format(ordinal)] = column.max_length
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {_identifier(name)} ({columns}) USING parquet {_clause(properties)}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {identifier(name)} ({columns}) USING parquet {_clause(properties)}")
 
 
 def add_column_if_missing(spark: SparkSession, name: str, column: ColumnSpec) -> bool:
@@ -33,20 +33,20 @@ def add_column_if_missing(spark: SparkSession, name: str, column: ColumnSpec) ->
         return False
     if column.max_length is not None:
         limit = {_LIMIT_PROPERTY.format(len(spark.table(name).columns) + 1): column.max_length}
-        spark.sql(f"ALTER TABLE {_identifier(name)} SET {_clause(limit)}")
-    spark.sql(f"ALTER TABLE {_identifier(name)} ADD COLUMNS ({_column_definition(column)})")
+        spark.sql(f"ALTER TABLE {identifier(name)} SET {_clause(limit)}")
+    spark.sql(f"ALTER TABLE {identifier(name)} ADD COLUMNS ({_column_definition(column)})")
     return True
 
 
 def switch_location(spark: SparkSession, name: str, folder: str) -> None:
     """Point a table at rewritten data in one step. Its earlier files are left in place."""
-    spark.sql(f"ALTER TABLE {_identifier(name)} SET LOCATION {quote_text(qualified(spark, folder))}")
+    spark.sql(f"ALTER TABLE {identifier(name)} SET LOCATION {quote_text(qualified(spark, folder))}")
     spark.catalog.refreshTable(name)
 
 
 def describe_table(spark: SparkSession, name: str) -> TableSpec:
     """The declaration of a table that `ensure_table` made, as the catalog holds it."""
-    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {_identifier(name)}").collect())
+    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {identifier(name)}").collect())
     type_names = {spark_type: type_name for type_name, spark_type in SPARK_TYPES.items()}
     columns = []
     for ordinal, column in enumerate(spark.table(name).schema, 1):
@@ -103,7 +103,8 @@ class JdbcTable:
         return {**own, **self.options}
 
 
-def _identifier(name: str) -> str:
+def identifier(name: str) -> str:
+    """A dotted table name, quoted for Spark SQL."""
     return ".".join(map(quote_name, name.split(".")))
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -18,8 +17,10 @@ from tidemark.sources.paths import Files, qualified
 
 logger = logging.getLogger(__name__)
 
+LISTING = "file_name STRING, path STRING, size BIGINT"
+
 # Hadoop's markers, checksums and copies in progress, and our own unfinished writes.
-_MARKER = r"\A(_SUCCESS|\..+\.crc|.+\._COPYING_|\.[0-9a-f]{32}\.part)\z"
+MARKER = r"\A(_SUCCESS|\..+\.crc|.+\._COPYING_|\.[0-9a-f]{32}\.part)\z"
 
 _FILES_PER_BATCH = 10_000
 _NAMES_LOGGED = 10
@@ -38,9 +39,8 @@ def list_files(spark: SparkSession, paths: str | Sequence[str], skip_markers: bo
         client, path = files.locate(uri)
         if client.get_file_info(path).type == fs.FileType.NotFound:
             raise FileNotFoundError(f"No file or folder at {uri!r}.")
-    schema = "file_name STRING, path STRING, size BIGINT"
-    found = small_frame(spark, zip(uris), "uri STRING").mapInArrow(_list, schema)
-    is_skipped = F.lit(skip_markers) & F.col("file_name").rlike(_MARKER) & ~F.col("path").isin(uris)
+    found = small_frame(spark, zip(uris), "uri STRING").mapInArrow(_list, LISTING)
+    is_skipped = F.lit(skip_markers) & F.col("file_name").rlike(MARKER) & ~F.col("path").isin(uris)
     listed, skipped = materialize_counting(found.distinct() if len(uris) > 1 else found, is_skipped)
     if skipped:
         names = [row.file_name for row in listed.where(is_skipped).take(_NAMES_LOGGED)]
@@ -48,13 +48,18 @@ def list_files(spark: SparkSession, paths: str | Sequence[str], skip_markers: bo
     return listed.where(~is_skipped)
 
 
+def listing_of(files: Files, uri: str) -> pa.Table:
+    """The `LISTING` of one file, or of those directly in one folder."""
+    client, path = files.locate(uri)
+    given = client.get_file_info(path)
+    entries = [given] if given.is_file else [e for e in client.get_file_info(fs.FileSelector(path)) if e.is_file]
+    names = [entry.base_name for entry in entries]
+    paths = [uri if given.is_file else f"{uri}/{name}" for name in names]
+    sizes = pa.array([entry.size for entry in entries], pa.int64())
+    return pa.table({"file_name": pa.array(names, pa.string()), "path": pa.array(paths, pa.string()), "size": sizes})
+
+
 def _list(batches: Batches) -> Batches:
     files = Files()
     for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
-        client, path = files.locate(uri)
-        given = client.get_file_info(path)
-        entries = [given] if given.is_file else client.get_file_info(fs.FileSelector(path))
-        for some in batched((entry for entry in entries if entry.is_file), _FILES_PER_BATCH):
-            names = [entry.base_name for entry in some]
-            paths = [uri if given.is_file else f"{uri}/{name}" for name in names]
-            yield pa.record_batch({"file_name": names, "path": paths, "size": [entry.size for entry in some]})
+        yield from listing_of(files, uri).to_batches(_FILES_PER_BATCH)

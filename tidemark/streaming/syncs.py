@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.operators.sparse import cut_down
+from tidemark.operators.sparse import cut_down_if_large
 from tidemark.plans.csv_load import LoadResult, csv_rows, file_log
 from tidemark.plans.sync import Sync
-from tidemark.scratch import materialize_counting, scratch_scope
+from tidemark.scratch import materialize, materialize_counting, scratch_scope
 from tidemark.sources.csv_reader import CsvScan
-from tidemark.sources.listing import list_files
+from tidemark.sources.indexes import KeyIndex
+from tidemark.sources.ranges import RANGE_ROWS
 from tidemark.sources.tables import AppendTable, Journal
+from tidemark.streaming.drop_folder import read_arrivals
 from tidemark.streaming.runner import StreamRunner
 
 logger = logging.getLogger(__name__)
@@ -29,44 +31,41 @@ def stream_sync(changes: DataFrame, sync: Sync, runner: StreamRunner) -> Streami
 
 
 def stream_load_csv(
-    folder: str, target: AppendTable, quarantine: Journal, log: Journal, runner: StreamRunner, skip_markers: bool = True
+    folder: str,
+    target: AppendTable,
+    quarantine: Journal,
+    log: Journal,
+    runner: StreamRunner,
+    skip_markers: bool = True,
+    index_rows: int = RANGE_ROWS,
 ) -> StreamingQuery:
     """Load every CSV file that appears in `folder` exactly once, and log one summary row for it.
 
-    Files must appear whole, as they do when moved into place. An increment's file list,
-    quarantine, table rows and log are written in that order under its label, so a replay
-    completes only what is missing. Logged files may be moved away, which keeps the listing short.
-    A trigger that finds the same names as the one before it reads neither the log nor the table.
+    Files must appear whole, as they do when moved into place. An increment's quarantine, table rows and
+    log are written in that order under its label, so a replay completes only what is missing. Logged files
+    may be moved away, which keeps the listing short; a logged name is never loaded again.
+
+    Taken keys and logged names are looked up in sorted indexes with ranges of `index_rows`. So an increment
+    opens only the ranges that may hold its own, and of table and log only what the indexes have not yet seen.
     """
     spark = log.spark
-    file_lists = Journal(spark, f"{runner.checkpoint}/file_lists")
-    last_listing = None
-
-    def arrivals(label: str) -> DataFrame | None:
-        nonlocal last_listing
-        present = list_files(spark, folder, skip_markers)
-        listing = present.agg(F.count("*"), F.bit_xor(F.xxhash64("file_name"))).first()
-        if listing == last_listing:
-            return None
-        last_listing = listing
-        logged = cut_down(log.entries("file_name STRING"), present, ["file_name"])
-        unlogged, count = materialize_counting(present.join(logged, "file_name", "left_anti"), F.lit(True))
-        logger.info("%d files have arrived in %s.", count, folder)
-        return file_lists.append(unlogged, label) if count else None
+    taken = KeyIndex(target.journal, target.spec.key, target.initial, index_rows)
+    logged = KeyIndex(log, "file_name", range_rows=index_rows)
 
-    def load(_: DataFrame, label: str) -> None:
+    def load(increment: DataFrame, label: str) -> None:
         with scratch_scope(spark):
-            files = file_lists.find(label) or arrivals(label)
-            if files is None:
+            arrived = materialize(increment)
+            known = cut_down_if_large(logged.near(arrived), arrived, ["file_name"])
+            files, count = materialize_counting(arrived.join(known, "file_name", "left_anti"), F.lit(True))
+            logger.info("%d files have arrived in %s.", count, folder)
+            if not count:
                 return
             loaded, quarantined = target.journal.find(label), quarantine.find(label)
             if loaded is None:
                 text = csv_rows(CsvScan(files), target.spec)
-                judged = text.judged(target.keys())
+                judged = text.judged(taken.near(text.checked))
                 quarantined = quarantine.append(text.left_out(judged), label)
                 loaded = target.append(text.typed(text.loadable(judged)), label)
             log.append(file_log(LoadResult(loaded, quarantined), files), label)
 
-    # Spark's file source overlooks empty files and names that begin with '_' or '.', so the stream only
-    # keeps time. At every trigger, the listing decides both whether files have arrived and which.
-    return runner.for_each_increment(spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1), load)
+    return runner.for_each_increment(read_arrivals(spark, folder, f"{runner.checkpoint}/listings", skip_markers), load)
