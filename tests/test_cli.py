@@ -84,6 +84,39 @@ def test_the_commands_write_to_a_database(settings, specs, replica, tmp_path, ca
     assert state.cursor(FILES.state_name) == files and files.record_id in capsys.readouterr().out
 
 
+def test_queue_compaction_and_repair(spark, settings, tmp_path, capsys):
+    path = tmp_path / "settings.toml"
+    path.write_text(f'adopt = "{data_dir("sf0.001")}"\nrange_rows = 40\n' + path.read_text().replace("skip", "queue"))
+    with pytest.raises(SystemExit, match="No run has kept a queue"):
+        main(["queue", *settings, "files"])
+    main(["sync", *settings, "--only", "files"])
+    main(["queue", *settings, "files"])
+    main(["compact-ledger", *settings])
+    objects, shown = list((tmp_path / "store").iterdir()), capsys.readouterr().out
+    assert "waiting" in shown and f"{len(objects)} objects are on record" in shown
+
+    for stored in objects:
+        stored.write_bytes(b"damaged for the test")
+    main(["repair-objects", *settings])
+    assert "repaired" in capsys.readouterr().out
+    with pytest.raises(ValueError, match="needs the setting range_rows"):
+        Replica(spark, str(tmp_path / "replica")).versions.read()
+
+
+def test_a_drop_folder_is_drained(settings, specs, replica, tmp_path):
+    (tmp_path / "drop").mkdir()
+    (tmp_path / "drop" / "links.csv").write_text("id\na\n")
+    main(["stream-csv", *settings, *specs, "link_replica", str(tmp_path / "drop")])
+    assert rows(replica.journal("link_replica").entries(), "id") == [("a",)]
+
+
+def test_a_deployment_starts_from_the_settings_of_its_caller_and_keeps_changes_to_itself(spark, as_if_large, tmp_path):
+    limit, own = "spark.sql.autoBroadcastJoinThreshold", Deployment(spark, Settings(str(tmp_path))).spark
+    assert own.conf.get(limit) == "-1"
+    own.conf.set(limit, "7")
+    assert spark.conf.get(limit) == "-1"
+
+
 def test_normalize(tmp_path):
     (tmp_path / "a.csv").write_bytes('size\n5" disk\n'.encode("utf-16"))
     main(["normalize-csv", str(tmp_path / "a.csv"), str(tmp_path / "out"), "--quarantine", str(tmp_path / "aside")])

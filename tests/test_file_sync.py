@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 import pytest
@@ -11,6 +12,7 @@ from tests.support import at, change, fail_once, feed_of, plan_of, record_writes
 from tidemark.crm import FILES, VERSION_TABLE
 from tidemark.operators.cursor import Cursor
 from tidemark.plans.file_sync import FileSync, backfill_files
+from tidemark.plans.repair import repair_objects
 from tidemark.plans.replica import Replica
 from tidemark.plans.sync import SyncOptions
 from tidemark.reports.files import payload_checks
@@ -141,6 +143,119 @@ def test_a_second_run_requests_only_the_failures_and_rewrites_nothing(spark, tmp
     assert stored() == {"V2_t.bin": b"changed"}
 
 
+def test_a_held_rerun_writes_no_snapshot_and_reports_the_same_rows(spark, replica, store):
+    feed = feed_of(spark, FILES, version("V1", 1, "dead"), version("V2", 2, "a"))
+    sync = replica.file_sync(store, serving(spark, a=b"a", dead=404))
+    first, again = sync.run(feed, replica.state), sync.run(feed, replica.state)
+    assert len(list(replica.versions.journal.commits())) == 1
+    assert rows(again.table) == rows(first.table) and again.rows_updated == first.rows_updated == 2
+
+
+@pytest.mark.parametrize("on_error", ["skip", "hold"])
+def test_a_reset_restores_missing_and_damaged_objects(spark, tmp_path, replica, store, stored, on_error):
+    feed = feed_of(spark, FILES, version("V0", 1, "dead"), version("V1", 2, "a"), version("V2", 3, "b"))
+    sync = replica.file_sync(store, serving(spark, a=b"a", b=b"b"), SyncOptions(on_error=on_error))
+    replica.state.reset({FILES.state_name: at(0)})
+    sync.run(feed, replica.state)
+    # A loss and a damage that keeps the size, made up for the test.
+    (tmp_path / "store" / "V1_t.bin").unlink()
+    (tmp_path / "store" / "V2_t.bin").write_bytes(b"?")
+
+    replica.state.reset({FILES.state_name: at(0)})
+    assert sync.run(feed, replica.state).summary.records_written == 2
+    assert stored() == {"V1_t.bin": b"a", "V2_t.bin": b"b"}
+
+
+def test_a_held_rerun_believes_only_in_copies_that_this_store_has(spark, tmp_path, replica, store, stored):
+    changes = version("V0", 1, "dead"), version("V1", 2, "a"), version("V2", 3, "b"), version("V4", 4, "c")
+    feed, old_store = feed_of(spark, FILES, *changes), ObjectStore(str(tmp_path / "old"), "old/")
+    for target in (old_store, store):
+        replica.file_sync(target, serving(spark, a=b"aa", b=b"b", c=b"c")).run(feed, replica.state)
+    assert len(stored()) == 3 and ("V1", "at/V4_t.bin") in rows(replica.versions.read(), "id", "object_url")
+
+    # A cut-off and a lost object, made up for the test.
+    (tmp_path / "store" / "V1_t.bin").write_bytes(b"a")
+    (tmp_path / "store" / "V4_t.bin").unlink()
+    again = replica.file_sync(store, serving(spark, a=b"aa")).run(feed, replica.state)
+    assert stored() == {"V1_t.bin": b"aa", "V2_t.bin": b"b"}
+    assert rows(again.ledger.where("error IS NULL"), "id") == [("V1",), ("V2",)]
+    assert ("V1", "at/V2_t.bin") in rows(replica.versions.read(), "id", "object_url")
+
+
+def test_queued_failures_are_retried_behind_the_cursor_until_copied_or_dead(spark, replica, store, stored):
+    late, newer, ahead = version("V2", 1, "late"), version("V2", 3, "a"), version("V9", 9, "gone")
+    feed = feed_of(spark, FILES, late, version("V1", 2, "slow"), newer, ahead, {**ahead, "arrival_no": 4})
+    options = SyncOptions(on_error="queue", max_attempts=2)
+
+    def run(**answers):
+        sync = replica.file_sync(store, serving(spark, a=b"new", **answers), options)
+        assert sync.run(feed, replica.state).cursor == Cursor(at(3), "V2")
+        return rows(sync.queue.read(), "arrival_no", "first_run", "attempts", "outcome", "last_error")
+
+    assert run(late=503, slow=429, gone=404) == [
+        (1, 1, 1, "waiting", "HTTP 503"),
+        (2, 1, 1, "waiting", "HTTP 429"),
+        (4, 1, 1, "waiting", "HTTP 404"),
+    ]
+    settled = [(1, 1, 2, "copied", "HTTP 503"), (2, 1, 2, "copied", "HTTP 429"), (4, 1, 2, "dead", "HTTP 410")]
+    assert run(late=b"old", slow=b"slow", gone=410) == settled == run(gone=b"too late")
+    assert stored() == {"V1_t.bin": b"slow", "V2_t.bin": b"new"}
+    assert rows(replica.versions.read(), "object_url") == [(None,), ("at/V2_t.bin",), ("at/V2_t.bin",)]
+
+
+def test_the_cursor_waits_for_the_queue_and_a_replayed_increment_costs_no_attempt(spark, replica, store, monkeypatch):
+    feed = feed_of(spark, FILES, version("V1", 1, "down"), version("V2", 2, "a"))
+    sync = replica.file_sync(store, serving(spark, a=b"a", down=503), SyncOptions(on_error="queue"))
+    fail_once(monkeypatch, sync.queue.journal, "append")
+    with pytest.raises(InterruptedError):
+        sync.run(feed, replica.state)
+    assert replica.state.cursor(FILES.state_name) == Cursor()
+
+    for label in ("stream.0", "stream.0"):
+        sync.apply(feed.where("id = 'V1'"), label)
+    assert rows(sync.queue.read(), "id", "attempts", "outcome") == [("V1", 1, "waiting")]
+
+
+def test_folded_ledgers_are_never_read_again_and_count_once(spark, tmp_path, replica, store, stored, monkeypatch):
+    sync = replica.file_sync(store, serving(spark, old=b"old", new=b"newer"), SyncOptions(fold_every=1))
+    first = feed_of(spark, FILES, version("V2", 9, "new"), version("V2", 9, "new"), version("V3", 1, "gone"))
+    fail_once(monkeypatch, sync.copies.ranges._listings, "append")
+    with pytest.raises(InterruptedError):
+        sync.apply(first, "0")
+    sync.apply(first, "0")
+    sync.copies.fold()
+    for part in tmp_path.glob("replica/file_ledger/0*/*.parquet"):
+        part.write_bytes(b"made unreadable for the test")
+
+    sync.apply(feed_of(spark, FILES, version("V2", 1, "old"), version("V1", 2, "old")), "1")
+    assert stored() == {"V1_t.bin": b"old", "V2_t.bin": b"newer"} and sync.copies.unfolded() == []
+    assert rows(sync.copies.objects(), "object_key", "arrival_no", "md5", "copied_rows") == [
+        ("V1_t.bin", 2, hashlib.md5(b"old").hexdigest(), 1),
+        ("V2_t.bin", 1, hashlib.md5(b"newer").hexdigest(), 3),
+    ]
+    assert ("V1", "at/V2_t.bin") in rows(replica.versions.read(), "id", "object_url")
+
+
+def test_only_verified_downloads_replace_damaged_objects(spark, tmp_path, store, stored):
+    digest = hashlib.md5(b"good").hexdigest()
+    declared = [("A", "good", 4, None), ("B", "good", None, digest.upper()), ("C", "bad", 4, digest)]
+    declared += [("D", "gone", 4, ""), ("E", "", 4, None), ("F", "good", None, "")]
+    versions = small_frame(spark, declared, "id STRING, version_data_url STRING, content_size INT, checksum STRING")
+    # Damaged objects, made up for the test.
+    before = {"A_1": b"", "A_2": b"same", "B_": b"good!", "C_": b"c", "D_": b"d", "E_": b"e", "F_": b"f", "A": b"?"}
+    store.sink_objects(small_frame(spark, before.items(), "object_key STRING, body BINARY")).collect()
+
+    repairs = repair_objects(versions, store.inventory(spark), store, serving(spark, good=b"good", bad=b"evil"))
+    assert rows(repairs, "object_key", "outcome", "old_size_bytes", "size_bytes") == [
+        ("A_1", "repaired", 0, 4),
+        ("B_", "repaired", 5, 4),
+        ("C_", "source_damaged", 1, 1),
+        ("D_", "download_failed", 1, 1),
+        ("E_", "missing_data", 1, 1),
+    ]
+    assert stored() == before | {"A_1": b"good", "B_": b"good"}
+
+
 def test_an_increment_takes_only_its_own_keys_and_documents_from_the_ledger(spark, replica, store, monkeypatch):
     sync = replica.file_sync(store, serving(spark, a=b"a"))
     sync.apply(feed_of(spark, FILES, version("V1", 1, "a"), version("V3", 1, "a", content_document_id="D2")))

@@ -8,7 +8,8 @@ from tests.support import assert_matches_sql, at, change, data_dir, feed_of, los
 from tidemark.crm import LINK_TABLE, LINKS
 from tidemark.plans.record_sync import RecordSync
 from tidemark.queries import contacts, contacts_sql, feeds, feeds_sql, syncs, syncs_sql
-from tidemark.sources.database import DatabaseTable, sqlite_database
+from tidemark.sources.database import sqlite_database
+from tidemark.sources.database_table import DatabaseTable
 from tidemark.sources.tables import Journal
 
 
@@ -29,11 +30,12 @@ def test_results_do_not_change(spark, query, sql):
     assert_matches_sql(query(spark, data_dir("sf0.001")), sql, data_dir("sf0.001"))
 
 
-def test_database_rows_are_not_doubled(spark, tmp_path):
+def test_database_rows_and_counts_are_exact(spark, tmp_path):
     database = sqlite_database(str(tmp_path / "replica.db"))
     database.create_table(LINK_TABLE)
     table = DatabaseTable(spark, database, LINK_TABLE)
     sync = RecordSync(LINKS, table, Journal(spark, str(tmp_path / "ledger")))
     result = sync.apply(feed_of(spark, LINKS, change("a", 1), change("b", 2)))
-    assert result.summary.write_failed == 0
+    assert (result.summary.write_failed, result.rows_inserted, result.rows_updated) == (0, 2, 0)
+    assert rows(table.receipts(), "batch_no", "rows_sent", "rows_inserted") == [(1, 2, 2)]
     assert rows(table.read(["id", "system_modstamp"])) == [("a", at(1)), ("b", at(2))]

@@ -14,6 +14,7 @@ from tidemark.crm import FILES, LINKS
 from tidemark.operators.ordering import preview_first_n
 from tidemark.plans.csv_load import load_csv
 from tidemark.plans.csv_split import CHUNK_RECORDS, normalize_csv, split_csv
+from tidemark.plans.retry_queue import DEAD
 from tidemark.plans.scheduled import SYNC_NAMES, Deployment, Settings
 from tidemark.plans.setup import create_tables, prepare_database
 from tidemark.queries import audits, contacts, feeds, syncs, tables
@@ -22,7 +23,7 @@ from tidemark.sources.state import STATE_TABLE
 from tidemark.sources.tables import Journal
 from tidemark.specs import table_specs
 from tidemark.streaming.runner import StreamRunner, read_feed_stream
-from tidemark.streaming.syncs import stream_sync
+from tidemark.streaming.syncs import stream_load_csv, stream_sync
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -62,6 +63,39 @@ def _cursors(spark: SparkSession, arguments: argparse.Namespace) -> None:
     small_frame(spark, state.rows(), STATE_TABLE.schema).show(truncate=False)
 
 
+def _queue(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Count the entries of a sync's retry queue by outcome, and show its newest dead letters."""
+    entries = _deployment(spark, arguments).sync(arguments.sync).queue.read()
+    entries.groupBy("outcome").count().show()
+    dead = entries.where(entries.outcome == DEAD).orderBy(entries.last_run.desc(), "id")
+    dead.select("id", "first_run", "last_run", "attempts", "last_error").show(truncate=False)
+
+
+def _compact_ledger(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Fold all ledgers of the file sync into its table of latest copies now. No sync may run meanwhile."""
+    copies = _deployment(spark, arguments).sync("files").copies
+    copies.fold()
+    print(f"{copies.objects().count()} objects are on record")
+
+
+def _repair_objects(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Check stored files against their versions' size and checksum, and replace damaged ones."""
+    inventory = spark.read.parquet(arguments.inventory) if arguments.inventory else None
+    _deployment(spark, arguments).repair(inventory).groupBy("outcome").count().show()
+
+
+def _stream_csv(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Load each CSV file that arrives in a folder exactly once."""
+    replica = _deployment(spark, arguments).replica
+    if Settings.from_file(arguments.settings).database:
+        raise ValueError("A stream of CSV files loads Parquet tables only; use load-csv for a database.")
+    spec = table_specs(spark.read.parquet(arguments.specs))[arguments.table]
+    journals = (replica.journal(f"{spec.name}_{kind}") for kind in ("quarantine", "load_log"))
+    runner = StreamRunner(replica.path(f"{spec.name}_checkpoint"), arguments.every)
+    table = replica.append_table(spec)
+    stream_load_csv(arguments.folder, table, *journals, runner, not arguments.all_files).awaitTermination()
+
+
 def _load_csv(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Append CSV files to a typed table of the replica, and quarantine the rows that do not fit."""
     deployment = _deployment(spark, arguments)
@@ -133,6 +167,8 @@ def _parser() -> argparse.ArgumentParser:
     specs.add_argument("--specs", required=True, help="Parquet table with one row per declared column")
     listing = argparse.ArgumentParser(add_help=False)
     listing.add_argument("--all-files", action="store_true", help="read names like _SUCCESS and .x.crc too")
+    timing = argparse.ArgumentParser(add_help=False)
+    timing.add_argument("--every", help="an interval such as '1 hour'; without it, stop once the folder is drained")
 
     def command(name: str, run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
@@ -142,15 +178,24 @@ def _parser() -> argparse.ArgumentParser:
     sync = command("sync", _sync, settings)
     sync.add_argument("--only", choices=SYNC_NAMES, action="append", help="run this sync alone")
 
-    stream = command("stream", _stream, settings)
+    stream = command("stream", _stream, settings, timing)
     stream.add_argument("sync", choices=SYNC_NAMES)
     stream.add_argument("folder", help="where Parquet files of changes arrive")
-    stream.add_argument("--every", help="an interval such as '1 hour'; without it, stop once the folder is drained")
 
     cursors = command("cursors", _cursors, settings)
     cursors.add_argument("--seed", action="store_true", help="add an empty cursor for each feed without one")
     cursors.add_argument("--reset", nargs=2, action="append", metavar=("NAME", "TIME"), help="set a cursor")
 
+    command("queue", _queue, settings).add_argument("sync", choices=SYNC_NAMES)
+    command("compact-ledger", _compact_ledger, settings)
+
+    repair = command("repair-objects", _repair_objects, settings)
+    repair.add_argument("--inventory", help="Parquet table with an object_key column; without it, list the store")
+
+    watch = command("stream-csv", _stream_csv, settings, specs, listing, timing)
+    watch.add_argument("table", help="a table that --specs declares")
+    watch.add_argument("folder", help="where CSV files arrive")
+
     load = command("load-csv", _load_csv, settings, specs, listing)
     load.add_argument("table", help="a table that --specs declares")
     load.add_argument("paths", nargs="+", help="files, or folders of files")

@@ -98,6 +98,10 @@ FILES = FeedSpec(
     source=VERSIONS.source,
 )
 
+# The fields of a version that name its document and the address of its file.
+DOCUMENT = "content_document_id"
+URL = "version_data_url"
+
 OBJECT_URL = ColumnSpec("object_url", max_length=1000)
 LINK_TABLE = TableSpec("link_replica", LINKS.source.columns)
 VERSION_TABLE = TableSpec("version_replica", (*VERSIONS.source.columns, OBJECT_URL))

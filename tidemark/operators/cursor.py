@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Literal, get_args
 
@@ -13,15 +13,26 @@ from tidemark.operators import ledger
 from tidemark.operators.latest import high_water_mark
 from tidemark.specs import FeedSpec
 
-OnError = Literal["hold", "skip"]
+OnError = Literal["hold", "skip", "queue"]
+
+# The columns of the state table that make up a `Cursor`.
+CURSOR_COLUMNS = ("last_system_modstamp", "last_record_id", "last_updated_date_time")
 
 
 @dataclass(frozen=True)
 class Cursor:
-    """The newest replicated stamp, in UTC, and the record that holds it. Empty before the first run."""
+    """The newest replicated stamp, in UTC, and the record that holds it. Empty before the first run.
+
+    `set_at` is when it was last stored, by a run or a reset. It takes no part in comparisons.
+    """
 
     stamp: datetime | None = None
     record_id: str | None = None
+    set_at: datetime | None = field(default=None, compare=False)
+
+    def __str__(self) -> str:
+        """A text that changes whenever the cursor is stored, even with the same stamp."""
+        return f"{self.stamp} at {self.record_id!r}, set {self.set_at}"
 
     def start(self, initial: datetime) -> datetime:
         """The time after which the next run reads."""
@@ -50,7 +61,7 @@ class SyncSummary:
 
 def cursor_lookup(state: DataFrame, name: str) -> Cursor:
     """The cursor stored under exactly `name`. An unreadable state raises; it never looks empty."""
-    rows = state.where(F.col("state_name") == name).select("last_system_modstamp", "last_record_id").take(2)
+    rows = state.where(F.col("state_name") == name).select(*CURSOR_COLUMNS).take(2)
     if len(rows) > 1:
         raise ValueError(f"The state holds more than one cursor named {name!r}.")
     return Cursor(*rows[0]) if rows else Cursor()
@@ -82,8 +93,8 @@ def advance_cursor(
 ) -> Cursor:
     """The cursor after a run. It rests on successful rows only and never moves back.
 
-    'skip' takes the newest success, which gives up on the failures before it. 'hold' stops
-    strictly below the earliest retryable failure, so that the next run reads it again.
+    'skip' takes the newest success, which gives up on the failures before it; so does 'queue', which keeps
+    them elsewhere. 'hold' stops strictly below the earliest retryable failure, so that the next run reads it again.
     """
     require_policy(on_error)
     reached = summary.newest

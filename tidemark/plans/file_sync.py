@@ -2,36 +2,30 @@
 
 from __future__ import annotations
 
-from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.crm import FILES
+from tidemark.crm import DOCUMENT, FILES, URL
 from tidemark.functions.names import object_key, object_owner, object_url
 from tidemark.functions.text import non_empty
-from tidemark.operators.incremental import filter_after_cursor, project_fields
+from tidemark.operators.cursor import Cursor
+from tidemark.operators.incremental import project_fields
 from tidemark.operators.latest import latest_per_key
 from tidemark.operators.ledger import DOWNLOAD_FAILED, MISSING_DATA, STORE_FAILED, record_status, succeeded
 from tidemark.operators.merge import upsert_columns
 from tidemark.operators.skew import lookup_join
-from tidemark.operators.sparse import cut_down
 from tidemark.operators.validation import validate_required
+from tidemark.plans.copy_ledger import COPY_ORDER, LatestCopies
 from tidemark.plans.sync import Sync, SyncOptions, SyncTarget
-from tidemark.plans.transfers import TRANSFER, URL, copy_files, copy_newest_files
+from tidemark.plans.transfers import TRANSFER, copy_newest_files
 from tidemark.scratch import materialize
 from tidemark.sources.downloads import Downloader
 from tidemark.sources.object_store import ObjectStore
 from tidemark.sources.tables import Journal, SnapshotTable, WriteResult
 
-DOCUMENT = "content_document_id"
-
 _LEDGER_FIELDS = [FILES.arrival, FILES.key, DOCUMENT, "title", "file_extension", FILES.stamp, URL]
-_LEDGER_COPIES = (
-    f"{FILES.arrival} BIGINT, {FILES.key} STRING, {DOCUMENT} STRING, {FILES.stamp} BIGINT, "
-    f"{URL} STRING, object_key STRING, object_url STRING, http_status INT, size_bytes BIGINT"
-)
 
 
 class UpdateTarget(SyncTarget, Protocol):
@@ -49,9 +43,11 @@ class FileSync(Sync):
     """Copies each changed version's file, then points the version table at the copies.
 
     Every version row of a document gets the URL of the document's newest copy; with `on='id'`
-    each gets its own. No row is inserted. The ledger doubles as the memory of earlier copies. So no
-    file is copied twice while failures hold the cursor, and a late or recovered older file displaces
-    neither the bytes nor the URL of a newer one.
+    each gets its own. No row is inserted.
+
+    The sync remembers its `copies`, but believes in one only if it went to this store and the store still
+    has an object of that size. A late or recovered older file displaces neither the bytes nor the URL of
+    such a copy. It is not made again either, unless the cursor has been reset since.
     """
 
     def __init__(
@@ -67,38 +63,54 @@ class FileSync(Sync):
         self.store = store
         self.downloader = downloader
         self.on = on
+        self.copies = LatestCopies(ledger, on)
+        self._store_id = store.identity(ledger.spark)
 
     def narrow(self, changes: DataFrame) -> DataFrame:
         return project_fields(changes, _LEDGER_FIELDS)
 
-    def prepare(self, changes: DataFrame, since: datetime | None) -> DataFrame:
+    def prepare(self, changes: DataFrame, cursor: Cursor | None) -> DataFrame:
         checked = validate_required(self.narrow(changes), FILES.required, [FILES.stamp])
         checked = materialize(checked.withColumn("object_key", F.when(F.isnull("skip_reason"), version_key())))
         complete = checked.where("skip_reason IS NULL")
-        earlier = self._earlier_copies(complete, "object_key", since)
-        transfers = copy_newest_files(complete, earlier, self.downloader, self.store)
+        transfers = copy_newest_files(complete, self._stored_copies(complete, cursor), self.downloader, self.store)
         attempted = lookup_join(complete, transfers, TRANSFER, FILES.arrival)
         rows = attempted.unionByName(checked.where("skip_reason IS NOT NULL"), allowMissingColumns=True)
         errors = {MISSING_DATA: "skip_reason", DOWNLOAD_FAILED: "download_error", STORE_FAILED: "store_error"}
         outcomes = record_status(rows, {status: F.col(name) for status, name in errors.items()})
         url = F.when(succeeded(), object_url(self.store.base_url, "object_key"))
-        return outcomes.drop(*errors.values()).withColumn("object_url", url)
-
-    def write(self, sound: DataFrame, since: datetime | None) -> WriteResult:
-        ranked = [FILES.arrival, FILES.key, DOCUMENT, FILES.stamp, "object_url"]
-        earlier = self._earlier_copies(sound, self.on, since)
-        copies = sound.selectExpr(*ranked, "true AS is_new").union(earlier.selectExpr(*ranked, "false"))
+        return outcomes.drop(*errors.values()).withColumns({"object_url": url, "store": F.lit(self._store_id)})
+
+    def write(self, sound: DataFrame) -> WriteResult:
+        ranked = [FILES.arrival, FILES.key, DOCUMENT, FILES.stamp, "object_key"]
+        copies = sound.selectExpr(*ranked, "true AS is_new")
+        if any(self.ledger.commits()):
+            earlier = self.store.measure_objects(self.copies.combine(self._earlier_copies(sound, self.on)))
+            copies = copies.union(materialize(earlier.where("stored_bytes IS NOT NULL")).selectExpr(*ranked, "false"))
         touched = F.max("is_new").alias("touched")
         newest = latest_per_key(copies, [self.on], FILES.stamp, [FILES.key, FILES.arrival], also=[touched])
-        return self.target.update_matching(newest.where("touched").select(self.on, "object_url"), self.on)
+        url = object_url(self.store.base_url, "object_key").alias("object_url")
+        return self.target.update_matching(newest.where("touched").select(self.on, url), self.on)
+
+    def tidy(self, cursor: Cursor | None) -> None:
+        # A run after a cursor may read this one's rows again, and then needs all of its copies, not just the latest.
+        spare = 0 if cursor is None else 1
+        if len(self.copies.unfolded()) - spare >= self.options.fold_every:
+            self.copies.fold(spare)
+
+    def _earlier_copies(self, changes: DataFrame, column: str) -> DataFrame:
+        return self.copies.concerning(changes, column, self._store_id)
 
-    def _earlier_copies(self, changes: DataFrame, on: str, since: datetime | None) -> DataFrame:
-        """The ledger's copies that share their `on` value with a change. The others end at the scan."""
-        copies = self.ledger.entries(_LEDGER_COPIES).where("object_url IS NOT NULL")
+    def _stored_copies(self, changes: DataFrame, cursor: Cursor | None) -> DataFrame | None:
+        """Earlier transfers for the keys of `changes` whose object is as the newest of them left it."""
         if not any(self.ledger.commits()):
-            return copies
-        recent = copies if since is None else filter_after_cursor(copies, FILES.stamp, since)
-        return materialize(cut_down(recent, changes, [on]))
+            return None
+        transfers = latest_per_key(self._earlier_copies(changes, "object_key"), TRANSFER, FILES.stamp, COPY_ORDER)
+        newest = self.store.measure_objects(latest_per_key(transfers, ["object_key"], FILES.stamp, COPY_ORDER))
+        intact = newest.where("stored_bytes = size_bytes").select("object_key", F.col(URL).alias("stored_from"))
+        not_reset = F.lit(str(cursor)).isin(F.col("cursor_before"), F.col("cursor_after")) if cursor else F.lit(True)
+        flags = {"is_stored": F.col(URL) == F.col("stored_from"), "is_reusable": not_reset}
+        return materialize(transfers.join(intact, "object_key").withColumns(flags))
 
 
 def backfill_files(
@@ -111,7 +123,7 @@ def backfill_files(
     versions = target.read().select("id", URL, "object_url", version_key().alias("object_key"))
     owners = inventory.select(object_owner("object_key").alias("id")).distinct()
     lacking = versions.join(owners, "id", "left_anti")
-    attempts = copy_files(lacking.where(non_empty(URL)).withColumn("writes", F.lit(True)), downloader, store)
+    attempts = downloader.copy_into(store, lacking.where(non_empty(URL)).withColumn("writes", F.lit(True)), URL)
     outcome = (
         F.when(~non_empty(URL), "missing_data")
         .when(F.isnotnull("download_error"), "download_failed")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.crm import INITIAL_TIME
 from tidemark.functions.stamps import MILLISECOND, to_epoch_ms
+from tidemark.operators.cursor import Cursor
 from tidemark.operators.ledger import screen_changes, succeeded
 from tidemark.operators.merge import replace_rows, winning_rows
 from tidemark.operators.validation import newest_changes
@@ -41,7 +42,7 @@ class RecordSync(Sync):
     ) -> None:
         super().__init__(feed, target, ledger, options)
 
-    def prepare(self, changes: DataFrame, since: datetime | None) -> DataFrame:
+    def prepare(self, changes: DataFrame, cursor: Cursor | None) -> DataFrame:
         limits = {name: limit for name, limit in self.target.spec.limits.items() if name in self.feed.fields}
         return screen_changes(changes, self.feed, limits)
 
@@ -49,7 +50,7 @@ class RecordSync(Sync):
         content = F.when(~succeeded(), F.struct(*self.feed.content))
         return outcomes.withColumn("failed_content", content).drop(*self.feed.content)
 
-    def write(self, sound: DataFrame, since: datetime | None) -> WriteResult:
+    def write(self, sound: DataFrame) -> WriteResult:
         return self.target.merge_newer(newest_changes(sound, self.feed), self.feed.stamp)
 
 

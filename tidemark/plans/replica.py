@@ -13,6 +13,9 @@ from tidemark.plans.record_sync import RecordSync
 from tidemark.plans.sync import SyncOptions
 from tidemark.sources.downloads import Downloader
 from tidemark.sources.object_store import ObjectStore
+from tidemark.sources.paths import exists
+from tidemark.sources.ranged_table import RangedTable
+from tidemark.sources.ranges import LISTINGS
 from tidemark.sources.state import STATE_TABLE, SyncState
 from tidemark.sources.tables import AppendTable, BucketedTable, Journal, SnapshotTable
 from tidemark.specs import TableSpec
@@ -24,8 +27,9 @@ FILE_LEDGER = "file_ledger"
 class Replica:
     """Tables, cursors, ledgers and quarantines, each in a subfolder of `root` that bears its name.
 
-    `initial` gives a table's starting rows by name; without it, tables start empty. With
-    `buckets`, the link table is a `BucketedTable`.
+    `initial` gives a table's starting rows by name; without it, tables start empty. With `range_rows`,
+    merged tables are `RangedTable`s, listed in the `catalog` database if one is named. With `buckets`, the
+    link table is a `BucketedTable` instead.
     """
 
     def __init__(
@@ -34,11 +38,15 @@ class Replica:
         root: str,
         initial: Callable[[str], DataFrame | None] | None = None,
         buckets: int | None = None,
+        range_rows: int | None = None,
+        catalog: str = "",
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self._initial = initial or (lambda name: None)
         self._buckets = buckets
+        self._range_rows = range_rows
+        self._catalog = catalog
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -47,7 +55,13 @@ class Replica:
         return Journal(self.spark, self.path(name))
 
     def snapshot_table(self, spec: TableSpec) -> SnapshotTable:
-        return SnapshotTable(self.spark, self.path(spec.name), spec, self._initial(spec.name))
+        path, initial = self.path(spec.name), self._initial(spec.name)
+        if self._range_rows is None:
+            if exists(self.spark, f"{path}/{LISTINGS}"):
+                raise ValueError(f"{path} is partitioned by key range, so it needs the setting range_rows.")
+            return SnapshotTable(self.spark, path, spec, initial)
+        catalog_name = f"{self._catalog}.{spec.name}" if self._catalog else None
+        return RangedTable(self.spark, path, spec, self._range_rows, initial, catalog_name)
 
     def append_table(self, spec: TableSpec) -> AppendTable:
         return AppendTable(self.spark, self.path(spec.name), spec, self._initial(spec.name))

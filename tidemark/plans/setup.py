@@ -9,14 +9,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.crm import LINK_TABLE, OBJECT_URL, VERSION_TABLE, VERSIONS
+from tidemark.crm import DOCUMENT, LINK_TABLE, OBJECT_URL, VERSION_TABLE, VERSIONS
 from tidemark.functions.names import object_owner, object_url
 from tidemark.functions.sql import quote_name, quote_text
 from tidemark.operators.latest import latest_per_key
-from tidemark.plans.file_sync import DOCUMENT
 from tidemark.session import small_frame
 from tidemark.sources.catalog import add_column_if_missing, describe_table, ensure_table, switch_location
 from tidemark.sources.database import Database, DatabaseState
+from tidemark.sources.database_table import RECEIPT_TABLE
 from tidemark.sources.paths import qualified
 from tidemark.sources.state import STATE_TABLE
 from tidemark.sources.tables import Journal
@@ -36,10 +36,9 @@ def prepare_database(database: Database, specs: Iterable[TableSpec] = (), now: d
     It gets the tables of `specs` and those of the syncs, the version table's URL column and its index on
     documents, and an empty cursor for the file sync, each only if missing.
     """
-    for spec in {spec.name: spec for spec in (LINK_TABLE, VERSION_TABLE, STATE_TABLE, *specs)}.values():
-        database.create_table(spec)
+    for spec in {spec.name: spec for spec in (LINK_TABLE, VERSION_TABLE, STATE_TABLE, RECEIPT_TABLE, *specs)}.values():
+        database.create_table(spec, indexed=[DOCUMENT] if spec.name == VERSION_TABLE.name else [])
     database.add_column_if_missing(VERSION_TABLE.name, OBJECT_URL)
-    database.create_index(VERSION_TABLE.name, DOCUMENT)
     DatabaseState(database).seed([VERSIONS.state_name], now)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.crm import INITIAL_TIME
-from tidemark.functions.stamps import time_literal, utc_now
+from tidemark.functions.stamps import as_utc, time_literal, utc_now
 from tidemark.operators.cursor import (
     Cursor,
     OnError,
@@ -30,6 +30,7 @@ from tidemark.operators.incremental import filter_after_cursor
 from tidemark.operators.ledger import build_ledger, mark_write_failures, single_batch_ledger, succeeded
 from tidemark.operators.ordering import require_positive
 from tidemark.operators.skew import lookup_join
+from tidemark.plans.retry_queue import RetryQueue
 from tidemark.scratch import materialize_observing, scratch_scope
 from tidemark.sources.state import CursorStore
 from tidemark.sources.tables import Journal, WriteResult
@@ -46,7 +47,10 @@ class SyncOptions:
 
     Attributes:
         initial_time: Where to start while the feed has no cursor.
-        on_error: Whether the cursor holds below retryable failures or skips past them.
+        on_error: Whether the cursor is to 'hold' below retryable failures, to 'skip' past them, or to
+            move on and 'queue' them for later runs.
+        max_attempts: How many failures make a queued change a dead letter.
+        fold_every: How many ledgers a file sync gathers before it folds them into its table of latest copies.
         batch_size: Labels the ledger in batches of this many rows, at the price of sorting it.
             With None the whole run is one batch.
         run_time: The time to record, the present by default.
@@ -56,11 +60,15 @@ class SyncOptions:
     on_error: OnError = "hold"
     batch_size: int | None = None
     run_time: datetime | None = None
+    max_attempts: int = 3
+    fold_every: int = 8
 
     def __post_init__(self) -> None:
         if not isinstance(self.initial_time, datetime):
             raise ValueError(f"initial_time must be a date with a time, not {self.initial_time!r}.")
         require_policy(self.on_error)
+        require_positive("number of attempts", self.max_attempts)
+        require_positive("number of ledgers in a fold", self.fold_every)
         if self.batch_size is not None:
             require_positive("batch size", self.batch_size)
 
@@ -92,6 +100,7 @@ class Sync(ABC):
         self.target = target
         self.ledger = ledger
         self.options = options
+        self.queue = RetryQueue(Journal(ledger.spark, f"{ledger.path}/_queue"), feed, options.max_attempts)
 
     def narrow(self, changes: DataFrame) -> DataFrame:
         """The columns that the sync reads. A stream cannot prune them once an increment has begun."""
@@ -102,57 +111,51 @@ class Sync(ABC):
         return outcomes
 
     @abstractmethod
-    def prepare(self, changes: DataFrame, since: datetime | None) -> DataFrame:
-        """The outcome of each change so far. All are stamped after `since`, if that is given."""
+    def prepare(self, changes: DataFrame, cursor: Cursor | None) -> DataFrame:
+        """The outcome of each change so far. `cursor` is the stored one, or None in a stream."""
 
     @abstractmethod
-    def write(self, sound: DataFrame, since: datetime | None) -> WriteResult:
+    def write(self, sound: DataFrame) -> WriteResult:
         """Apply the outcomes without a failure to the table."""
 
+    def tidy(self, cursor: Cursor | None) -> None:
+        """Do any upkeep that is due once a ledger has been written."""
+
     def run(self, source: DataFrame, state: CursorStore) -> SyncResult:
         """Replicate the rows of `source` that changed since the stored cursor, and advance it. It is read once."""
-        now = self.options.run_time or utc_now()
         previous = state.cursor(self.feed.state_name)
-        since = previous.start(self.options.initial_time)
+        changes = filter_after_cursor(source, self.feed.stamp, previous.start(self.options.initial_time))
         with scratch_scope(source.sparkSession):
-            outcomes, result = self._apply(filter_after_cursor(source, self.feed.stamp, since), since, None, now)
-            cursor = advance_cursor(outcomes, result.summary, self.feed, previous, self.options.on_error)
+            result = self._apply(changes, previous, None)
+        cursor = result.cursor
         if cursor != previous:
-            state.commit(self.feed.state_name, cursor, now)
+            state.commit(self.feed.state_name, cursor, cursor.set_at)
         if self.options.on_error == "hold" and result.summary.first_retryable_stamp is not None:
             logger.warning("%s: failed rows hold the cursor at %s; see the ledger.", self.feed.state_name, cursor.stamp)
-        return replace(result, cursor=cursor)
+        return result
 
     def apply(self, changes: DataFrame, label: str | None = None) -> SyncResult:
-        """Replicate the given changes without a cursor. Repeating a `label` adds nothing to the ledger."""
+        """Replicate the given changes without a cursor. Repeating a `label` adds nothing to ledger or queue."""
         with scratch_scope(changes.sparkSession):
-            return self._apply(changes, None, label, self.options.run_time or utc_now())[1]
+            return self._apply(changes, None, label)
 
-    def _apply(
-        self, changes: DataFrame, since: datetime | None, label: str | None, now: datetime
-    ) -> tuple[DataFrame, SyncResult]:
-        prepared = self.prepare(changes, since).withColumn("run_time", time_literal(now))
-        outcomes, totals = materialize_observing(prepared, *summary_totals(self.feed))
-        summary = SyncSummary.of(**totals)
-        try:
-            sound = outcomes.where(succeeded())
-            written = self.write(sound, since) if summary.records_written else self.target.unchanged()
-        except Exception as error:
-            reason = F.lit(f"The table write failed with {type(error).__name__}.")
-            self.ledger.append(single_batch_ledger(self.abridge(mark_write_failures(outcomes, reason)), None))
-            raise
-        if written.failures is not None:
-            matched_on = written.failures.drop("write_error").columns
-            joined = lookup_join(outcomes, written.failures, matched_on, self.feed.arrival)
-            outcomes = mark_write_failures(joined, F.col("write_error")).drop("write_error")
-            summary = sync_summary(outcomes, self.feed)
+    def _apply(self, changes: DataFrame, previous: Cursor | None, label: str | None) -> SyncResult:
+        options, now = self.options, as_utc(self.options.run_time or utc_now())
+        queued = self.queue.begin(self.narrow(changes), label) if options.on_error == "queue" else None
+        prepared = self.prepare(queued.due() if queued else changes, previous)
+        outcomes, summary, written = self._write_table(prepared.withColumn("run_time", time_literal(now)), previous)
 
-        if self.options.batch_size is None:
+        cursor = previous and advance_cursor(outcomes, summary, self.feed, previous, options.on_error)
+        if cursor != previous:
+            cursor = replace(cursor, set_at=now)
+        if options.batch_size is None:
             entries = single_batch_ledger(self.abridge(outcomes), summary.newest.stamp)
         else:
-            entries = build_ledger(self.abridge(outcomes), self.feed, self.options.batch_size)
-        ledger = self.ledger.append(entries, label)
-        result = SyncResult(summary, written.rows_inserted, written.rows_updated, ledger, written.rows)
+            entries = build_ledger(self.abridge(outcomes), self.feed, options.batch_size)
+        ledger = self.ledger.append(_between(entries, previous, cursor), label)
+        if queued:
+            queued.record(outcomes, cursor and cursor.start(options.initial_time))
+        self.tidy(cursor)
         logger.info(
             "%s: %d records seen, %d written; %d rows inserted, %d updated.",
             self.feed.state_name,
@@ -161,4 +164,27 @@ class Sync(ABC):
             written.rows_inserted,
             written.rows_updated,
         )
-        return outcomes, result
+        return SyncResult(summary, written.rows_inserted, written.rows_updated, ledger, written.rows, cursor)
+
+    def _write_table(self, prepared: DataFrame, cursor: Cursor | None) -> tuple[DataFrame, SyncSummary, WriteResult]:
+        """The final outcomes and their totals. A write that raises leaves a ledger that says so."""
+        outcomes, totals = materialize_observing(prepared, *summary_totals(self.feed))
+        summary = SyncSummary.of(**totals)
+        try:
+            written = self.write(outcomes.where(succeeded())) if summary.records_written else self.target.unchanged()
+        except Exception as error:
+            failed = mark_write_failures(outcomes, F.lit(f"The table write failed with {type(error).__name__}."))
+            self.ledger.append(_between(single_batch_ledger(self.abridge(failed), None), cursor, cursor))
+            raise
+        if written.failures is not None:
+            matched_on = written.failures.drop("write_error").columns
+            joined = lookup_join(outcomes, written.failures, matched_on, self.feed.arrival)
+            outcomes = mark_write_failures(joined, F.col("write_error")).drop("write_error")
+            summary = sync_summary(outcomes, self.feed)
+        return outcomes, summary, written
+
+
+def _between(entries: DataFrame, before: Cursor | None, after: Cursor | None) -> DataFrame:
+    """Note the cursor that a run read and the one it is to commit. If the next finds neither, there was a reset."""
+    texts = {"cursor_before": before and str(before), "cursor_after": after and str(after)}
+    return entries.withColumns({name: F.lit(text).cast("string") for name, text in texts.items()})

@@ -5,60 +5,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.crm import FILES
+from tidemark.crm import FILES, URL
 from tidemark.operators.latest import latest_per_key
 from tidemark.operators.skew import lookup_join
 from tidemark.scratch import materialize, materialize_counting
 from tidemark.sources.downloads import Downloader
 from tidemark.sources.object_store import ObjectStore
 
-URL = "version_data_url"
-
 # A transfer is one download address together with the key that it is stored under.
 TRANSFER = ["object_key", URL]
 _RANKED = [*TRANSFER, FILES.stamp, FILES.arrival]
-_ANSWER = ["http_status", "size_bytes"]
-
+_ANSWER = ["http_status", "size_bytes", "md5"]
 
-def copy_files(transfers: DataFrame, downloader: Downloader, store: ObjectStore) -> DataFrame:
-    """Download each row's file and, where `writes` is true, store it under `object_key` in the same task.
-
-    Adds `http_status`, `size_bytes`, `download_error` and `store_error`. Materialize the result once.
-    """
-    fetched = downloader.fetch_binary(transfers, URL)
-    content = {"size_bytes": F.expr("bigint(length(body))"), "body": F.expr("IF(writes, body, NULL)")}
-    return store.sink_objects(fetched.withColumns(content))
 
-
-def copy_newest_files(changes: DataFrame, earlier: DataFrame, downloader: Downloader, store: ObjectStore) -> DataFrame:
+def copy_newest_files(
+    changes: DataFrame, earlier: DataFrame | None, downloader: Downloader, store: ObjectStore
+) -> DataFrame:
     """Run each distinct transfer of `changes` once, leaving every key with its newest successful download.
 
-    `earlier` lists the copies of earlier runs. A transfer that it has under the same or a newer stamp is
-    not run again. Only a key's newest transfer writes, so tasks never compete for an object, and none
-    writes if there is a newer earlier copy. Returns one row per transfer, as `copy_files` does.
+    Only a key's newest transfer writes, so tasks never compete for an object, and none writes if one of the
+    `earlier` transfers is newer. These have one row each, which says whether its file `is_stored` under the
+    key and whether it `is_reusable`. If so, and it has the same or a newer stamp, it is not run again.
+    Returns one row per transfer, as `Downloader.copy_into` does.
     """
     wanted = latest_per_key(changes.select(*_RANKED), TRANSFER, FILES.stamp, [FILES.arrival])
-    copied = earlier.groupBy(*TRANSFER).agg(F.max(F.struct(FILES.stamp, *_ANSWER)).alias("copied"))
-    transfers = wanted.join(copied, TRANSFER, "left")
-    is_done = F.expr(f"(copied.{FILES.stamp} >= {FILES.stamp}) IS TRUE")
-
-    attempts = copy_files(_mark_writers(transfers.where(~is_done).drop("copied"), earlier), downloader, store)
+    due, carried = _mark_writers(wanted, earlier), None
+    if earlier is not None:
+        copied = F.struct(FILES.stamp, "is_stored", *_ANSWER).alias("copied")
+        compared = due.join(earlier.where("is_reusable").select(*TRANSFER, copied), TRANSFER, "left")
+        is_done = F.expr(f"(copied.{FILES.stamp} >= {FILES.stamp} AND (copied.is_stored OR NOT writes)) IS TRUE")
+        due, carried = compared.where(~is_done).drop("copied"), compared.where(is_done).select(*TRANSFER, "copied.*")
+
+    attempts = downloader.copy_into(store, due, URL)
     results, unwritten = materialize_counting(attempts, F.expr("download_error IS NULL AND NOT writes"))
     if unwritten:
         results = _replace_failed_writers(results, earlier, downloader, store)
-    carried = transfers.where(is_done).select(*TRANSFER, "copied.*")
-    return results.unionByName(carried, True).select(*TRANSFER, *_ANSWER, "download_error", "store_error")
+    if carried is not None:
+        results = results.unionByName(carried, allowMissingColumns=True)
+    return results.select(*TRANSFER, *_ANSWER, "download_error", "store_error")
 
 
-def _mark_writers(transfers: DataFrame, earlier: DataFrame) -> DataFrame:
+def _mark_writers(transfers: DataFrame, earlier: DataFrame | None) -> DataFrame:
     """Add `writes`, true for the transfer that is newest for its key."""
-    claims = transfers.select(*_RANKED).union(earlier.select(*_RANKED))
+    claims = transfers.select(*_RANKED)
+    claims = claims if earlier is None else claims.union(earlier.select(*_RANKED))
     newest = latest_per_key(claims, ["object_key"], FILES.stamp, [FILES.arrival])
     return transfers.join(newest.selectExpr(*TRANSFER, "true AS writes"), TRANSFER, "left").fillna({"writes": False})
 
 
 def _replace_failed_writers(
-    results: DataFrame, earlier: DataFrame, downloader: Downloader, store: ObjectStore
+    results: DataFrame, earlier: DataFrame | None, downloader: Downloader, store: ObjectStore
 ) -> DataFrame:
     """Where a key's writer failed to download, fetch and store the newest transfer that did not.
 
@@ -69,7 +65,7 @@ def _replace_failed_writers(
     successors, needed = materialize_counting(chosen.where("writes AND NOT wrote").drop("wrote"), F.lit(True))
     writes = downloaded.where("writes")
     if needed:
-        writes = writes.unionByName(materialize(copy_files(successors, downloader, store)))
+        writes = writes.unionByName(materialize(downloader.copy_into(store, successors, URL)))
     faults = writes.selectExpr("object_key", "coalesce(download_error, store_error) AS fault").dropna()
     marked = lookup_join(results, faults, ["object_key"], URL)
     return marked.withColumn("store_error", F.coalesce("store_error", "fault"))

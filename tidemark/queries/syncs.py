@@ -122,7 +122,7 @@ def advance_file_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = data.cursor(FILES)
     start = stored.start(TRIAL.initial_time)
     sync = data.replica.file_sync(data.store, data.downloader, TRIAL)
-    outcomes = sync.prepare(filter_after_cursor(data.feed(FILES), FILES.stamp, start), start)
+    outcomes = sync.prepare(filter_after_cursor(data.feed(FILES), FILES.stamp, start), stored)
     summary = sync_summary(outcomes, FILES)
     cursors = {policy: advance_cursor(outcomes, summary, FILES, stored, policy) for policy in ("skip", "hold")}
     rows = [(policy, cursor.start(start), cursor.record_id) for policy, cursor in cursors.items()]

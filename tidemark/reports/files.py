@@ -31,7 +31,15 @@ def store_contents(store: ObjectStore, inventory: DataFrame, ledger: DataFrame)
     copied = ledger.where("object_url IS NOT NULL").selectExpr("object_key", "true AS copied", "false AS listed")
     action = "CASE WHEN NOT any(copied) THEN 'kept' WHEN any(listed) THEN 'overwritten' ELSE 'created' END AS action"
     keys = copied.union(inventory.selectExpr("object_key", "false", "true")).groupBy("object_key").agg(F.expr(action))
-    return store.read_objects(keys).where("body IS NOT NULL").select("object_key", *fingerprint(), "action")
+    found = store.measure_objects(keys, checksums=True).where("stored_bytes IS NOT NULL")
+    return found.selectExpr("object_key", "stored_bytes AS size_bytes", "stored_md5 AS md5", "action")
+
+
+def with_references(objects: DataFrame, versions: DataFrame, base_url: str) -> DataFrame:
+    """Add `referencing_rows`: how many version rows have the URL of each row's `object_key`."""
+    uses = versions.groupBy(key_of_url(base_url, F.col("object_url")).alias("object_key"))
+    counted = lookup_join(objects, uses.agg(F.count("*").alias("referencing_rows")), ["object_key"], F.struct("*"))
+    return counted.fillna({"referencing_rows": 0})
 
 
 def retry_outcomes(first_ledger: DataFrame, second_ledger: DataFrame) -> DataFrame:

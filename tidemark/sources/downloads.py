@@ -2,23 +2,44 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from contextlib import AbstractContextManager, contextmanager
+from dataclasses import dataclass, field
 from functools import partial
+from itertools import chain
 from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.names import is_storable
 from tidemark.operators.skew import fits_broadcast, salted_join
 from tidemark.operators.sparse import cut_down
 from tidemark.scratch import materialize
 from tidemark.sources.batches import Batches, add_columns, append_values
-from tidemark.sources.web import WebService
+from tidemark.sources.object_store import KEY_REFUSED, ObjectStore, put_chunks
+from tidemark.sources.paths import Files
+from tidemark.sources.web import RequestError
 
 FIRST_ERROR_STATUS = 400
-_ANSWER = pa.schema([("http_status", pa.int32()), ("body", pa.binary()), ("download_error", pa.string())])
+
+# What a version says about its file. Null and '' say nothing.
+DECLARED = ("content_size", "checksum")
+
+_STATUS, _ERROR = pa.field("http_status", pa.int32()), pa.field("download_error", pa.string())
+_ANSWER = pa.schema([_STATUS, ("body", pa.binary()), _ERROR])
+_COPIED = pa.schema([_STATUS, ("size_bytes", pa.int64()), ("md5", pa.string()), _ERROR, ("store_error", pa.string())])
+
+# Opens an address, and gives the status and the chunks of the answer.
+Fetch = Callable[[str], AbstractContextManager[tuple[int, Iterable[bytes]]]]
+
+
+def is_damaged(size_col: str, md5_col: str) -> Column:
+    """Whether bytes of this size and digest differ from what their row has `DECLARED`. Never null."""
+    return F.expr(f"({size_col} != content_size OR checksum != '' AND lower(checksum) != {md5_col}) IS TRUE")
 
 
 class Downloader(Protocol):
@@ -29,6 +50,24 @@ class Downloader(Protocol):
         """
         ...
 
+    def copy_into(self, store: ObjectStore, rows: DataFrame, url_col: str, verify: bool = False) -> DataFrame:
+        """Download each row's file and, where `writes` is true, store it under `object_key` in the same task.
+
+        Adds `http_status`, `size_bytes`, `md5`, `download_error` and `store_error`. An object is replaced
+        whole or not at all, and with `verify` never by a file that `is_damaged`. Materialize the result once.
+        """
+        ...
+
+
+class Fetcher(Protocol):
+    """A service that hands out files, such as a `WebService`. At most `max_tasks` tasks call it at once."""
+
+    max_tasks: int
+
+    def connect(self) -> AbstractContextManager[Fetch]:
+        """A client for the threads of one task. An `OSError` or `ValueError` of its own fails one file only."""
+        ...
+
 
 @dataclass(frozen=True)
 class ArchiveDownloader:
@@ -57,35 +96,120 @@ class ArchiveDownloader:
         unanswered = requests.join(answers.select(url_col), url_col, "left_anti")
         return answered.unionByName(unanswered.withColumn("download_error", F.lit("No response.")), True)
 
+    def copy_into(self, store: ObjectStore, rows: DataFrame, url_col: str, verify: bool = False) -> DataFrame:
+        fingerprint = "bigint(length(body)) AS size_bytes", "md5(body) AS md5"
+        fetched = self.fetch_binary(rows, url_col).selectExpr("*", *fingerprint)
+        writes = F.col("writes") & ~is_damaged("size_bytes", "md5") if verify else F.col("writes")
+        return store.sink_objects(fetched.withColumn("body", F.when(writes, F.col("body"))))
+
 
 @dataclass(frozen=True)
-class HttpDownloader:
-    """Downloads over HTTP. A task holds at most `concurrency` requests, and so bodies, at a time."""
+class StreamingDownloader:
+    """Downloads through a `Fetcher`, with `concurrency` requests in each task.
 
-    service: WebService
+    A copy passes each file to the store chunk by chunk, so its memory does not depend on the size of the files.
+    """
+
+    fetcher: Fetcher
     concurrency: int = 8
 
     def fetch_binary(self, rows: DataFrame, url_col: str, keep: Column | None = None) -> DataFrame:
-        spread = rows.repartition(self.service.max_tasks, *rows.columns)
-        fetched = add_columns(spread, _ANSWER, partial(_download, self.service, self.concurrency, url_col))
+        fetched = add_columns(self._spread(rows), _ANSWER, partial(_download, self.fetcher, self.concurrency, url_col))
         return fetched if keep is None else fetched.withColumn("body", F.when(F.isnotnull("body"), keep))
 
+    def copy_into(self, store: ObjectStore, rows: DataFrame, url_col: str, verify: bool = False) -> DataFrame:
+        fields = [F.col(url_col).alias("url"), "object_key", is_storable("object_key").alias("storable"), "writes"]
+        requests = self._spread(rows).withColumn("_request", F.struct(*fields, *(DECLARED if verify else ())))
+        copy = partial(_copy, self.fetcher, self.concurrency, store.create(rows.sparkSession), store.client_options)
+        return add_columns(requests, _COPIED, copy).drop("_request")
 
-def _download(service: WebService, concurrency: int, url_col: str, batches: Batches) -> Batches:
-    with service.session() as session, ThreadPoolExecutor(concurrency) as pool:
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.fetcher.max_tasks, *rows.columns)
 
-        def answer(url: str | None) -> tuple[int | None, bytes | None, str | None]:
-            if not url:
-                return None, None, "No address."
-            try:
-                response = service.get(session, url)
-            except (OSError, ValueError) as error:
-                return None, None, f"{type(error).__name__}: {error}".replace(service.token, "<token>")
-            if response.status_code >= FIRST_ERROR_STATUS:
-                return response.status_code, None, f"HTTP {response.status_code}"
-            return response.status_code, response.content, None
+
+@dataclass(frozen=True)
+class FolderFetcher:
+    """Serves the files below a folder or bucket, such as an export. `root` has a scheme; addresses are relative."""
+
+    root: str
+    max_tasks: int = 64
+    client_options: Mapping[str, object] = field(default_factory=dict, repr=False)
+
+    @contextmanager
+    def connect(self) -> Iterator[Fetch]:
+        files = Files(self.client_options)
+
+        @contextmanager
+        def fetch(address: str) -> Iterator[tuple[int, Iterable[bytes]]]:
+            if ".." in address.split("/"):
+                raise ValueError("The address lies outside the folder.")
+            uri = f"{self.root.rstrip('/')}/{address.lstrip('/')}"
+            yield (404, ()) if files.size(uri) is None else (200, files.chunks(uri))
+
+        yield fetch
+
+
+class _Download:
+    """One request, made when its `chunks` are read. Size and checksum add up as they pass; a fault ends them."""
+
+    def __init__(self, fetch: Fetch, url: str | None) -> None:
+        self.status: int | None = None
+        self.error = None if url else "No address."
+        self.chunks = self._read(fetch, url) if url else iter(())
+        self._size, self._digest = 0, hashlib.md5(usedforsecurity=False)
+
+    def fingerprint(self) -> tuple[int | None, str | None]:
+        """The size and digest of the whole file, of which any rest is read first."""
+        for _ in self.chunks:
+            pass
+        return (None, None) if self.error else (self._size, self._digest.hexdigest())
+
+    def is_sound(self, content_size: int | None = None, checksum: str | None = None) -> bool:
+        size, digest = self.fingerprint()
+        return not self.error and content_size in (None, size) and (checksum or digest).lower() == digest
+
+    def _read(self, fetch: Fetch, url: str) -> Iterator[bytes]:
+        try:
+            with fetch(url) as (self.status, chunks):
+                if self.status >= FIRST_ERROR_STATUS:
+                    self.error = f"HTTP {self.status}"
+                    return
+                for chunk in chunks:
+                    self._size += len(chunk)
+                    self._digest.update(chunk)
+                    yield chunk
+        except RequestError as error:
+            self.error = str(error)
+        except (OSError, ValueError) as error:
+            self.error = f"{type(error).__name__}: {error}"
+
+
+def _download(fetcher: Fetcher, concurrency: int, url_col: str, batches: Batches) -> Batches:
+    with fetcher.connect() as fetch, ThreadPoolExecutor(concurrency) as pool:
+
+        def answer(url: str | None) -> tuple:
+            download = _Download(fetch, url)
+            body = b"".join(download.chunks)
+            return download.status, None if download.error else body, download.error
 
         for batch in batches:
             for start in range(0, batch.num_rows, concurrency):
                 rows = batch.slice(start, concurrency)
                 yield append_values(rows, _ANSWER, list(pool.map(answer, rows[url_col].to_pylist())))
+
+
+def _copy(fetcher: Fetcher, concurrency: int, root: str, client_options: Mapping, batches: Batches) -> Batches:
+    files = Files(client_options)
+    with fetcher.connect() as fetch, ThreadPoolExecutor(concurrency) as pool:
+
+        def copy(url: str | None, object_key: str, storable: bool, writes: bool, **declared: object) -> tuple:
+            download, store_error = _Download(fetch, url), None if storable else KEY_REFUSED
+            first = next(download.chunks, b"")
+            if storable and writes and not download.error:
+                chunks, accept = chain([first], download.chunks), partial(download.is_sound, **declared)
+                store_error = put_chunks(files, f"{root}/{object_key}", chunks, accept)
+            return download.status, *download.fingerprint(), download.error, store_error
+
+        for batch in filter(len, batches):
+            results = pool.map(lambda request: copy(**request), batch["_request"].to_pylist())
+            yield append_values(batch, _COPIED, list(results))

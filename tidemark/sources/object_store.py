@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import hashlib
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tidemark.functions.names import MAX_KEY_BYTES, is_storable
 from tidemark.session import parallelism
 from tidemark.sources.batches import Batches, add_columns, append_values, extend_rows
+from tidemark.sources.listing import list_files
 from tidemark.sources.paths import Files, qualified
 
 KEY_REFUSED = f"The store takes no key with '/' or over {MAX_KEY_BYTES} bytes."
 
-_WRITES_AT_ONCE = 16
+_REQUESTS_AT_ONCE = 16
 
 _BODY = pa.schema([("body", pa.binary())])
+_MEASURES = pa.schema([("stored_bytes", pa.int64()), ("stored_md5", pa.string())])
 _STORE_ERROR = pa.schema([("store_error", pa.string())])
 
 
@@ -35,6 +39,20 @@ class ObjectStore:
     base_url: str
     client_options: Mapping[str, object] = field(default_factory=dict, repr=False)
 
+    def identity(self, spark: SparkSession) -> str:
+        """The store's place, spelled the same from every machine. Ledgers record it with each copy."""
+        return qualified(spark, self.root)
+
+    def create(self, spark: SparkSession) -> str:
+        """Make the store's folder unless it exists, and return its `identity`."""
+        root = self.identity(spark)
+        Files(self.client_options).make_folder(root)
+        return root
+
+    def inventory(self, spark: SparkSession) -> DataFrame:
+        """Every `object_key`. One task lists them, so prefer a large bucket's own inventory report."""
+        return list_files(spark, self.root).selectExpr("file_name AS object_key")
+
     def sink_objects(self, objects: DataFrame) -> DataFrame:
         """Write each row's `body` under its `object_key`, replacing any earlier object.
 
@@ -42,8 +60,7 @@ class ObjectStore:
         Rows with a null body write nothing. The writes happen whenever the result is computed,
         in the tasks that hold the bodies, so materialize it once.
         """
-        root = qualified(objects.sparkSession, self.root)
-        Files(self.client_options).make_folder(root)
+        root = self.create(objects.sparkSession)
         schema = StructType([*objects.drop("body").schema, StructField("store_error", StringType())])
         checked = objects.withColumn("_storable", is_storable("object_key"))
         return checked.mapInArrow(partial(_put, root, self.client_options), schema)
@@ -53,10 +70,61 @@ class ObjectStore:
 
         A flat store can be listed only by one process, so objects are read by key from an inventory.
         """
+        return self._look_at(keys, _BODY, _get)
+
+    def measure_objects(self, keys: DataFrame, checksums: bool = False) -> DataFrame:
+        """Add the `stored_bytes` under each row's `object_key`, null if there is no such object.
+
+        With `checksums` each object is also read, a chunk at a time, for its `stored_md5`.
+        """
+        return self._look_at(keys, _MEASURES, partial(_measure, checksums))
+
+    def _look_at(self, keys: DataFrame, added: pa.Schema, task: Callable[..., Batches]) -> DataFrame:
         spark = keys.sparkSession
         spread = keys.repartition(parallelism(spark), "object_key").withColumn("_storable", is_storable("object_key"))
-        get = partial(_get, qualified(spark, self.root), self.client_options)
-        return add_columns(spread, _BODY, get).drop("_storable")
+        return add_columns(spread, added, partial(task, self.identity(spark), self.client_options)).drop("_storable")
+
+
+class _NotAccepted(Exception):
+    """Ends a write before its file gets its name."""
+
+
+def put_chunks(files: Files, uri: str, chunks: Iterable[bytes], accept: Callable[[], bool]) -> str | None:
+    """Write chunks as they come, and replace the object if `accept` agrees at their end. Returns any error's text."""
+    try:
+        with suppress(_NotAccepted), files.create(uri) as stream:
+            for chunk in chunks:
+                stream.write(chunk)
+            if not accept():
+                raise _NotAccepted
+    except (OSError, pa.ArrowInvalid) as error:
+        return str(error)
+    return None
+
+
+@contextmanager
+def _mapper(files: Files, root: str) -> Iterator[Callable]:
+    """A disk answers faster than threads can take turns, while a remote store leaves each one waiting."""
+    with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
+        yield map if files.locate(root)[0].type_name == "local" else pool.map
+
+
+def _measure(checksums: bool, root: str, client_options: Mapping[str, object], batches: Batches) -> Batches:
+    files = Files(client_options)
+
+    def measure(key: str, storable: bool) -> tuple[int | None, str | None]:
+        size = files.size(f"{root}/{key}") if storable and "\0" not in key else None
+        if size is None or not checksums:
+            return size, None
+        digest = hashlib.md5(usedforsecurity=False)
+        for chunk in files.chunks(f"{root}/{key}"):
+            digest.update(chunk)
+        return size, digest.hexdigest()
+
+    with _mapper(files, root) as for_each:
+        for batch in filter(len, batches):
+            measures = list(for_each(measure, *batch.select(["object_key", "_storable"]).to_pydict().values()))
+            yield append_values(batch, _MEASURES, measures)
 
 
 def _put(root: str, client_options: Mapping[str, object], batches: Batches) -> Batches:
@@ -72,9 +140,7 @@ def _put(root: str, client_options: Mapping[str, object], batches: Batches) -> B
             return (str(error),)
         return (None,)
 
-    with ThreadPoolExecutor(_WRITES_AT_ONCE) as pool:
-        # A disk answers faster than threads can take turns, while a remote store leaves each one waiting.
-        for_each = map if files.locate(root)[0].type_name == "local" else pool.map
+    with _mapper(files, root) as for_each:
         for batch in filter(len, batches):
             errors = list(for_each(put, *batch.select(["object_key", "_storable", "body"]).to_pydict().values()))
             yield append_values(batch.drop_columns(["body", "_storable"]), _STORE_ERROR, errors)
