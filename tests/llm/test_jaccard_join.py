@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, ascii_lower, corpus, documents, prose, with_clutter, words_of
 from tests.support import rows
-from tidemark.llm import jaccard_join as module
+from tidemark.llm import hub_tiles
 from tidemark.llm.corpus import with_fields
 from tidemark.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from tidemark.llm.partenum import signatures
@@ -67,7 +67,7 @@ def test_borderline_copies_chains_and_stock_phrases_equal_brute_force(spark):
 
 @pytest.mark.parametrize("threshold", [0.6, 0.75])
 def test_crowded_sets_in_small_tiles_equal_brute_force(spark, as_if_large, monkeypatch, threshold):
-    monkeypatch.setattr(module, "_SHINGLES_PER_TILE_SIDE", 60)
+    monkeypatch.setattr(hub_tiles, "_SHINGLES_PER_TILE_SIDE", 60)
     draw = random.Random(1)
     texts = [" ".join(draw.sample("abcdefghijklmnopqrst", draw.randint(3, 11))) for _ in range(250)]
     assert groups(jaccard_join(corpus(spark, texts), 1, threshold)) == plain_groups(texts, 1, threshold)
@@ -82,6 +82,27 @@ def test_every_link_can_be_listed(spark):
     assert rows(jaccard_join(corpus(spark, texts), every_link=True).links) == expected
 
 
+def test_pages_on_one_template_cost_comparisons_in_proportion_to_their_number(spark):
+    template, costs = prose("template", 204), []
+    for count in (300, 1200):
+        pages = [f"{template} {prose(no, 40)}" for no in range(count)]
+        near_copies = [f"{page} more" for page in pages[::10]]
+        patchwork = " ".join([template, *(" ".join(prose(no, 40).split()[10:22]) for no in range(1, 6))])
+        result = jaccard_join(corpus(spark, [*pages, *near_copies, patchwork]))
+        expected = [*range(count), *range(0, count, 10), count + len(near_copies)]
+        assert [component for _, _, component in groups(result)] == expected
+        costs.append(result.tile_comparisons)
+    assert costs[0] <= 330 and costs[1] <= 1320
+
+
+def test_no_pair_is_compared_twice(spark, monkeypatch):
+    monkeypatch.setattr(hub_tiles, "_SHINGLES_PER_TILE_SIDE", 2000)
+    words = prose("base", 200).split()
+    texts = [" ".join([*words[: 5 * no], f"edit{no}", *words[5 * no :]]) for no in range(40)]
+    result = jaccard_join(corpus(spark, texts), every_link=True)
+    assert result.tile_comparisons == result.links.count() == 40 * 39 // 2
+
+
 def test_a_large_group_takes_few_links_and_each_is_true(spark):
     draw = random.Random(2)
     texts = [edited(prose("base", 200), draw, id_ % 3) for id_ in range(900)]

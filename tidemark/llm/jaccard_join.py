@@ -4,7 +4,7 @@
 2. A class is set aside if too few of its shingles occur anywhere else for it to have a partner.
 3. PartEnum signatures gather the others around hubs, so that any two similar sets share a hub.
 4. Each set is compared with its closest hubs, which joins up most of a group, however large.
-5. Sets left outside the main component around a hub are compared with all others there, in bounded tiles.
+5. Where several components still meet at a hub, `hub_tiles` compares the pairs that could link them.
 
 Sets that are connected already are not compared, so a large group never costs all of its pairs.
 """
@@ -14,26 +14,19 @@ from __future__ import annotations
 from dataclasses import dataclass
 from fractions import Fraction
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.arrays import is_first, offsets_of
 from tidemark.llm.corpus import KEY, attach, keyed_texts, with_fields
+from tidemark.llm.hub_tiles import link_components, reaches
 from tidemark.llm.partenum import candidate_stars
 from tidemark.llm.shingles import count_shared, set_summary, shingles
 from tidemark.operators.components import connected_components
 from tidemark.operators.skew import lookup_join
 from tidemark.operators.sparse import may_be_among
-from tidemark.scratch import materialize, materialize_counting
+from tidemark.scratch import materialize, materialize_observing
 
 _CLOSEST_HUBS = 2
-_SHINGLES_PER_TILE_SIDE = 250_000
-
-_LINKS = pa.schema({"a": pa.int64(), "b": pa.int64(), "similarity": pa.float64()})
 
 
 @dataclass(frozen=True)
@@ -43,10 +36,12 @@ class NearDuplicates:
     `documents` has `doc_id`, `n_shingles`, and the least id with the same set (`class_id`) and within
     reach by links (`component_id`). `links` has `class_a`, `class_b` and their `similarity` for enough
     of the similar pairs to connect every component, or for all of them if that was asked for.
+    `tile_comparisons` is how many pairs of sets the last step compared, which tells what the corpus costs.
     """
 
     documents: DataFrame
     links: DataFrame
+    tile_comparisons: int
 
 
 def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.75, every_link: bool = False) -> NearDuplicates:
@@ -71,11 +66,12 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.75, every
     stars = materialize(candidate_stars(sets, least))
     links = materialize(_link_to_hubs(stars.limit(0) if every_link else stars, sets, least))
     components = connected_components(links)
-    further, found = materialize_counting(_link_outsiders(stars, sets, components, least, every_link), F.lit(True))
-    if found:
-        links = links.unionByName(further)
+    totals = F.count("a").alias("links"), F.zeroifnull(F.sum("compared")).alias("compared")
+    further, found = materialize_observing(link_components(stars, sets, components, least, every_link), *totals)
+    if found["links"]:
+        links = links.unionByName(further.where("a IS NOT NULL").drop("compared"))
         components = connected_components(links)
-    return NearDuplicates(_name_groups(members, classes, sets, components), _name_links(links, sets))
+    return NearDuplicates(_name_groups(members, classes, sets, components), _name_links(links, sets), found["compared"])
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
@@ -91,10 +87,6 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.7
     return judged.where("_stays IS NULL").unionByName(judged.where("_stays").dropDuplicates([KEY])).drop(KEY, "_stays")
 
 
-def _reaches(common: Column | np.ndarray, union: Column | np.ndarray, least: Fraction) -> Column | np.ndarray:
-    return common * least.denominator >= union * least.numerator
-
-
 def _sets_that_may_link(texts: DataFrame, classes: DataFrame, width: int, least: Fraction) -> DataFrame:
     """Numbered sets. The best hubs rank least: those with the fewest shingles of their own and the most copies."""
     counts = count_shared(texts, width, classes.agg(F.sum("size")).first()[0] or 0)
@@ -102,7 +94,7 @@ def _sets_that_may_link(texts: DataFrame, classes: DataFrame, width: int, least:
     hopeful = materialize(
         classes.join(counts, F.col("digest.high") == F.col("owner"))
         .withColumn("shared", F.least("shared", "size"))
-        .where(_reaches(F.col("shared"), F.col("size"), least))
+        .where(reaches(F.col("shared"), F.col("size"), least))
         .withColumn("rank", F.col("size") - F.col("shared") + (0.5 + tiebreak) / F.col("copies"))
         .drop("owner", "copies")
     )
@@ -122,63 +114,10 @@ def _link_to_hubs(stars: DataFrame, sets: DataFrame, least: Fraction) -> DataFra
         "BIGINT(size(array_intersect(shingles, hub_shingles))) AS common",
         "size(shingles) + size(hub_shingles) - common AS either",
     )
-    similar = measured.where(_reaches(F.col("common"), F.col("either"), least))
+    similar = measured.where(reaches(F.col("common"), F.col("either"), least))
     return similar.selectExpr("a", "b", "common / either AS similarity")
 
 
-def _link_outsiders(
-    stars: DataFrame, sets: DataFrame, components: DataFrame, least: Fraction, every_link: bool
-) -> DataFrame:
-    """Links between the components that meet at a hub. Outsiders are the rows of a tile, all members its columns."""
-    sizes = sets.select("node", "size").join(components, "node", "left")
-    around = stars.join(sizes, "node").selectExpr("hub", "node", "size", "coalesce(component, node) AS component")
-    around = materialize(around)
-    mixed = materialize(
-        around.groupBy("hub", "component")
-        .agg(F.sum("size").alias("weight"))
-        .groupBy("hub")
-        .agg(
-            F.max_by("component", "weight").alias("main"),
-            F.ceil((F.sum("weight") - F.max("weight")) / _SHINGLES_PER_TILE_SIDE).alias("tile_rows"),
-            F.ceil(F.sum("weight") / _SHINGLES_PER_TILE_SIDE).alias("tile_columns"),
-        )
-        .where("tile_rows > 0")
-    )
-    met = lookup_join(around, mixed, ["hub"], "node", "inner").join(sets.select("node", "shingles"), "node")
-    as_row = "transform(sequence(1, tile_columns), j -> (pmod(xxhash64(node), tile_rows) + 1 AS i, j AS j, true))"
-    as_column = "transform(sequence(1, tile_rows), i -> (i AS i, pmod(xxhash64(node), tile_columns) + 1 AS j, false))"
-    places = f"inline(concat({as_column}, IF(component = main, array(), {as_row}))) AS (i, j, is_row)"
-    return (
-        met.selectExpr("hub", "node", "component", "size", "shingles", places)
-        .groupBy("hub", "i", "j")
-        .applyInArrow(lambda tile: _link_tile(tile, least, every_link), "a BIGINT, b BIGINT, similarity DOUBLE")
-    )
-
-
-def _link_tile(tile: pa.Table, least: Fraction, every_link: bool) -> pa.Table:
-    """Unless every link is wanted, one for each two components that the tile joins: fewer than it has sets."""
-    tile = tile.sort_by([("is_row", "ascending"), ("node", "ascending")])
-    columns = len(tile) - pc.sum(tile["is_row"]).as_py()
-    nodes, components, sizes = (tile[name].to_numpy().copy() for name in ("node", "component", "size"))
-    codes, distinct = pd.factorize(pc.list_flatten(tile["shingles"]).to_numpy())
-    offsets = offsets_of(sizes)
-    links = []
-    for row in range(columns, len(tile)):
-        apart = components[:columns] != components[row]
-        if not apart.any():
-            continue
-        held = np.zeros(len(distinct), bool)
-        held[codes[offsets[row] : offsets[row + 1]]] = True
-        common = np.add.reduceat(held[codes[: offsets[columns]]], offsets[:columns], dtype=np.int64)
-        union = sizes[row] + sizes[:columns] - common
-        similar = np.flatnonzero(apart & _reaches(common, union, least))
-        for column in similar[is_first(components[similar])]:
-            links.append({"a": nodes[row], "b": nodes[column], "similarity": common[column] / union[column]})
-        if not every_link:
-            components[np.isin(components, components[similar])] = components[row]
-    return pa.Table.from_pylist(links, _LINKS)
-
-
 def _name_groups(members: DataFrame, classes: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
     linked = materialize(sets.select("node", "digest", "class_id").join(components, "node"))
     names = materialize(linked.groupBy("component").agg(F.min("class_id").alias("component_id")))
