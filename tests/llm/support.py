@@ -38,6 +38,10 @@ def prose(seed: object, words: int, letters: str = "abcdefghijklmnop") -> str:
     return " ".join("".join(draw.choices(letters, k=draw.randint(2, 9))) for _ in range(words))
 
 
+# Longer than the blocks that tasks work in.
+VERY_LONG_TEXT = prose("very long", 200_000, "qxz")
+
+
 def corpus(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     """Documents numbered from 0."""
     return documents(spark, enumerate(texts))

@@ -5,9 +5,10 @@ from itertools import batched
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_TEXTS, ascii_lower, corpus, documents, prose, with_clutter, words_of
-from tests.support import rows
+from tests.llm.support import ODD_TEXTS, VERY_LONG_TEXT, ascii_lower, corpus, documents, prose, with_clutter, words_of
+from tests.support import data_dir, rows
 from tidemark.llm.passage_dedup import dedup_passages
+from tidemark.llm.queries import read_table, repeated_passages
 
 
 @pytest.mark.parametrize("unit, border", [("line", "\n"), ("paragraph", r"\n\s*\n")])
@@ -58,14 +59,39 @@ def test_an_exact_copy_made_of_short_units_is_cut_whole(spark, unit, border):
     assert rows(result, "doc_id", "text", "removed_words") == [(0, spam, 0), (1, "", 60)]
 
 
-@pytest.mark.parametrize("words, removed", [(60, 60), (51, 51), (50, 0)])
-def test_a_passage_of_short_lines_is_cut_once_it_exceeds_fifty_words(spark, words, removed):
+@pytest.mark.parametrize("words, removed", [(60, 60), (50, 50), (30, 30), (29, 0)])
+def test_a_passage_of_short_lines_is_cut_from_the_least_length_on(spark, words, removed):
     passage = short_lines("menu", words)
     first, second = (f"{prose(no, 40)}\n{passage}\n{prose(~no, 40)}" for no in range(2))
     result = rows(dedup_passages(corpus(spark, [first, second])), "doc_id", "text", "removed_words")
     assert result == [(0, first, 0), (1, second.replace(passage, "") if removed else second, removed)]
 
 
+def test_sentences_that_never_stood_together_stay_and_a_word_said_over_and_over_goes(spark):
+    sentences = [f"{prose(no, 8)}." for no in range(5)]
+    pairs = [" ".join(sentences[no : no + 2]) for no in range(4)]
+    chants = [f"{prose(~no, 9)} {'again ' * (400 + no)}{prose((no, 'end'), 9)}" for no in range(2)]
+    result = rows(dedup_passages(corpus(spark, [*pairs, " ".join(sentences), *chants])), "doc_id", "removed_words")
+    assert [removed for _, removed in result[:5]] == [0] * 5 and result[-1][1] >= 390
+
+
+def test_the_query_cuts_most_words_of_repeated_windows_and_no_others(spark):
+    texts = rows(read_table(spark, data_dir("sf0.01"), "documents"), "doc_id", "text")
+    result = rows(repeated_passages(spark, data_dir("sf0.01")), "doc_id", "removed_spans")
+    seen, repeated_words, cut_words = set(), 0, 0
+    for (_, text), (_, spans) in zip(texts, result, strict=True):
+        words, repeated = words_of(ascii_lower(text)), set()
+        for start in range(len(words) - 29):
+            window = " ".join(words[start : start + 30])
+            repeated.update(range(start, start + 30) if window in seen else ())
+            seen.add(window)
+        firsts = (len(text.encode()[: span.start].split()) for span in spans)
+        cut = {first + step for first, span in zip(firsts, spans) for step in range(span.words)}
+        assert cut <= repeated
+        repeated_words, cut_words = repeated_words + len(repeated), cut_words + len(cut)
+    assert cut_words > 0.85 * repeated_words
+
+
 def test_a_rank_overrides_the_ids_and_a_text_can_repeat_itself(spark):
     line = prose(0, 35)
     result = dedup_passages(corpus(spark, [line, f"{line}\n{line}"]), "line", rank=-F.col("doc_id"))
@@ -74,7 +100,7 @@ def test_a_rank_overrides_the_ids_and_a_text_can_repeat_itself(spark):
 
 def test_odd_rows(spark):
     line, short = prose(0, 35), ODD_TEXTS[:-1]
-    given = [(None, line), (None, line), *enumerate(short), (20, line), (20, line), (21, prose(1, 60_000))]
+    given = [(None, line), (None, line), *enumerate(short), (20, line), (20, line), (21, VERY_LONG_TEXT)]
     result = dedup_passages(with_clutter(documents(spark, given), "removed_spans", "rank"))
     assert rows(result, "doc_id", "text") == [(id_, "" if id_ == 20 else text) for id_, text in given]
     assert rows(dedup_passages(corpus(spark, []))) == []

@@ -1,7 +1,8 @@
 """Cutting repeated passages out of documents by hashing their paragraphs, lines or clauses.
 
-Texts are cut into units, each unit is normalised and hashed to 128 bits, and the digests are grouped
-over the whole corpus. The earliest occurrence of a unit stays, and later ones are cut out by offset.
+Texts are cut into units, and each unit is normalised and hashed to 128 bits together with as many
+neighbours as make it long enough. The digests are grouped over the whole corpus. The earliest occurrence
+of each stays, and later ones are cut out by offset.
 
 A passage pasted into the middle of a line shares no whole line with its origin. Clauses find it: they
 end with a line or a sentence and, far from any such end, after a pair of words that its hash picks. Borders
@@ -15,12 +16,14 @@ from typing import Literal, get_args
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.arrays import GOLDEN, items_left, mix, set_digests
+from tidemark.llm.arrays import GOLDEN, items_left, mix, offsets_of, set_digests
 from tidemark.llm.corpus import KEY, KEY_FIELD, attach, document_key, let, map_blocks, valid_text
 from tidemark.llm.words import Words
+from tidemark.operators.ordering import require_positive
 from tidemark.operators.skew import lookup_join
 from tidemark.operators.sparse import cut_down
 from tidemark.scratch import materialize
@@ -28,15 +31,14 @@ from tidemark.scratch import materialize
 Unit = Literal["paragraph", "line", "clause"]
 
 _SENTENCE_ENDS = list(b".!?")
-_WORDS_PER_PICKED_BORDER = 5
 _FAR_WORDS = 7
 
-# Shorter units repeat by chance, so a run of up to `_CHANCE_RUN_WORDS` needs at least one of this many words.
-_TELLING_WORDS = 5
-_CHANCE_RUN_WORDS = 50
+# A pair of words is picked if no pair this near has a smaller hash: one in five, and some in any repetition.
+_PICKING_REACH = 2
 
 _DIGEST = ["digest_high", "digest_low"]
-_UNITS = f"{KEY_FIELD}, rank BIGINT, unit_no INT, start INT, end INT, words INT, digest_high BIGINT, digest_low BIGINT"
+_EXTENT = ["first_word", "end_word", "start", "end"]
+_PASSAGES = ", ".join([KEY_FIELD, "rank BIGINT", *(f"{n} INT" for n in _EXTENT), *(f"{n} BIGINT" for n in _DIGEST)])
 
 
 def dedup_passages(
@@ -44,27 +46,26 @@ def dedup_passages(
 ) -> DataFrame:
     """Rewrite `text` without passages that occur earlier; add their `removed_spans` and `removed_words`.
 
-    Units compare by their words, with A-Z in lower case. A passage is a run of repeated units that holds
-    `min_words` words or more. A run of up to 50 words also needs a unit of five words (or of `min_words`,
-    if that is less); a longer run is cut however short its units are.
+    A passage is the shortest run of units with `min_words` words that begins, or that ends, with some unit.
+    It is cut if the same run occurs earlier; units compare by their words, with A-Z in lower case. Cut
+    passages that overlap or touch make one span.
     Occurrences are ordered by the whole-number `rank`, if given, then by `doc_id` and by their place in the
     text, nulls first; so a text can also repeat itself.
-    Each span has the `start` and exclusive `end` of a passage in the original text's UTF-8 bytes, and its
+    Each span has the `start` and exclusive `end` of the cut in the original text's UTF-8 bytes, and its
     `words`. All other text stays byte for byte, and so do null and empty texts.
     """
     if unit not in get_args(Unit):
         raise ValueError(f"The unit must be one of {get_args(Unit)}, not {unit!r}.")
+    require_positive("number of words in a passage", min_words)
     ranked = docs.select(document_key(), F.lit(rank).cast("long").alias("rank"), valid_text())
-    units = materialize(map_blocks(ranked, lambda rows: _cut_units(rows, unit), _UNITS))
-    occurrence = F.struct("rank", KEY, "unit_no")
-    repeated = materialize(
-        units.groupBy(*_DIGEST)
-        .agg(F.count("*").alias("copies"), F.min(occurrence).alias("earliest"))
-        .where("copies > 1")
-        .drop("copies")
-    )
-    found = lookup_join(cut_down(units, repeated, _DIGEST), repeated, _DIGEST, KEY, "inner")
-    later = found.where(f"{KEY} != earliest.{KEY} OR unit_no != earliest.unit_no")
+    passages = materialize(map_blocks(ranked, lambda rows: _list_passages(rows, unit, min_words), _PASSAGES))
+    # Half a digest and a count are all that most passages ever put into a shuffle.
+    twice = materialize(passages.groupBy("digest_high").count().where("count > 1").drop("count"))
+    suspects = materialize(cut_down(passages, twice, ["digest_high"]))
+    occurrence = F.struct("rank", KEY, "first_word")
+    firsts = materialize(suspects.groupBy(*_DIGEST).agg(F.min(occurrence).alias("earliest")))
+    found = lookup_join(suspects, firsts, _DIGEST, KEY, "inner")
+    later = found.where(f"{KEY} != earliest.{KEY} OR first_word != earliest.first_word")
 
     spans = F.coalesce("removed_spans", F.array())
     untouched = F.col("removed_spans").isNull()
@@ -73,29 +74,46 @@ def dedup_passages(
         "removed_spans": spans,
         "removed_words": F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span.words),
     }
-    return attach(docs, _passages(later, min_words)).withColumns(results).drop(KEY)
+    return attach(docs, _join_up(later)).withColumns(results).drop(KEY)
 
 
-def _cut_units(rows: pa.RecordBatch, unit: Unit) -> pa.RecordBatch:
+def _list_passages(rows: pa.RecordBatch, unit: Unit, min_words: int) -> pa.RecordBatch:
     words = Words(pc.ascii_lower(rows["text"]))
     hashes = words.hashes()
-    last = np.flatnonzero(_ends_unit(words, hashes, unit))
-    sizes = np.diff(last, prepend=-1)
-    owners = words.rows[last]
-    digests = set_digests(mix(hashes + items_left(sizes).astype(np.uint64) * GOLDEN), sizes)
-    positions = {
-        "unit_no": np.arange(len(last)) - np.searchsorted(owners, owners),
-        "start": words.starts[last - sizes + 1] - words.offsets[owners],
-        "end": words.ends[last] - words.offsets[owners],
-        "words": sizes,
-    }
+    sizes = np.diff(np.flatnonzero(_ends_unit(words, hashes, unit)), prepend=-1)
+    unit_digests = set_digests(mix(hashes + items_left(sizes).astype(np.uint64) * GOLDEN), sizes).view(np.uint64)
+    borders = offsets_of(sizes)
+    first, stop = _shortest_runs(borders, words.rows[borders[:-1]], min_words)
+
+    digests, growing = unit_digests[first], np.arange(len(first))
+    for step in range(1, (stop - first).max(initial=0)):
+        growing = growing[first[growing] + step < stop[growing]]
+        digests[growing] = mix(digests[growing]) + unit_digests[first[growing] + step]
+
+    first_word, end_word = borders[first], borders[stop]
+    owners = words.rows[first_word]
+    words_before, bytes_before = offsets_of(words.counts)[owners], words.offsets[owners]
+    start, end = words.starts[first_word] - bytes_before, words.ends[end_word - 1] - bytes_before
+    extent = zip(_EXTENT, (first_word - words_before, end_word - words_before, start, end))
     return pa.record_batch(
         {name: rows[name].take(owners) for name in (KEY, "rank")}
-        | {name: values.astype(np.int32) for name, values in positions.items()}
-        | dict(zip(_DIGEST, digests.T))
+        | {name: values.astype(np.int32) for name, values in extent}
+        | dict(zip(_DIGEST, digests.view(np.int64).T))
     )
 
 
+def _shortest_runs(borders: np.ndarray, owners: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first unit of each passage and the unit after its last, given the words before each unit and its text."""
+    units = np.arange(len(owners))
+    stop_from = np.searchsorted(borders, borders[:-1] + min_words)
+    first_until = np.searchsorted(borders, borders[1:] - min_words, "right") - 1
+    is_new = (first_until >= 0) & (stop_from[first_until] != units + 1)
+    first, stop = np.append(units, first_until[is_new]), np.append(stop_from, units[is_new] + 1)
+    in_one_text = owners[first] == np.append(owners, -1)[stop - 1]
+    order = np.argsort(first[in_one_text], kind="stable")
+    return first[in_one_text][order], stop[in_one_text][order]
+
+
 def _ends_unit(words: Words, hashes: np.ndarray, unit: Unit) -> np.ndarray:
     """Whether each word is the last of its unit."""
     words_before = np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))
@@ -105,25 +123,24 @@ def _ends_unit(words: Words, hashes: np.ndarray, unit: Unit) -> np.ndarray:
         ends |= np.isin(words.data[words.ends - 1], _SENTENCE_ENDS)
         ends_so_far = np.cumsum(np.pad(ends, (_FAR_WORDS + 1, _FAR_WORDS), constant_values=True))
         is_far = ends_so_far[2 * _FAR_WORDS + 1 :] == ends_so_far[: len(ends)]
-        ends[1:] |= is_far[1:] & (mix(hashes[:-1] * GOLDEN + hashes[1:]) % _WORDS_PER_PICKED_BORDER == 0)
+        pairs = mix(np.roll(hashes, 1) * GOLDEN + hashes)
+        around = sliding_window_view(np.pad(pairs, _PICKING_REACH), len(pairs))
+        ends |= is_far & (pairs == around.min(axis=0))
     return ends
 
 
-def _passages(later: DataFrame, min_words: int) -> DataFrame:
-    """Join each document's neighbouring repeated units into `removed_spans`."""
-    beyond_chance = (F.col("words") > _CHANCE_RUN_WORDS) | (F.col("longest") >= min(min_words, _TELLING_WORDS))
+def _join_up(later: DataFrame) -> DataFrame:
+    """Join each document's passages that overlap or touch into `removed_spans`."""
+    in_order = Window.partitionBy(KEY).orderBy("first_word", "end_word")
+    reached = F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    words = (F.max("end_word") - F.min("first_word")).cast("long")
     return (
-        later.groupBy(KEY)
-        .agg(F.sort_array(F.collect_set(F.struct("unit_no", "start", "end", "words"))).alias("units"))
-        .select(KEY, F.posexplode("units").alias("place", "unit"))
-        .groupBy(KEY, F.col("unit.unit_no") - F.col("place"))
-        .agg(
-            F.min("unit.start").alias("start"),
-            F.max("unit.end").alias("end"),
-            F.sum("unit.words").alias("words"),
-            F.max("unit.words").alias("longest"),
-        )
-        .where((F.col("words") >= min_words) & beyond_chance)
+        later.select(KEY, *_EXTENT)
+        .distinct()
+        .withColumn("after_gap", F.col("first_word") > reached)
+        .withColumn("span_no", F.count_if("after_gap").over(in_order))
+        .groupBy(KEY, "span_no")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), words.alias("words"))
         .groupBy(KEY)
         .agg(F.sort_array(F.collect_list(F.struct("start", "end", "words"))).alias("removed_spans"))
     )
