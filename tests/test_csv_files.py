@@ -163,7 +163,8 @@ def test_a_file_normalized_into_parts_loads_whole_and_in_order(spark, tmp_path):
 
 @pytest.mark.parametrize("encoding", ["utf-8-sig", "utf-16"])
 def test_an_unclosed_record_of_any_length_is_quarantined_in_pieces(spark, tmp_path, monkeypatch, encoding):
-    for name, size in {"PIECE_BYTES": 50, "_SMALLEST_BLOCK": 64, "_LARGEST_BLOCK": 64, "_MAX_RECORD_BYTES": 200}.items():
+    sizes = {"PIECE_BYTES": 50, "_SMALLEST_BLOCK": 64, "_LARGEST_BLOCK": 64, "_MAX_RECORD_BYTES": 200}
+    for name, size in sizes.items():
         monkeypatch.setattr(csv_reader, name, size)
     unclosed, drop = '"never closed' + '🙂é,\n\n""' * 150, tmp_path / "drop"
     drop.mkdir()

@@ -115,7 +115,7 @@ def test_an_increment_reads_no_more_files_after_200_runs_than_after_20(spark, tm
     wanted = small_frame(spark, [["V003_0"], ["V018_4"], ["V999_0"]], "object_key STRING")
     for run in range(1, 201):
         keys = [f"V{run:03d}_{no}" for no in range(5)]
-        commit(tmp_path, run, **dict.fromkeys(["object_key", "content_document_id", "object_url"], keys), store=["s"] * 5)
+        commit(tmp_path, run, object_key=keys, content_document_id=keys, object_url=keys, store=["s"] * 5)
         if run in (20, 200):
             copies.fold(spare=4)
             found = copies.concerning(wanted, "object_key", "s")

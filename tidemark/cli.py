@@ -86,8 +86,9 @@ def _repair_objects(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _stream_csv(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Load each CSV file that arrives in a folder exactly once."""
-    replica = _deployment(spark, arguments).replica
-    if Settings.from_file(arguments.settings).database:
+    deployment = _deployment(spark, arguments)
+    replica = deployment.replica
+    if deployment.settings.database:
         raise ValueError("A stream of CSV files loads Parquet tables only; use load-csv for a database.")
     spec = table_specs(spark.read.parquet(arguments.specs))[arguments.table]
     journals = (replica.journal(f"{spec.name}_{kind}") for kind in ("quarantine", "load_log"))

@@ -18,6 +18,10 @@ def build_session(app_name: str = "tidemark", settings: Mapping[str, str] | None
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # One sync generates more classes than the default cache holds, so a stream would keep recompiling.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # Isolated sessions share no generated classes, and every stream and scheduled sync has its own.
+        "spark.sql.artifact.isolation.enabled": "false",
+        # Wide plans take long to describe in full, and that is done again at every adaptive step.
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.enabled": "false",
     }
     return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()

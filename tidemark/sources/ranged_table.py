@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from tidemark.sources.tables import SnapshotTable, WriteResult
 from tidemark.specs import TableSpec
 
 _PARTITIONS_PER_STATEMENT = 500
+_PUBLISHED_PROPERTY = "tidemark.newest_folder"
 
 
 class RangedTable(SnapshotTable):
@@ -75,26 +77,31 @@ class RangedTable(SnapshotTable):
         return self.ranges.superseded()
 
     def publish(self) -> None:
-        """Point the catalog's partitions at the current ranges. The table is external, so no file is removed."""
+        """Point the catalog's partitions at the ranges written since it was last up to date. No file is removed.
+
+        A range keeps its partition for life, because no row is ever deleted and so its least key stays.
+        """
         if not self.catalog_name:
             return
-        table, path = identifier(self.catalog_name), self.ranges.path
-        self.spark.sql(
+        table, path, sql = identifier(self.catalog_name), self.ranges.path, self.spark.sql
+        sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({self.spec.schema.toDDL()}, {PARTITION} STRING) USING parquet "
             f"PARTITIONED BY ({PARTITION}) LOCATION {quote_text(f'{path}/catalog')}"
         )
-        wanted = {part.folder.rpartition("=")[2]: f"{path}/{part.folder}" for part in self.ranges.ranges()}
-        listed = {name.rpartition("=")[2] for (name,) in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
-        for names in batched(sorted(listed - wanted.keys()), _PARTITIONS_PER_STATEMENT):
-            self.spark.sql(f"ALTER TABLE {table} DROP {', '.join(map(_partition, names))}")
-        for names in batched(sorted(wanted.keys() - listed), _PARTITIONS_PER_STATEMENT):
-            placed = (f"{_partition(name)} LOCATION {quote_text(wanted[name])}" for name in names)
-            self.spark.sql(f"ALTER TABLE {table} ADD {' '.join(placed)}")
+        published = dict(sql(f"SHOW TBLPROPERTIES {table}").collect()).get(_PUBLISHED_PROPERTY, "")
+        partitions = {part.folder: _partition(part.first if no else "") for no, part in enumerate(self.ranges.ranges())}
+        moved = {name: quote_text(f"{path}/{folder}") for folder, name in partitions.items() if folder > published}
+        for some in batched(moved.items(), _PARTITIONS_PER_STATEMENT):
+            sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(map(' LOCATION '.join, some))}")
+        for name, location in moved.items() if published else ():
+            sql(f"ALTER TABLE {table} {name} SET LOCATION {location}")
+        if moved:
+            sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_PUBLISHED_PROPERTY}' = {quote_text(max(partitions))})")
 
     def _update(self, updates: DataFrame, on: str) -> DataFrame:
         self.replace(self._updated(updates.where("_stale"), on))
         return self._updated(updates, on)
 
 
-def _partition(name: str) -> str:
-    return f"PARTITION ({PARTITION} = {quote_text(name)})"
+def _partition(lower_bound: str) -> str:
+    return f"PARTITION ({PARTITION} = '{hashlib.sha256(lower_bound.encode()).hexdigest()[:32]}')"
