@@ -94,22 +94,21 @@ def _name_values(items: DataFrame) -> tuple[DataFrame, int]:
     and their names are then made one by comparing a single copy from each.
     """
     hot = hot_keys(items, ["value"])
-    salt = F.lit(None).cast("long")
+    route, is_spread = F.xxhash64("value"), is_hot(["value"], hot) if hot else F.lit(False)
     if hot:
         rows_per_salt = sum(hot.values()) // (_SALTS_PER_TASK * parallelism(items.sparkSession)) + 1
         shares = ", ".join(f"{key}L, {rows // rows_per_salt + 1}" for key, rows in hot.items())
-        spread = F.xxhash64(KEY, "place", F.spark_partition_id())
-        salt = F.when(is_hot(["value"], hot), F.pmod(spread, F.expr(f"map({shares})[hash]")))
+        salt = F.pmod(F.xxhash64(KEY, "place", F.spark_partition_id()), F.expr(f"map({shares})")[route])
+        route = F.when(is_spread, F.xxhash64(route, salt)).otherwise(route)
 
-    run = "hash", "salt", "value"
+    specimen = F.when((F.col("rank") == F.col("name")) & is_spread, F.col("value")).alias("specimen")
     ordered = (
-        items.withColumn("hash", F.xxhash64("value"))
-        .withColumn("salt", salt)
-        .repartition("hash", "salt")
-        .sortWithinPartitions(*run)
+        items.withColumn("route", route)
+        .repartition("route")
+        .sortWithinPartitions("route", "value")
         .withColumn("rank", F.monotonically_increasing_id())
-        .withColumn("name", F.min("rank").over(Window.partitionBy(*run)))
-        .selectExpr(KEY, "place", "length", "name", "IF(salt IS NOT NULL AND rank = name, value, NULL) AS specimen")
+        .withColumn("name", F.min("rank").over(Window.partitionBy("route", "value")))
+        .select(KEY, "place", "length", "name", specimen)
     )
     named, unfinished = materialize_counting(ordered, F.col("length") > 1)
     if hot:
