@@ -42,6 +42,19 @@ def test_a_forest_keeps_its_recall_and_scores_few_rows_where_data_cluster(spread
     assert forest.rows_scored < most_scored * 8000 * len(asked)
 
 
+@pytest.mark.parametrize("spread, block_queries", [(0.3, 8192), (0.45, 8192), (0.45, 10)])
+def test_a_search_of_clustered_rows_scores_few_of_them_across_all_shards(spark, spread, block_queries):
+    random = np.random.default_rng(0)
+    vectors = np.repeat(random.normal(size=(400, 48)), 20, axis=0) + spread * random.normal(size=(8000, 48))
+    table, scored = embeddings(spark, enumerate(vectors.tolist())), spark.sparkContext.accumulator(0)
+    options, asked = ForestOptions(block_queries=block_queries), range(0, 8000, 50)
+    result = nearest_neighbours(table, table.where("vec_id % 50 = 0"), 5, options, scored)
+    found = set(rows(result, "query_id", "vec_id"))
+    nearest = {(row, other) for row in asked for other in np.argsort(-cosines(vectors, row))[:5]}
+    assert len(found) == len(nearest) and len(found & nearest) >= 0.95 * len(nearest)
+    assert scored.value < 0.05 * 8000 * len(asked)
+
+
 def test_ties_among_many_copies_go_to_the_smallest_other_ids(spark):
     vectors = embeddings(spark, [(id_, [1.0, 2.0, 3.0]) for id_ in range(500)])
     result = nearest_neighbours(vectors, vectors.where("vec_id IN (1, 400)"), 3, ForestOptions(block_queries=1))

@@ -5,23 +5,30 @@ so that a prefix is a range. A query descends to its longest match, then all tre
 bit at a time and the rows in the widening ranges are scored exactly. It stops once a row as near as its
 k-th best would have been met with the wanted chance, so recall holds however the data are spread.
 
-The rows are dealt at random into shards of bounded size, each with its own forest, and bounded blocks
-of queries visit every shard. See Bawa et al., "LSH Forest", WWW 2005, and for the stopping rule
-Aumüller et al., "PUFFINN", ESA 2019.
+The cluster holds the tops of the trees. A *route* is a short hash prefix that cuts the rows into cells of
+about a shard, each with its own forest, and a query visits only its own cell on each route. That settles the
+queries with close neighbours. The rest take twice as many routes, for as long as that costs less than
+ascending to the root, where they visit every shard. A query brings along its k-th best score so far, so that
+no shard searches further than the whole forest would.
+See Bawa et al., "LSH Forest", WWW 2005, and for the stopping rule Aumüller et al., "PUFFINN", ESA 2019.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.arrays import ranges
+from tidemark.llm.arrays import as_lists, ranges
 from tidemark.operators.ordering import require_positive
+from tidemark.operators.skew import lookup_join
+from tidemark.scratch import materialize, materialize_counting
 
 # A label fills the low bits of a 64-bit key. The tree's number above it keeps all trees in one sorted array.
 _LABEL_BITS = 48
@@ -33,13 +40,17 @@ _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.fl
 
 @dataclass(frozen=True)
 class ForestOptions:
-    """`recall` is the least chance of finding each true neighbour. A task holds about one shard and one block."""
+    """`recall` is the least chance of finding each true neighbour. A task holds about one shard and one block.
+
+    The first pass takes `routes` routes, and shuffles the rows once for each.
+    """
 
     recall: float = 0.95
     trees: int = 96
     shard_rows: int = 32_768
     block_queries: int = 8_192
     seed: int = 0
+    routes: int = 4
 
 
 class Forest:
@@ -65,8 +76,10 @@ class Forest:
             packed[some, :, : _LABEL_BITS // 8] = sides.reshape(-1, trees, _LABEL_BITS // 8)
         return packed.view("<u8")[:, :, 0] | (np.arange(trees, dtype=np.uint64) << _LABEL_BITS)
 
-    def search(self, query: np.ndarray, keys: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and cosines of the `k` nearest rows found, nearest first."""
+    def search(
+        self, query: np.ndarray, keys: np.ndarray, own_id: int, k: int, floor: float = -1.0
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and cosines of the `k` nearest rows found, nearest first. Rows below `floor` are not looked for."""
         low = high = np.searchsorted(self._keys, keys)
         unseen = self._ids != own_id
         ids, scores, norm = np.empty(0, np.int64), np.empty(0), np.linalg.norm(query)
@@ -86,7 +99,8 @@ class Forest:
             ids, scores = np.append(ids, self._ids[rows[near]]), np.append(scores, cosines[near])
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
-            if len(ids) == k and self._chance_of_miss(scores[-1], depth) < 1 - self._options.recall:
+            floor = max(floor, scores[-1]) if len(ids) == k else floor
+            if self._chance_of_miss(floor, depth) < 1 - self._options.recall:
                 break
         return ids, scores
 
@@ -101,68 +115,134 @@ class Forest:
 
 
 def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, k: int, options: ForestOptions = ForestOptions()
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int,
+    options: ForestOptions = ForestOptions(),
+    rows_scored: Accumulator | None = None,
 ) -> DataFrame:
     """`query_id`, `rank` from 1, `vec_id` and exact cosine `score` of the `k` nearest rows found for each query.
 
     Both inputs have `vec_id` and `embedding`; other columns are ignored. A query never finds its own id
     or a vector of another length, and gets all candidates if there are fewer than `k`. Ties go to the
     smaller id. Rows with a null id, or a vector that is null, empty, zero or holds a null or non-finite
-    component, take no part. A repeated id counts once per length, with the same vector on every run.
+    component, take no part. A repeated id counts once per length, with its least vector.
+    `rows_scored` adds up the cosines that were computed, to tune the options by.
     """
     require_positive("number of neighbours", k)
-    shards = max(_MIN_SHARDS, math.ceil(vectors.count() / options.shard_rows))
-    blocks = max(1, math.ceil(queries.count() / options.block_queries))
-    indexed = _usable(vectors).withColumn("shard", _dealt(shards)).withColumn("block", _every(blocks))
-    asking = _usable(queries).withColumn("block", _dealt(blocks)).withColumn("shard", _every(shards))
-    cell = "dimensions", "shard", "block"
+    require_positive("number of routes", options.routes)
+    # Of equal vectors only the smallest ids can be answers: k of them, and one more for the query's own.
+    copy_no = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    contenders = _usable(vectors).withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1).drop("copy_no")
+    rows, size = materialize_counting(contenders, F.lit(True))
+    asking = _usable(queries).withColumn("floor", F.lit(-1.0))
+
+    step = _Pass(options.routes, bits=(max(_MIN_SHARDS, math.ceil(size / options.shard_rows)) - 1).bit_length())
+    best = None
+    while True:
+        found = step.search(rows, asking, k, options, rows_scored)
+        best = materialize(_top(found if best is None else found.unionByName(best.drop("rank")), k))
+        if not step.bits:
+            return best
+        floors = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+        updated = asking.drop("floor").join(floors, "vec_id", "left").fillna({"floor": -1.0})
+        asking, unsettled = materialize_counting(updated.where(F.col("floor") < step.reach(options)), F.lit(True))
+        if not unsettled:
+            return best
+        # The root shuffles the rows once for each block of queries.
+        routes = 2 * step.routes
+        step = _Pass(routes, step.bits) if routes < unsettled / options.block_queries else _Pass(routes=1, bits=0)
 
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_shard(shard, block, k, options) if len(shard) and len(block) else _FOUND.empty_table()
 
-    cells = indexed.groupBy(*cell).cogroup(asking.groupBy(*cell))
-    found = cells.applyInArrow(search, "query_id BIGINT, vec_id BIGINT, score DOUBLE")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+@dataclass(frozen=True)
+class _Pass:
+    """A search within the cells of some routes, whose prefixes have `bits` bits. Without any it is the root."""
+
+    routes: int
+    bits: int
+
+    def reach(self, options: ForestOptions) -> float:
+        """The least cosine at which two vectors share a cell often enough. Routes and forests each may miss some."""
+        if not self.bits:
+            return -1.0
+        same_cell = 1 - (1 - math.sqrt(options.recall)) ** (1 / self.routes)
+        return math.cos(math.pi * (1 - same_cell ** (1 / self.bits)))
+
+    def search(
+        self, rows: DataFrame, asking: DataFrame, k: int, options: ForestOptions, rows_scored: Accumulator | None
+    ) -> DataFrame:
+        """Cells without a query are not shuffled. A crowded one is cut into shards, which blocks of queries visit."""
+        asking = asking.withColumn("floor", F.greatest("floor", F.lit(self.reach(options))))
+        rows, asking = (side.withColumn("cell", F.explode(self._cells(options.seed))) for side in (rows, asking))
+        cell = ["dimensions", "cell"]
+        shards = F.greatest(F.ceil(F.count("*") / options.shard_rows), F.lit(1 if self.bits else _MIN_SHARDS))
+        blocks = asking.groupBy(cell).agg(F.ceil(F.count("*") / options.block_queries).alias("blocks"))
+        parts = materialize(rows.groupBy(cell).agg(shards.alias("shards")).join(blocks, cell))
+        rows, asking = (lookup_join(side, parts, cell, "vec_id", "inner") for side in (rows, asking))
+        indexed = rows.withColumn("shard", _dealt("shards")).withColumn("block", _every("blocks"))
+        visiting = asking.withColumn("block", _dealt("blocks")).withColumn("shard", _every("shards"))
+        in_cell = replace(options, recall=math.sqrt(options.recall)) if self.bits else options
+
+        def search(shard: pa.Table, block: pa.Table) -> pa.Table:
+            if not len(shard) or not len(block):
+                return _FOUND.empty_table()
+            forest = Forest(shard["vec_id"].to_numpy(), _scaled(shard["embedding"].combine_chunks()), in_cell)
+            found = _search_forest(forest, block, k)
+            if rows_scored is not None:
+                rows_scored.add(forest.rows_scored)
+            return found
+
+        # Fresh column ids, or Spark confuses the two sides when both come from one table.
+        sides = [side.toDF(*side.columns).groupBy(*cell, "shard", "block") for side in (indexed, visiting)]
+        return sides[0].cogroup(sides[1]).applyInArrow(search, "query_id BIGINT, vec_id BIGINT, score DOUBLE")
+
+    def _cells(self, seed: int) -> Column:
+        """A vector's cell on each route: the route's number, followed by the prefix."""
+        routes, bits = self.routes, self.bits
+
+        @F.arrow_udf("ARRAY<BIGINT>")
+        def route(embeddings: pa.Array) -> pa.Array:
+            lengths = pc.list_value_length(embeddings).to_numpy()
+            cells = np.empty((len(lengths), routes), np.int64)
+            for length in np.unique(lengths):
+                planes = np.random.default_rng([seed, routes]).standard_normal((length, routes * bits))
+                sides = (_scaled(embeddings.filter(lengths == length)) @ planes > 0).reshape(-1, routes, bits)
+                cells[lengths == length] = np.arange(routes) << bits | sides @ (1 << np.arange(bits))
+            return as_lists(cells.ravel(), np.full(len(cells), routes))
+
+        return route("embedding") if bits else F.array(F.hash("dimensions").cast("long"))
 
 
 def _usable(df: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     usable = df.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
-    return usable.selectExpr("BIGINT(vec_id) AS vec_id", "embedding AS embedding", "size(embedding) AS dimensions")
+    by_id = usable.groupBy(F.col("vec_id").cast("long").alias("vec_id"), F.size("embedding").alias("dimensions"))
+    return by_id.agg(F.min("embedding").alias("embedding"))
 
 
-def _dealt(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
+def _top(found: DataFrame, k: int) -> DataFrame:
+    distinct = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return distinct.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _every(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+def _dealt(parts: str) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), parts)
 
 
-def _search_shard(shard: pa.Table, block: pa.Table, k: int, options: ForestOptions) -> pa.Table:
-    ids, vectors, kinds = _one_per_id(shard)
-    # Of equal vectors only the smallest ids can be answers: k of them, and one more for the query's own.
-    by_kind = np.argsort(kinds, kind="stable")
-    contenders = by_kind[np.arange(len(ids)) - np.searchsorted(kinds[by_kind], kinds[by_kind]) <= k]
-    forest = Forest(ids[contenders], vectors[contenders], options)
+def _every(parts: str) -> Column:
+    return F.expr(f"explode(sequence(0L, {parts} - 1))")
+
 
-    query_ids, queries, _ = _one_per_id(block)
-    asked = zip(queries, forest.label(queries), query_ids)
-    found, scores = zip(*(forest.search(query, keys, own_id, k) for query, keys, own_id in asked))
+def _search_forest(forest: Forest, block: pa.Table, k: int) -> pa.Table:
+    query_ids, queries = block["vec_id"].to_numpy(), _scaled(block["embedding"].combine_chunks())
+    asked = zip(queries, forest.label(queries), query_ids, block["floor"].to_numpy())
+    found, scores = zip(*(forest.search(query, keys, own_id, k, floor) for query, keys, own_id, floor in asked))
     columns = np.repeat(query_ids, list(map(len, found))), np.concatenate(found), np.concatenate(scores)
     return pa.table(list(columns), schema=_FOUND)
 
 
-def _one_per_id(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ascending ids, their vectors, and a number that equal vectors share.
-
-    Vectors are scaled by a power of two, which prevents overflow and changes no digit of a cosine.
-    """
-    ids = table["vec_id"].to_numpy()
-    vectors = table["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(ids), -1)
-    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-    kinds = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)[1]
-    order = np.lexsort((kinds, ids))
-    chosen = order[np.unique(ids[order], return_index=True)[1]]
-    return ids[chosen], vectors[chosen], kinds[chosen]
+def _scaled(embeddings: pa.Array) -> np.ndarray:
+    """Vectors of one length, each scaled by a power of two, which prevents overflow and changes no cosine."""
+    vectors = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
