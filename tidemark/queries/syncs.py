@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.crm import FILES, LINKS
+from tidemark.crm import FILES, LINK_TABLE, LINKS, VERSION_TABLE
 from tidemark.operators.cursor import advance_cursor, sync_summary
 from tidemark.operators.incremental import filter_after_cursor
 from tidemark.operators.ledger import DOWNLOAD_FAILED, MISSING_DATA, STORE_FAILED, ledger_head, screen_changes
@@ -20,10 +20,13 @@ from tidemark.plans.scheduled import Deployment, Settings
 from tidemark.plans.sync import LEDGER_BATCH_SIZE, SyncOptions, SyncResult
 from tidemark.queries.dataset import STORE_URL, TRIAL, Dataset
 from tidemark.scratch import scratch_folder
-from tidemark.session import small_frame
+from tidemark.session import parallelism, small_frame
+from tidemark.sources.ranges import RANGE_ROWS
+from tidemark.specs import TableSpec
 
 _BATCHED = replace(TRIAL, batch_size=LEDGER_BATCH_SIZE)
 _LOOKBACK = timedelta(days=30)
+_MIN_RANGE_ROWS = 100
 
 
 def run_link_sync(data: Dataset, options: SyncOptions = TRIAL) -> SyncResult:
@@ -34,11 +37,24 @@ def run_file_sync(data: Dataset, options: SyncOptions = TRIAL) -> SyncResult:
     return data.replica.file_sync(data.store, data.downloader, options).run(data.feed(FILES), data.replica.state)
 
 
+def ranged_replica(data: Dataset, spec: TableSpec) -> Replica:
+    """A trial replica in key ranges, small enough for the table `spec` to have about one for each task."""
+    range_rows = min(data.table(spec.name).count() // parallelism(data.spark) + _MIN_RANGE_ROWS, RANGE_ROWS)
+    return Replica(data.spark, data.replica.root, data.table, range_rows=range_rows)
+
+
 def sync_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the links changed since the cursor, and return the whole table with each row's action."""
     return run_link_sync(Dataset(spark, data_dir)).table
 
 
+def sync_links_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like `sync_links`, into a table partitioned by key range, of which only the touched ranges are rewritten."""
+    data = Dataset(spark, data_dir)
+    replica = ranged_replica(data, LINK_TABLE)
+    return replica.link_sync(TRIAL).run(data.feed(LINKS), replica.state).table
+
+
 def sync_links_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the link sync and account for every change that it read."""
     ledger = _with_skip_reason(run_link_sync(Dataset(spark, data_dir), _BATCHED).ledger)
@@ -91,6 +107,21 @@ def sync_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_file_sync(Dataset(spark, data_dir)).table.select("id", "content_document_id", "object_url", "action")
 
 
+def sync_files_held_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync twice while failures hold the cursor, into a table in key ranges, and return every version's URL.
+
+    The second run requests only what failed and rewrites no range, which `ranges_rewritten` shows.
+    """
+    data = Dataset(spark, data_dir)
+    replica, layouts = ranged_replica(data, VERSION_TABLE), []
+    sync = replica.file_sync(data.store, data.downloader, replace(TRIAL, on_error="hold"))
+    for _ in range(2):
+        sync.run(data.feed(FILES), replica.state)
+        layouts.append(set(replica.versions.ranges.ranges()))
+    rewritten = F.lit(len(layouts[1] - layouts[0])).alias("ranges_rewritten")
+    return replica.versions.read().select("id", "content_document_id", "object_url", rewritten)
+
+
 def sync_files_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the file sync and account for every change that it read."""
     ledger = run_file_sync(Dataset(spark, data_dir), _BATCHED).ledger

@@ -43,6 +43,8 @@ def _file_mark(condition: str = "true") -> str:
 
 SYNC_LINKS = newer_wins("link_replica", PENDING_LINKS)
 
+SYNC_LINKS_BY_RANGE = SYNC_LINKS
+
 SYNC_LINKS_LEDGER = f"WITH {_LINK_LEDGER} SELECT arrival_no, id, status, skip_reason, batch_no, batch_stamp FROM ledger"
 
 SYNC_LINKS_SUMMARY = f"""WITH merged AS ({SYNC_LINKS}), mark AS ({_LINK_MARK}),
@@ -68,6 +70,8 @@ RECOVER_LATE_LINKS = f"""SELECT m.* EXCLUDE (action), t.system_modstamp AS previ
 
 SYNC_FILES = f"WITH {ATTEMPTS} {URL_WRITE_BACK}"
 
+SYNC_FILES_HELD_RERUN = f"SELECT * EXCLUDE (action), 0 AS ranges_rewritten FROM ({SYNC_FILES})"
+
 _FILE_LEDGER = f"""{ATTEMPTS}, ledger AS (
     SELECT *,
         CASE WHEN batch_millis IS NULL AND batch_rows = 50 THEN 'Skipped (No valid timestamp in batch)'

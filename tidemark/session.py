@@ -30,8 +30,10 @@ def build_session(app_name: str = "tidemark", settings: Mapping[str, str] | None
 def own_session(spark: SparkSession) -> SparkSession:
     """A session that starts with the same SQL settings, for a job that may run beside others and change them."""
     own = spark.newSession()
+    # A builder can give a session settings that `conf.set` refuses, such as the checkpoint folder.
+    settings = own._jsparkSession.sessionState().conf()
     for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
-        own.conf.set(name, value)
+        settings.setConfString(name, value)
     return own
 
 
