@@ -21,7 +21,7 @@ from tidemark.llm.line_dedup import dedup_lines
 from tidemark.llm.queries import TOXIC_FROM, read_documents, read_table, standard_mix, standard_piece_model
 from tidemark.llm.tokenizing import encode_texts
 from tidemark.llm.toxicity import fit_toxicity, score_toxicity
-from tidemark.scratch import scratch_folder, scratch_scope
+from tidemark.scratch import materialize, scratch_folder, scratch_scope
 from tidemark.session import build_session
 from tidemark.sources.tables import Journal
 
@@ -68,8 +68,10 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply all stages to the folder's `documents`. A stage's intermediates go once its result is written.
 
     Each result gets a numbered folder in `output`, by default in new scratch space. A stage that is complete
-    there is not run again, so a stopped run resumes where it was. Other documents need another `output`.
+    there is not run again, so a stopped run resumes where it was. An `output` of other tables is refused.
     """
+    if output:
+        _require_same_input(spark, sf_dir, output)
     docs, results = read_documents(spark, sf_dir), Journal(spark, output or scratch_folder(spark, "pipeline"))
     for name, stage in STAGES:
         with scratch_scope(spark):
@@ -87,6 +89,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     print(f"{rows} rows with {total} tokens are in {options.output}.")
 
 
+def _require_same_input(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Compare a digest of the input files' paths, sizes and times with the one that the first run left."""
+    file = "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+    documents, labels = (read_table(spark, sf_dir, name).select(*file) for name in ("documents", "labels"))
+    digest = materialize(documents.union(labels).distinct().agg(F.expr("bit_xor(xxhash64(*)) AS digest")))
+    if Journal(spark, f"{output}/_input").append(digest, "digest").first() != digest.first():
+        raise ValueError(f"{output} holds the results of other tables than those in {sf_dir}; give a new folder.")
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")).select(DOCUMENT_COLUMNS)
 
