@@ -1,9 +1,13 @@
+import re
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_TEXTS, corpus, documents, prose, with_clutter
 from tests.support import data_dir, rows
+from tidemark.llm import toxicity
 from tidemark.llm.queries import document_toxicity, read_table
 from tidemark.llm.toxicity import ToxicityOptions, counterfactuals, fit_toxicity, score_toxicity
 from tidemark.session import small_frame
@@ -35,6 +39,41 @@ def test_the_penalty_clears_neutral_mentions_and_still_finds_insults(skewed, mod
     assert min(fair[2:]) > 0.9
 
 
+def plain_features(text: str) -> Counter:
+    words = re.findall("[a-z]+", text.lower())
+    counts = Counter([*words, *(f"{word[:size]}-" for word in words for size in (4, 5, 6, 7) if len(word) >= size)])
+    rates = {(term, 1): 6 * min(1, 50 * count / max(len(words), 100)) for term, count in counts.items()}
+    return Counter({(term, 0): 0.5 for term in counts} | rates)
+
+
+def test_scores_equal_a_plain_sum_and_no_term_at_all_could_lower_the_loss(skewed, monkeypatch):
+    monkeypatch.setattr(toxicity, "_TERMS_PER_ROUND", 1)
+    options = ToxicityOptions(identity_terms=[("muslim", "hindu")], fairness=0.01)
+    model, texts = fit_toxicity(*skewed, options), [text for _, text in rows(skewed[0])]
+    weights = Counter({(term, kind): pair[kind] for term, pair in zip(model.terms, model.weights) for kind in (0, 1)})
+
+    def logit(features: Counter) -> float:
+        return sum(weights[feature] * value for feature, value in features.items())
+
+    scores = [1 / (1 + np.exp(-model.bias - logit(plain_features(text)))) for text in texts]
+    assert model.score(pa.array(texts)) == pytest.approx(scores)
+
+    slopes = Counter({feature: options.l2 * weight for feature, weight in weights.items()})
+    for id_, (text, score) in enumerate(zip(texts, scores)):
+        slopes.update({feature: (score - (id_ < 60)) * value for feature, value in plain_features(text).items()})
+        change = plain_features(text.replace("muslim", "hindu"))
+        change.subtract(plain_features(text))
+        slopes.update({feature: 2 * options.fairness * logit(change) * value for feature, value in change.items()})
+    assert len(slopes) > 5000 and min(slopes.values()) > -options.l1 - 0.02
+    assert all(slopes[feature] < -options.l1 + 0.02 for feature in +weights)
+
+
+def test_only_toxic_examples_make_everything_toxic_and_conflicting_labels_are_harmless(spark):
+    docs, texts = corpus(spark, ["one text", "another"]), pa.array(["one text", "unseen", None])
+    assert (fit_toxicity(docs, labels_of(spark, [(0, 1), (1, 1)])).score(texts) >= 0.5).all()
+    assert (fit_toxicity(docs, labels_of(spark, [(0, 1), (0, 0)])).score(texts) < 0.5).all()
+
+
 def test_swaps_change_whole_words_of_mentioning_sentences_only():
     texts = pa.array([None, "No mention. The Man met a woman! Many humans, manège."])
     originals, swapped = counterfactuals(texts, [("man", "woman", "child")])

@@ -2,7 +2,8 @@
 
 The score is a logistic function of a text's terms, which are its words and their beginnings. Each term
 has one weight for being there at all and one for its rate. Neither is ever negative, so no harmless
-word can make up for an insult.
+word can make up for an insult. Every term of the sample may get a weight, and an L1 penalty decides which
+do: tasks find the terms that would lower the loss, and the model is fitted again with them until none is left.
 
 Labelled data tend to name some groups mostly in abuse, which teaches a plain classifier that the names
 are toxic. So each labelled sentence with an identity term is paired with copies that name other groups,
@@ -15,6 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -56,19 +58,16 @@ _RATE_SCALE = 6.0
 _MAX_SWEEPS = 100
 _SWEEPS_PER_FULL_SWEEP = 20
 _TOLERANCE = 1e-3
+_TERMS_PER_ROUND = 1_000
 
 _CELLS = "ARRAY<STRUCT<column: INT, value: FLOAT>>"
 
 
 @dataclass(frozen=True)
 class ToxicityOptions:
-    """`max_rows` bounds the labelled sample and `max_terms` the model; together they bound what is collected.
-
-    `l1` and `l2` penalise the weights, and `fairness` the changes under swaps.
-    """
+    """`max_rows` bounds the labelled sample. `l1` and `l2` penalise the weights, and `fairness` changes under swaps."""
 
     max_rows: int = 20_000
-    max_terms: int = 1_000
     l1: float = 0.3
     l2: float = 0.3
     fairness: float = 1.0
@@ -110,18 +109,25 @@ class _Sparse(NamedTuple):
 def fit_toxicity(docs: DataFrame, labels: DataFrame, options: ToxicityOptions = ToxicityOptions()) -> ToxicityModel:
     """Learn from a bounded sample of the documents whose `toxic` in `labels` is 1 or 0.
 
-    Without any toxic example, no text scores 0.5 or more.
+    Without any toxic example, no text scores 0.5 or more; with only toxic ones, every text does.
+    A document that is labelled both ways counts as harmless.
     """
     sample = labelled_sample(docs, labels, "toxic", options.max_rows)
     sample = materialize(sample.withColumn("label", F.col("label").cast("int") > 0))
-    terms = _telling_terms(sample, options.max_terms)
-    cells = per_text(lambda texts: _features(texts, terms).by_row(len(texts)), _CELLS)
-    examples = sample.select("doc_id", "label", cells.alias("cells")).toArrow().sort_by("doc_id")
-    swaps = _swap_effects(sample, terms, options.identity_terms)
-    weights, bias = _minimize(examples, swaps, 2 * len(terms), options)
-    weights = weights.reshape(-1, 2)
-    used = np.flatnonzero(weights.any(axis=1))
-    return ToxicityModel(tuple(terms[index] for index in used), weights[used], bias)
+    # The penalty alone may give an identity term a weight, so these take part from the start.
+    mentions = pa.array([term for group in options.identity_terms for term in group], pa.string())
+    terms, weights = _term_table(mentions).drop_null().unique().to_pylist(), np.zeros(0)
+    while True:
+        cells = per_text(partial(_feature_rows, tuple(terms)), _CELLS)
+        examples = sample.select("doc_id", "label", cells.alias("cells")).toArrow().sort_by("doc_id")
+        swaps = _swap_effects(sample, terms, options.identity_terms)
+        weights, bias = _minimize(examples, swaps, np.pad(weights, (0, 2 * len(terms) - len(weights))), options)
+        used = np.flatnonzero(weights.reshape(-1, 2).any(axis=1))
+        model = ToxicityModel(tuple(terms[index] for index in used), weights.reshape(-1, 2)[used], bias)
+        missing = _missing_terms(sample, model, terms, options.l1)
+        if not missing:
+            return model
+        terms += missing
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -172,37 +178,43 @@ def _features(texts: pa.Array, terms: Sequence[str]) -> _Sparse:
     words = letter_words(texts)
     vocabulary, codes = words.vocabulary()
     found = _term_counts(words.rows, codes, pc.index_in(_term_table(vocabulary), pa.array(terms, pa.string())))
-    rates = np.minimum(found.values / np.maximum(words.counts[found.rows], _MIN_RATE_WORDS) / _FULL_RATE, 1)
+    return _weigh(found, words.counts)
+
+
+def _weigh(found: _Sparse, lengths: np.ndarray) -> _Sparse:
+    """The features for the counts of terms in texts of these `lengths`."""
+    rates = np.minimum(found.values / np.maximum(lengths[found.rows], _MIN_RATE_WORDS) / _FULL_RATE, 1)
     values = np.column_stack([np.full(len(rates), _PRESENCE_SCALE), _RATE_SCALE * rates])
     return _Sparse(np.repeat(found.rows, 2), (2 * found.columns[:, None] + (0, 1)).ravel(), values.ravel())
 
 
-def _count_terms(examples: pa.RecordBatch) -> pa.RecordBatch:
+def _feature_rows(terms: Sequence[str], texts: pa.Array) -> pa.Array:
+    return _features(texts, terms).by_row(len(texts))
+
+
+def _term_pulls(model: ToxicityModel, known: pa.Array, examples: pa.RecordBatch) -> pa.RecordBatch:
+    """For each term that is not `known`, how fast the loss on these examples falls as each of its weights rises."""
     words = letter_words(examples["text"])
     vocabulary, codes = words.vocabulary()
     table = _term_table(vocabulary).dictionary_encode()
-    rows, terms, _ = _term_counts(words.rows, codes, table.indices)
-    toxic = examples["label"].to_numpy(zero_copy_only=False)[rows]
-    counts = [np.bincount(terms[chosen], minlength=len(table.dictionary)) for chosen in (toxic, ~toxic)]
-    return pa.record_batch([table.dictionary, *counts], ["term", "toxic", "clean"])
-
-
-def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
-    """The terms that lean most clearly toward toxic texts, by the log-likelihood ratio of their counts."""
-    share = sample.agg(F.avg(F.col("label").cast("int"))).first()[0] or 0.0
-    if share in (0, 1):
-        return []
-    toxic, clean = F.col("toxic"), F.col("clean")
-    leaning = toxic / (toxic + clean)
-    evidence = toxic * F.log(leaning / share) + F.zeroifnull(clean * F.log((1 - leaning) / (1 - share)))
+    cells = _weigh(_term_counts(words.rows, codes, table.indices), words.counts)
+    errors = examples["label"].to_numpy(zero_copy_only=False) - model.score(examples["text"])
+    pulls = np.bincount(cells.columns, errors[cells.rows] * cells.values, 2 * len(table.dictionary)).astype(float)
+    found = pa.record_batch({"term": table.dictionary, "presence": pulls[::2], "rate": pulls[1::2]})
+    return found.filter(pc.invert(pc.is_in(table.dictionary, known)))
+
+
+def _missing_terms(sample: DataFrame, model: ToxicityModel, terms: Sequence[str], l1: float) -> list[str]:
+    """The next of the terms outside `terms` whose pull exceeds the L1 penalty, the strongest first."""
+    pulls = partial(_term_pulls, model, pa.array(terms, pa.string()))
     ranked = (
-        map_blocks(sample, _count_terms, "term STRING, toxic BIGINT, clean BIGINT", block_bytes=4 << 20)
+        map_blocks(sample, pulls, "term STRING, presence DOUBLE, rate DOUBLE", block_bytes=2 << 20)
         .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where((toxic > 1) & (leaning > share))
-        .orderBy(evidence.desc(), F.length("term").desc(), "term")
+        .agg(F.greatest(F.sum("presence"), F.sum("rate")).cast("float").alias("pull"))
+        .where(F.col("pull") > l1 + _TOLERANCE)
+        .orderBy(F.desc("pull"), F.length("term").desc(), "term")
     )
-    return [row.term for row in ranked.limit(max_terms).collect()]
+    return [row.term for row in ranked.limit(max(_TERMS_PER_ROUND, len(terms))).collect()]
 
 
 def _swap_effects(sample: DataFrame, terms: Sequence[str], identity_terms: Sequence[Sequence[str]]) -> _Sparse:
@@ -227,15 +239,19 @@ def _swap_effects(sample: DataFrame, terms: Sequence[str], identity_terms: Seque
     return _Sparse(*(column.to_numpy() for column in matrix.toArrow().columns))
 
 
-def _minimize(examples: pa.Table, swaps: _Sparse, size: int, options: ToxicityOptions) -> tuple[np.ndarray, float]:
-    """Coordinate descent by damped Newton steps. Most sweeps visit only the features that have a weight."""
-    labels = examples["label"].to_numpy()
+def _minimize(
+    examples: pa.Table, swaps: _Sparse, weights: np.ndarray, options: ToxicityOptions
+) -> tuple[np.ndarray, float]:
+    """Coordinate descent from `weights` by damped Newton steps. Most sweeps skip the features without a weight."""
+    labels, size = examples["label"].to_numpy(), len(weights)
     lists = examples["cells"].combine_chunks()
     cells = (field.to_numpy() for field in lists.flatten().flatten())
     holders = _Sparse(pc.list_parent_indices(lists).to_numpy(), *cells).by_column(size)
     partners = swaps.by_column(size)
-    weights, bias = np.zeros(size), float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1)))
+    bias = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1)))
     evidence = np.zeros(len(labels))
+    for weight, (rows, values) in zip(weights, holders):
+        evidence[rows] += weight * values
 
     def newton_step(rows: np.ndarray | slice, values: np.ndarray, slope: float = 0.0, curvature: float = 0.0) -> float:
         chance = sigmoid(bias + evidence[rows])
