@@ -10,6 +10,7 @@ from tests.support import at, data_dir, plan_of
 from tidemark.crm import LINKS, VERSIONS
 from tidemark.operators.incremental import scan_incremental
 from tidemark.operators.merge import merge_newer_wins
+from tidemark.operators.skew import spread_lone_file
 from tidemark.operators.validation import newest_changes
 from tidemark.queries import audits, contacts, feeds
 from tidemark.queries.dataset import CONTACT_TABLE, Dataset
@@ -35,6 +36,13 @@ def test_a_merge_reduces_changes_first_and_shuffles_each_side_once(data):
     assert "partial_min_by" in plan
 
 
+def test_only_a_feed_that_is_worth_several_tasks_but_read_by_one_is_spread(spark, data):
+    tiny, lone = data.feed(LINKS), Dataset(spark, data_dir("sf0.1")).feed(LINKS)
+    large = spark.range(10**9).toDF(LINKS.arrival)
+    is_spread = ["Exchange" in plan_of(spread_lone_file(feed, LINKS.arrival)) for feed in (tiny, lone, large)]
+    assert is_spread == [False, True, False]
+
+
 def test_a_filter_on_cells_does_not_parse_records_again(spark, data, tmp_path):
     (tmp_path / "a.csv").write_text("id\na\n")
     conformed = scan_csv(spark, str(tmp_path)).conformed(data.specs[CONTACT_TABLE])

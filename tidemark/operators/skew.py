@@ -22,6 +22,9 @@ _SALTS_PER_TASK = 16
 _SKETCH_CAPACITY = 1_000_000
 _SKETCH_MARGIN = 10
 
+_FEW_TASKS = 8
+_LEAST_TASK_BYTES = 384 << 10
+
 
 def key_hash(keys: Sequence[str]) -> str:
     """SQL for one number that stands for a key of any type and width, null included."""
@@ -89,6 +92,17 @@ def spread_if_small(df: DataFrame, by: str) -> DataFrame:
     return df.repartition(cores, by) if splits < cores / 2 and len(df.inputFiles()) < cores / 2 else df
 
 
+def spread_lone_file(df: DataFrame, by: str) -> DataFrame:
+    """Share an input that one task would read between a few, whose files then keep the later steps parallel too.
+
+    They are few whatever the cluster, so that a small increment does not leave thousands of tiny files.
+    """
+    size = _estimated_bytes(df)
+    tasks = min(size // _LEAST_TASK_BYTES, _FEW_TASKS, df.sparkSession.sparkContext.defaultParallelism)
+    is_lone = size <= _sql_settings(df).filesMaxPartitionBytes() and len(df.inputFiles()) <= 1
+    return df.repartition(tasks, by) if is_lone and tasks > 1 else df
+
+
 def _estimated_bytes(df: DataFrame) -> int:
     """The size estimate on which Spark bases its own choice of join."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -13,6 +13,7 @@ from tidemark.functions.stamps import MILLISECOND, to_epoch_ms
 from tidemark.operators.cursor import Cursor
 from tidemark.operators.ledger import screen_changes, succeeded
 from tidemark.operators.merge import replace_rows, winning_rows
+from tidemark.operators.skew import spread_lone_file
 from tidemark.operators.validation import newest_changes
 from tidemark.plans.sync import Sync, SyncOptions, SyncResult, SyncTarget
 from tidemark.scratch import materialize, materialize_counting, scratch_scope
@@ -44,7 +45,7 @@ class RecordSync(Sync):
 
     def prepare(self, changes: DataFrame, cursor: Cursor | None) -> DataFrame:
         limits = {name: limit for name, limit in self.target.spec.limits.items() if name in self.feed.fields}
-        return screen_changes(changes, self.feed, limits)
+        return screen_changes(spread_lone_file(changes, self.feed.arrival), self.feed, limits)
 
     def abridge(self, outcomes: DataFrame) -> DataFrame:
         content = F.when(~succeeded(), F.struct(*self.feed.content))
