@@ -52,7 +52,7 @@ def test_sources_reach_capped_targets_however_the_work_is_split(spark, records):
         assert int(target // max(source_size, 1)) * size <= words <= 2 * size
         taken[source] += words
     assert len(result) == len(records)
-    assert taken == pytest.approx(targets, rel=0.002)
+    assert taken == pytest.approx(targets, abs=0.5)
     assert "Python" not in plan_of(mixed) and "Arrow" not in plan_of(mixed)
     with large_input_paths(spark):
         assert rows(standard_mix(sourced(spark, records[::-1])).documents, *columns) == result
@@ -71,7 +71,15 @@ def test_shard_quotas_follow_the_highest_quotients(spark):
     assert rows(mix.quotas().where("shard < 10")) == sorted((*key, blocks) for key, blocks in expected.items())
     assert rows(mix.quotas().where("shard = 0"), "blocks") == [(2,), (2,), (3,)]
     blocks = rows(mix.blocks, "source", "start", "end")
-    assert len(set(blocks)) == 15_000 // 4 and {end - start for _, start, end in blocks} == {4}
+    lengths = Counter((source, end - start) for source, start, end in set(blocks))
+    assert lengths == {("a", 4): 1987, ("a", 2): 1, ("b", 4): 896, ("b", 1): 1, ("c", 4): 866, ("c", 1): 1}
+
+
+def test_many_small_sources_keep_the_block_size_and_meet_their_targets(spark):
+    mix = standard_mix(sourced(spark, [(id_, "word " * (300 + 7 * id_), f"s{id_}") for id_ in range(500)]))
+    assert all(abs(taken - target) <= 0.5 for taken, target in rows(mix.documents, "taken", "target"))
+    lengths = [end - start for start, end in rows(mix.blocks, "start", "end")]
+    assert max(lengths) == MixOptions().block_words and len(lengths) < 1500
 
 
 def test_the_applied_mix_holds_the_planned_words_with_repeated_rows_and_odd_weights(spark):

@@ -58,6 +58,13 @@ def test_unigram_paths_score_as_high_as_any(content):
         assert sum(model.scores[id_] for id_ in ids) == best(f" {word}")
 
 
+def test_of_equal_unigram_paths_the_longest_last_piece_wins(content):
+    model = parse_piece_model(content + AS_UNIGRAM)
+    ids = {piece: model.ids[piece] for piece in ("a", "b", "c", "ab", "bc")}
+    level = replace(model, ids=ids, scores=[-1.0] * len(model.scores))
+    assert Segmenter(level).segment(["abc"]) == ([ids["a"], ids["bc"]], [2])
+
+
 def test_each_node_of_the_trie_is_scored_once(content):
     words = sorted([" token", " tokens", " tokenize", " tokenizer", " toll", " a"])
     segmenter = Segmenter(parse_piece_model(content))

@@ -4,6 +4,8 @@ Operators on documents take a DataFrame with a whole-number `doc_id` and a `text
 otherwise, these rules hold:
 
 - A word is a run of characters other than ASCII white space. Texts are always processed whole.
+- Tasks work on a few megabytes of text at a time. A longer text is a block of its own, and needs some thirty
+  times its size in the task's memory (sixty to be aligned). That, and Spark's 2 GiB for a value, is the only limit.
 - A null text counts as an empty one. A null id takes part like any other and ranks before all others.
 - Every input row gives one result row, so an empty table gives an empty result.
 - Rows that repeat both id and text are one document: they count once and get the same result.

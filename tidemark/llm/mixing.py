@@ -3,7 +3,8 @@
 Each source is a stream of words: its documents in a seeded order. Streams are cut into equal blocks,
 and the blocks of the mix are handed out like seats, by the highest of the quotients due/1, due/3,
 due/5 and so on. Consecutive seats form a shard, so every shard has whole-number quotas close to the
-weights. A seeded draw then says which of a source's blocks fill its seats.
+weights. A source bids until its target is met, and its last block is cut short to meet it. A seeded
+draw then says which of a source's blocks fill its seats.
 """
 
 from __future__ import annotations
@@ -23,8 +24,6 @@ from tidemark.session import parallelism
 # The source inside a struct, so that the null source joins like any other.
 _SOURCE = "_source"
 
-# Blocks shrink until the average source gets this many, so that rounding hardly moves a small mix either.
-_MIN_BLOCKS_PER_SOURCE = 1024
 _SEATS_PER_ROW = 256
 
 
@@ -77,7 +76,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, options: MixOptions = MixOp
     """Plan a mix of `docs`, which also have a `source`, by the `source` and `weight` rows of `weights`.
 
     Targets follow the weights but stop at `max_epochs` times a source's size; the excess is shared
-    again by weight. A source ends within about a block of its target, and repeats no word before it
+    again by weight. A source gives its target to the nearest word, and repeats no word before it
     has given them all. Null is a source like any other. A source without a positive weight gives
     nothing, and of several weights the greatest counts. Equal quotients go to the least source.
     Repeated rows each count as a document. A document without words is never taken.
@@ -120,26 +119,23 @@ def _target(sources: DataFrame, options: MixOptions) -> Column:
 
 def _apportion(targets: DataFrame, options: MixOptions) -> DataFrame:
     """The seats won: each has its `seat` among its source's, from 0, and its `place` in the mix, from 1."""
-    standing = targets.where("target > 0")
-    average = standing.agg(F.avg("target")).first()[0] or 0
-    block = max(1, min(options.block_words, round(average) // _MIN_BLOCKS_PER_SOURCE))
-    standing = standing.selectExpr(
+    standing = targets.where("round(target) > 0").selectExpr(
         _SOURCE,
         "source_size",
-        f"{block} AS block_words",
-        f"(source_size + {block - 1}) DIV {block} AS per_epoch",
-        f"floor(target / source_size) * per_epoch + target % source_size / {block} AS due",
+        "BIGINT(round(target)) AS quota",
+        f"{options.block_words} AS block_words",
+        "(source_size + block_words - 1) DIV block_words AS per_epoch",
+        "(quota - 1) DIV source_size * per_epoch + (quota - 1) % source_size DIV block_words AS last",
+        "floor(target / source_size) * per_epoch + target % source_size / block_words AS due",
     )
-    house = round(standing.agg(F.sum("due")).first()[0] or 0)
-    # No source wins twice its due. A source's bids are dealt out in two steps, so that no one task lists them all.
+    # A source's bids are dealt out in two steps, so that no one task lists them all.
     bids = (
-        standing.withColumn("last", F.expr(f"least(per_epoch * {options.max_epochs} - 1, ceil(2 * due))"))
-        .withColumn("first", F.expr(f"explode(sequence(0L, last, {_SEATS_PER_ROW}))"))
+        standing.withColumn("first", F.expr(f"explode(sequence(0L, last, {_SEATS_PER_ROW}))"))
         .repartition(parallelism(targets.sparkSession), _SOURCE, "first")
         .withColumn("seat", F.expr(f"explode(sequence(first, least(first + {_SEATS_PER_ROW - 1}, last)))"))
         .selectExpr("* EXCEPT (first, last, due)", "-due / (2 * seat + 1) AS minus_quotient")
     )
-    return number_rows(bids, ["minus_quotient", _SOURCE, "seat"], "place").rows.where(F.col("place") <= house)
+    return number_rows(bids, ["minus_quotient", _SOURCE, "seat"], "place").rows
 
 
 def _select_blocks(seats: DataFrame, options: MixOptions) -> DataFrame:
@@ -157,7 +153,8 @@ def _select_blocks(seats: DataFrame, options: MixOptions) -> DataFrame:
         f"shiftrightunsigned(xxhash64({_SOURCE}, epoch, {options.seed}L), 2) AS draw",
         "IF(turn < full_blocks, (draw + turn) % full_blocks, turn) AS block",
         "block * block_words AS start",
-        "least(start + block_words, source_size) AS end",
+        "quota - epoch * source_size - turn * block_words AS still_due",
+        "least(start + least(block_words, still_due), source_size) AS end",
     )
 
 

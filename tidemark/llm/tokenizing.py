@@ -124,7 +124,8 @@ def encode_texts(docs: DataFrame, model: PieceModel, verify: bool = False) -> Da
 
     A null text has null ids, an empty one none; both count 0 tokens. The ids are SentencePiece's own,
     except for a U+2581 in the text. SentencePiece takes that for a space, while here a model that
-    leaves texts unchanged spells it in bytes, so that it survives.
+    leaves texts unchanged spells it in bytes, so that it survives. Of unigram paths with equal scores,
+    the one with the longest last piece wins.
     """
     codec = PieceCodec(model)
 
