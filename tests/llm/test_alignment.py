@@ -88,6 +88,11 @@ def test_corpus_counts_span_blocks_and_survive_lost_tasks(spark, as_if_large, pa
     assert max(Counter(rows(aligned.pairs.where("is_best"), "b_id")).values()) > 1
 
 
+def test_a_corpus_without_any_token_gives_zeros(spark, pair):
+    aligned = align_corpus(corpus(spark, [None, "", "▁"]), pair)
+    assert rows(aligned.documents, *SUMMARY) == [(id_, *[0] * 6, "") for id_ in range(3)]
+
+
 def test_a_very_long_text_is_aligned_whole(spark, pair, by_bytes):
     records = [(1, prose(2, 170_000, "aeinrst"))]
     aligned = align_corpus(documents(spark, records), pair)

@@ -5,7 +5,7 @@ import pyarrow as pa
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import ODD_TEXTS, corpus, documents, prose, with_clutter, words_of
+from tests.llm.support import ODD_TEXTS, VERY_LONG_TEXT, corpus, documents, prose, with_clutter, words_of
 from tests.support import data_dir, plan_of, rows
 from tidemark.llm.boosting import fit_trees
 from tidemark.llm.quality import fit_quality, score_quality, text_statistics
@@ -30,7 +30,7 @@ def plain_statistics(text: str | None) -> dict[str, int]:
 
 @settings(max_examples=200)
 @given(st.lists(st.lists(st.sampled_from(["a ", "a ", "A ", "é# ", "\n", "\r"]), max_size=40).map("".join), min_size=1))
-@example(ODD_TEXTS)
+@example([*ODD_TEXTS, VERY_LONG_TEXT])
 def test_statistics_equal_a_plain_count(texts):
     counts = text_statistics(pa.array(texts, pa.string()))
     for row, text in enumerate(texts):
@@ -61,6 +61,20 @@ def test_trees_learn_an_interaction():
     assert np.mean((model.probability(features[3000:]) > 0.5) == labels[3000:]) > 0.97
 
 
+def test_flattened_trees_equal_a_plain_walk():
+    features = np.random.default_rng(2).integers(0, 6, (600, 3)) / 2
+    labels = (features[:, 0] * features[:, 1] > features[:, 2]).astype(float)
+    model = fit_trees(features.round(), labels, np.array([1, 0, -1]))
+
+    def walk(node: int, row: np.ndarray) -> float:
+        if model.left[node] == node:
+            return model.value[node]
+        return walk(model.left[node] + int(row[model.feature[node]] > model.threshold[node]), row)
+
+    logits = np.array([model.bias + sum(walk(root, row) for root in model.roots) for row in features])
+    assert np.allclose(model.probability(features), 1 / (1 + np.exp(-logits)))
+
+
 def test_held_out_documents_are_judged_like_their_labels(spark):
     docs, labels = (read_table(spark, data_dir("sf0.01"), name) for name in ("documents", "labels"))
     judged = score_quality(docs, fit_quality(docs, labels.where("doc_id % 3 > 0")))

@@ -2,12 +2,13 @@
 
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 import corpus_pipeline
-from tests.llm.support import ODD_TEXTS, prose, with_clutter, words_of
+from tests.llm.support import ODD_TEXTS, VERY_LONG_TEXT, prose, with_clutter, words_of
 from tests.support import assert_matches_sql, data_dir, rows, run_together
 from tidemark.llm import queries, queries_sql
 from tidemark.scratch import materialize
@@ -80,7 +81,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark):
 
 
 def test_every_stage_takes_odd_rows_and_clashing_columns(spark):
-    odd = [(id_, text, None, None, None) for id_, text in enumerate(ODD_TEXTS)]
+    odd = [(id_, text, None, None, None) for id_, text in enumerate([*ODD_TEXTS, VERY_LONG_TEXT])]
     repeated = [(20, prose(1, 30), "en", "a", 0)] * 3 + [(None, prose(2, 30), "en", "a", 0)] * 2
     docs = small_frame(spark, odd + repeated, "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT")
     counts = []
@@ -89,7 +90,7 @@ def test_every_stage_takes_odd_rows_and_clashing_columns(spark):
         docs = materialize(stage(spark, cluttered, data_dir("sf0.001")))
         counts.append(docs.count())
     assert counts[:3] == [len(odd) + 5, len(odd) + 5, len(odd) + 2] and counts[3] == counts[4]
-    assert {id_ for (id_,) in rows(docs.where("round_trip"), "doc_id")} == {None, 4, 5, 6, 7, 8, 20}
+    assert {id_ for (id_,) in rows(docs.where("round_trip"), "doc_id")} == {None, 4, 5, 6, 7, 8, 9, 20}
 
 
 def test_a_stopped_pipeline_resumes_at_the_stage_that_was_being_written(spark, tmp_path, monkeypatch, capsys):
@@ -113,3 +114,16 @@ def test_a_stopped_pipeline_resumes_at_the_stage_that_was_being_written(spark, t
     count = queries.read_table(spark, data_dir("sf0.001"), "documents").count()
     assert started == ["first", "second", "second"]
     assert capsys.readouterr().out.count(f"{count} rows with {2 * count} tokens") == 2
+    with pytest.raises(ValueError, match="results of other tables"):
+        corpus_pipeline.main([data_dir("sf0.01"), str(tmp_path)])
+
+
+def test_equal_pages_revisit_the_first_unless_they_are_short(spark, tmp_path):
+    long, short = "<p>é</p>" * 12, "x" * 99
+    html = {7: long, 3: long, 9: long, 4: short, 5: short, 1: None, 2: "", 6: short + "x", 8: short + "x"}
+    pages = pa.table({"page_id": list(html), "url": ["https://a.example/"] * len(html), "html": list(html.values())})
+    pq.write_table(pages, tmp_path / "pages.parquet")
+    archived = queries.archived_pages(spark, str(tmp_path))
+    revisits = rows(archived.where("record_type = 'revisit'"), "page_id", "payload_bytes", "refers_to")
+    assert revisits == [(7, 108, 3), (8, 100, 6), (9, 108, 3)]
+    assert_matches_sql(archived, queries_sql.ARCHIVED_PAGES, str(tmp_path))
