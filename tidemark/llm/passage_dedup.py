@@ -11,6 +11,7 @@ depend only on the words around them, so a passage's clauses match wherever it s
 
 from __future__ import annotations
 
+from functools import partial
 from typing import Literal, get_args
 
 import numpy as np
@@ -58,10 +59,11 @@ def dedup_passages(
         raise ValueError(f"The unit must be one of {get_args(Unit)}, not {unit!r}.")
     require_positive("number of words in a passage", min_words)
     ranked = docs.select(document_key(), F.lit(rank).cast("long").alias("rank"), valid_text())
-    passages = materialize(map_blocks(ranked, lambda rows: _list_passages(rows, unit, min_words), _PASSAGES))
-    # Half a digest and a count are all that most passages ever put into a shuffle.
-    twice = materialize(passages.groupBy("digest_high").count().where("count > 1").drop("count"))
-    suspects = materialize(cut_down(passages, twice, ["digest_high"]))
+    passages = partial(_list_passages, unit=unit, min_words=min_words)
+    # Most passages occur once, and half a digest is all that they ever put on a disk.
+    halves = map_blocks(ranked, lambda rows: passages(rows).select(["digest_high"]), "digest_high BIGINT")
+    twice = materialize(halves.groupBy("digest_high").count().where("count > 1").drop("count"))
+    suspects = materialize(cut_down(map_blocks(ranked, passages, _PASSAGES), twice, ["digest_high"]))
     occurrence = F.struct("rank", KEY, "first_word")
     firsts = materialize(suspects.groupBy(*_DIGEST).agg(F.min(occurrence).alias("earliest")))
     found = lookup_join(suspects, firsts, _DIGEST, KEY, "inner")
