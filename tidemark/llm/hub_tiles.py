@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 from functools import partial
+from itertools import starmap
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,9 @@ from tidemark.operators.skew import lookup_join
 from tidemark.scratch import materialize
 
 _SHINGLES_PER_TILE_SIDE = 250_000
+_SETS_PER_TILE_SIDE = 512
 
+_SET = ("node", "component", "size")
 _FINDINGS = pa.schema({"a": pa.int64(), "b": pa.int64(), "similarity": pa.float64(), "compared": pa.int64()})
 
 
@@ -42,7 +45,9 @@ def link_components(
     Each tile adds a row without a link, which says how many pairs it has `compared`.
     """
     nodes = sets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    around = materialize(stars.select("hub", "node").join(nodes.select("node", "component", "size", "shared"), "node"))
+    # A set may have many hubs, so they pass each join as one list.
+    listed = stars.groupBy("node").agg(F.collect_list("hub").alias("hubs")).join(nodes, "node")
+    around = materialize(listed.select(*_SET, "shared", F.explode("hubs").alias("hub")))
     mixed = materialize(
         around.groupBy("hub", "component")
         .agg(F.sum("size").alias("weight"))
@@ -51,25 +56,27 @@ def link_components(
         .where("components > 1")
         .drop("components")
     )
-    members = lookup_join(around, mixed, ["hub"], "node", "inner")
-    members = materialize(_in_grids(members, least).select(members.columns).distinct())
+    hopeful = _with_roles(lookup_join(around, mixed, ["hub"], "node", "inner"), least)
+    meetings = hopeful.groupBy(*_SET).agg(F.collect_set(F.struct("hub", "main")).alias("meetings"))
+    contested = materialize(meetings.join(sets.select("node", "shingles"), "node"))
 
-    hubs = members.groupBy("node", "component").agg(F.sort_array(F.collect_list("hub")).alias("hubs"))
-    contested = materialize(hubs.join(sets.select("node", "shingles"), "node"))
-    placed = _in_grids(members.drop("shared").join(_shared_between_components(contested), "node"), least)
+    recounted = contested.join(_shared_between_components(contested), "node")
+    placed = _with_roles(materialize(recounted.select(*_SET, "shared", F.inline("meetings"))), least)
+    places = placed.groupBy("node", "shared").agg(F.flatten(F.collect_list("roles")).alias("roles"))
     tiles = """IF(is_row,
         transform(sequence(1, tile_columns), j -> (pmod(xxhash64(node), tile_rows) + 1 AS i, j AS j)),
         transform(sequence(1, tile_rows), i -> (i AS i, pmod(xxhash64(node), tile_columns) + 1 AS j)))"""
     return (
-        placed.join(contested.drop("component"), "node")
+        contested.join(places, "node")
+        .selectExpr(*_SET, "shared", "shingles", "meetings.hub AS hubs", "inline(roles)")
         .selectExpr("* EXCEPT (hubs)", "filter(hubs, other -> other < hub) AS lesser_hubs", f"inline({tiles})")
         .groupBy("hub", "grid", "i", "j")
         .applyInArrow(lambda tile: _link_tile(tile, least, every_link), from_arrow_schema(_FINDINGS))
     )
 
 
-def _in_grids(members: DataFrame, least: Fraction) -> DataFrame:
-    """The members as rows and columns of each hub's two grids, with the number of tiles along each side.
+def _with_roles(members: DataFrame, least: Fraction) -> DataFrame:
+    """The members that have `roles` as rows or columns of their hub's two grids, with the tiles along each side.
 
     One has the loose sets outside the `main` component against all. The other has the loose sets inside it
     against the remaining outsiders. A grid without rows or without columns is left out.
@@ -82,13 +89,18 @@ def _in_grids(members: DataFrame, least: Fraction) -> DataFrame:
         (1, True): ~is_outside & is_loose,
         (1, False): is_outside & ~is_loose,
     }
-    roles = [F.when(condition, F.struct(*map(F.lit, role))) for role, condition in takes_role.items()]
-    cast = members.select("*", F.inline(F.array_compact(F.array(*roles))).alias("grid", "is_row"))
-    sides = {"tile_rows": F.col("is_row"), "tile_columns": ~F.col("is_row")}
-    weights = {name: F.sum(F.when(side, F.col("size"))) for name, side in sides.items()}
-    tiles = [F.ceil(weight / _SHINGLES_PER_TILE_SIDE).alias(name) for name, weight in weights.items()]
-    grids = materialize(cast.groupBy("hub", "grid").agg(*tiles).dropna())
-    return lookup_join(cast, grids, ["hub", "grid"], "node", "inner")
+    room = F.greatest(F.col("size") / _SHINGLES_PER_TILE_SIDE, F.lit(1 / _SETS_PER_TILE_SIDE))
+    sides = {role: f"tiles_{number}" for number, role in enumerate(takes_role)}
+    tiles = [F.ceil(F.sum(F.when(takes_role[role], room))).alias(name) for role, name in sides.items()]
+
+    def place(grid: int, is_row: bool) -> Column:
+        rows, columns = F.col(sides[grid, True]), F.col(sides[grid, False])
+        fields = {"grid": F.lit(grid), "is_row": F.lit(is_row), "tile_rows": rows, "tile_columns": columns}
+        role = F.struct("hub", "main", *(value.alias(name) for name, value in fields.items()))
+        return F.when(takes_role[grid, is_row] & rows.isNotNull() & columns.isNotNull(), role)
+
+    sized = lookup_join(members, materialize(members.groupBy("hub").agg(*tiles)), ["hub"], "node", "inner")
+    return sized.withColumn("roles", F.array_compact(F.array(*starmap(place, takes_role)))).where("size(roles) > 0")
 
 
 def _shared_between_components(sets: DataFrame) -> DataFrame:
