@@ -15,8 +15,8 @@ from tidemark.llm.corpus import map_blocks, per_text
 from tidemark.llm.words import Words
 from tidemark.session import parallelism
 
-_SHINGLES_PER_SHARD = 2_000_000
-_PACKED_BLOCK_BYTES = 4 << 20
+_SHINGLES_PER_SHARD = 1_000_000
+_PACKED_BLOCK_BYTES = 2 << 20
 
 # The fingerprint of shingles already known to be shared, and the owner of the one entry that stands for them all.
 _KNOWN_SHARED = 0
