@@ -47,7 +47,7 @@ def plain_features(text: str) -> Counter:
 
 
 def test_scores_equal_a_plain_sum_and_no_term_at_all_could_lower_the_loss(skewed, monkeypatch):
-    monkeypatch.setattr(toxicity, "_TERMS_PER_ROUND", 1)
+    monkeypatch.setattr(toxicity, "_TERMS_PER_PASS", 1)
     options = ToxicityOptions(identity_terms=[("muslim", "hindu")], fairness=0.01)
     model, texts = fit_toxicity(*skewed, options), [text for _, text in rows(skewed[0])]
     weights = Counter({(term, kind): pair[kind] for term, pair in zip(model.terms, model.weights) for kind in (0, 1)})

@@ -17,6 +17,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -58,7 +59,11 @@ _RATE_SCALE = 6.0
 _MAX_SWEEPS = 100
 _SWEEPS_PER_FULL_SWEEP = 20
 _TOLERANCE = 1e-3
-_TERMS_PER_ROUND = 1_000
+_LOSS_TOLERANCE = 1e-4
+
+# How many new terms, and occurrences of them, one pass takes in. The rest wait for the next.
+_TERMS_PER_PASS = 2_000
+_OCCURRENCES_PER_PASS = 400_000
 
 _CELLS = "ARRAY<STRUCT<column: INT, value: FLOAT>>"
 
@@ -122,6 +127,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, options: ToxicityOptions =
         examples = sample.select("doc_id", "label", cells.alias("cells")).toArrow().sort_by("doc_id")
         swaps = _swap_effects(sample, terms, options.identity_terms)
         weights, bias = _minimize(examples, swaps, np.pad(weights, (0, 2 * len(terms) - len(weights))), options)
+        del examples
+        pa.default_memory_pool().release_unused()
         used = np.flatnonzero(weights.reshape(-1, 2).any(axis=1))
         model = ToxicityModel(tuple(terms[index] for index in used), weights.reshape(-1, 2)[used], bias)
         missing = _missing_terms(sample, model, terms, options.l1)
@@ -200,21 +207,28 @@ def _term_pulls(model: ToxicityModel, known: pa.Array, examples: pa.RecordBatch)
     cells = _weigh(_term_counts(words.rows, codes, table.indices), words.counts)
     errors = examples["label"].to_numpy(zero_copy_only=False) - model.score(examples["text"])
     pulls = np.bincount(cells.columns, errors[cells.rows] * cells.values, 2 * len(table.dictionary)).astype(float)
-    found = pa.record_batch({"term": table.dictionary, "presence": pulls[::2], "rate": pulls[1::2]})
+    holders = np.bincount(cells.columns, minlength=len(pulls))[::2]
+    found = pa.record_batch({"term": table.dictionary, "holders": holders, "presence": pulls[::2], "rate": pulls[1::2]})
     return found.filter(pc.invert(pc.is_in(table.dictionary, known)))
 
 
 def _missing_terms(sample: DataFrame, model: ToxicityModel, terms: Sequence[str], l1: float) -> list[str]:
-    """The next of the terms outside `terms` whose pull exceeds the L1 penalty, the strongest first."""
+    """The next of the terms outside `terms` whose pull exceeds the L1 penalty.
+
+    Those that would save the most loss come first. Common words pull hard only until these have explained the labels.
+    """
     pulls = partial(_term_pulls, model, pa.array(terms, pa.string()))
     ranked = (
-        map_blocks(sample, pulls, "term STRING, presence DOUBLE, rate DOUBLE", block_bytes=2 << 20)
+        map_blocks(sample, pulls, "term STRING, holders BIGINT, presence DOUBLE, rate DOUBLE", block_bytes=2 << 20)
         .groupBy("term")
-        .agg(F.greatest(F.sum("presence"), F.sum("rate")).cast("float").alias("pull"))
-        .where(F.col("pull") > l1 + _TOLERANCE)
-        .orderBy(F.desc("pull"), F.length("term").desc(), "term")
+        .agg(F.greatest(F.sum("presence"), F.sum("rate")).cast("float").alias("pull"), F.sum("holders").alias("n"))
+        .withColumn("saving", F.greatest(F.col("pull") - l1, F.lit(0)) ** 2 / F.col("n"))
+        .where(F.col("saving") > _LOSS_TOLERANCE)
+        .orderBy(F.desc("saving"), F.length("term").desc(), "term")
     )
-    return [row.term for row in ranked.limit(max(_TERMS_PER_ROUND, len(terms))).collect()]
+    best = ranked.limit(max(_TERMS_PER_PASS, len(terms))).collect()
+    earlier = accumulate((row.n for row in best), initial=0)
+    return [row.term for row, occurrences in zip(best, earlier) if occurrences < _OCCURRENCES_PER_PASS]
 
 
 def _swap_effects(sample: DataFrame, terms: Sequence[str], identity_terms: Sequence[Sequence[str]]) -> _Sparse:
@@ -246,7 +260,7 @@ def _minimize(
     labels, size = examples["label"].to_numpy(), len(weights)
     lists = examples["cells"].combine_chunks()
     cells = (field.to_numpy() for field in lists.flatten().flatten())
-    holders = _Sparse(pc.list_parent_indices(lists).to_numpy(), *cells).by_column(size)
+    holders = _Sparse(pc.list_parent_indices(lists).cast(pa.int32()).to_numpy(), *cells).by_column(size)
     partners = swaps.by_column(size)
     bias = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1)))
     evidence = np.zeros(len(labels))
