@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import mix
@@ -44,7 +44,6 @@ FULL_SCORE = 1_000_000
 _ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _IN_WORD = ~_ENDS_PIECE & ~np.isin(np.arange(256), list(b" \t"))
 _BLOCKS = "entries ARRAY<STRUCT<lang: STRING, word: STRING, count: BIGINT>>, codes BINARY"
-_LISTS_PER_MERGE = 64
 
 
 @dataclass(frozen=True)
@@ -99,17 +98,14 @@ def mine_phrases(docs: DataFrame, options: PhraseOptions = PhraseOptions()) -> D
 def top_phrases(phrases: DataFrame, limit: int) -> DataFrame:
     """Each language's first `limit` phrases with their `rank` from 1: by score, then count, then UTF-8 order.
 
-    Many tasks each shortlist a share of a language, and the lists are merged a few at a time.
+    All phrases are sorted by ranges, so that no task has to hold a whole language.
     """
     require_positive("limit", limit)
-    lists = parallelism(phrases.sparkSession)
-    while True:
-        order = Window.partitionBy("lang", "_list").orderBy(F.desc("score"), F.desc("count"), "phrase")
-        listed = phrases.withColumn("_list", F.pmod(F.xxhash64("phrase"), F.lit(lists)))
-        phrases = listed.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= limit)
-        if lists == 1:
-            return phrases.drop("_list")
-        lists = -(-lists // _LISTS_PER_MERGE)
+    reversed_keys = phrases.withColumns({"_score": -F.col("score"), "_count": -F.col("count")})
+    placed = number_rows(reversed_keys, ["lang", "_score", "_count", "phrase"], "_position").rows
+    firsts = materialize(placed.groupBy("lang").agg(F.min("_position").alias("_first")))
+    ranked = lookup_join(placed, firsts, ["lang"], "phrase").withColumn("rank", F.expr("_position - _first + 1"))
+    return ranked.where(F.col("rank") <= limit).drop("_score", "_count", "_position", "_first")
 
 
 def _code_words(rows: pa.RecordBatch) -> pa.RecordBatch:
