@@ -23,7 +23,7 @@ from tidemark.llm.partenum import candidate_stars
 from tidemark.llm.shingles import count_shared, set_summary, shingles
 from tidemark.operators.components import connected_components
 from tidemark.operators.skew import lookup_join
-from tidemark.operators.sparse import may_be_among
+from tidemark.operators.sparse import KeyFilter
 from tidemark.scratch import materialize, materialize_observing
 
 _CLOSEST_HUBS = 2
@@ -98,7 +98,7 @@ def _sets_that_may_link(texts: DataFrame, classes: DataFrame, width: int, least:
         .withColumn("rank", F.col("size") - F.col("shared") + (0.5 + tiebreak) / F.col("copies"))
         .drop("owner", "copies")
     )
-    chosen = texts.where(may_be_among(hopeful, [KEY])).dropDuplicates([KEY]).join(hopeful, KEY)
+    chosen = KeyFilter(hopeful, [KEY]).candidates(texts).dropDuplicates([KEY]).join(hopeful, KEY)
     numbered = chosen.withColumn("shingles", shingles(width)).withColumn("node", F.monotonically_increasing_id())
     return materialize(numbered.drop(KEY, "text"))
 
