@@ -84,7 +84,7 @@ def test_rows_that_no_update_matches_go_past_the_shuffle(spark, as_if_large):
     source = small_frame(spark, [(1, "new"), (-1, "stray")], "version INT, value STRING")
     updated = merge.update_from_join(target, source, "key", "version", ["value"])
     assert sum("key" in columns for columns in shuffled_columns(updated)) == 1
-    assert re.search(r"Exchange.*\n(.*Project.*\n)?.*Filter.*pythonUDF", plan_of(updated))
+    assert re.search(r"Exchange.*\n(.*Project.*\n)?.*BroadcastHashJoin.*Inner.*_page_words", plan_of(updated))
     assert rows(updated.groupBy("action").count()) == [("unchanged", 4998), ("updated", 2)]
 
 

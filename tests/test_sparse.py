@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from tests.support import rows, shuffled_columns
+import re
+
+import pytest
+
+from tests.support import plan_of, rows, shuffled_columns
 from tidemark.operators import sparse
-from tidemark.operators.sparse import cut_down, sparse_join
+from tidemark.operators.sparse import KeyFilter, cut_down, sparse_anti_join, sparse_join
 
 
 def test_cutting_down_keeps_every_match_and_few_others(spark, as_if_large):
     kept = cut_down(spark.range(20_000), spark.range(0, 20_000, 20).selectExpr("INT(id) AS id"), ["id"])
-    assert not shuffled_columns(kept)
+    assert shuffled_columns(kept) == [{"_page", "bit_or"}]
     assert kept.where("id % 20 = 0").count() == 1000 and kept.count() < 1250
 
 
@@ -18,5 +22,27 @@ def test_a_sparse_join_equals_a_left_join_even_when_its_filter_is_full(spark, as
     lookup = spark.range(0, 3000, 7).selectExpr("id AS key", "-id AS value")
     expected = rows(wide.join(lookup, "key", "left"), "id", "value")
     assert rows(sparse_join(wide, lookup, ["key"], "id"), "id", "value") == expected
-    monkeypatch.setattr(sparse, "_MAX_WORDS", 1)
-    assert rows(sparse_join(wide, lookup, ["key"], "id"), "id", "value") == expected
+    monkeypatch.setattr(sparse, "_MAX_PAGES", 1)
+    crowded = lookup.union(spark.range(3000, 30_000).selectExpr("id", "-id"))
+    assert KeyFilter(crowded, ["key"]).others(wide).isEmpty()
+    assert rows(sparse_join(wide, crowded, ["key"], "id"), "id", "value") == expected
+
+
+@pytest.mark.parametrize("chosen", ["false", "id = 5", "id % 10 = 0"])
+def test_a_filter_puts_each_row_on_one_side_whatever_its_key(spark, chosen):
+    once = spark.range(4000).selectExpr("id", "IF(id % 4 = 0, NULL, STRING(id)) AS name", "struct(id DIV 2) AS pair")
+    table = once.union(once)
+    known = KeyFilter(once.where(chosen), ["name", "pair"])
+    candidates, others = known.candidates(table), known.others(table)
+    assert candidates.columns == others.columns == table.columns
+    assert rows(candidates.union(others), "id", "name") == rows(table, "id", "name")
+    assert others.where(chosen).isEmpty()
+    assert candidates.where(f"NOT ({chosen})").count() < 100
+
+
+def test_a_large_anti_join_needs_no_python_and_builds_its_filter_once(spark, as_if_large):
+    kept = sparse_anti_join(spark.range(3000), spark.range(0, 3000, 3), ["id"])
+    assert sorted(row.id for row in kept.collect()) == [number for number in range(3000) if number % 3]
+    final_plan = plan_of(kept).split("== Initial Plan ==")[0]
+    assert not re.search("Python|Arrow|NestedLoop", final_plan)
+    assert "ReusedExchange" in final_plan

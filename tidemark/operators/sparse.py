@@ -4,51 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.sql import quote_name
 from tidemark.operators.skew import fits_broadcast, key_hash, salted_join
 from tidemark.scratch import materialize
 
-# The Bloom filter is an array of 64-bit words, 32 MiB at most. A key sets four bits of one word.
-_MAX_WORDS = 1 << 22
-_KEYS_PER_WORD = 4
-_BIT_SHIFTS = (0, 6, 12, 18)
-_WORD_SHIFT = 24
-
-
-def may_be_among(keys: DataFrame, on: Sequence[str]) -> Column:
-    """True for each row whose `on` columns occur in `keys`, with the same types, and for few others.
-
-    `keys` is read twice. Beyond some 50 million keys the filter fills up and lets more rows pass.
-    """
-    size = min(keys.count() // _KEYS_PER_WORD + 1, _MAX_WORDS)
-    bits = " | ".join(f"shiftleft(1L, CAST(shiftright(hash, {shift}) & 63 AS INT))" for shift in _BIT_SHIFTS)
-    filled = (
-        keys.selectExpr(f"{key_hash(on)} AS hash")
-        .groupBy(F.expr(f"CAST(pmod(shiftright(hash, {_WORD_SHIFT}), {size}) AS INT) AS place"))
-        .agg(F.expr(f"bit_or({bits}) AS bits"))
-        .toArrow()
-    )
-    words = np.zeros(size, np.int64)
-    words[filled["place"].to_numpy()] = filled["bits"].to_numpy()
-    shared = keys.sparkSession.sparkContext.broadcast(words)
-
-    @F.arrow_udf("boolean")
-    def in_filter(column: pa.Array) -> pa.Array:
-        hashes = column.to_numpy()
-        wanted = np.bitwise_or.reduce([1 << (hashes >> shift & 63) for shift in _BIT_SHIFTS])
-        return pa.array(shared.value[(hashes >> _WORD_SHIFT) % size] & wanted == wanted)
-
-    return in_filter(F.expr(key_hash(on)))
-
-
 # The Bloom filter is a table of pages of 64-bit words, 32 MiB of them at most.
 _MAX_PAGES = 1 << 17
 _WORDS_PER_PAGE = 32
+_KEYS_PER_WORD = 4
 
 # A key sets four bits of one word. From its low end, the key's hash picks the bits, the word and the page.
 _BITS = " | ".join(f"shiftleft(1L, INT(shiftright(_key_hash, {shift}) & 63))" for shift in (0, 6, 12, 18))
@@ -91,7 +57,7 @@ def cut_down(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     keys = _typed_like(rows, keys, on)
     if fits_broadcast(keys):
         return rows.join(F.broadcast(keys), list(on), "left_semi").select(*map(quote_name, rows.columns))
-    return rows.where(may_be_among(keys, on))
+    return KeyFilter(keys, on).candidates(rows)
 
 
 def cut_down_if_large(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -104,8 +70,8 @@ def sparse_anti_join(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> Dat
     keys = _typed_like(rows, keys, on)
     if fits_broadcast(keys):
         return rows.join(F.broadcast(keys), list(on), "left_anti")
-    may_match = may_be_among(keys, on)
-    return rows.where(may_match).join(keys, list(on), "left_anti").unionByName(rows.where(~may_match))
+    known = KeyFilter(keys, on)
+    return known.candidates(rows).join(keys, list(on), "left_anti").unionByName(known.others(rows))
 
 
 def sparse_join(
@@ -119,9 +85,9 @@ def sparse_join(
     """
     if fits_broadcast(lookup):
         return rows.join(lookup, list(on), "left")
-    may_match = may_be_among(lookup, on)
-    joined = salted_join(rows.where(may_match), lookup, on, spread_by)
-    return (materialize(joined) if reused else joined).unionByName(rows.where(~may_match), allowMissingColumns=True)
+    known = KeyFilter(lookup, on)
+    joined = salted_join(known.candidates(rows), lookup, on, spread_by)
+    return (materialize(joined) if reused else joined).unionByName(known.others(rows), allowMissingColumns=True)
 
 
 def _typed_like(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
