@@ -46,46 +46,6 @@ def may_be_among(keys: DataFrame, on: Sequence[str]) -> Column:
     return in_filter(F.expr(key_hash(on)))
 
 
-# The Bloom filter is a table of pages of 64-bit words, 32 MiB of them at most.
-_MAX_PAGES = 1 << 17
-_WORDS_PER_PAGE = 32
-
-# A key sets four bits of one word. From its low end, the key's hash picks the bits, the word and the page.
-_BITS = " | ".join(f"shiftleft(1L, INT(shiftright(_key_hash, {shift}) & 63))" for shift in (0, 6, 12, 18))
-_WORD = f"INT(pmod(shiftright(_key_hash, 24), {_WORDS_PER_PAGE}))"
-_PAGE = "pmod(shiftright(_key_hash, 32), {pages})"
-_IS_SET = f"(_page_words[{_WORD}] & ({_BITS})) = ({_BITS})"
-
-
-class KeyFilter:
-    """Parts the rows whose `on` columns may occur in `keys` from the rest, by a broadcast join of bounded size.
-
-    The columns must have the same types on both sides. `keys` is counted now and read again by each job that
-    uses the filter. Beyond some 50 million keys the filter fills up and takes more rows for candidates.
-    """
-
-    def __init__(self, keys: DataFrame, on: Sequence[str]) -> None:
-        self._hash = f"{key_hash(on)} AS _key_hash"
-        self._page = _PAGE.format(pages=min(keys.count() // (_KEYS_PER_WORD * _WORDS_PER_PAGE) + 1, _MAX_PAGES))
-        place = f"{self._page} AS _page", f"{_WORD} AS word", f"{_BITS} AS bits"
-        words = ", ".join(f"bit_or(IF(word = {word}, bits, 0L))" for word in range(_WORDS_PER_PAGE))
-        by_page = keys.selectExpr(self._hash).selectExpr(*place).groupBy("_page")
-        self._pages = by_page.agg(F.expr(f"array({words}) AS _page_words"))
-
-    def candidates(self, rows: DataFrame) -> DataFrame:
-        """Every row whose key is among the keys, and few others."""
-        return self._where(rows, _IS_SET)
-
-    def others(self, rows: DataFrame) -> DataFrame:
-        """The rows that `candidates` leaves out."""
-        return self._where(rows, f"({_IS_SET}) IS NOT TRUE")
-
-    def _where(self, rows: DataFrame, condition: str) -> DataFrame:
-        # A semi join would be pushed below the hash, which would then be computed again for every bit.
-        paged = rows.selectExpr("*", self._hash).join(F.broadcast(self._pages), F.expr(f"{self._page} = _page"), "left")
-        return paged.where(condition).drop("_key_hash", *self._pages.columns)
-
-
 def cut_down(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """The `rows` whose key occurs in `keys`, found without a shuffle. Beyond the broadcast limit a few others stay."""
     keys = _typed_like(rows, keys, on)
