@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from datetime import datetime
 
@@ -91,9 +92,11 @@ def test_queue_compaction_and_repair(spark, settings, tmp_path, capsys):
         main(["queue", *settings, "files"])
     main(["sync", *settings, "--only", "files"])
     main(["queue", *settings, "files"])
+    main(["retry", *settings, "files", "--dead"])
     main(["compact-ledger", *settings])
     objects, shown = list((tmp_path / "store").iterdir()), capsys.readouterr().out
     assert "waiting" in shown and f"{len(objects)} objects are on record" in shown
+    assert re.search(r"^0 of [1-9]\d* queued changes recovered$", shown, re.MULTILINE)
 
     for stored in objects:
         stored.write_bytes(b"damaged for the test")

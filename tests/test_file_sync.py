@@ -7,6 +7,7 @@ import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import at, change, fail_once, feed_of, plan_of, record_writes, rows, shuffled_columns, table_of
 from tidemark.crm import FILES, VERSION_TABLE
@@ -216,6 +217,44 @@ def test_the_cursor_waits_for_the_queue_and_a_replayed_increment_costs_no_attemp
     assert rows(sync.queue.read(), "id", "attempts", "outcome") == [("V1", 1, "waiting")]
 
 
+def test_chosen_dead_letters_get_one_more_attempt_and_the_cursor_stays(spark, replica, store, stored):
+    behind = version("V2", 1, "late"), version("V2", 3, "a"), version("V4", 2, "down")
+    ahead = version("V3", 8, "ahead", content_document_id="D2"), version("V9", 9, "gone")
+    feed = feed_of(spark, FILES, *behind, *ahead)
+    options = SyncOptions(on_error="queue", max_attempts=1)
+    outage = serving(spark, a=b"new", late=503, down=503, ahead=503, gone=404)
+    replica.file_sync(store, outage, options).run(feed, replica.state)
+
+    sync = replica.file_sync(store, serving(spark, late=b"old", down=500, ahead=b"ahead", gone=b"back"), options)
+    assert sync.retry(replica.state).summary.records_seen == 0
+    result = sync.retry(replica.state, revive=F.col("last_error") == "HTTP 503")
+    assert result.cursor == replica.state.cursor(FILES.state_name) == Cursor(at(3), "V2")
+    assert rows(replica.versions.read(), "object_url") == [("at/V2_t.bin",), ("at/V2_t.bin",), ("at/V3_t.bin",)]
+
+    assert sync.run(feed, replica.state).cursor == Cursor(at(8), "V3")
+    assert stored() == {"V2_t.bin": b"new", "V3_t.bin": b"ahead"}
+    assert rows(sync.queue.read(), "id", "attempts", "outcome", "last_error") == [
+        ("V2", 2, "copied", "HTTP 503"),
+        ("V3", 2, "copied", "HTTP 503"),
+        ("V4", 2, "dead", "HTTP 500"),
+        ("V9", 1, "dead", "HTTP 404"),
+    ]
+
+
+def test_an_idle_queue_is_retried_even_after_a_stop(spark, replica, store, stored, monkeypatch):
+    options = SyncOptions(on_error="queue")
+    increment = feed_of(spark, FILES, version("V1", 1, "down"))
+    replica.file_sync(store, serving(spark, down=503), options).apply(increment, "stream.0")
+
+    sync = replica.file_sync(store, serving(spark, down=b"up"), options)
+    fail_once(monkeypatch, sync.queue.journal, "append")
+    with pytest.raises(InterruptedError):
+        sync.retry(replica.state)
+    assert sync.retry(replica.state).summary.records_written == 1
+    assert stored() == {"V1_t.bin": b"up"} and replica.state.cursor(FILES.state_name) == Cursor()
+    assert rows(sync.queue.read(), "id", "attempts", "outcome") == [("V1", 2, "copied")]
+
+
 def test_folded_ledgers_are_never_read_again_and_count_once(spark, tmp_path, replica, store, stored, monkeypatch):
     sync = replica.file_sync(store, serving(spark, old=b"old", new=b"newer"), SyncOptions(fold_every=1))
     first = feed_of(spark, FILES, version("V2", 9, "new"), version("V2", 9, "new"), version("V3", 1, "gone"))

@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.crm import FILES, LINKS
 from tidemark.operators.ordering import preview_first_n
@@ -71,6 +72,14 @@ def _queue(spark: SparkSession, arguments: argparse.Namespace) -> None:
     dead.select("id", "first_run", "last_run", "attempts", "last_error").show(truncate=False)
 
 
+def _retry(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Attempt what waits in a sync's retry queue, without reading the feed. That sync may not run meanwhile."""
+    deployment = _deployment(spark, arguments)
+    revive = F.expr(arguments.dead) if arguments.dead else None
+    summary = deployment.sync(arguments.sync).retry(deployment.state, revive).summary
+    print(f"{summary.records_written} of {summary.records_seen} queued changes recovered")
+
+
 def _compact_ledger(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Fold all ledgers of the file sync into its table of latest copies now. No sync may run meanwhile."""
     copies = _deployment(spark, arguments).sync("files").copies
@@ -190,6 +199,10 @@ def _parser() -> argparse.ArgumentParser:
     command("queue", _queue, settings).add_argument("sync", choices=SYNC_NAMES)
     command("compact-ledger", _compact_ledger, settings)
 
+    retry = command("retry", _retry, settings)
+    retry.add_argument("sync", choices=SYNC_NAMES)
+    retry.add_argument("--dead", nargs="?", const="true", metavar="WHERE", help="also all dead letters, or those WHERE")
+
     repair = command("repair-objects", _repair_objects, settings)
     repair.add_argument("--inventory", help="Parquet table with an object_key column; without it, list the store")
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +13,7 @@ from tidemark.functions.stamps import to_epoch_ms
 from tidemark.operators.latest import latest_per_key
 from tidemark.operators.ledger import RETRYABLE, succeeded
 from tidemark.operators.sparse import sparse_anti_join, sparse_join
+from tidemark.scratch import materialize
 from tidemark.sources.tables import Journal
 from tidemark.specs import FeedSpec
 
@@ -49,6 +50,20 @@ class RetryQueue:
         schema = StructType([*changes.schema.toNullable(), *StructType.fromDDL(_STANDING)])
         return QueueRun(self, number + 1, label, changes, self.journal.read(last, schema).where("is_open"))
 
+    def resume(self, revive: Column | None = None) -> QueueRun:
+        """Start a run that reads no changes. Dead letters that meet `revive` wait again, for one more attempt.
+
+        Only reviving reads the queue's history. Nothing is stored before the run records its outcomes.
+        """
+        entries = self.read()
+        run = self.begin(entries.drop(*StructType.fromDDL(_STANDING).names).limit(0))
+        if revive is None:
+            return run
+        chosen = entries.where((F.col("outcome") == DEAD) & revive)
+        revived = materialize(chosen.withColumns({"outcome": F.lit(WAITING), "is_open": F.lit(True)}))
+        others = sparse_anti_join(run.open, revived, self.feed.order)
+        return replace(run, open=materialize(others.unionByName(revived)))
+
 
 @dataclass(frozen=True)
 class QueueRun:

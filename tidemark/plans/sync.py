@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from datetime import datetime
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.crm import INITIAL_TIME
@@ -30,7 +30,7 @@ from tidemark.operators.incremental import filter_after_cursor
 from tidemark.operators.ledger import build_ledger, mark_write_failures, single_batch_ledger, succeeded
 from tidemark.operators.ordering import require_positive
 from tidemark.operators.skew import lookup_join
-from tidemark.plans.retry_queue import RetryQueue
+from tidemark.plans.retry_queue import QueueRun, RetryQueue
 from tidemark.scratch import materialize_observing, scratch_scope
 from tidemark.sources.state import CursorStore
 from tidemark.sources.tables import Journal, WriteResult
@@ -139,13 +139,30 @@ class Sync(ABC):
         with scratch_scope(changes.sparkSession):
             return self._apply(changes, None, label)
 
+    def retry(self, state: CursorStore, revive: Column | None = None) -> SyncResult:
+        """Attempt the queue's waiting changes now, and the dead letters that meet the condition `revive`.
+
+        The queue holds all that an attempt needs, so the feed is not read and the cursor stays. Attempts go on
+        counting: a revived change that fails is dead again, unless `max_attempts` has been raised since.
+        """
+        cursor = state.cursor(self.feed.state_name)
+        with scratch_scope(self.ledger.spark):
+            queued = self.queue.resume(revive)
+            return self._attempt(queued.due(), queued, cursor, None, moves_cursor=False)
+
     def _apply(self, changes: DataFrame, previous: Cursor | None, label: str | None) -> SyncResult:
+        queued = self.queue.begin(self.narrow(changes), label) if self.options.on_error == "queue" else None
+        due = queued.due() if queued else changes
+        return self._attempt(due, queued, previous, label, moves_cursor=previous is not None)
+
+    def _attempt(
+        self, due: DataFrame, queued: QueueRun | None, previous: Cursor | None, label: str | None, moves_cursor: bool
+    ) -> SyncResult:
         options, now = self.options, as_utc(self.options.run_time or utc_now())
-        queued = self.queue.begin(self.narrow(changes), label) if options.on_error == "queue" else None
-        prepared = self.prepare(queued.due() if queued else changes, previous)
+        prepared = self.prepare(due, previous)
         outcomes, summary, written = self._write_table(prepared.withColumn("run_time", time_literal(now)), previous)
 
-        cursor = previous and advance_cursor(outcomes, summary, self.feed, previous, options.on_error)
+        cursor = advance_cursor(outcomes, summary, self.feed, previous, options.on_error) if moves_cursor else previous
         if cursor != previous:
             cursor = replace(cursor, set_at=now)
         if options.batch_size is None:
