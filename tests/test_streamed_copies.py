@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import threading
 import tracemalloc
 from contextlib import contextmanager, nullcontext
 from types import SimpleNamespace
+from unittest.mock import MagicMock
 
 import pytest
 
@@ -13,8 +15,9 @@ from tests.support import change, feed_of, rows
 from tidemark.crm import FILES
 from tidemark.plans.scheduled import Deployment, Settings
 from tidemark.session import small_frame
-from tidemark.sources.downloads import StreamingDownloader
-from tidemark.sources.object_store import KEY_REFUSED, ObjectStore
+from tidemark.sources.downloads import FolderFetcher, StreamingDownloader
+from tidemark.sources.object_store import KEY_REFUSED, ObjectStore, put_chunks
+from tidemark.sources.paths import Files
 
 REQUESTS = "url STRING, object_key STRING, writes BOOLEAN, content_size INT, checksum STRING"
 
@@ -89,6 +92,25 @@ def test_only_a_complete_and_verified_download_replaces_an_object(spark, tmp_pat
     assert stored == dict.fromkeys("cdefgh", b"old") | {"a": b"ab", "b": b""}
 
 
+@pytest.mark.parametrize("chunks", [[], [b"a"], [b"a", b"b"], [b"a", b"", b"c"]])
+def test_only_a_file_of_several_chunks_is_streamed_and_none_is_stored_unaccepted(tmp_path, chunks):
+    files, target = MagicMock(wraps=Files()), tmp_path / "object"
+    assert put_chunks(files, f"file:{target}", chunks, lambda: False) is None and not any(tmp_path.iterdir())
+    assert put_chunks(files, f"file:{target}", chunks, lambda: True) is None
+    assert target.read_bytes() == b"".join(chunks)
+    assert files.create.called == (len(chunks) > 1)
+
+
+def test_copies_between_local_folders_use_no_threads(spark, tmp_path, store):
+    class ThreadNames(FolderFetcher):
+        def connect(self):
+            return nullcontext(lambda url: nullcontext((200, [threading.current_thread().name.encode()])))
+
+    request = small_frame(spark, [("any", "thread", True, None, None)], REQUESTS)
+    StreamingDownloader(ThreadNames(f"file:{tmp_path}", max_tasks=1)).copy_into(store, request, "url").collect()
+    assert (tmp_path / "thread").read_text() == "MainThread"
+
+
 def test_a_sync_copies_from_a_folder_of_files(spark, tmp_path):
     (tmp_path / "export").mkdir()
     (tmp_path / "export" / "one.gz").write_bytes(b"not gzip")

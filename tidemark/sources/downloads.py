@@ -108,6 +108,7 @@ class StreamingDownloader:
     """Downloads through a `Fetcher`, with `concurrency` requests in each task.
 
     A copy passes each file to the store chunk by chunk, so its memory does not depend on the size of the files.
+    Between two local folders, a task copies one file at a time.
     """
 
     fetcher: Fetcher
@@ -135,6 +136,10 @@ class FolderFetcher:
     max_tasks: int = 64
     client_options: Mapping[str, object] = field(default_factory=dict, repr=False)
 
+    @property
+    def is_local(self) -> bool:
+        return Files(self.client_options).is_local(self.root)
+
     @contextmanager
     def connect(self) -> Iterator[Fetch]:
         files = Files(self.client_options)
@@ -210,6 +215,9 @@ def _copy(fetcher: Fetcher, concurrency: int, root: str, client_options: Mapping
                 store_error = put_chunks(files, f"{root}/{object_key}", chunks, accept)
             return download.status, *download.fingerprint(), download.error, store_error
 
+        # A disk answers faster than threads can take turns.
+        is_local = isinstance(fetcher, FolderFetcher) and fetcher.is_local and files.is_local(root)
+        for_each = map if is_local else pool.map
         for batch in filter(len, batches):
-            results = pool.map(lambda request: copy(**request), batch["_request"].to_pylist())
+            results = for_each(lambda request: copy(**request), batch["_request"].to_pylist())
             yield append_values(batch, _COPIED, list(results))

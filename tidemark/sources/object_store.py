@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -94,9 +95,16 @@ class _NotAccepted(Exception):
 
 def put_chunks(files: Files, uri: str, chunks: Iterable[bytes], accept: Callable[[], bool]) -> str | None:
     """Write chunks as they come, and replace the object if `accept` agrees at their end. Returns any error's text."""
+    rest = iter(chunks)
     try:
+        head = list(islice(rest, 2))
+        if len(head) < 2:
+            # A file that came in one piece needs no unfinished copy.
+            if accept():
+                files.write(uri, b"".join(head))
+            return None
         with suppress(_NotAccepted), files.create(uri) as stream:
-            for chunk in chunks:
+            for chunk in chain(head, rest):
                 stream.write(chunk)
             if not accept():
                 raise _NotAccepted
