@@ -9,12 +9,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import fail_once, rows
+from tests.support import fail_once, record_writes, rows, shuffled_columns
 from tidemark.operators.merge import merge_newer_wins
 from tidemark.plans.copy_ledger import LatestCopies
 from tidemark.session import small_frame
 from tidemark.sources.indexes import KeyIndex
 from tidemark.sources.ranged_table import RangedTable
+from tidemark.sources.ranges import PARTITION
 from tidemark.sources.tables import Journal
 from tidemark.specs import ColumnSpec, TableSpec
 
@@ -98,6 +99,27 @@ def test_ranges_split_as_a_table_grows_from_nothing_and_take_any_key(spark, as_i
     assert max(part.rows for part in ranges) <= 40 and all(a.last < b.first for a, b in zip(ranges, ranges[1:]))
 
 
+@pytest.mark.parametrize(("range_rows", "ranges", "tasks"), [(1_000_000, 1, 4), (60_000, 1, 4), (40_000, 3, 3)])
+def test_a_large_fold_is_shared_between_tasks_without_making_smaller_ranges(spark, tmp_path, range_rows, ranges, tasks):
+    journal = Journal(spark, str(tmp_path))
+    journal.append(spark.range(100_000).selectExpr("format_string('N%06d', id) AS id"))
+    index = KeyIndex(journal, "id", range_rows=range_rows)
+    index.fold()
+    assert (len(index.ranges.ranges()), len(files(index.ranges))) == (ranges, tasks)
+    assert sum(part.rows for part in index.ranges.ranges()) == index.ranges.read().distinct().count() == 100_000
+
+
+def test_a_fold_shuffles_the_stored_rows_once(spark, tmp_path, monkeypatch):
+    index = KeyIndex(Journal(spark, str(tmp_path)), "id", range_rows=40)
+    commit(tmp_path, 1, id=numbered(100))
+    index.fold()
+    commit(tmp_path, 2, id=numbered(0, 120, 2))
+    written = record_writes(monkeypatch)
+    index.fold()
+    assert [len(shuffled_columns(df)) for df in written if PARTITION in df.columns] == [1]
+    assert rows(index.ranges.read()) == list(zip([*numbered(100), *numbered(100, 120, 2)]))
+
+
 def test_a_key_lookup_opens_only_the_ranges_that_may_hold_its_keys(spark, tmp_path):
     for number in range(1, 21):
         commit(tmp_path, number, id=numbered(20 * number, 20 * number + 20))

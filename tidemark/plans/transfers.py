@@ -28,11 +28,11 @@ def copy_newest_files(
     key and whether it `is_reusable`. If so, and it has the same or a newer stamp, it is not run again.
     Returns one row per transfer, as `Downloader.copy_into` does.
     """
-    wanted = latest_per_key(changes.select(*_RANKED), TRANSFER, FILES.stamp, [FILES.arrival])
+    wanted = materialize(latest_per_key(changes.select(*_RANKED), TRANSFER, FILES.stamp, [FILES.arrival]))
     due, carried = _mark_writers(wanted, earlier), None
     if earlier is not None:
         copied = F.struct(FILES.stamp, "is_stored", *_ANSWER).alias("copied")
-        compared = due.join(earlier.where("is_reusable").select(*TRANSFER, copied), TRANSFER, "left")
+        compared = materialize(due.join(earlier.where("is_reusable").select(*TRANSFER, copied), TRANSFER, "left"))
         is_done = F.expr(f"(copied.{FILES.stamp} >= {FILES.stamp} AND (copied.is_stored OR NOT writes)) IS TRUE")
         due, carried = compared.where(~is_done).drop("copied"), compared.where(is_done).select(*TRANSFER, "copied.*")
 
@@ -61,11 +61,13 @@ def _replace_failed_writers(
     If a key's object could not be written after all, that is an error for each of its transfers.
     """
     downloaded = results.where("download_error IS NULL")
-    chosen = _mark_writers(downloaded.selectExpr(*_RANKED, "writes AS wrote"), earlier)
+    contested = materialize(downloaded.where("NOT writes").select("object_key").distinct())
+    rivals = downloaded.selectExpr(*_RANKED, "writes AS wrote").join(contested, "object_key", "left_semi")
+    chosen = _mark_writers(rivals, None if earlier is None else earlier.join(contested, "object_key", "left_semi"))
     successors, needed = materialize_counting(chosen.where("writes AND NOT wrote").drop("wrote"), F.lit(True))
     writes = downloaded.where("writes")
     if needed:
         writes = writes.unionByName(materialize(downloader.copy_into(store, successors, URL)))
     faults = writes.selectExpr("object_key", "coalesce(download_error, store_error) AS fault").dropna()
-    marked = lookup_join(results, faults, ["object_key"], URL)
+    marked = lookup_join(results, materialize(faults), ["object_key"], URL)
     return marked.withColumn("store_error", F.coalesce("store_error", "fault"))

@@ -48,7 +48,7 @@ class JournalIndex(ABC):
     def _add(self, entries: DataFrame, through: int) -> None:
         with scratch_scope(self.journal.spark):
             new = materialize(self.combine(entries))
-            self.ranges.rewrite(new, lambda stored: self.combine(stored.unionByName(new)), str(through))
+            self.ranges.rewrite(new, lambda stored: stored.unionByName(new), str(through), self.combine)
 
 
 class KeyIndex(JournalIndex):

@@ -24,6 +24,9 @@ PARTITION = "key_range"
 LISTINGS = "listings"
 
 _LISTING = "first STRING, last STRING, rows BIGINT, folder STRING"
+_LEAST_TASK_ROWS = 25_000
+
+_Step = Callable[[DataFrame], DataFrame]
 
 
 class Range(NamedTuple):
@@ -73,15 +76,20 @@ class KeyRanges:
         placed = keys.where(self._text() >= ranges[0].first).groupBy(self._range_no(ranges))
         return self.read(ranges[no] for no, key in placed.agg(F.min(self._text())).collect() if key <= ranges[no].last)
 
-    def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], label: str | None = None) -> None:
-        """Replace the rows of the ranges that `keys` belong to by their `change`, which may add only those keys."""
+    def rewrite(
+        self, keys: DataFrame, change: _Step, label: str | None = None, per_key: _Step = lambda rows: rows
+    ) -> None:
+        """Replace the rows of the ranges that `keys` belong to by their `change`, which may add only those keys.
+
+        `per_key` follows once equal keys share a task, so that a grouping by key needs no shuffle of its own.
+        """
         ranges = self.ranges()
         arriving = dict(keys.groupBy(self._range_no(ranges)).count().collect())
         touched = {no: part for no, part in enumerate(ranges) if no in arriving}
         listing = [part for no, part in enumerate(ranges) if no not in touched]
         if arriving:
             sizes = {no: count + (touched[no].rows if touched else 0) for no, count in arriving.items()}
-            listing += self._write(change(self.read(touched.values())), self._range_no(ranges), sizes)
+            listing += self._write(change(self.read(touched.values())), self._range_no(ranges), sizes, per_key)
         self._listings.append(small_frame(self.spark, listing, _LISTING).coalesce(1), label)
         self._newest = {self.last_rewrite(): sorted(listing)}
 
@@ -90,14 +98,20 @@ class KeyRanges:
         ever = {folder for (folder,) in self._listings.entries(_LISTING).select("folder").distinct().collect()}
         return [f"{self.path}/{folder}" for folder in sorted(ever - {part.folder for part in self.ranges()})]
 
-    def _write(self, rows: DataFrame, range_no: Column, sizes: dict[int, int]) -> list[Range]:
-        """Tasks take even shares of the sorted rows. A range that has grown too large is split where they part."""
+    def _write(self, rows: DataFrame, range_no: Column, sizes: dict[int, int], per_key: _Step) -> list[Range]:
+        """The sorted rows are cut into even shares. A range that has grown too large is split where they part.
+
+        While there are fewer shares than cores, several tasks write each.
+        """
         data = Journal(self.spark, f"{self.path}/data")
         number, folder = data.next_number(), data.next_folder(None)
+        total = sum(sizes.values())
+        shares = math.ceil(total / self.range_rows)
+        tasks_each = max(min(self.spark.sparkContext.defaultParallelism, total // _LEAST_TASK_ROWS) // shares, 1)
         overfull = [no for no, size in sizes.items() if size > 2 * self.range_rows]
-        piece = F.when(range_no.isin(overfull), F.spark_partition_id()).otherwise(0)
+        piece = F.when(range_no.isin(overfull), F.expr(f"spark_partition_id() DIV {tasks_each}")).otherwise(0)
         (
-            rows.repartitionByRange(math.ceil(sum(sizes.values()) / self.range_rows), self._text())
+            per_key(rows.repartitionByRange(shares * tasks_each, self._text()))
             .withColumn(PARTITION, F.concat_ws("_", F.lit(number), range_no, piece))
             .sortWithinPartitions(PARTITION, self._text())
             .write.parquet(folder, partitionBy=PARTITION)
