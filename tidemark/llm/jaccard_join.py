@@ -25,6 +25,7 @@ from tidemark.operators.components import connected_components
 from tidemark.operators.skew import lookup_join
 from tidemark.operators.sparse import may_be_among
 from tidemark.scratch import materialize, materialize_observing
+from tidemark.session import limit_arrow_batches
 
 _CLOSEST_HUBS = 2
 
@@ -55,6 +56,7 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.75, every
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("The threshold must be above 0 and at most 1, and a shingle must have a word.")
     least = Fraction(threshold).limit_denominator(1_000_000)
+    limit_arrow_batches(docs.sparkSession)
     texts = keyed_texts(docs)
     members = materialize(with_fields(texts, set_summary(width)).drop("text"))
     classes = materialize(

@@ -22,6 +22,7 @@ from tidemark.llm.arrays import is_repeated
 from tidemark.llm.corpus import KEY, KEY_FIELD, attach, keyed_texts, let, map_blocks, row_blocks, valid_text
 from tidemark.operators.skew import lookup_join
 from tidemark.scratch import materialize
+from tidemark.session import limit_arrow_batches
 from tidemark.sources.batches import Batches
 
 # A filter is an array of 64-bit words, and a line sets three bits in one of them.
@@ -80,6 +81,7 @@ def dedup_lines(
     if min_documents < 2:
         raise ValueError(f"A line is common in two documents at least, not in {min_documents!r}.")
     keeper = {"first": F.min, "last": F.max}[keep](KEY)
+    limit_arrow_batches(docs.sparkSession)
     texts = keyed_texts(docs)
     suspects = materialize(suspect_lines(texts, min_length, max_filter_bytes))
     common = materialize(

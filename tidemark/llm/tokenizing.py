@@ -23,6 +23,7 @@ from tidemark.llm.corpus import per_text, with_fields
 from tidemark.llm.piece_model import SPACE_MARK, PieceModel
 from tidemark.llm.viterbi import Segmenter
 from tidemark.llm.words import cut_strings, raw_bytes, text_blocks
+from tidemark.session import limit_arrow_batches
 
 # A larger block shares more prefixes, but its working arrays are some twenty times its size.
 _ENCODED_BYTES = 2 << 20
@@ -47,7 +48,7 @@ class PieceCodec:
     def encode(self, texts: pa.Array) -> pa.Array:
         data, offsets = raw_bytes(self._marked(texts.cast(pa.string()).fill_null("")))
         begins_word = np.zeros(len(data) + 1, bool)
-        begins_word[1:-1] = self._is_border.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        begins_word[1:-1] = self._is_border[data[:-1], data[1:]]
         begins_word[offsets] = True
         borders = np.flatnonzero(begins_word)
         words = cut_strings(data, borders).dictionary_encode()
@@ -127,6 +128,7 @@ def encode_texts(docs: DataFrame, model: PieceModel, verify: bool = False) -> Da
     leaves texts unchanged spells it in bytes, so that it survives. Of unigram paths with equal scores,
     the one with the longest last piece wins.
     """
+    limit_arrow_batches(docs.sparkSession)
     codec = PieceCodec(model)
 
     def encode(texts: pa.Array) -> pa.Array:
@@ -145,6 +147,7 @@ def decode_tokens(df: DataFrame, model: PieceModel) -> DataFrame:
 
     Control ids spell nothing. A null or foreign id reads as the unknown piece, and broken bytes as U+FFFD.
     """
+    limit_arrow_batches(df.sparkSession)
     codec = PieceCodec(model)
 
     @F.arrow_udf("string")

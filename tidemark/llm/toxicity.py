@@ -31,6 +31,7 @@ from tidemark.llm.boosting import sigmoid
 from tidemark.llm.corpus import labelled_sample, map_blocks, per_text
 from tidemark.llm.words import letter_words
 from tidemark.scratch import materialize
+from tidemark.session import limit_arrow_batches
 
 # Words for groups of people, in lower case. Any word may stand in for another of its line.
 IDENTITY_TERMS = (
@@ -117,6 +118,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, options: ToxicityOptions =
     Without any toxic example, no text scores 0.5 or more; with only toxic ones, every text does.
     A document that is labelled both ways counts as harmless.
     """
+    limit_arrow_batches(docs.sparkSession)
     sample = labelled_sample(docs, labels, "toxic", options.max_rows)
     sample = materialize(sample.withColumn("label", F.col("label").cast("int") > 0))
     # The penalty alone may give an identity term a weight, so these take part from the start.
@@ -139,6 +141,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, options: ToxicityOptions =
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `toxicity`, from 0 to 1, without a shuffle. Null and empty texts get the model's lowest score."""
+    limit_arrow_batches(docs.sparkSession)
     return docs.withColumn("toxicity", per_text(lambda texts: pa.array(model.score(texts)), "DOUBLE"))
 
 
